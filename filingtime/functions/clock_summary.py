@@ -20,7 +20,7 @@ billion rows costs no more than one with two, and they serve unchanged as stream
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingtime.functions.clocks import HOUR_MICROS, reread_as_eastern
+from filingtime.functions.clocks import HOUR_MICROS, NEW_YORK, reread_as_eastern
 
 _INVALID_BIT = 1 << 24
 
@@ -70,20 +70,17 @@ def pair_instant(summary: Column) -> Column:
 
 
 def all_show(summary: Column, instant: Column) -> Column:
-    """Whether every clock gives ``instant`` in UTC or in New York. Never null."""
-
-    def shows(reading: Column) -> Column:
-        return (reading == instant) | (reread_as_eastern(reading) == instant)
-
-    # A clock in the skipped spring hour is a third way to show an instant. The only clock that can
-    # then lie between the first and the last is the one that New York really showed.
-    first, last = summary["first"], summary["last"]
-    second = first + F.expr("INTERVAL 1 HOUR")
-    ends = _hour_bit(first).bitwiseOR(_hour_bit(last))
-    nothing_else = (summary["hours"] == ends) | (
-        (summary["hours"] == ends.bitwiseOR(_hour_bit(second))) & shows(second)
+    """Whether every clock gives ``instant`` in UTC or in New York. Never null.
+
+    Three clocks can: those that the two zones show, and before them one in the skipped spring hour.
+    """
+    first, hours = summary["first"], summary["hours"]
+    first_fits = (first == instant) | (reread_as_eastern(first) == instant)
+    fitting_hours = (
+        _hour_bit(first).bitwiseOR(_hour_bit(F.from_utc_timestamp(instant, NEW_YORK))).bitwiseOR(_hour_bit(instant))
     )
-    return F.coalesce(_whole_hours_apart(summary) & shows(first) & shows(last) & nothing_else, F.lit(False))
+    others_fit = (summary["last"] <= instant) & (hours.bitwiseAND(fitting_hours) == hours)
+    return F.coalesce(_whole_hours_apart(summary) & first_fits & others_fit, F.lit(False))
 
 
 def _whole_hours_apart(summary: Column) -> Column:

@@ -11,14 +11,24 @@ def parse_json(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def sole_object(text: Column, fields: str) -> Column:
-    """A struct of some text ``fields`` if ``text`` is exactly one JSON object, else null.
+def parse_document(text: Column, fields: str) -> Column:
+    """A struct of ``fields`` if ``text`` is exactly one JSON object, else null. Ill-typed fields are null.
 
     ``from_json`` stops after the first value and would pass whatever follows it. Inside an array
-    with a closing null, all of the text has to be read before that null is reached.
+    with a closing null, all of the text has to be read before that null is reached. Spark reports
+    bad syntax and a field of the wrong type alike, so after either the syntax is checked by itself.
     """
-    values = parse_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>")
-    return _let(values, lambda found: F.when((F.size(found) == 2) & F.get(found, 1).isNull(), F.get(found, 0)))
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+
+    def parse(wanted: str) -> Column:
+        schema = f"values array<struct<{wanted}>>, trouble string"
+        return F.from_json(wrapped, schema, _STRICT | {"columnNameOfCorruptRecord": "trouble"})
+
+    def is_clean(parsed: Column) -> Column:
+        return parsed["trouble"].isNull() & (F.size(parsed["values"]) == 2) & F.get(parsed["values"], 1).isNull()
+
+    is_well_formed = _let(parse("any_field string"), is_clean)
+    return _let(parse(fields), lambda parsed: F.when(is_clean(parsed) | is_well_formed, F.get(parsed["values"], 0)))
 
 
 def parse_object(text: Column, value_type: str = "string") -> Column:

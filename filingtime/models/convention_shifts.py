@@ -18,75 +18,78 @@ from filingtime.relational import keep
 from filingtime.sources.scratch import materialize
 
 _MIDNIGHT_SLOT = 24
-_SLOTS = range(25)
+_SLOTS = range(_MIDNIGHT_SLOT + 1)
+_SLOT_COUNTS = f"transform(sequence(0, {_MIDNIGHT_SLOT}), slot -> size(slots) - size(array_remove(slots, slot)))"
 
 # A shift must make the clocks this much more likely, as a natural logarithm, to be reported.
 SHIFT_PENALTY = 7.0
 # The habits of all companies count as this many filings of each company.
 _COMMON_HABIT_WEIGHT = 100.0
+# The odds of a single clock being in the other zone anyway, so that a stray one is not two shifts.
+_STRAY_ODDS = 0.1
 
 
 def convention_shifts(raw: DataFrame, penalty: float = SHIFT_PENALTY) -> DataFrame:
     """One row per company and apparent change of zone.
 
     The change lies after ``previous_date`` and no later than ``shift_date``, so headers from around
-    these dates test it best. ``clocks_before`` and ``clocks_after`` count the company's distinct
-    clocks on either side, and ``usual_hour`` is the New York hour in which it files most.
+    these dates test it best. ``hours_before`` and ``hours_after`` count the hours with a filing of
+    the company on either side, and ``usual_hour`` is the New York hour in which it files most often.
     """
-    cells = materialize(_daily_cells(raw), "clock-cells")
-    common = F.lit(_common_habits(cells.groupBy("if_eastern", "if_utc").agg(F.sum("clocks")).collect()))
-    # A timeline has at most a few dozen cells for each day of the calendar, however busy the company.
+    cells = materialize(_filing_hours(raw), "filing-hours")
+    common = F.lit(_common_habits(cells.groupBy("if_eastern", "if_utc").count().collect()))
+    # However busy a company is, its timeline has at most 26 cells for each day of the calendar.
     timelines = cells.groupBy("cik").agg(
-        F.expr("sort_array(collect_list(struct(day, if_eastern, if_utc, clocks))) AS timeline")
+        F.expr("sort_array(collect_list(struct(day, if_eastern, if_utc))) AS timeline")
     )
     decoded = (
         timelines.withColumn("path", _decode(common, penalty))
-        .withColumn("slot_counts", _slot_counts())
+        .withColumn("slots", F.transform("timeline", _decoded_slot))
+        .withColumn("slot_counts", F.expr(_SLOT_COUNTS))
         .withColumn("habits", F.zip_with("slot_counts", common, lambda own, share: own + share * _COMMON_HABIT_WEIGHT))
         .withColumn("path", _decode(F.col("habits"), penalty))
     )
     return decoded.select("cik", F.inline(F.transform("path.shifts", _describe_shift)))
 
 
-def _daily_cells(raw: DataFrame) -> DataFrame:
-    """Each company's distinct clocks, counted by day and by the slot they mean in either zone."""
+def _filing_hours(raw: DataFrame) -> DataFrame:
+    """The hours in which each company filed, by day and by the slot they mean in either zone.
+
+    Filings sent in one burst are one sign of the zone, not many, so an hour counts once.
+    """
 
     def slot(clock: Column) -> Column:
         return F.when(is_midnight(clock), _MIDNIGHT_SLOT).otherwise(F.hour(clock))
 
+    shown = F.col("shown")
     return (
         raw.where("cik IS NOT NULL")
         .select("cik", parse_utc_reading("acceptance_datetime").alias("reading"))
         .transform(keep, "reading IS NOT NULL")
-        .distinct()
         .select("cik", utc_clock("reading").alias("shown"), eastern_clock("reading").alias("converted"))
-        .groupBy(
-            "cik",
-            F.col("shown").cast("date").alias("day"),
-            slot(F.col("shown")).alias("if_eastern"),
-            slot(F.col("converted")).alias("if_utc"),
-        )
-        .agg(F.count("*").alias("clocks"))
+        .withColumns({"day": shown.cast("date"), "if_eastern": slot(shown), "if_utc": slot(F.col("converted"))})
+        .drop("shown", "converted")
+        .distinct()
     )
 
 
 def _common_habits(cells: Sequence[Row], iterations: int = 30) -> list[float]:
-    """The share of all filings in each slot, by expectation maximisation over the unknown zones.
+    """The share of all filing hours in each slot, by expectation maximisation over the unknown zones.
 
-    ``cells`` counts clocks by pair of slots, so there are at most 625. Starting from the official
-    filing hours is what tells the two zones apart.
+    ``cells`` are counts by pair of slots, so there are at most 625. Starting from the official filing
+    hours is what tells the two zones apart.
     """
     official = range(OPENS.seconds // 3600, CLOSES.seconds // 3600)
     weights = [1.0 if slot in official or slot == _MIDNIGHT_SLOT else 0.01 for slot in _SLOTS]
     utc_share = 0.5
     for _ in range(iterations):
         expected, in_utc, total = [1.0 for _ in _SLOTS], 1.0, 2.0
-        for if_eastern, if_utc, clocks in cells:
+        for if_eastern, if_utc, hours in sorted(cells):
             as_utc, as_eastern = utc_share * weights[if_utc], (1 - utc_share) * weights[if_eastern]
-            utc_clocks = clocks * as_utc / (as_utc + as_eastern)
-            expected[if_utc] += utc_clocks
-            expected[if_eastern] += clocks - utc_clocks
-            in_utc, total = in_utc + utc_clocks, total + clocks
+            utc_hours = hours * as_utc / (as_utc + as_eastern)
+            expected[if_utc] += utc_hours
+            expected[if_eastern] += hours - utc_hours
+            in_utc, total = in_utc + utc_hours, total + hours
         weights, utc_share = expected, in_utc / total
     return [weight / sum(weights) for weight in weights]
 
@@ -94,27 +97,33 @@ def _common_habits(cells: Sequence[Row], iterations: int = 30) -> list[float]:
 def _decode(habits: Column, penalty: float) -> Column:
     """The likeliest zones along ``timeline`` (Viterbi): the dates of all shifts, and the final zone.
 
-    ``habits`` are weights by slot; their scale cancels out. A tenth of the clocks is taken to be in
-    the other zone anyway, so that a stray one does not count as two shifts.
+    The state holds the shifts of the best path that ends in each zone, and by how much the one
+    ending in UTC leads. ``habits`` are weights by slot, of any scale.
     """
 
     def extend(state: Column, cell: Column) -> Column:
-        def best(zone: str, other: str) -> Column:
-            shifted = (cell["day"] > state["day"]) & (state[other]["score"] - penalty > state[zone]["score"])
-            fit = cell["clocks"] * F.log(0.9 * habits[cell[f"if_{zone}"]] + 0.1 * habits[cell[f"if_{other}"]])
-            score = F.when(shifted, state[other]["score"] - penalty).otherwise(state[zone]["score"]) + fit
-            shifts = F.when(shifted, F.array_append(state[other]["shifts"], cell["day"]))
-            return F.struct(score.alias("score"), F.coalesce(shifts, state[zone]["shifts"]).alias("shifts")).alias(zone)
-
-        return F.struct(cell["day"].alias("day"), best("eastern", "utc"), best("utc", "eastern"))
+        day, lead = cell["day"], state["lead"]
+        as_utc, as_eastern = habits[cell["if_utc"]], habits[cell["if_eastern"]]
+        for_utc = F.log((as_utc + as_eastern * _STRAY_ODDS) / (as_eastern + as_utc * _STRAY_ODDS))
+
+        def successor(lead_so_far: Column, to_eastern: Column, to_utc: Column) -> Column:
+            paths = (to_eastern.alias("eastern"), to_utc.alias("utc"))
+            return F.struct(day.alias("day"), (lead_so_far + for_utc).alias("lead"), *paths)
+
+        eastern, utc = state["eastern"], state["utc"]
+        return (
+            F.when((F.abs(lead) <= penalty) | (day == state["day"]), successor(lead, eastern, utc))
+            .when(lead > 0, successor(F.lit(penalty), F.array_append(utc, day), utc))
+            .otherwise(successor(F.lit(-penalty), eastern, F.array_append(eastern, day)))
+        )
 
     def finish(state: Column) -> Column:
-        ends_utc = state["utc"]["score"] > state["eastern"]["score"]
-        shifts = F.when(ends_utc, state["utc"]["shifts"]).otherwise(state["eastern"]["shifts"])
+        ends_utc = state["lead"] > 0
+        shifts = F.when(ends_utc, state["utc"]).otherwise(state["eastern"])
         return F.struct(ends_utc.alias("ends_utc"), shifts.alias("shifts"))
 
-    nothing = "struct(0D AS score, cast(array() AS array<date>) AS shifts)"
-    start = F.expr(f"struct(date(NULL) AS day, {nothing} AS eastern, {nothing} AS utc)")
+    no_shifts = "cast(array() AS array<date>)"
+    start = F.expr(f"struct(date(NULL) AS day, 0D AS lead, {no_shifts} AS eastern, {no_shifts} AS utc)")
     return F.aggregate("timeline", start, extend, finish)
 
 
@@ -123,32 +132,20 @@ def _is_utc_on(day: Column) -> Column:
     return F.col("path.ends_utc") == (later_shifts % 2 == 0)
 
 
-def _slot_counts() -> Column:
-    """The company's clocks by slot, each read in the zone that ``path`` gives its day."""
-
-    def add(counts: Column, cell: Column) -> Column:
-        return F.transform(counts, lambda count, slot: count + F.when(slot == cell["slot"], cell["clocks"]).otherwise(0))
-
-    def place(cell: Column) -> Column:
-        slot = F.when(_is_utc_on(cell["day"]), cell["if_utc"]).otherwise(cell["if_eastern"])
-        return F.struct(slot.alias("slot"), cell["clocks"].alias("clocks"))
-
-    return F.aggregate(F.transform("timeline", place), F.expr(f"array_repeat(0L, {len(_SLOTS)})"), add)
+def _decoded_slot(cell: Column) -> Column:
+    return F.when(_is_utc_on(cell["day"]), cell["if_utc"]).otherwise(cell["if_eastern"])
 
 
 def _describe_shift(day: Column) -> Column:
-    def clocks(cells: Column) -> Column:
-        return F.aggregate(cells, F.expr("0L"), lambda total, cell: total + cell["clocks"])
-
-    before = F.filter("timeline", lambda cell: cell["day"] < day)
+    before = F.filter("timeline.day", lambda earlier: earlier < day)
     to_utc = _is_utc_on(day)
     hours = F.slice("slot_counts", 1, _MIDNIGHT_SLOT)
     return F.struct(
         day.alias("shift_date"),
-        F.element_at(before, -1)["day"].alias("previous_date"),
+        F.array_max(before).alias("previous_date"),
         F.when(to_utc, "eastern").otherwise("utc").alias("zone_before"),
         F.when(to_utc, "utc").otherwise("eastern").alias("zone_after"),
-        clocks(before).alias("clocks_before"),
-        (clocks(F.col("timeline")) - clocks(before)).alias("clocks_after"),
+        F.size(before).alias("hours_before"),
+        (F.size("timeline") - F.size(before)).alias("hours_after"),
         (F.array_position(hours, F.array_max(hours)) - 1).cast("int").alias("usual_hour"),
     )

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from filingtime.functions.lenient import typed
 from filingtime.operators.documents import contributions, sound_primaries
 from filingtime.operators.extraction import filing_values
+from filingtime.relational import stack
 from filingtime.sources.schemas import FILING_FIELDS
+from filingtime.sources.tables import small_table
 
 TYPED_KEYS = {key: data_type for key, (_, data_type) in FILING_FIELDS.items() if data_type != "string"}
 
@@ -47,20 +49,29 @@ def typed_arrays() -> Column:
 
 
 def cast_losses(documents: DataFrame) -> DataFrame:
-    """Per typed field of the filings: values that are blank, that are read, and that become null."""
-    values = filing_values(contributions(documents, "filing_arrays", "filing_rows"), list(TYPED_KEYS))
-    reports = []
+    """Per typed field of the filings: values that are blank, that are read, and that become null.
+
+    A value's *fate* is the empty string if it is read, null if it is blank, and else its own text.
+    Nearly all rows share a few combinations of fates, so those are counted before anything else.
+    """
+    fates = []
     for index, (key, data_type) in enumerate(TYPED_KEYS.items()):
         text = F.col(f"value_{index}")
-        value = typed(text, data_type)
-        lost = F.when((text != "") & value.isNull(), text)
-        reports.append(
-            F.struct(
-                F.lit(key).alias("field"),
-                F.count_if(text.isNull() | (text == "")).alias("blank_values"),
-                F.count(value).alias("typed_values"),
-                F.count(lost).alias("lost_values"),
-                F.min(lost).alias("least_lost"),
-            )
+        fates.append(F.when(typed(text, data_type).isNotNull(), "").when(text != "", text).alias(key))
+    counted = (
+        filing_values(contributions(documents, "filing_arrays", "filing_rows"), list(TYPED_KEYS))
+        .groupBy(*fates)
+        .agg(F.count("*").alias("rows"))
+    )
+    # A combination without rows makes every field appear even for an empty archive.
+    return (
+        stack([counted, small_table(documents.sparkSession, [(0,)], "rows bigint")])
+        .unpivot("rows", list(TYPED_KEYS), "field", "fate")
+        .groupBy("field")
+        .agg(
+            F.expr("sum(if(fate IS NULL, rows, 0)) AS blank_values"),
+            F.expr("sum(if(fate = '', rows, 0)) AS typed_values"),
+            F.expr("sum(if(fate <> '', rows, 0)) AS lost_values"),
+            F.expr("min(nullif(fate, '')) AS least_lost"),
         )
-    return values.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    )

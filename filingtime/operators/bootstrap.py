@@ -23,41 +23,34 @@ _REJECTIONS = {
 }
 
 _EVIDENCE = """CASE
+    WHEN bootstrap_instant IS NULL THEN NULL
     WHEN has_prior THEN if(coalesce(snapshot_pair, cross_pair) IS NULL, 'prior_only', 'prior_and_pair')
     WHEN snapshot_pair IS NOT NULL THEN if(cross_pair IS NULL, 'snapshot_pair', 'snapshot_and_cross_cik_pair')
-    WHEN cross_pair IS NOT NULL THEN 'cross_cik_pair' END"""
+    ELSE 'cross_cik_pair' END"""
 
 
 def with_bootstrap(facts: DataFrame) -> DataFrame:
     """Add to ``filing_facts`` what the previous release and the pairs settle.
 
-    ``rejections`` lists the reasons against the earlier instant, in text order, and is null if there
-    is none. Unless rejected, a filing with an earlier instant or a pair has ``bootstrap_instant``,
-    ``bootstrap_label`` and ``bootstrap_evidence``.
+    ``has_prior`` marks snapshot filings with supported earlier rows, and ``rejected`` those whose
+    earlier instant is not carried over, with one flag per reason. Unless rejected, a filing with an
+    earlier instant or a pair has ``bootstrap_instant`` and ``bootstrap_label``.
     """
-    has_prior = F.expr("raw_rows > 0 AND prior_rank IS NOT NULL")
-    unanimous = F.expr("NOT prior_has_null AND prior_first = prior_last")
-    checked = facts.withColumns(
-        {"has_prior": has_prior, "prior_instant": F.when(has_prior & unanimous, F.col("prior_first"))}
-    ).withColumn("clocks_show_prior", clock_summary.all_show(F.col("raw_clocks"), F.col("prior_instant")))
-
-    reasons = F.concat_ws(",", *(F.when(F.expr(applies), reason) for reason, applies in _REJECTIONS.items()))
-    accepted = F.col("reasons") == ""
-    label = F.coalesce(
-        labels.label_of_rank(F.when(F.col("has_prior"), F.col("prior_rank"))),
-        F.when(F.isnotnull("snapshot_pair"), "snapshot_pair").when(F.isnotnull("cross_pair"), "cross_cik_pair"),
+    has_prior = "raw_rows > 0 AND prior_rank IS NOT NULL"
+    unanimous = f"if({has_prior} AND NOT prior_has_null AND prior_first = prior_last, prior_first, NULL)"
+    label = (
+        F.when(F.col("has_prior"), labels.label_of_rank(F.col("prior_rank")))
+        .when(F.isnotnull("snapshot_pair"), "snapshot_pair")
+        .when(F.isnotnull("cross_pair"), "cross_cik_pair")
     )
+    instant, accepted = F.coalesce("prior_instant", "snapshot_pair", "cross_pair"), ~F.col("rejected")
     return (
-        checked.withColumn("reasons", reasons)
-        .withColumns(
-            {
-                "rejections": F.when(~accepted, F.split("reasons", ",")),
-                "bootstrap_instant": F.when(accepted, F.coalesce("prior_instant", "snapshot_pair", "cross_pair")),
-                "bootstrap_label": F.when(accepted, label),
-                "bootstrap_evidence": F.when(accepted, F.expr(_EVIDENCE)),
-            }
-        )
-        .drop("prior_instant", "clocks_show_prior", "reasons", "raw_clocks", "earlier_clocks")
+        facts.selectExpr("*", f"{has_prior} AS has_prior", f"{unanimous} AS prior_instant")
+        .withColumn("clocks_show_prior", clock_summary.all_show(F.col("raw_clocks"), F.col("prior_instant")))
+        .selectExpr("*", *(f"({applies}) IS TRUE AS {reason}" for reason, applies in _REJECTIONS.items()))
+        .withColumn("rejected", F.expr(" OR ".join(_REJECTIONS)))
+        .withColumns({"bootstrap_instant": F.when(accepted, instant), "bootstrap_label": F.when(accepted, label)})
+        .drop("prior_instant", "clocks_show_prior", "raw_clocks", "earlier_clocks")
     )
 
 
@@ -66,14 +59,14 @@ def overrides(facts: DataFrame) -> DataFrame:
     return keep(facts, "bootstrap_instant IS NOT NULL").selectExpr(
         "accession_number",
         "bootstrap_instant AS corrected_instant",
-        "bootstrap_evidence AS evidence",
+        f"{_EVIDENCE} AS evidence",
         "bootstrap_label AS provenance",
     )
 
 
 def rejections(facts: DataFrame) -> DataFrame:
     """One row for each filing and each reason why its earlier instant was not carried over."""
-    return facts.selectExpr("accession_number", "explode(coalesce(rejections, array())) AS reason")
+    return keep(facts, "rejected").select("accession_number", F.explode(F.split(_reasons(), ",")).alias("reason"))
 
 
 def prior_evidence(prior: DataFrame, raw: DataFrame) -> DataFrame:
@@ -111,9 +104,7 @@ def prior_consensus(prior: DataFrame, raw: DataFrame) -> DataFrame:
 
 def rejected_priors(facts: DataFrame, prior: DataFrame) -> DataFrame:
     """The previous release's claims for each rejected filing, with the reasons."""
-    rejected = keep(facts, "rejections IS NOT NULL").select(
-        "accession_number", F.array_join("rejections", ",").alias("reasons")
-    )
+    rejected = keep(facts, "rejected").select("accession_number", _reasons().alias("reasons"))
     return _consensus(lookup(prior, rejected, "accession_number", "inner"), F.min("reasons").alias("reasons"))
 
 
@@ -161,15 +152,20 @@ def prior_comparison(raw: DataFrame, prior: DataFrame, facts: DataFrame) -> Data
 
 def tallies(facts: DataFrame, prior: DataFrame, raw: DataFrame) -> DataFrame:
     """Overrides by kind of evidence, rejections by reason, and the previous release's rows by label."""
-    outcomes = facts.selectExpr(
-        "if(rejections IS NULL, 'overrides', 'rejections') AS report",
-        "explode(coalesce(rejections, array(bootstrap_evidence))) AS label",
-    ).where("label IS NOT NULL")
+    outcomes = facts.select(
+        F.expr("if(rejected, 'rejections', 'overrides') AS report"),
+        F.explode(F.split(F.when(F.col("rejected"), _reasons()).otherwise(F.expr(_EVIDENCE)), ",")).alias("label"),
+    )
     offered = prior_evidence(prior, raw).selectExpr("'prior_rows' AS report", "provenance AS label", "supported")
     counted = outcomes.unionByName(offered, allowMissingColumns=True)
     return counted.groupBy("report", "label", "supported").agg(F.count("*").alias("tally"))
 
 
+def _reasons() -> Column:
+    """The reasons that apply to a row of facts, in text order and joined by commas."""
+    return F.concat_ws(",", *(F.when(F.col(reason), reason) for reason in sorted(_REJECTIONS)))
+
+
 def _consensus(prior: DataFrame, *extra: Column) -> DataFrame:
     return (
         prior.where(labels.is_supported())

@@ -7,7 +7,7 @@ or, without that key, at the top level. Any other part of the wrong JSON type co
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingtime.functions.json_text import or_empty, parse_json, parse_object, sole_object, unique_keys
+from filingtime.functions.json_text import or_empty, parse_document, parse_json, parse_object, unique_keys
 from filingtime.functions.names import member_kind
 from filingtime.relational import keep
 
@@ -16,9 +16,15 @@ NESTED_KEYS = ("filings", "addresses", "tickers", "exchanges", "formerNames")
 
 # Objects inside lists are read as text first. Spark gives up on a list at the first element of an
 # unexpected type, and would then lose its place in the rest of the document.
-_FILINGS_SCHEMA = "filings struct<recent: map<string, array<string>>, files: array<string>>"
-_LISTS_SCHEMA = """tickers array<string>, exchanges array<string>, formerNames array<string>,
-    addresses map<string, string>"""
+_FIELDS = """cik string, filings struct<recent map<string, array<string>>, files array<string>>,
+    tickers array<string>, exchanges array<string>, formerNames array<string>, addresses map<string, string>"""
+
+_STATUS = """CASE
+    WHEN document IS NULL THEN 'not_json_object'
+    WHEN kind = 'primary' AND document.cik IS NULL AND NOT array_contains(json_object_keys(body), 'cik')
+        THEN 'missing_cik'
+    WHEN lengths IS NULL OR exists(lengths, length -> length IS NULL) THEN 'non_array_field'
+    ELSE 'sound' END"""
 
 
 def parse_members(members: DataFrame) -> DataFrame:
@@ -30,52 +36,36 @@ def parse_members(members: DataFrame) -> DataFrame:
     company's parts (``cik``, ``company``, ``tickers``, ``exchanges``, ``addresses``, ``former_names``,
     ``history_refs``) hold text too; typing is left to extraction.
     """
-    body, is_primary = F.col("body"), F.col("kind") == "primary"
-    parsed = members.select(
-        "member_name",
-        "body",
-        member_kind(F.col("member_name")).alias("kind"),
-        sole_object(body, "cik: string").alias("head"),
-        parse_json(body, _FILINGS_SCHEMA)["filings"].alias("filings"),
-    )
+    body, kind = F.col("body"), member_kind(F.col("member_name"))
     arrays = F.coalesce(
-        unique_keys(F.col("filings.recent")),
-        F.when(~has_recent_key(body, F.col("filings")), parse_object(body, "array<string>")).when(
+        unique_keys(F.col("document.filings.recent")),
+        F.when(~has_recent_key(body, F.col("document.filings")), parse_object(body, "array<string>")).when(
             ~_recent_is_object(body), F.create_map()
         ),
     )
-    parsed = parsed.withColumns({"filing_arrays": arrays, "lists": F.when(is_primary, parse_json(body, _LISTS_SCHEMA))})
-
-    status = F.expr(
-        """CASE WHEN head IS NULL THEN 'not_json_object'
-           WHEN kind = 'primary' AND head.cik IS NULL AND NOT array_contains(json_object_keys(body), 'cik')
-               THEN 'missing_cik'
-           WHEN lengths IS NULL OR exists(lengths, length -> length IS NULL) THEN 'non_array_field'
-           ELSE 'sound' END"""
-    )
-    lengths = F.expr("transform(map_values(filing_arrays), values -> array_size(values))")
     company = F.map_filter(parse_object(body), lambda key, _: ~key.isin(*NESTED_KEYS))
+    addresses = F.transform_values(unique_keys(F.col("document.addresses")), lambda _, text: parse_object(text))
     return (
-        parsed.withColumn("lengths", lengths)
-        .withColumn("status", status)
+        members.select("member_name", body, kind.alias("kind"), parse_document(body, _FIELDS).alias("document"))
+        .withColumn("filing_arrays", arrays)
+        .withColumn("lengths", F.expr("transform(map_values(filing_arrays), values -> array_size(values))"))
+        .withColumn("status", F.expr(_STATUS))
         .select(
             "member_name",
+            "kind",
             "status",
             F.expr("if(status = 'sound', NULL, body) AS faulty_body"),
             "filing_arrays",
             F.map_keys("filing_arrays").alias("filing_keys"),
             F.expr("if(status = 'sound', bigint(coalesce(array_max(lengths), 0)), NULL) AS filing_rows"),
             F.expr("if(status = 'sound', NOT array_min(lengths) <=> array_max(lengths), NULL) AS ragged"),
-            "head.cik",
-            F.when(is_primary, company).alias("company"),
-            "lists.tickers",
-            "lists.exchanges",
-            F.transform_values(unique_keys(F.col("lists.addresses")), lambda _, text: parse_object(text)).alias(
-                "addresses"
-            ),
-            F.transform("lists.formerNames", lambda text: parse_object(text)).alias("former_names"),
-            F.transform("filings.files", lambda text: parse_object(text)).alias("history_refs"),
-            "kind",
+            "document.cik",
+            F.when(F.col("kind") == "primary", company).alias("company"),
+            "document.tickers",
+            "document.exchanges",
+            addresses.alias("addresses"),
+            F.transform("document.formerNames", lambda text: parse_object(text)).alias("former_names"),
+            F.transform("document.filings.files", lambda text: parse_object(text)).alias("history_refs"),
         )
     )
 

@@ -47,6 +47,14 @@ HISTORY_REF_FIELDS = {
     "filingTo": ("filing_to", "date"),
 }
 
+# Where a document keeps the records of each table that describes the company.
+_RECORD_LISTS = {
+    "companies": "array(company)",
+    "addresses": "map_values(addresses)",
+    "former_names": "former_names",
+    "files": "history_refs",
+}
+
 # Columns that do not come from a record's own keys. A key of the same name gets a numbered column.
 _RESERVED_NAMES = ("cik", "source_file", "address_type", "list_position", "field_count", "available", "other_fields")
 
@@ -131,47 +139,45 @@ def history_refs(documents: DataFrame, keys: Sequence[str] = (), keep_others: bo
     )
 
 
-def discover_fields(documents: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
-    """Every JSON key of the given tables (by default all), with the number of records that have it.
+def discover_fields(documents: DataFrame, tables: Sequence[str] = ("filings", *_RECORD_LISTS)) -> DataFrame:
+    """Every JSON key of the given tables, with the number of records that have it.
 
     ``first_seen`` ranks a table's keys as one would meet them reading the primaries in name order,
     each followed by the members it lists. That keeps column order stable from run to run.
     """
-    records = stack(_record_keys(documents, table) for table in tables or ("filings", *_RECORD_LISTS))
+    records = [_filing_keys(documents)] if "filings" in tables else []
+    if company_tables := [table for table in tables if table in _RECORD_LISTS]:
+        records.append(_company_keys(documents, company_tables))
+    # Most records have the same few lists of keys, so those are counted before they are exploded.
     fields = (
-        records.selectExpr("*", "posexplode(coalesce(keys, array())) AS (key_position, field)")
+        stack(records)
+        .groupBy("table_name", "keys")
+        .agg(F.sum("records").alias("records"), F.min(F.struct("primary_name", "position")).alias("first_record"))
+        .selectExpr("*", "posexplode(coalesce(keys, array())) AS (key_position, field)")
         .groupBy("table_name", "field")
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.min(F.struct("primary_name", "position", "key_position")).alias("first_place"),
-        )
+        .agg(F.sum("records").alias("record_count"), F.min(F.struct("first_record", "key_position")).alias("place"))
     )
-    rank = F.row_number().over(Window.partitionBy("table_name").orderBy("first_place"))
+    rank = F.row_number().over(Window.partitionBy("table_name").orderBy("place"))
     return fields.select("table_name", "field", "record_count", rank.alias("first_seen"))
 
 
-# Where a primary keeps the records of each table that describes the company.
-_RECORD_LISTS = {
-    "companies": "array(company)",
-    "addresses": "map_values(addresses)",
-    "former_names": "former_names",
-    "files": "history_refs",
-}
+def _filing_keys(documents: DataFrame) -> DataFrame:
+    """The one list of keys that all filings of a document share, with their number."""
+    return (
+        contributions(documents, "filing_keys", "filing_rows")
+        .where("filing_rows > 0")
+        .selectExpr("'filings' AS table_name", "primary_name", "position", "filing_keys AS keys", "filing_rows AS records")
+    )
 
 
-def _record_keys(documents: DataFrame, table: str) -> DataFrame:
-    """Key lists with the number of records that have each. A document's filings all share one list."""
-    if table == "filings":
-        contributed = contributions(documents, "filing_keys", "filing_rows").where("filing_rows > 0")
-        lists = contributed.selectExpr("primary_name", "position", "filing_keys AS keys", "filing_rows AS records")
-    else:
-        records = f"posexplode(coalesce({_RECORD_LISTS[table]}, array())) AS (position, record)"
-        lists = (
-            sound_primaries(documents)
-            .selectExpr("member_name AS primary_name", records)
-            .selectExpr("primary_name", "position", "map_keys(record) AS keys", "1L AS records")
-        )
-    return lists.withColumn("table_name", F.lit(table))
+def _company_keys(documents: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The keys of each record that the primaries hold for ``tables``."""
+    lists = ", ".join(
+        f"""transform(coalesce({_RECORD_LISTS[table]}, array()), (record, position) ->
+            struct('{table}' AS table_name, position AS position, map_keys(record) AS keys, 1L AS records))"""
+        for table in tables
+    )
+    return sound_primaries(documents).selectExpr("member_name AS primary_name", f"inline(concat({lists}))")
 
 
 def _extra_fields(known: Fields, keys: Sequence[str]) -> Fields:

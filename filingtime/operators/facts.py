@@ -13,6 +13,9 @@ from filingtime.functions.attempts import is_good_header
 from filingtime.functions.clocks import parse_utc_reading, read_as_utc, reread_as_eastern
 from filingtime.relational import stack
 
+# Where a clock was seen.
+_RAW, _EARLIER, _LIVE = range(3)
+
 
 def filing_facts(
     raw: DataFrame,
@@ -43,9 +46,9 @@ def filing_facts(
     if prior is not None:
         statements.append(_from_release(prior))
     if earlier_raw is not None:
-        statements.append(earlier_raw.select(*_clock_statement("earlier", "acceptance_datetime")))
+        statements.append(earlier_raw.select(*_clock_statement(_EARLIER, "acceptance_datetime")))
     if live is not None:
-        statements.append(live.select(*_clock_statement("live", "acceptance_datetime_text")))
+        statements.append(live.select(*_clock_statement(_LIVE, "acceptance_datetime_text")))
     if headers is not None:
         statements.append(header_instants(headers))
 
@@ -59,9 +62,9 @@ def filing_facts(
             F.count_if("has_text").alias("timed_rows"),
             F.min("cik").alias("cik"),
             F.max("cik").alias("greatest_cik"),
-            clock_summary.summarize(reading, source == "raw").alias("raw_clocks"),
-            clock_summary.summarize(reading, source == "earlier").alias("earlier_clocks"),
-            clock_summary.summarize(reading, source == "live").alias("live_clocks"),
+            clock_summary.summarize(reading, source == _RAW).alias("raw_clocks"),
+            clock_summary.summarize(reading, source == _EARLIER).alias("earlier_clocks"),
+            clock_summary.summarize(reading, source == _LIVE).alias("live_clocks"),
             F.min("prior_instant").alias("prior_first"),
             F.max("prior_instant").alias("prior_last"),
             F.expr("bool_or(prior_rank IS NOT NULL AND prior_instant IS NULL)").alias("prior_has_null"),
@@ -101,7 +104,7 @@ def agreed(*instants: Column | str) -> Column:
     return F.when(F.least(*instants) == F.greatest(*instants), F.least(*instants))
 
 
-def _clock_statement(source: str, text: str) -> list[Column]:
+def _clock_statement(source: int, text: str) -> list[Column]:
     return [
         F.col("accession_number"),
         F.lit(source).alias("clock_source"),
@@ -111,7 +114,7 @@ def _clock_statement(source: str, text: str) -> list[Column]:
 
 def _from_snapshot(raw: DataFrame) -> DataFrame:
     return raw.select(
-        *_clock_statement("raw", "acceptance_datetime"),
+        *_clock_statement(_RAW, "acceptance_datetime"),
         F.col("cik").cast("bigint"),
         F.expr("coalesce(acceptance_datetime <> '', false)").alias("has_text"),
         F.lit(None).cast("timestamp").alias("prior_instant"),
@@ -123,7 +126,7 @@ def _from_snapshot(raw: DataFrame) -> DataFrame:
 def _from_release(prior: DataFrame) -> DataFrame:
     return prior.where(labels.is_supported() | labels.is_fallback()).select(
         "accession_number",
-        F.when(labels.has_source_clock(), "earlier").alias("clock_source"),
+        F.when(labels.has_source_clock(), _EARLIER).alias("clock_source"),
         labels.source_reading().alias("utc_reading"),
         F.when(labels.is_supported(), F.col("acceptance_datetime")).alias("prior_instant"),
         labels.label_rank().alias("prior_rank"),

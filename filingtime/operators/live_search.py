@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingtime.functions.json_text import or_empty, parse_json, sole_object
+from filingtime.functions.json_text import or_empty, parse_document, parse_json
 from filingtime.functions.names import LIVE_BASE_URL, is_plain_name, primary_name
 from filingtime.operators.blocks import wanted_rows
 from filingtime.operators.documents import has_recent_key
@@ -23,8 +23,8 @@ from filingtime.relational import lookup
 from filingtime.sources.schemas import LIVE_OBSERVATIONS
 from filingtime.sources.scratch import materialize
 
-_ARRAYS = "accessionNumber: array<string>, acceptanceDateTime: array<string>"
-_BODY_SCHEMA = f"struct<filings: struct<recent: struct<{_ARRAYS}>, files: array<string>>, {_ARRAYS}>"
+_ARRAYS = "accessionNumber array<string>, acceptanceDateTime array<string>"
+_FIELDS = f"filings struct<recent struct<{_ARRAYS}>, files array<string>>, {_ARRAYS}"
 
 
 def stored_documents(responses: DataFrame) -> DataFrame:
@@ -34,14 +34,14 @@ def stored_documents(responses: DataFrame) -> DataFrame:
     ``failure`` says why it cannot be used, if so.
     """
     body = F.col("body")
-    parsed = responses.withColumn("document", parse_json(body, _BODY_SCHEMA))
+    parsed = responses.withColumn("document", parse_document(body, _FIELDS))
     top_level = F.struct("document.accessionNumber", "document.acceptanceDateTime")
     arrays = F.coalesce("document.filings.recent", F.when(~has_recent_key(body, F.col("document.filings")), top_level))
     names = F.transform("document.filings.files", lambda ref: parse_json(ref, "name string")["name"])
     accessions, clocks = or_empty(F.col("arrays.accessionNumber")), or_empty(F.col("arrays.acceptanceDateTime"))
     failure = (
         F.when(F.isnotnull("error"), "request_failed")
-        .when(sole_object(body, "cik: string").isNull(), "bad_json")
+        .when(F.isnull("document"), "bad_json")
         .when(F.size(accessions) != F.size(clocks), "unequal_arrays")
     )
     content = F.struct(

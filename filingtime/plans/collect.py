@@ -1,5 +1,6 @@
 """Turning stored responses into evidence. Fetching them is left to whatever tool polls the queues."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -17,6 +18,7 @@ from filingtime.session import run_together
 from filingtime.sources import inputs, schemas
 from filingtime.sources.lineage import inputs_identity
 from filingtime.sources.runs import BatchLog, Run
+from filingtime.sources.scratch import materialize_counted
 from filingtime.sources.tables import write_complete
 
 OBSERVATIONS, SELECTION, RESULTS = "observations.parquet", "selection.parquet", "results.parquet"
@@ -70,13 +72,13 @@ def collect_live_evidence(
         partial(inputs.read_live_responses, spark, responses),
         partial(inputs_identity, spark, {"filings": [filings], "raw": [raw], "responses": [responses]}),
     )
-    chosen = _select_blocks(release, snapshot, since, sample_size, seed)
+    chosen, block_count = materialize_counted(_select_blocks(release, snapshot, since, sample_size, seed), "blocks")
+    if not block_count and not allow_empty:
+        raise InputError(f"No block of {raw} has an unresolved filing since {since}")
     settings = {"inputs": identity, "since": since, "sample_size": sample_size, "seed": seed, "base_url": base_url}
     run = Run.open(spark, output, settings | {"blocks_per_batch": blocks_per_batch}, resume)
     selection = run.table(SELECTION, lambda: chosen)
-    batch_count = -(-selection.count() // blocks_per_batch)
-    if not batch_count and not allow_empty:
-        raise InputError(f"No block of {raw} has an unresolved filing since {since}")
+    batch_count = math.ceil(block_count / blocks_per_batch)
 
     observation_log = BatchLog(spark, run.path("log/observations"), schemas.ddl(schemas.LIVE_OBSERVATIONS))
     result_log = BatchLog(spark, run.path("log/results"), schemas.ddl(schemas.BLOCK_ATTEMPTS))

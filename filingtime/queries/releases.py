@@ -13,6 +13,7 @@ from filingtime.relational import stack
 from filingtime.session import run_together
 from filingtime.sources.bundles import export_bundle
 from filingtime.sources.inputs import read_filings
+from filingtime.sources.release_store import ReleaseStore
 from filingtime.sources.tables import Fingerprint, read_table, write_fingerprinted
 
 _FILING_TABLES = ("raw_filings", "trusted_snapshot", "prior_release")
@@ -58,10 +59,10 @@ def release_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_late_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The previous release, published to a store, after the header log has been merged into it."""
+    """The previous release, installed in a store, after the header log has been merged into it."""
     data = Dataset(spark, folder)
     store = data.output("store")
-    publish.publish_release(spark, data.path("prior_release"), store)
+    ReleaseStore(spark, store).install(data.prior)
     merged = publish.merge_late_headers(spark, store, headers=[data.path("header_observations")])
     return merged.read().select(*ROW_IDENTITY, "acceptance_datetime", *correction.STATUS_COLUMNS)
 

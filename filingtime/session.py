@@ -24,6 +24,8 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Reports keep one sketch per label and year; beyond this many groups Spark sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Join by hash, without sorting the wide side, where each partition of the other is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -40,6 +42,8 @@ def build_session(name: str = "filingtime", settings: dict[str, str] | None = No
         "spark.ui.enabled": "false",
         # Recording the Python call site of each column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Chained jobs repeat their plans, and generate more classes than Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     spark = SparkSession.builder.appName(name).config(map=startup | (settings or {})).getOrCreate()
     for key, value in TUNING.items():

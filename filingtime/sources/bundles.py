@@ -47,6 +47,13 @@ def export_bundle(
     return read_manifest(spark, output)
 
 
+def export_folder(spark: SparkSession, folder: str, output: str, *, names: Sequence[str] = ()) -> DataFrame:
+    """Export the ``<name>.parquet`` tables of a folder, such as a candidate's, as a bundle."""
+    stored = [name.removesuffix(".parquet") for name in files.children(spark, folder) if name.endswith(".parquet")]
+    tables = {name: read_table(spark, f"{folder}/{name}.parquet") for name in stored if not names or name in names}
+    return export_bundle(spark, tables, output, names or None)
+
+
 def read_manifest(spark: SparkSession, bundle: str) -> DataFrame:
     """One row per table of a bundle, with its file name, columns, fingerprint and checksum."""
     return read_table(spark, f"{bundle}/{MANIFEST}", schema=_MANIFEST_SCHEMA)

@@ -13,7 +13,7 @@ from filingtime.sources.tables import write_counted, write_table
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A free path on shared storage. What is written there lasts until the application ends."""
-    return f"{_working_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_working_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -30,7 +30,8 @@ def materialize_counted(frame: DataFrame, purpose: str, where: str = "true") ->
     return write_counted(frame, scratch_path(frame.sparkSession, purpose), "snappy", where)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may do without."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
@@ -40,5 +41,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _working_folder(spark: SparkSession, shared_folder: str) -> str:
-    return files.folder_until_exit(spark, shared_folder, "filingtime")
+def _working_folder(spark: SparkSession, parent: str) -> str:
+    return files.folder_until_exit(spark, parent, "filingtime")
