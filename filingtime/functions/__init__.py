@@ -1 +1,5 @@
-"""Column expressions: the vocabulary that operators and jobs are written in."""
+"""Column expressions: the vocabulary that operators and jobs are written in.
+
+Every node of a ``Column`` costs a call into the JVM. Large expressions that never vary are therefore
+built once, with ``functools.cache``, here and in the operators.
+"""

@@ -1,5 +1,7 @@
 """Strict JSON reading, for documents that may be cut off or of an unexpected shape."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ def parse_document(text: Column, fields: str) -> Column:
     def is_clean(parsed: Column) -> Column:
         return parsed["trouble"].isNull() & (F.size(parsed["values"]) == 2) & F.get(parsed["values"], 1).isNull()
 
-    is_well_formed = _let(parse("any_field string"), is_clean)
-    return _let(parse(fields), lambda parsed: F.when(is_clean(parsed) | is_well_formed, F.get(parsed["values"], 0)))
+    is_well_formed = with_value(parse("any_field string"), is_clean)
+    return with_value(parse(fields), lambda parsed: F.when(is_clean(parsed) | is_well_formed, F.get(parsed["values"], 0)))
 
 
 def parse_object(text: Column, value_type: str = "string") -> Column:
@@ -49,14 +51,14 @@ def unique_keys(mapping: Column) -> Column:
         rebuilt = F.map_from_arrays(distinct, F.transform(from_end, lambda n: F.element_at(values, -n)))
         return F.when(F.size(distinct) < F.size(keys), rebuilt).otherwise(entries)
 
-    return _let(mapping, without_repeats)
+    return with_value(mapping, without_repeats)
 
 
 def or_empty(values: Column) -> Column:
     """An array, with null read as empty."""
-    return F.coalesce(values, F.array())
+    return F.ifnull(values, F.expr("array()"))
 
 
-def _let(value: Column, body) -> Column:
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     """Apply ``body`` to ``value``, which is evaluated once however often ``body`` mentions it."""
     return F.get(F.transform(F.array(value), body), 0)

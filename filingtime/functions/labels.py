@@ -1,5 +1,7 @@
 """The labels with which a release says how each instant is known."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,14 +22,14 @@ SUPPORTED_LABELS = (
 # Values of timestamp_provenance for clocks read as New York time for want of evidence.
 FALLBACK_LABELS = ("unresolved_raw_as_eastern", "special_form_unresolved_raw_as_eastern")
 
-_SUPPORTED_LIST = ", ".join(f"'{label}'" for label in SUPPORTED_LABELS)
-
 
+@cache
 def is_supported() -> Column:
     """Whether a release row's instant rests on evidence."""
-    return F.expr(f"timestamp_provenance IN ({_SUPPORTED_LIST})")
+    return F.col("timestamp_provenance").isin(*SUPPORTED_LABELS)
 
 
+@cache
 def is_fallback() -> Column:
     """Whether a release row's instant is only its clock read as New York time."""
     return F.col("timestamp_provenance").isin(*FALLBACK_LABELS)
@@ -48,6 +50,7 @@ def label_of_rank(rank: Column) -> Column:
     return F.get(_ranked_labels(), rank - 1)
 
 
+@cache
 def source_reading() -> Column:
     """The UTC reading of the clock that a release row was made from, if it can be recovered."""
     instant = F.col("acceptance_datetime")
@@ -59,14 +62,17 @@ def has_source_clock() -> Column:
     return _was_utc() | _was_eastern()
 
 
+@cache
 def _was_utc() -> Column:
     return is_supported() & (F.col("timestamp_interpretation") == "utc")
 
 
+@cache
 def _was_eastern() -> Column:
     zone = F.col("timestamp_interpretation")
     return (is_supported() & (zone == "eastern")) | (is_fallback() & (zone == "unresolved"))
 
 
+@cache
 def _ranked_labels() -> Column:
-    return F.expr(f"array({_SUPPORTED_LIST})")
+    return F.lit(list(SUPPORTED_LABELS))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from filingtime.functions import labels
 from filingtime.functions.clocks import is_daylight_time, utc_clock
 from filingtime.models.rates import Level, NestedRates, is_held_out, shrunk_rate
-from filingtime.operators.bootstrap import ROW_IDENTITY
 from filingtime.operators.profiles import AFTER_HOURS_FORM
 from filingtime.relational import lookup
+from filingtime.sources.schemas import ROW_IDENTITY
 from filingtime.sources.scratch import materialize
 
 _LEVELS = (

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtime.operators.bootstrap import ROW_IDENTITY
 from filingtime.operators.facts import filing_facts, with_readings
 from filingtime.relational import keep, lookup
+from filingtime.sources.schemas import ROW_IDENTITY
+
+_FALLBACK_MATCHES = "count_if(coalesce(corrected_instant, eastern_reading) = reference_instant)"
 
 
 def pair_overrides(old_raw: DataFrame, raw: DataFrame) -> DataFrame:
@@ -71,11 +73,17 @@ def agreement(comparison: DataFrame) -> DataFrame:
             F.expr("count(*) AS row_count"),
             F.expr("count_if(corrected_instant = reference_instant) AS agree"),
             F.expr("count_if(disagrees) AS disagree"),
-            F.expr("count_if(coalesce(corrected_instant, eastern_reading) = reference_instant) AS fallback_matches"),
+            F.expr(f"{_FALLBACK_MATCHES} AS fallback_matches"),
         )
     )
 
 
+def fallback_accuracy(comparison: DataFrame) -> DataFrame:
+    """One row: how often "the pair's instant, else the clock in New York" is the release's instant."""
+    counts = _judged(comparison).selectExpr("count(*) AS row_count", f"{_FALLBACK_MATCHES} AS matches")
+    return counts.withColumn("accuracy", F.try_divide("matches", "row_count"))
+
+
 def unresolved_profile(comparison: DataFrame) -> DataFrame:
     """For rows without a pair, by the release's label: which zone would have been right."""
     return (

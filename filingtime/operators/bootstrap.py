@@ -4,6 +4,8 @@ An earlier instant is kept if the release is unanimous about it, every new clock
 the two zones, and no clock pair says otherwise. Filings without one may still get a pair's instant.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,7 @@ from filingtime.functions import clock_summary, labels
 from filingtime.functions.clocks import utc_clock
 from filingtime.operators.facts import with_readings
 from filingtime.relational import keep, lookup
-
-ROW_IDENTITY = ("cik", "accession_number", "source_file", "form")
+from filingtime.sources.schemas import ROW_IDENTITY
 
 # Each reason not to carry an earlier instant over, with the condition under which it applies.
 _REJECTIONS = {
@@ -46,7 +47,7 @@ def with_bootstrap(facts: DataFrame) -> DataFrame:
     instant, accepted = F.coalesce("prior_instant", "snapshot_pair", "cross_pair"), ~F.col("rejected")
     return (
         facts.selectExpr("*", f"{has_prior} AS has_prior", f"{unanimous} AS prior_instant")
-        .withColumn("clocks_show_prior", clock_summary.all_show(F.col("raw_clocks"), F.col("prior_instant")))
+        .withColumn("clocks_show_prior", _clocks_show_prior())
         .selectExpr("*", *(f"({applies}) IS TRUE AS {reason}" for reason, applies in _REJECTIONS.items()))
         .withColumn("rejected", F.expr(" OR ".join(_REJECTIONS)))
         .withColumns({"bootstrap_instant": F.when(accepted, instant), "bootstrap_label": F.when(accepted, label)})
@@ -161,6 +162,12 @@ def tallies(facts: DataFrame, prior: DataFrame, raw: DataFrame) -> DataFrame:
     return counted.groupBy("report", "label", "supported").agg(F.count("*").alias("tally"))
 
 
+@cache
+def _clocks_show_prior() -> Column:
+    return clock_summary.all_show(F.col("raw_clocks"), F.col("prior_instant"))
+
+
+@cache
 def _reasons() -> Column:
     """The reasons that apply to a row of facts, in text order and joined by commas."""
     return F.concat_ws(",", *(F.when(F.col(reason), reason) for reason in sorted(_REJECTIONS)))

@@ -15,34 +15,38 @@ from filingtime.relational import keep, lookup, stack, with_previous
 from filingtime.sources.scratch import materialize
 
 _OLD, _NEW, _BOTH = 1, 2, 3
+_LISTING = ("cik", "accession_number")
+_ASPECTS = ("clock", "block", "form", "size")
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The listings (company and accession) that were added, removed or changed, and in what."""
-    aspects = {
-        "clock_changed": F.unix_micros(parse_utc_reading("acceptance_datetime")),
-        "block_changed": F.col("source_file"),
-        "form_changed": F.col("form"),
-        "size_changed": F.col("size_bytes"),
-    }
-    listing = ["cik", "accession_number"]
-    values = F.posexplode(F.array(*(value.cast("string") for value in aspects.values()))).alias("aspect", "value")
-    one_sided = F.expr(f"value IS NOT NULL AND sides <> {_BOTH}")
-    compared = (
-        _both_sides(old.dropna(subset=listing), new.dropna(subset=listing), *listing, values)
-        .groupBy(*listing, "aspect", "value")
-        .agg(F.bit_or("side").alias("sides"))
-        .groupBy(*listing)
-        .agg(
-            F.bit_or("sides").alias("sides"),
-            *(F.bool_or(one_sided & (F.col("aspect") == index)).alias(name) for index, name in enumerate(aspects)),
-        )
+    """The listings (company and accession) that were added, removed or changed, and in what.
+
+    Comparing each side's least and greatest value settles nearly all of them in one shuffle. Only
+    the few that have several values with equal extremes are then compared value by value.
+    """
+    clock = F.unix_micros(parse_utc_reading("acceptance_datetime")).alias("clock")
+    values = (clock, F.col("source_file").alias("block"), "form", F.col("size_bytes").alias("size"))
+    rows = _both_sides(old, new, *_LISTING, *values).dropna(subset=_LISTING)
+
+    def extremes(aspect: str, side: int) -> Column:
+        value = F.when(F.col("side") == side, F.col(aspect))
+        return F.struct(F.min(value).alias("least"), F.max(value).alias("greatest"))
+
+    differs = {aspect: extremes(aspect, _OLD) != extremes(aspect, _NEW) for aspect in _ASPECTS}
+    unsure = F.greatest(*(~differs[aspect] & (F.min(aspect) < F.max(aspect)) for aspect in _ASPECTS))
+    is_news = f"sides <> {_BOTH} OR {' OR '.join(_ASPECTS)}"
+    compared = rows.groupBy(*_LISTING).agg(
+        F.bit_or("side").alias("sides"),
+        *(flag.alias(aspect) for aspect, flag in differs.items()),
+        unsure.eqNullSafe(True).alias("unsure"),
     )
-    on_both = F.col("sides") == _BOTH
-    return compared.where(~on_both | F.greatest(*aspects)).select(
-        *listing,
-        _change_kind(F.lit("changed")),
-        *(F.when(on_both, F.col(name)).alias(name) for name in aspects),
+    compared = materialize(compared.where(f"unsure OR {is_news}"), "listings")
+    rechecked = _compare_values(lookup(rows, compared.where("unsure").select(*_LISTING), _LISTING, "left_semi"))
+    return (
+        stack([compared.where("NOT unsure"), rechecked.where(is_news)])
+        .withColumn("change_kind", _change_kind(F.lit("changed")))
+        .selectExpr(*_LISTING, "change_kind", *(f"if(sides = {_BOTH}, {a}, NULL) AS {a}_changed" for a in _ASPECTS))
     )
 
 
@@ -131,6 +135,22 @@ def live_clock_drift(live: DataFrame) -> DataFrame:
     )
 
 
+def _compare_values(rows: DataFrame) -> DataFrame:
+    """Per listing: the sides it is on, and for each aspect whether some value is on one side only."""
+    texts = ", ".join(f"'{aspect}', string({aspect})" for aspect in _ASPECTS)
+    one_sided = f"value IS NOT NULL AND sides <> {_BOTH}"
+    return (
+        rows.selectExpr(*_LISTING, "side", f"stack({len(_ASPECTS)}, {texts}) AS (aspect, value)")
+        .groupBy(*_LISTING, "aspect", "value")
+        .agg(F.bit_or("side").alias("sides"))
+        .groupBy(*_LISTING)
+        .agg(
+            F.bit_or("sides").alias("sides"),
+            *(F.expr(f"bool_or(aspect = '{aspect}' AND {one_sided}) AS {aspect}") for aspect in _ASPECTS),
+        )
+    )
+
+
 def _both_sides(old: DataFrame, new: DataFrame, *columns: Column | str) -> DataFrame:
     return stack(table.select(*columns, F.lit(side).alias("side")) for table, side in ((old, _OLD), (new, _NEW)))
 

@@ -4,10 +4,12 @@ A document stores its filings as parallel *filing arrays*, one per field: under
 or, without that key, at the top level. Any other part of the wrong JSON type counts as null.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingtime.functions.json_text import or_empty, parse_document, parse_json, parse_object, unique_keys
+from filingtime.functions.json_text import parse_document, parse_json, parse_object, unique_keys
 from filingtime.functions.names import member_kind
 from filingtime.relational import keep
 
@@ -36,38 +38,10 @@ def parse_members(members: DataFrame) -> DataFrame:
     company's parts (``cik``, ``company``, ``tickers``, ``exchanges``, ``addresses``, ``former_names``,
     ``history_refs``) hold text too; typing is left to extraction.
     """
-    body, kind = F.col("body"), member_kind(F.col("member_name"))
-    arrays = F.coalesce(
-        unique_keys(F.col("document.filings.recent")),
-        F.when(~has_recent_key(body, F.col("document.filings")), parse_object(body, "array<string>")).when(
-            ~_recent_is_object(body), F.create_map()
-        ),
-    )
-    company = F.map_filter(parse_object(body), lambda key, _: ~key.isin(*NESTED_KEYS))
-    addresses = F.transform_values(unique_keys(F.col("document.addresses")), lambda _, text: parse_object(text))
-    return (
-        members.select("member_name", body, kind.alias("kind"), parse_document(body, _FIELDS).alias("document"))
-        .withColumn("filing_arrays", arrays)
-        .withColumn("lengths", F.expr("transform(map_values(filing_arrays), values -> array_size(values))"))
-        .withColumn("status", F.expr(_STATUS))
-        .select(
-            "member_name",
-            "kind",
-            "status",
-            F.expr("if(status = 'sound', NULL, body) AS faulty_body"),
-            "filing_arrays",
-            F.map_keys("filing_arrays").alias("filing_keys"),
-            F.expr("if(status = 'sound', bigint(coalesce(array_max(lengths), 0)), NULL) AS filing_rows"),
-            F.expr("if(status = 'sound', NOT array_min(lengths) <=> array_max(lengths), NULL) AS ragged"),
-            "document.cik",
-            F.when(F.col("kind") == "primary", company).alias("company"),
-            "document.tickers",
-            "document.exchanges",
-            addresses.alias("addresses"),
-            F.transform("document.formerNames", lambda text: parse_object(text)).alias("former_names"),
-            F.transform("document.filings.files", lambda text: parse_object(text)).alias("history_refs"),
-        )
-    )
+    parsed = members.select("member_name", "body")
+    for name, step in _parsing_steps().items():
+        parsed = parsed.withColumn(name, step)
+    return parsed.select("member_name", "kind", "status", *_document_columns())
 
 
 def has_recent_key(body: Column, filings: Column) -> Column:
@@ -98,12 +72,9 @@ def faulty(documents: DataFrame) -> DataFrame:
 
 def history_links(documents: DataFrame) -> DataFrame:
     """One row for each sound primary and each distinct member name that it lists."""
-    names = F.array_distinct(F.transform(or_empty(F.col("history_refs")), lambda ref: ref["name"]))
-    return (
-        sound_primaries(documents)
-        .select(F.col("member_name").alias("primary_name"), "cik", F.posexplode(names).alias("position", "name"))
-        .where("name IS NOT NULL")
-        .withColumnRenamed("name", "member_name")
+    names = "array_distinct(array_compact(transform(history_refs, ref -> ref.name)))"
+    return sound_primaries(documents).selectExpr(
+        "member_name AS primary_name", "cik", f"posexplode({names}) AS (position, member_name)"
     )
 
 
@@ -134,5 +105,38 @@ def linked_contributions(links: DataFrame, documents: DataFrame, *columns: str)
     return links.join(sound(documents).select("member_name", *columns), "member_name")
 
 
-def _recent_is_object(body: Column) -> Column:
-    return parse_json(body, "filings struct<recent: map<string, string>>")["filings"]["recent"].isNotNull()
+@cache
+def _parsing_steps() -> dict[str, Column]:
+    """Working columns, each of which builds on those before it."""
+    body = F.col("body")
+    recent_is_object = parse_json(body, "filings struct<recent map<string, string>>")["filings"]["recent"].isNotNull()
+    otherwise = F.when(~has_recent_key(body, F.col("document.filings")), parse_object(body, "array<string>")).when(
+        ~recent_is_object, F.create_map()
+    )
+    return {
+        "kind": member_kind(F.col("member_name")),
+        "document": parse_document(body, _FIELDS),
+        "filing_arrays": F.coalesce(unique_keys(F.col("document.filings.recent")), otherwise),
+        "lengths": F.transform(F.map_values("filing_arrays"), F.array_size),
+        "status": F.expr(_STATUS),
+    }
+
+
+@cache
+def _document_columns() -> tuple[Column, ...]:
+    company = F.map_filter(parse_object(F.col("body")), lambda key, _: ~key.isin(*NESTED_KEYS))
+    addresses = F.transform_values(unique_keys(F.col("document.addresses")), lambda _, text: parse_object(text))
+    return (
+        F.expr("if(status = 'sound', NULL, body) AS faulty_body"),
+        F.col("filing_arrays"),
+        F.map_keys("filing_arrays").alias("filing_keys"),
+        F.expr("if(status = 'sound', bigint(coalesce(array_max(lengths), 0)), NULL) AS filing_rows"),
+        F.expr("if(status = 'sound', NOT array_min(lengths) <=> array_max(lengths), NULL) AS ragged"),
+        F.col("document.cik"),
+        F.when(F.col("kind") == "primary", company).alias("company"),
+        F.col("document.tickers"),
+        F.col("document.exchanges"),
+        addresses.alias("addresses"),
+        F.transform("document.formerNames", lambda text: parse_object(text)).alias("former_names"),
+        F.transform("document.filings.files", lambda text: parse_object(text)).alias("history_refs"),
+    )

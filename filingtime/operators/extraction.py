@@ -5,12 +5,13 @@ and types, plus a column for every other JSON key that it is given; ``discover_f
 """
 
 from collections.abc import Sequence
+from functools import cache
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingtime.functions.json_text import or_empty
+from filingtime.functions.json_text import or_empty, with_value
 from filingtime.functions.lenient import typed
 from filingtime.operators.documents import contributions, sound_primaries
 from filingtime.relational import stack
@@ -66,11 +67,8 @@ def filings(contributed: DataFrame, keys: Sequence[str] = (), keep_others: bool
     time stays text, because its zone is not known yet. Here and below, ``keys`` are the JSON keys to
     make columns of, and ``keep_others`` adds a map ``other_fields`` with all remaining ones.
     """
-    extra = _extra_fields(FILING_FIELDS, keys)
-    fields = FILING_FIELDS | extra
-    values = [
-        typed(F.col(f"value_{index}"), data_type).alias(name) for index, (name, data_type) in enumerate(fields.values())
-    ]
+    fields = FILING_FIELDS | _extra_fields(FILING_FIELDS, keys)
+    values = [_typed_value(index, *field) for index, field in enumerate(fields.values())]
     known, discovered = values[: len(FILING_FIELDS)], values[len(FILING_FIELDS) :]
     return filing_values(contributed, list(fields), keep_others).select(
         "cik", *known, "source_file", *discovered, *(["other_fields"] if keep_others else [])
@@ -82,17 +80,8 @@ def filing_values(contributed: DataFrame, keys: Sequence[str], keep_others: bool
 
     The arrays are zipped before they are exploded, so no row carries its whole document along.
     """
-    arrays = F.col("filing_arrays")
-    columns = [or_empty(arrays[key]).alias(f"value_{index}") for index, key in enumerate(keys)]
-    positions = F.array_repeat(F.lit(0), F.col("filing_rows").cast("int"))
-    if keep_others:
-        contributed = contributed.withColumn("others", F.map_filter(arrays, lambda key, _: ~key.isin(*keys)))
-        others = F.transform(positions, lambda _, at: F.transform_values("others", lambda _, row: F.get(row, at)))
-        columns.append(F.when(F.size("others") > 0, others).otherwise(F.array()).alias("other_fields"))
-    rows = F.arrays_zip(*columns, positions.alias("padding"))
-    return contributed.withColumns({"cik": _cik(), "source_file": F.col("member_name")}).select(
-        "cik", "source_file", F.inline(rows)
-    )
+    owned = contributed.select(_cik(), _source_file(), "filing_arrays", "filing_rows")
+    return owned.select("cik", "source_file", F.inline(_zipped_arrays(tuple(keys), keep_others)))
 
 
 def companies(documents: DataFrame, keys: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
@@ -161,6 +150,27 @@ def discover_fields(documents: DataFrame, tables: Sequence[str] = ("filings", *_
     return fields.select("table_name", "field", "record_count", rank.alias("first_seen"))
 
 
+@cache
+def _zipped_arrays(keys: tuple[str, ...], keep_others: bool) -> Column:
+    arrays = F.col("filing_arrays")
+    columns = [or_empty(arrays[key]).alias(f"value_{index}") for index, key in enumerate(keys)]
+    padding = F.array_repeat(F.lit(0), F.col("filing_rows").cast("int"))
+
+    def by_position(others: Column) -> Column:
+        maps = F.transform(padding, lambda _, at: F.transform_values(others, lambda _, values: F.get(values, at)))
+        return or_empty(F.when(F.size(others) > 0, maps))
+
+    if keep_others:
+        others = F.map_filter(arrays, lambda key, _: ~key.isin(*keys))
+        columns.append(with_value(others, by_position).alias("other_fields"))
+    return F.arrays_zip(*columns, padding.alias("padding"))
+
+
+@cache
+def _typed_value(index: int, name: str, data_type: str) -> Column:
+    return typed(F.col(f"value_{index}"), data_type).alias(name)
+
+
 def _filing_keys(documents: DataFrame) -> DataFrame:
     """The one list of keys that all filings of a document share, with their number."""
     return (
@@ -216,5 +226,6 @@ def _source_file() -> Column:
     return F.col("member_name").alias("source_file")
 
 
+@cache
 def _cik() -> Column:
     return typed(F.col("cik"), "bigint").alias("cik")

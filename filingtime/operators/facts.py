@@ -5,6 +5,8 @@ stacked, and grouped by accession once. Clock pairs, the carrying-over of earlie
 of the final decision are then plain column expressions over that one row per filing.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,36 +54,14 @@ def filing_facts(
     if headers is not None:
         statements.append(header_instants(headers))
 
-    reading, source = F.col("utc_reading"), F.col("clock_source")
-    grouped = (
+    return (
         stack(statements)
         .where("accession_number IS NOT NULL")
         .groupBy("accession_number")
-        .agg(
-            F.count("has_text").alias("raw_rows"),
-            F.count_if("has_text").alias("timed_rows"),
-            F.min("cik").alias("cik"),
-            F.max("cik").alias("greatest_cik"),
-            clock_summary.summarize(reading, source == _RAW).alias("raw_clocks"),
-            clock_summary.summarize(reading, source == _EARLIER).alias("earlier_clocks"),
-            clock_summary.summarize(reading, source == _LIVE).alias("live_clocks"),
-            F.min("prior_instant").alias("prior_first"),
-            F.max("prior_instant").alias("prior_last"),
-            F.expr("bool_or(prior_rank IS NOT NULL AND prior_instant IS NULL)").alias("prior_has_null"),
-            F.min("prior_rank").alias("prior_rank"),
-            F.min("header_instant").alias("header_first"),
-            F.max("header_instant").alias("header_last"),
-        )
+        .agg(*_aggregates())
+        .withColumns(_pairs())
+        .drop("greatest_cik", "live_clocks")
     )
-    own, earlier, seen = F.col("raw_clocks"), F.col("earlier_clocks"), F.col("live_clocks")
-    return grouped.withColumns(
-        {
-            "cross_pair": F.when(F.col("cik") < F.col("greatest_cik"), clock_summary.pair_instant(own)),
-            "snapshot_pair": clock_summary.pair_instant(clock_summary.pool(own, earlier)),
-            "live_pair": clock_summary.pair_instant(clock_summary.pool(own, seen)),
-            "seen_live": clock_summary.has_clocks(seen),
-        }
-    ).drop("greatest_cik", "live_clocks")
 
 
 def header_instants(headers: DataFrame) -> DataFrame:
@@ -104,15 +84,48 @@ def agreed(*instants: Column | str) -> Column:
     return F.when(F.least(*instants) == F.greatest(*instants), F.least(*instants))
 
 
-def _clock_statement(source: int, text: str) -> list[Column]:
-    return [
+@cache
+def _aggregates() -> tuple[Column, ...]:
+    reading, source = F.col("utc_reading"), F.col("clock_source")
+    return (
+        F.count("has_text").alias("raw_rows"),
+        F.count_if("has_text").alias("timed_rows"),
+        F.min("cik").alias("cik"),
+        F.max("cik").alias("greatest_cik"),
+        clock_summary.summarize(reading, source == _RAW).alias("raw_clocks"),
+        clock_summary.summarize(reading, source == _EARLIER).alias("earlier_clocks"),
+        clock_summary.summarize(reading, source == _LIVE).alias("live_clocks"),
+        F.min("prior_instant").alias("prior_first"),
+        F.max("prior_instant").alias("prior_last"),
+        F.bool_or(F.isnotnull("prior_rank") & F.isnull("prior_instant")).alias("prior_has_null"),
+        F.min("prior_rank").alias("prior_rank"),
+        F.min("header_instant").alias("header_first"),
+        F.max("header_instant").alias("header_last"),
+    )
+
+
+@cache
+def _pairs() -> dict[str, Column]:
+    own, earlier, seen = F.col("raw_clocks"), F.col("earlier_clocks"), F.col("live_clocks")
+    return {
+        "cross_pair": F.when(F.col("cik") < F.col("greatest_cik"), clock_summary.pair_instant(own)),
+        "snapshot_pair": clock_summary.pair_instant(clock_summary.pool(own, earlier)),
+        "live_pair": clock_summary.pair_instant(clock_summary.pool(own, seen)),
+        "seen_live": clock_summary.has_clocks(seen),
+    }
+
+
+@cache
+def _clock_statement(source: int, text: str) -> tuple[Column, ...]:
+    return (
         F.col("accession_number"),
         F.lit(source).alias("clock_source"),
         parse_utc_reading(text).alias("utc_reading"),
-    ]
+    )
 
 
 def _from_snapshot(raw: DataFrame) -> DataFrame:
+    """The snapshot is always there, so it also brings the columns of the sources that may be left out."""
     return raw.select(
         *_clock_statement(_RAW, "acceptance_datetime"),
         F.col("cik").cast("bigint"),

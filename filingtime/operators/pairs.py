@@ -78,7 +78,7 @@ def unexplained_gaps(raw: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def _pairs(facts: DataFrame, instant: str, earlier_reading: str) -> DataFrame:
-    return keep(facts, F.isnotnull(instant)).select(
+    return keep(facts, f"{instant} IS NOT NULL").select(
         "accession_number",
         utc_clock(F.expr(earlier_reading)).alias("eastern_clock"),
         utc_clock(instant).alias("utc_clock"),

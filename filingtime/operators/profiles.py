@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from filingtime.functions.clocks import eastern_clock, is_midnight, time_of_day
 from filingtime.functions.labels import is_fallback, is_supported
-from filingtime.operators.bootstrap import ROW_IDENTITY
 from filingtime.relational import keep, with_previous
+from filingtime.sources.schemas import ROW_IDENTITY
 
 # The New York hours in which filings are accepted, and the one form that is issued outside them.
 OPENS, CLOSES = timedelta(hours=6), timedelta(hours=22)

@@ -68,8 +68,8 @@ def disagreements(facts: DataFrame, headers: DataFrame) -> DataFrame:
 
     Inference is left out, since it is vetoed wherever it would add an instant.
     """
-    claims = ("bootstrap_instant", "live_pair", "header_first", "header_last")
-    disputed = keep(facts, F.least(*claims) < F.greatest(*claims)).selectExpr(
+    claims = "bootstrap_instant, live_pair, header_first, header_last"
+    disputed = keep(facts, f"least({claims}) < greatest({claims})").selectExpr(
         "accession_number", "explode(array(bootstrap_instant, live_pair)) AS instant"
     )
     return (

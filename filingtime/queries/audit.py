@@ -31,6 +31,13 @@ def audit_work_plan(spark: SparkSession, folder: str) -> DataFrame:
     return audit.work_plan(data.sample, data.headers)
 
 
+def audit_cache_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The cached header attempts that spare the audit a request."""
+    data = Dataset(spark, folder)
+    hits = audit.cache_hits(data.sample, data.headers)
+    return hits.select("accession_number", "cik", "acceptance_datetime", "retrieved_at", "error", "origin")
+
+
 def audit_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Each sampled prediction against the latest header attempt for its filing."""
     data = Dataset(spark, folder)

@@ -40,6 +40,11 @@ FROM counts"""
 
 _CONCLUSIVE = f"(FROM header_observations WHERE {IS_GOOD_HEADER} OR {IS_MISSING_TAG})"
 
+AUDIT_CACHE_HITS = f"""
+SELECT accession_number, min(frozen_sample.cik) AS cik, acceptance_datetime, retrieved_at, error,
+    'existing_cache' AS origin
+FROM frozen_sample JOIN ({latest_attempts(_CONCLUSIVE)}) USING (accession_number) GROUP BY ALL"""
+
 AUDIT_RELEASE = f"""
 WITH cached AS ({latest_attempts(_CONCLUSIVE)}),
 fetched AS (

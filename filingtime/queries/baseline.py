@@ -32,6 +32,11 @@ def baseline_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return baseline.compare(data.trusted, data.raw, data.prior)
 
 
+def baseline_fallback_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of rows that "pair, else New York" gets right."""
+    return baseline.fallback_accuracy(baseline_comparison(spark, folder))
+
+
 def baseline_unresolved_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For rows that no pair resolves, which zone would have been right."""
     return baseline.unresolved_profile(baseline_comparison(spark, folder))

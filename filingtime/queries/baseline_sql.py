@@ -40,6 +40,10 @@ SELECT evidence, count(DISTINCT accession_number) AS accessions, count(*) AS row
     count(*) FILTER (coalesce(corrected_instant, eastern_reading) = reference_instant) AS fallback_matches
 FROM judged GROUP BY evidence"""
 
+BASELINE_FALLBACK_ACCURACY = f"""{_STEPS}
+SELECT count(*) AS row_count, count(*) FILTER (is_right) AS matches, avg(is_right::INT) AS accuracy
+FROM (SELECT coalesce(coalesce(corrected_instant, eastern_reading) = reference_instant, false) AS is_right FROM judged)"""
+
 BASELINE_UNRESOLVED_PROFILE = f"""{_STEPS}
 SELECT reference_provenance, count(*) AS row_count,
     count(*) FILTER (eastern_reading = reference_instant) AS eastern_matches,

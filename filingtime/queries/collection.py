@@ -57,6 +57,11 @@ def header_requests(spark: SparkSession, folder: str) -> DataFrame:
     return headers.requests(Dataset(spark, folder).header_queue)
 
 
+def latest_header_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each filing's newest header attempt, and whether it needs another."""
+    return headers.attempt_states(Dataset(spark, folder).headers)
+
+
 def pending_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The header requests still to make, given the attempts so far."""
     data = Dataset(spark, folder)

@@ -2,7 +2,7 @@
 
 from filingtime.queries.archive_sql import FILING_ARRAYS, JSON_OBJECT
 from filingtime.queries.resolution_sql import ANCHOR_FILINGS
-from filingtime.queries.terms_sql import IS_FALLBACK, IS_RETRYABLE, MISSING_TAG, clock, latest_attempts
+from filingtime.queries.terms_sql import IS_FALLBACK, IS_GOOD_HEADER, IS_RETRYABLE, MISSING_TAG, clock, latest_attempts
 
 UNRESOLVED_BLOCKS = f"""
 SELECT source_file, min(cik) AS cik, count(*) AS row_count FROM raw_filings
@@ -79,9 +79,12 @@ SELECT accession_number, min(cik) AS cik,
         || accession_number || '.hdr.sgml' AS source_url
 FROM header_queue WHERE accession_number IS NOT NULL GROUP BY accession_number"""
 
-LATEST_HEADER_ATTEMPTS = latest_attempts(
-    "(SELECT *, count(*) OVER (PARTITION BY accession_number) AS attempts FROM header_observations)"
-)
+LATEST_HEADER_ATTEMPTS = f"""
+WITH counted AS (SELECT *, count(*) OVER (PARTITION BY accession_number) AS attempts FROM header_observations)
+SELECT accession_number, attempts, retrieved_at, error, acceptance_datetime,
+    CASE WHEN {IS_GOOD_HEADER} THEN 'ok' WHEN NOT {IS_RETRYABLE} THEN 'unavailable'
+         WHEN attempts < 2 THEN 'retry' ELSE 'exhausted' END AS status
+FROM ({latest_attempts("counted")})"""
 
 PENDING_HEADERS = f"""
 SELECT accession_number, r.cik, r.source_url, coalesce(attempts, 0) AS attempts, error AS last_error

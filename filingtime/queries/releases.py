@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtime.operators import changes, correction, gates
-from filingtime.operators.bootstrap import ROW_IDENTITY
 from filingtime.plans import extract, publish, update
 from filingtime.queries.dataset import Dataset
 from filingtime.relational import stack
@@ -14,6 +13,7 @@ from filingtime.session import run_together
 from filingtime.sources.bundles import export_bundle
 from filingtime.sources.inputs import read_filings
 from filingtime.sources.release_store import ReleaseStore
+from filingtime.sources.schemas import ROW_IDENTITY
 from filingtime.sources.tables import Fingerprint, read_table, write_fingerprinted
 
 _FILING_TABLES = ("raw_filings", "trusted_snapshot", "prior_release")
@@ -43,7 +43,7 @@ def release_gate(spark: SparkSession, folder: str) -> DataFrame:
         partial(gates.ReleaseProfile.of, correction.seed_release(data.trusted)),
     )
     candidates = {"processed": gates.ReleaseProfile.of(read_table(spark, processed)), "first_release": first_release}
-    return gates.release_gate(candidates, data.prior, audited)
+    return gates.release_gate(candidates, read_filings(spark, data.path("prior_release")), audited)
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:

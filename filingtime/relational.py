@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ANY_PARTITION_COUNT = 2**31 - 1
@@ -36,14 +36,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def keep(rows: DataFrame, condition: Column | str) -> DataFrame:
+def keep(rows: DataFrame, condition: str) -> DataFrame:
     """``where`` for a condition on columns that are costly to compute.
 
     Spark moves a filter below the projections it depends on by copying their expressions into it,
     so that a JSON document, say, is parsed again for each mention. A generator stays where it is.
     """
-    condition = F.expr(condition) if isinstance(condition, str) else condition
-    return rows.select("*", F.explode(F.when(condition, F.expr("array(true)"))).alias("_kept")).drop("_kept")
+    return rows.withColumn("_kept", F.expr(f"explode(if({condition}, array(true), NULL))")).drop("_kept")
 
 
 def with_previous(events: DataFrame, key: str, instant: str, value: str) -> DataFrame:

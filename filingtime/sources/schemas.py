@@ -35,6 +35,9 @@ RAW_SNAPSHOT = {
 }
 RELEASE = {"accession_number": "string", "timestamp_provenance": "string", "acceptance_datetime": "timestamp"}
 
+# The columns by which reports show a row of filings. They are not a key: rows may repeat.
+ROW_IDENTITY = ("cik", "accession_number", "source_file", "form")
+
 ARCHIVE_MEMBERS = {"member_name": "string", "body": "string"}
 
 # The columns of a log that are kept for later updates, and all of its columns.

@@ -14,6 +14,9 @@ from filingtime.functions.hashing import row_hash
 from filingtime.session import configure
 from filingtime.sources import files
 
+# Keeps each file small enough for one task to checksum, however large a partition is.
+_ROWS_PER_FILE = 5_000_000
+
 # Instants are written in UTC with all their digits, and text exactly as it is.
 _CSV_OPTIONS = {
     "header": True,
@@ -71,7 +74,8 @@ def write_table(
 ) -> DataFrame:
     """Write Parquet to a free path and return the stored table."""
     spark = configure(frame.sparkSession)
-    frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by), compression=compression)
+    writer = frame.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.parquet(path, mode="errorifexists", partitionBy=partition_by or None, compression=compression)
     return read_table(spark, path, schema=frame.schema)
 
 
