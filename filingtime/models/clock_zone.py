@@ -7,7 +7,7 @@ from filingtime.functions import labels
 from filingtime.functions.clocks import is_daylight_time, utc_clock
 from filingtime.models.rates import Level, NestedRates, is_held_out, shrunk_rate
 from filingtime.operators.profiles import AFTER_HOURS_FORM
-from filingtime.relational import lookup
+from filingtime.relational import salted_lookup
 from filingtime.sources.schemas import ROW_IDENTITY
 from filingtime.sources.scratch import materialize
 
@@ -35,8 +35,9 @@ def score_clock_zones(release: DataFrame) -> DataFrame:
     overall = F.lit(by_clock.overall)
     by_block = shrunk_rate(overall, _block_inertia(blocks, by_clock.overall))
     odds = _odds(F.col("by_clock")) * _odds(by_block) / _odds(overall)
+    scored = by_clock.predict(rows.where("split <> 'train'"), "by_clock")
     return (
-        lookup(by_clock.predict(rows.where("split <> 'train'"), "by_clock"), blocks, "source_file")
+        salted_lookup(scored, blocks, "source_file", probe=release)
         .select(*ROW_IDENTITY, "source_clock", "split", "actual", (odds / (1 + odds)).alias("p_utc"))
         .withColumn("predicted", F.expr("if(p_utc >= 0.5, 'utc', 'eastern')"))
     )

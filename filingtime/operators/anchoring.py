@@ -27,11 +27,11 @@ def anchor_candidates(live: DataFrame, facts: DataFrame, raw: DataFrame) -> Data
             F.expr("raw_rows > 0 AND barred IS NULL AS eligible"),
         )
     )
-    seen = lookup(live.select(*VERSION, "accession_number"), per_filing, "accession_number", "inner")
+    seen = lookup(live.select(*VERSION, "accession_number").distinct(), per_filing, "accession_number", "inner")
     seen = materialize(seen, "sightings")
     anchored = seen.where("is_anchor").select(*VERSION).distinct()
     unanchored = lookup(seen.where("eligible AND NOT is_anchor"), anchored, VERSION, "left_anti", null_safe=True)
-    return unanchored.select(F.struct(*VERSION).alias("version"), "accession_number", "cik").distinct()
+    return unanchored.select(F.struct(*VERSION).alias("version"), "accession_number", "cik")
 
 
 def first_and_last(candidates: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtime.operators.facts import filing_facts, with_readings
-from filingtime.relational import keep, lookup
+from filingtime.relational import keep, salted_lookup
 from filingtime.sources.schemas import ROW_IDENTITY
 
 _FALLBACK_MATCHES = "count_if(coalesce(corrected_instant, eastern_reading) = reference_instant)"
@@ -49,9 +49,10 @@ def compare(old_raw: DataFrame, raw: DataFrame, release: DataFrame) -> DataFrame
             F.expr("if(count(*) = 1, min(timestamp_provenance), NULL) AS reference_provenance"),
         )
     )
-    rows = lookup(raw.select(*ROW_IDENTITY, "acceptance_datetime"), released, ("source_file", "accession_number"))
-    rows = with_readings(lookup(rows, pair_overrides(old_raw, raw), "accession_number"), "acceptance_datetime")
-    return rows.selectExpr(
+    rows = raw.select(*ROW_IDENTITY, "acceptance_datetime")
+    rows = salted_lookup(rows, released, ("source_file", "accession_number"))
+    rows = salted_lookup(rows, pair_overrides(old_raw, raw), "accession_number", probe=raw)
+    return with_readings(rows, "acceptance_datetime").selectExpr(
         *ROW_IDENTITY,
         "utc_reading",
         "eastern_reading",

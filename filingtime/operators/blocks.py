@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filingtime.functions.attempts import MAX_ATTEMPTS
 from filingtime.functions.clocks import NEW_YORK
 from filingtime.functions.labels import is_fallback
-from filingtime.relational import lookup
+from filingtime.relational import salted_lookup
 
 DEFAULT_SINCE = date(2024, 1, 1)
 
@@ -33,7 +33,7 @@ def wanted_rows(raw: DataFrame, blocks: DataFrame) -> DataFrame:
     rows = raw.where("accession_number IS NOT NULL").selectExpr(
         "source_file", "bigint(cik) AS cik", "accession_number", "acceptance_datetime AS zip_text"
     )
-    return lookup(rows, blocks.select("source_file", "cik"), ("source_file", "cik"), "left_semi")
+    return salted_lookup(rows, blocks.select("source_file", "cik"), ("source_file", "cik"), "left_semi")
 
 
 def latest_block_attempts(attempts: DataFrame) -> DataFrame:

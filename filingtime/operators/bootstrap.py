@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filingtime.functions import clock_summary, labels
 from filingtime.functions.clocks import utc_clock
 from filingtime.operators.facts import with_readings
-from filingtime.relational import keep, lookup
+from filingtime.relational import keep, salted_lookup, stack
 from filingtime.sources.schemas import ROW_IDENTITY
 
 # Each reason not to carry an earlier instant over, with the condition under which it applies.
@@ -72,7 +72,7 @@ def rejections(facts: DataFrame) -> DataFrame:
 
 def prior_evidence(prior: DataFrame, raw: DataFrame) -> DataFrame:
     """The previous release's rows for filings that are still in the snapshot, flagged by support."""
-    return _still_listed(prior, raw).select(
+    return salted_lookup(prior, _accessions(raw), "accession_number", "left_semi").select(
         "accession_number",
         F.col("acceptance_datetime").alias("corrected_instant"),
         F.col("timestamp_provenance").alias("provenance"),
@@ -106,7 +106,8 @@ def prior_consensus(prior: DataFrame, raw: DataFrame) -> DataFrame:
 def rejected_priors(facts: DataFrame, prior: DataFrame) -> DataFrame:
     """The previous release's claims for each rejected filing, with the reasons."""
     rejected = keep(facts, "rejected").select("accession_number", _reasons().alias("reasons"))
-    return _consensus(lookup(prior, rejected, "accession_number", "inner"), F.min("reasons").alias("reasons"))
+    claims = salted_lookup(prior, rejected, "accession_number", "inner")
+    return _consensus(claims, F.min("reasons").alias("reasons"))
 
 
 def prior_clock_checks(raw: DataFrame, prior: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def prior_clock_checks(raw: DataFrame, prior: DataFrame) -> DataFrame:
         .agg(_unanimous_instant().alias("prior_instant"))
         .where("prior_instant IS NOT NULL")
     )
-    return with_readings(lookup(raw, established, "accession_number", "inner"), "acceptance_datetime").select(
+    return with_readings(salted_lookup(raw, established, "accession_number", "inner"), "acceptance_datetime").select(
         *ROW_IDENTITY,
         utc_clock("utc_reading").alias("raw_clock"),
         "prior_instant",
@@ -138,7 +139,7 @@ def prior_comparison(raw: DataFrame, prior: DataFrame, facts: DataFrame) -> Data
         )
     )
     per_filing = overrides(facts).join(released, "accession_number", "full")
-    return with_readings(lookup(raw, per_filing, "accession_number"), "acceptance_datetime").select(
+    return with_readings(salted_lookup(raw, per_filing, "accession_number"), "acceptance_datetime").select(
         *ROW_IDENTITY,
         utc_clock("utc_reading").alias("raw_clock"),
         "evidence",
@@ -158,8 +159,7 @@ def tallies(facts: DataFrame, prior: DataFrame, raw: DataFrame) -> DataFrame:
         F.explode(F.split(F.when(F.col("rejected"), _reasons()).otherwise(F.expr(_EVIDENCE)), ",")).alias("label"),
     )
     offered = prior_evidence(prior, raw).selectExpr("'prior_rows' AS report", "provenance AS label", "supported")
-    counted = outcomes.unionByName(offered, allowMissingColumns=True)
-    return counted.groupBy("report", "label", "supported").agg(F.count("*").alias("tally"))
+    return stack([outcomes, offered]).groupBy("report", "label", "supported").agg(F.count("*").alias("tally"))
 
 
 @cache
@@ -204,7 +204,3 @@ def _sorted_list(name: str, separator: str) -> Column:
 
 def _accessions(raw: DataFrame) -> DataFrame:
     return raw.select("accession_number").distinct()
-
-
-def _still_listed(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    return lookup(rows, _accessions(raw), "accession_number", "left_semi")

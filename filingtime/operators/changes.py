@@ -11,7 +11,7 @@ from filingtime.functions.clocks import parse_utc_reading, reread_as_eastern
 from filingtime.operators.correction import unresolved_label
 from filingtime.operators.facts import with_readings
 from filingtime.operators.inference import VERSION
-from filingtime.relational import keep, lookup, stack, with_previous
+from filingtime.relational import keep, lookup, salted_lookup, stack, with_previous
 from filingtime.sources.scratch import materialize
 
 _OLD, _NEW, _BOTH = 1, 2, 3
@@ -22,31 +22,29 @@ _ASPECTS = ("clock", "block", "form", "size")
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The listings (company and accession) that were added, removed or changed, and in what.
 
-    Comparing each side's least and greatest value settles nearly all of them in one shuffle. Only
-    the few that have several values with equal extremes are then compared value by value.
+    Nearly every listing has one distinct row per side, which its least and greatest row reveal in one
+    shuffle. Only the few that have several are then compared value by value.
     """
     clock = F.unix_micros(parse_utc_reading("acceptance_datetime")).alias("clock")
-    values = (clock, F.col("source_file").alias("block"), "form", F.col("size_bytes").alias("size"))
-    rows = _both_sides(old, new, *_LISTING, *values).dropna(subset=_LISTING)
+    values = F.struct(clock, F.col("source_file").alias("block"), "form", F.col("size_bytes").alias("size"))
+    rows = _both_sides(old, new, *_LISTING, values.alias("row")).dropna(subset=_LISTING)
 
-    def extremes(aspect: str, side: int) -> Column:
-        value = F.when(F.col("side") == side, F.col(aspect))
-        return F.struct(F.min(value).alias("least"), F.max(value).alias("greatest"))
-
-    differs = {aspect: extremes(aspect, _OLD) != extremes(aspect, _NEW) for aspect in _ASPECTS}
-    unsure = F.greatest(*(~differs[aspect] & (F.min(aspect) < F.max(aspect)) for aspect in _ASPECTS))
+    old_row, new_row = (F.when(F.col("side") == side, F.col("row")) for side in (_OLD, _NEW))
+    varied = (F.min(old_row) != F.max(old_row)) | (F.min(new_row) != F.max(new_row))
     is_news = f"sides <> {_BOTH} OR {' OR '.join(_ASPECTS)}"
     compared = rows.groupBy(*_LISTING).agg(
         F.bit_or("side").alias("sides"),
-        *(flag.alias(aspect) for aspect, flag in differs.items()),
-        unsure.eqNullSafe(True).alias("unsure"),
+        *((~F.min(old_row)[aspect].eqNullSafe(F.min(new_row)[aspect])).alias(aspect) for aspect in _ASPECTS),
+        varied.eqNullSafe(True).alias("varied"),
     )
-    compared = materialize(compared.where(f"unsure OR {is_news}"), "listings")
-    rechecked = _compare_values(lookup(rows, compared.where("unsure").select(*_LISTING), _LISTING, "left_semi"))
+    compared = materialize(compared.where(f"varied OR {is_news}"), "listings")
+    doubtful = materialize(compared.where("varied").select(*_LISTING), "varied-listings")
+    rechecked = _compare_values(salted_lookup(rows, doubtful, _LISTING, "left_semi"))
+    flags = (f"if(sides = {_BOTH}, {aspect}, NULL) AS {aspect}_changed" for aspect in _ASPECTS)
     return (
-        stack([compared.where("NOT unsure"), rechecked.where(is_news)])
+        stack([compared.where("NOT varied"), rechecked.where(is_news)])
         .withColumn("change_kind", _change_kind(F.lit("changed")))
-        .selectExpr(*_LISTING, "change_kind", *(f"if(sides = {_BOTH}, {a}, NULL) AS {a}_changed" for a in _ASPECTS))
+        .selectExpr(*_LISTING, "change_kind", *flags)
     )
 
 
@@ -94,7 +92,7 @@ def candidate_changes(raw: DataFrame, before: DataFrame, after: DataFrame) -> Da
     )
     moved = F.expr("NOT coalesce(instant_before, eastern_reading) <=> coalesce(instant_after, eastern_reading)")
     return (
-        with_readings(lookup(raw, decisions, "accession_number"), "acceptance_datetime")
+        with_readings(salted_lookup(raw, decisions, "accession_number"), "acceptance_datetime")
         .groupBy(
             F.coalesce("label_before", unresolved_label()).alias("provenance_before"),
             F.coalesce("label_after", unresolved_label()).alias("provenance_after"),
@@ -137,7 +135,7 @@ def live_clock_drift(live: DataFrame) -> DataFrame:
 
 def _compare_values(rows: DataFrame) -> DataFrame:
     """Per listing: the sides it is on, and for each aspect whether some value is on one side only."""
-    texts = ", ".join(f"'{aspect}', string({aspect})" for aspect in _ASPECTS)
+    texts = ", ".join(f"'{aspect}', string(row.{aspect})" for aspect in _ASPECTS)
     one_sided = f"value IS NOT NULL AND sides <> {_BOTH}"
     return (
         rows.selectExpr(*_LISTING, "side", f"stack({len(_ASPECTS)}, {texts}) AS (aspect, value)")

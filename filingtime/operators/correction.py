@@ -7,7 +7,7 @@ from filingtime.functions import labels
 from filingtime.functions.clocks import is_midnight, parse_utc_reading, reread_as_eastern, utc_clock, zone_giving
 from filingtime.functions.hashing import column
 from filingtime.operators.facts import header_instants
-from filingtime.relational import lookup, stack
+from filingtime.relational import salted_lookup, stack
 
 STATUS_COLUMNS = ("timestamp_provenance", "timestamp_reference_id", "timestamp_interpretation")
 
@@ -40,10 +40,10 @@ def correct_filings(raw: DataFrame, resolved: DataFrame) -> DataFrame:
     Every row is kept, and all other columns pass through.
     """
     decided = resolved.selectExpr("accession_number", "corrected_instant AS _instant", "provenance AS _label")
-    rows = lookup(raw, decided, "accession_number").withColumn("_utc_reading", parse_utc_reading("acceptance_datetime"))
+    rows = salted_lookup(raw, decided, "accession_number")
     reading, instant = F.col("_utc_reading"), F.col("_instant")
     return _replace(
-        rows,
+        rows.withColumn("_utc_reading", parse_utc_reading("acceptance_datetime")),
         raw.columns,
         acceptance_datetime=F.coalesce(instant, reread_as_eastern(reading)),
         timestamp_provenance=F.coalesce("_label", unresolved_label()),
@@ -83,7 +83,7 @@ def apply_late_headers(release: DataFrame, claims: DataFrame) -> DataFrame:
         "accession_number", "least_instant AS _instant"
     )
     instant = F.col("_instant")
-    rows = lookup(release, undisputed, "accession_number").withColumn(
+    rows = salted_lookup(release, undisputed, "accession_number").withColumn(
         "_utc_reading", F.when(instant.isNotNull(), labels.source_reading())
     )
     updates = {

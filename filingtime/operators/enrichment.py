@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filingtime.functions.clocks import eastern_clock, time_of_day
 from filingtime.functions.labels import is_supported
-from filingtime.relational import lookup
+from filingtime.relational import lookup, salted_lookup
 
 # New York trading hours, and the item of form 8-K under which results are announced.
 MARKET_OPENS, MARKET_CLOSES = timedelta(hours=9, minutes=30), timedelta(hours=16)
@@ -27,6 +27,7 @@ def earnings_sessions(release: DataFrame, tickers: DataFrame) -> DataFrame:
         release.where(is_supported() & (F.col("form") == "8-K") & F.col("item_codes").rlike(_EARNINGS_ITEM))
         .dropna(subset=["accession_number", "acceptance_datetime"])
         .select("cik", "accession_number", eastern_clock("acceptance_datetime").alias("clock"))
+        .distinct()
     )
     return (
         lookup(reports, tickers.select("cik", "exchange").dropna().distinct(), "cik", "inner")
@@ -43,7 +44,8 @@ def names_at_filing(filings: DataFrame, companies: DataFrame, former_names: Data
     """
     current = companies.groupBy("cik").agg(F.min("company_name").alias("current_name"))
     rows = filings.selectExpr("cik", "accession_number", "filing_date", "year(filing_date) AS year")
-    rows = lookup(lookup(rows, _names_by_year(former_names), ("cik", "year")), current, "cik")
+    rows = salted_lookup(rows, _names_by_year(former_names), ("cik", "year"))
+    rows = salted_lookup(rows, current, "cik", probe=filings)
     former = "array_min(filter(spans, span -> filing_date BETWEEN span.first_day AND span.last_day)).best.former_name"
     return rows.withColumn("former_name", F.expr(former)).selectExpr(
         "cik",

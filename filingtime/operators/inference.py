@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingtime.functions import labels
+from filingtime.functions.clocks import parse_utc_reading, reread_as_eastern
 from filingtime.operators.bootstrap import prior_evidence
-from filingtime.operators.facts import agreed, header_instants, with_readings
+from filingtime.operators.facts import agreed, header_instants
 from filingtime.relational import keep, lookup, stack
 
 VERSION = ("source_url", "retrieved_at")
@@ -42,8 +43,18 @@ def known_instants(facts: DataFrame, prior: DataFrame, raw: DataFrame, headers:
     return keep(stack(sources), "instant IS NOT NULL").distinct()
 
 
+def live_clocks(live: DataFrame) -> DataFrame:
+    """The distinct clocks that each version shows for each filing, as both their readings."""
+    return (
+        live.where("accession_number IS NOT NULL")
+        .select(*VERSION, "accession_number", parse_utc_reading("acceptance_datetime_text").alias("utc_reading"))
+        .distinct()
+        .withColumn("eastern_reading", reread_as_eastern("utc_reading"))
+    )
+
+
 def sightings(live: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each live clock with both its readings and all that is known about its filing.
+    """Each distinct live clock with both its readings and all that is known about its filing.
 
     Known instants travel as their extremes: a value equals them all if it equals the least and the
     greatest. Later steps therefore never join a filing's many clocks to its many claims.
@@ -61,9 +72,7 @@ def sightings(live: DataFrame, facts: DataFrame) -> DataFrame:
         "raw_rows",
         "timed_rows",
     )
-    seen = live.select(*VERSION, "accession_number", "acceptance_datetime_text")
-    joined = lookup(seen, per_filing, "accession_number", "inner")
-    return with_readings(joined, "acceptance_datetime_text").drop("acceptance_datetime_text")
+    return lookup(live_clocks(live), per_filing, "accession_number", "inner")
 
 
 def verdict(instant: str) -> Column:

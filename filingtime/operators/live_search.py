@@ -19,7 +19,7 @@ from filingtime.functions.json_text import or_empty, parse_document, parse_json
 from filingtime.functions.names import LIVE_BASE_URL, is_plain_name, primary_name
 from filingtime.operators.blocks import wanted_rows
 from filingtime.operators.documents import has_recent_key
-from filingtime.relational import lookup
+from filingtime.relational import count_copies, expand_copies, lookup
 from filingtime.sources.schemas import LIVE_OBSERVATIONS
 from filingtime.sources.scratch import materialize
 
@@ -71,13 +71,13 @@ class LiveSearch:
 
     def observations(self) -> DataFrame:
         """One row per wanted row that was found, with the clock text that the service shows."""
-        return self._findings.where("step IS NOT NULL").select(*LIVE_OBSERVATIONS)
+        return expand_copies(self._findings.where("step IS NOT NULL")).select(*LIVE_OBSERVATIONS)
 
     def report(self) -> DataFrame:
         """Per block: rows found and missing, documents consulted, and what cut the search short."""
         found = self._findings.groupBy("source_file").agg(
-            F.count("step").alias("matched_rows"),
-            F.count_if(F.isnull("step")).alias("missing_rows"),
+            F.expr("sum(if(step IS NULL, 0, copies)) AS matched_rows"),
+            F.expr("sum(if(step IS NULL, copies, 0)) AS missing_rows"),
             F.max("step").alias("deepest_step"),
         )
         last_step = "CASE WHEN own_failure IS NOT NULL THEN 0 WHEN missing_rows = 0 THEN deepest_step ELSE end_step END"
@@ -132,7 +132,7 @@ class LiveSearch:
 
     @cached_property
     def _findings(self) -> DataFrame:
-        """Each wanted row with its entry and the ``step`` that found it: 0 in its own document."""
+        """Each distinct wanted row with its entry and the ``step`` that found it: 0 in its own document."""
         running = self._searches.where("own_failure IS NULL")
         own_entries = (
             self._entries(running.selectExpr("source_file", "source_url", "0 AS step"))
@@ -144,11 +144,12 @@ class LiveSearch:
             .groupBy("cik", "accession_number")
             .agg(F.min("entry").alias("elsewhere"))
         )
-        rows = lookup(wanted_rows(self.raw, self.blocks), running.select("source_file", "end_step"), "source_file")
+        wanted = count_copies(wanted_rows(self.raw, self.blocks))
+        rows = lookup(wanted, running.select("source_file", "end_step"), "source_file")
         rows = lookup(rows, own_entries, ("source_file", "accession_number"))
         rows = lookup(rows, route_entries, ("cik", "accession_number"))
         findings = rows.withColumn("entry", F.expr("coalesce(own, if(elsewhere.step <= end_step, elsewhere, NULL))"))
-        return materialize(findings.select("source_file", "cik", "accession_number", "zip_text", "entry.*"), "findings")
+        return materialize(findings.select(*wanted.columns, "entry.*"), "findings")
 
     def _entries(self, consulted: DataFrame) -> DataFrame:
         """The entries of consulted documents, as structs that sort in the order they are read."""

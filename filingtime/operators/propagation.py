@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtime.functions.labels import is_supported
-from filingtime.operators.facts import header_instants, with_readings
-from filingtime.operators.inference import VERSION, reading_in_zone, verdict, zone_name
+from filingtime.operators.facts import header_instants
+from filingtime.operators.inference import VERSION, live_clocks, reading_in_zone, verdict, zone_name
 from filingtime.relational import lookup, stack
 from filingtime.sources.scratch import materialize, materialize_counted
 
@@ -31,10 +31,7 @@ def propagate_zones(live: DataFrame, prior: DataFrame, headers: DataFrame) -> Da
         ]
     )
     anchors = stated.dropna().groupBy("accession_number").agg(F.expr(_SOLE_INSTANT))
-    rows = with_readings(live.where("accession_number IS NOT NULL"), "acceptance_datetime_text").select(
-        *VERSION, "accession_number", "utc_reading", "eastern_reading"
-    )
-    open_rows = materialize(lookup(rows, anchors, "accession_number"), "open-rows")
+    open_rows = materialize(lookup(live_clocks(live), anchors, "accession_number"), "open-rows")
 
     decisions = []
     for step in count(1):

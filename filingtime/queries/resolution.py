@@ -61,7 +61,7 @@ def version_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def version_proposals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each live clock read in the zone of its response, before any veto."""
+    """Each distinct live clock read in the zone of its response, before any veto."""
     evidence = Dataset(spark, folder).evidence
     proposed = inference.proposals(evidence.sightings, evidence.rules)
     return proposed.select(*inference.VERSION, "accession_number", "interpretation", "instant")

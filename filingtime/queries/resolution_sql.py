@@ -5,7 +5,7 @@ from filingtime.queries.terms_sql import IS_GOOD_HEADER, IS_SUPPORTED, clock, ex
 
 _STEPS = f"""{BOOTSTRAP_STEPS},
 live AS (
-    SELECT source_url, retrieved_at, accession_number, {clock("acceptance_datetime_text")} AS clock,
+    SELECT DISTINCT source_url, retrieved_at, accession_number, {clock("acceptance_datetime_text")} AS clock,
         dense_rank() OVER (ORDER BY source_url, retrieved_at) AS version
     FROM live_observations WHERE accession_number IS NOT NULL),
 headers AS (

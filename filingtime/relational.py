@@ -3,17 +3,24 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with this many rows is hot. The hottest keys are each spread over up to SALTS tasks.
+HOT_KEY_ROWS = 50_000
+MAX_HOT_KEYS = 1_000
+SALTS = 1_024
+
+_PROBE_SHARE = 0.001
 _ANY_PARTITION_COUNT = 2**31 - 1
+_COPIES_PER_SLICE = 50_000
 _DAY_SECONDS = 86_400
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
+    """Join distinct ``rows``, among which a key may be hot, to a ``table`` with few rows per key.
 
     Adaptive execution splits a hot key over many tasks, and broadcasts a side that turns out small,
     but only if both sides come straight from a shuffle. A table fresh from ``groupBy`` is
@@ -22,7 +29,7 @@ def lookup(
 
     With ``null_safe``, null keys match each other.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     table = table.coalesce(_ANY_PARTITION_COUNT)
     if not null_safe:
         return rows.join(table, keys, how)
@@ -31,6 +38,29 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", probe: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` for rows that may be repeated any number of times, and must all be kept.
+
+    Adaptive execution judges skew by bytes, and misses it where copies of a row compress to almost
+    nothing. So hot keys are found first, by a quick scan of the key columns of ``probe`` (by default
+    ``rows``). Their rows are salted by the task that reads them, which is the same after a retry,
+    and their entries in ``table`` are repeated for every salt. The result never depends on which
+    keys were found.
+    """
+    keys = _as_list(on)
+    key_types = [rows.schema[key].dataType for key in keys]
+    key_hash = F.xxhash64(*(F.col(key).try_cast(data_type) for key, data_type in zip(keys, key_types)))
+    hot = _frequent_values(rows if probe is None else probe, key_hash)
+    if not hot:
+        return lookup(rows, table, keys, how)
+    salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with nulls where a frame lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -45,6 +75,27 @@ def keep(rows: DataFrame, condition: str) -> DataFrame:
     return rows.withColumn("_kept", F.expr(f"explode(if({condition}, array(true), NULL))")).drop("_kept")
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def expand_copies(counted: DataFrame) -> DataFrame:
+    """Undo ``count_copies``, numbering each row's copies from 0 in ``copy``.
+
+    A very common row is expanded in slices, and all but its first slice are spread over the cluster.
+    """
+    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    later_starts = F.expr(f"explode(sequence({_COPIES_PER_SLICE}L, copies - 1, {_COPIES_PER_SLICE}L))")
+    later_slices = counted.where(F.col("copies") > _COPIES_PER_SLICE).withColumn("start", later_starts)
+    return (
+        counted.withColumn("start", F.lit(0))
+        .unionByName(later_slices.repartition(tasks, "start"))
+        .withColumn("copy", F.expr(f"explode(sequence(start, least(start + {_COPIES_PER_SLICE}, copies) - 1))"))
+        .drop("start", "copies")
+    )
+
+
 def with_previous(events: DataFrame, key: str, instant: str, value: str) -> DataFrame:
     """Add ``previous``: the ``value`` of the same key's preceding event, null for its first.
 
@@ -63,3 +114,13 @@ def with_previous(events: DataFrame, key: str, instant: str, value: str) -> Data
         .where("opens_day")
     )
     return ordered.where("NOT opens_day").unionByName(openers).drop("opens_day", "closes_day")
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list:
+    counts = rows.sample(_PROBE_SHARE, seed=0).groupBy(value.alias("value")).count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * _PROBE_SHARE).orderBy(F.desc("count"))
+    return [row["value"] for row in frequent.take(MAX_HOT_KEYS)]
+
+
+def _as_list(names: str | Sequence[str]) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)

@@ -92,13 +92,10 @@ class BatchLog:
         chosen = self.batches() if batches is None else batches
         return read_table(self.spark, *map(self.path, chosen), schema=self.schema)
 
-    def batches_matching(self, keys: DataFrame, among: Sequence[int]) -> list[int]:
-        """Which of some batches have a row with one of ``keys``. Only the key columns are read."""
-        if not among:
-            return []
-        rows = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*map(self.path, among))
-        found = rows.join(keys.distinct(), keys.columns, "left_semi").select("batch").distinct()
-        return sorted(row["batch"] for row in found.collect())
+    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of one or more batches, with their number in the column ``batch``."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*map(self.path, batches))
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write a batch unless it is finished already, and return its stored rows."""

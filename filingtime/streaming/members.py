@@ -3,12 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingtime.operators import documents, extraction
 from filingtime.relational import stack
 from filingtime.session import run_together
 from filingtime.sources import schemas
 from filingtime.sources.runs import BatchLog
+from filingtime.sources.scratch import materialize
 from filingtime.streaming.base import FILES_PER_BATCH, drain, read_landing
 
 _FILINGS = {
@@ -51,15 +53,16 @@ def ingest_members(spark: SparkSession, landing: str, output: str, *, files_per_
 def _completed(stored: BatchLog, batch: int) -> DataFrame:
     """The contributions whose primary or member is in ``batch``, and whose other half is no later.
 
-    Of earlier batches only names and lists are scanned, except for those that hold a wanted member.
+    Links are matched on names alone. Filing arrays are then read only from the batches, and the
+    kinds of document, that some match leads to.
     """
-    new, earlier = stored.read([batch]), [number for number in stored.batches() if number < batch]
-    new_links = documents.history_links(new)
-    reachable = stored.read([batch, *stored.batches_matching(new_links.select("member_name"), earlier)])
-    return stack(
-        [
-            documents.own_contributions(new, *_CONTENT),
-            documents.linked_contributions(new_links, reachable, *_CONTENT),
-            documents.linked_contributions(documents.history_links(stored.read(earlier)), new, *_CONTENT),
-        ]
+    so_far = stored.read_numbered([number for number in stored.batches() if number <= batch])
+    new, earlier = so_far.where(F.col("batch") == batch), so_far.where(F.col("batch") < batch)
+    due = stack(
+        documents.history_links(listing).join(listed.select("member_name", "kind", "batch"), "member_name")
+        for listing, listed in ((new, so_far), (earlier, new))
     )
+    due = materialize(due, "due-links")
+    batches, kinds = due.agg(F.collect_set("batch"), F.collect_set("kind")).first()
+    holders = so_far.where(F.col("batch").isin(batches) & F.col("kind").isin(kinds))
+    return stack([documents.own_contributions(new, *_CONTENT), documents.linked_contributions(due, holders, *_CONTENT)])

@@ -13,9 +13,9 @@ from filingtime.operators.bootstrap import with_bootstrap
 from filingtime.operators.facts import filing_facts
 from filingtime.queries import collection
 from filingtime.queries.dataset import Dataset
-from filingtime.relational import lookup, with_previous
+from filingtime.relational import count_copies, expand_copies, lookup, salted_lookup, with_previous
 from filingtime.sources import schemas
-from filingtime.sources.tables import small_table
+from filingtime.sources.tables import Fingerprint, small_table
 from tests.building import FETCHED, rows_of
 from tests.comparing import dataset_folder
 
@@ -46,28 +46,58 @@ def settings(spark, changes: dict[str, str]):
             spark.conf.set(key, value)
 
 
+# Spark's size limits, scaled down with the data.
+SMALL_LIMITS = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.autoBroadcastJoinThreshold": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+}
+
+
+def skewed_rows(spark, hot_key: str, load: str) -> DataFrame:
+    """300,000 rows, a third of them under one key."""
+    keys = spark.range(0, 300_000, numPartitions=32).selectExpr("id", f"int(if(id % 3 = 0, {hot_key}, id)) AS key")
+    return keys.selectExpr("key", f"{load} AS load")
+
+
+def largest_task(joined: DataFrame) -> int:
+    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_lookup_spreads_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, hot_key):
-    rows = spark.range(0, 300_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "hash(id) AS load")
+    rows = skewed_rows(spark, hot_key, load="hash(id)")
     counts = rows.groupBy("key").count()
-
-    def largest_task(joined: DataFrame) -> int:
-        tasks = joined.select(F.spark_partition_id().alias("task"), "load", "count").toArrow()
-        return max(tasks["task"].value_counts().field("counts").to_pylist())
-
-    # The size limits are scaled down with the data.
-    limits = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.autoBroadcastJoinThreshold": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-    }
-    with settings(spark, limits):
+    with settings(spark, SMALL_LIMITS):
         assert largest_task(rows.join(counts, "key", "left")) > 100_000
         assert largest_task(lookup(rows, counts, "key")) < 15_000
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_spreads_copies_that_are_too_few_bytes_to_look_skewed(spark, hot_key):
+    rows = skewed_rows(spark, hot_key, load="hash(key)")
+    counts = rows.groupBy("key").count()
+    with settings(spark, SMALL_LIMITS):
+        assert largest_task(lookup(rows, counts, "key")) > 100_000
+        assert largest_task(salted_lookup(rows, counts, "key")) < 20_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result_even_if_key_types_differ(spark, how):
+    rows, table = skewed_rows(spark, "0", load="1"), spark.range(0, 300_000, 2).selectExpr("id AS key", "-id AS value")
+    assert Fingerprint.of(salted_lookup(rows, table, "key", how)) == Fingerprint.of(rows.join(table, "key", how))
+
+
+def test_copies_are_restored_in_slices(spark):
+    rows = spark.range(1_000_003).selectExpr("if(id < 3, id, NULL) AS value")
+    expanded = expand_copies(count_copies(rows))
+    assert Fingerprint.of(expanded.drop("copy")) == Fingerprint.of(rows)
+    assert expanded.distinct().count() == 1_000_003
+
+
 def test_all_sources_meet_in_one_shuffle_after_a_partial_aggregation(data, explain):
     plan = explain(with_bootstrap(filing_facts(data.raw, data.prior, data.live, data.headers)))
     assert plan.count("Exchange") == 1
