@@ -29,8 +29,10 @@ def parse_document(text: Column, fields: str) -> Column:
     def is_clean(parsed: Column) -> Column:
         return parsed["trouble"].isNull() & (F.size(parsed["values"]) == 2) & F.get(parsed["values"], 1).isNull()
 
-    is_well_formed = with_value(parse("any_field string"), is_clean)
-    return with_value(parse(fields), lambda parsed: F.when(is_clean(parsed) | is_well_formed, F.get(parsed["values"], 0)))
+    def sole_object(parsed: Column) -> Column:
+        return F.when(is_clean(parsed) | with_value(parse("any_field string"), is_clean), F.get(parsed["values"], 0))
+
+    return with_value(parse(fields), sole_object)
 
 
 def parse_object(text: Column, value_type: str = "string") -> Column:

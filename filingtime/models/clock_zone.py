@@ -45,7 +45,8 @@ def score_clock_zones(release: DataFrame) -> DataFrame:
 
 def held_out_accuracy(scores: DataFrame) -> DataFrame:
     """One row: the number of held-out rows and the share of them predicted correctly."""
-    return scores.where("split = 'test'").selectExpr("count(*) AS test_rows", "avg(int(predicted = actual)) AS accuracy")
+    held_out = scores.where("split = 'test'")
+    return held_out.selectExpr("count(*) AS test_rows", "avg(int(predicted = actual)) AS accuracy")
 
 
 def _features(release: DataFrame) -> DataFrame:

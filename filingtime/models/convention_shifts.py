@@ -4,7 +4,8 @@ Companies file at habitual New York hours, so a change of zone shows as a lastin
 five hours. Each company's history is decoded as a hidden Markov chain with two states, eastern and
 utc: first with the habits of all companies, then again with the habits that this gives the company.
 
-A *slot* is a New York hour, or a 25th value for exactly midnight, which stands for an unknown time.
+A *slot* is a New York hour. Exactly midnight stands for an unknown time and has a slot of its own;
+so has the coincidence that a real time should look like midnight in the other zone.
 """
 
 from collections.abc import Sequence
@@ -17,9 +18,9 @@ from filingtime.operators.profiles import CLOSES, OPENS
 from filingtime.relational import keep
 from filingtime.sources.scratch import materialize
 
-_MIDNIGHT_SLOT = 24
-_SLOTS = range(_MIDNIGHT_SLOT + 1)
-_SLOT_COUNTS = f"transform(sequence(0, {_MIDNIGHT_SLOT}), slot -> size(slots) - size(array_remove(slots, slot)))"
+_MIDNIGHT_SLOT, _COINCIDENCE_SLOT = 24, 25
+_SLOTS = range(26)
+_SLOT_COUNTS = f"transform(sequence(0, {_SLOTS[-1]}), slot -> size(slots) - size(array_remove(slots, slot)))"
 
 # A shift must make the clocks this much more likely, as a natural logarithm, to be reported.
 SHIFT_PENALTY = 7.0
@@ -58,17 +59,18 @@ def _filing_hours(raw: DataFrame) -> DataFrame:
     Filings sent in one burst are one sign of the zone, not many, so an hour counts once.
     """
 
-    def slot(clock: Column) -> Column:
-        return F.when(is_midnight(clock), _MIDNIGHT_SLOT).otherwise(F.hour(clock))
+    def slot(clock: Column, other: Column) -> Column:
+        special = F.when(is_midnight(clock), _MIDNIGHT_SLOT).when(is_midnight(other), _COINCIDENCE_SLOT)
+        return special.otherwise(F.hour(clock))
 
-    shown = F.col("shown")
+    shown, converted = F.col("shown"), F.col("converted")
+    slots = (slot(shown, converted).alias("if_eastern"), slot(converted, shown).alias("if_utc"))
     return (
         raw.where("cik IS NOT NULL")
         .select("cik", parse_utc_reading("acceptance_datetime").alias("reading"))
         .transform(keep, "reading IS NOT NULL")
         .select("cik", utc_clock("reading").alias("shown"), eastern_clock("reading").alias("converted"))
-        .withColumns({"day": shown.cast("date"), "if_eastern": slot(shown), "if_utc": slot(F.col("converted"))})
-        .drop("shown", "converted")
+        .select("cik", shown.cast("date").alias("day"), *slots)
         .distinct()
     )
 

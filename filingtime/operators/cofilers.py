@@ -29,7 +29,9 @@ def cofiler_groups(raw: DataFrame) -> DataFrame:
         .selectExpr("cik", "coalesce(lower, cik) AS group_cik", "filings")
     )
     members = materialize(members, "members")
-    sizes = members.groupBy("group_cik").agg(F.expr("count(*) AS group_size"), F.expr("sum(filings) AS group_accessions"))
+    sizes = members.groupBy("group_cik").agg(
+        F.count("*").alias("group_size"), F.sum("filings").alias("group_accessions")
+    )
     return lookup(members, sizes, "group_cik", "inner").select("cik", "group_cik", "group_size", "group_accessions")
 
 

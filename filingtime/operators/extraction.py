@@ -173,10 +173,9 @@ def _typed_value(index: int, name: str, data_type: str) -> Column:
 
 def _filing_keys(documents: DataFrame) -> DataFrame:
     """The one list of keys that all filings of a document share, with their number."""
-    return (
-        contributions(documents, "filing_keys", "filing_rows")
-        .where("filing_rows > 0")
-        .selectExpr("'filings' AS table_name", "primary_name", "position", "filing_keys AS keys", "filing_rows AS records")
+    contributed = contributions(documents, "filing_keys", "filing_rows").where("filing_rows > 0")
+    return contributed.selectExpr(
+        "'filings' AS table_name", "primary_name", "position", "filing_keys AS keys", "filing_rows AS records"
     )
 
 

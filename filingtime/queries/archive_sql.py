@@ -98,7 +98,8 @@ SELECT source_file, address_type, cik, record->>'street1' AS street1, record->>'
 FROM places"""
 
 EXTRACT_TICKERS = f"""{_DOCUMENTS}
-SELECT member_name AS source_file, unnest(generate_series(1, greatest(len(tickers), len(exchanges))))::INT AS list_position,
+SELECT member_name AS source_file,
+    unnest(generate_series(1, greatest(len(tickers), len(exchanges))))::INT AS list_position,
     cik, unnest(tickers) AS ticker, unnest(exchanges) AS exchange
 FROM (SELECT *, doc->>'$.tickers[*]' AS tickers, doc->>'$.exchanges[*]' AS exchanges FROM primaries)"""
 

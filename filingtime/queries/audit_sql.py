@@ -67,4 +67,5 @@ SELECT accession_number, sampled.cik, coalesce(attempts, 0) AS attempts,
     CASE WHEN finished THEN 'finished' WHEN retrieved_at IS NOT NULL THEN 'cached' ELSE 'pending' END AS status,
     if(status = 'cached', acceptance_datetime, NULL) AS cached_clock,
     if(status = 'cached', retrieved_at, NULL) AS cached_at
-FROM sampled LEFT JOIN audited USING (accession_number) LEFT JOIN ({latest_attempts("cache")}) USING (accession_number)"""
+FROM sampled LEFT JOIN audited USING (accession_number)
+LEFT JOIN ({latest_attempts("cache")}) USING (accession_number)"""

@@ -42,7 +42,7 @@ FROM judged GROUP BY evidence"""
 
 BASELINE_FALLBACK_ACCURACY = f"""{_STEPS}
 SELECT count(*) AS row_count, count(*) FILTER (is_right) AS matches, avg(is_right::INT) AS accuracy
-FROM (SELECT coalesce(coalesce(corrected_instant, eastern_reading) = reference_instant, false) AS is_right FROM judged)"""
+FROM (SELECT (coalesce(corrected_instant, eastern_reading) = reference_instant) IS TRUE AS is_right FROM judged)"""
 
 BASELINE_UNRESOLVED_PROFILE = f"""{_STEPS}
 SELECT reference_provenance, count(*) AS row_count,

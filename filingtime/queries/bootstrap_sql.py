@@ -37,7 +37,8 @@ clock_checks AS (
 offers AS (
     SELECT accession_number, unanimous, provenance, c.corrected_instant AS carried,
         s.corrected_instant AS by_snapshots, x.corrected_instant AS by_cofilers
-    FROM consensus c FULL JOIN snapshot_pairs s USING (accession_number) FULL JOIN cross_pairs x USING (accession_number)),
+    FROM consensus c FULL JOIN snapshot_pairs s USING (accession_number)
+    FULL JOIN cross_pairs x USING (accession_number)),
 rejections AS (
     FROM (SELECT accession_number, unnest([
         if(NOT unanimous, 'conflicting_prior_instants', NULL),

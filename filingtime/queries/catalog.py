@@ -6,7 +6,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from filingtime.errors import InputError
-from filingtime.queries import archive, audit, baseline, bootstrap, collection, predictions, releases, reports, resolution
+from filingtime.queries import (
+    archive,
+    audit,
+    baseline,
+    bootstrap,
+    collection,
+    predictions,
+    releases,
+    reports,
+    resolution,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

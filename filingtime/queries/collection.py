@@ -70,9 +70,9 @@ def pending_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_header_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored header response as an observation, failures included."""
-    return headers.parse_responses(Dataset(spark, folder).header_responses).select(
-        "response_id", "accession_number", "retrieved_at", "acceptance_datetime", "content_sha256", "sgml_header", "error"
-    )
+    parsed = headers.parse_responses(Dataset(spark, folder).header_responses)
+    outcome = ("acceptance_datetime", "content_sha256", "sgml_header", "error")
+    return parsed.select("response_id", "accession_number", "retrieved_at", *outcome)
 
 
 def collect_header_evidence(spark: SparkSession, folder: str) -> DataFrame:

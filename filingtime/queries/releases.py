@@ -29,7 +29,8 @@ def table_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The row count and order-independent hash of each filings table, to compare copies by."""
     tables = {name: read_table(spark, Dataset(spark, folder).path(name)) for name in _FILING_TABLES}
     return stack(
-        table.agg(F.lit(name).alias("table_name"), *Fingerprint.measures(table.schema)) for name, table in tables.items()
+        table.agg(F.lit(name).alias("table_name"), *Fingerprint.measures(table.schema))
+        for name, table in tables.items()
     )
 
 

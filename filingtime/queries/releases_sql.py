@@ -33,7 +33,8 @@ SELECT candidate, count(one) AS row_count, count(one) FILTER (label NOT LIKE 'un
     row_count - supported_rows AS unresolved_rows, row_count > 0 AS non_empty,
     candidate = 'processed' AS keeps_columns, true AS holds_instants, count(label) = row_count AS labels_filled,
     candidate = 'processed' AS matches_audit, non_empty AND keeps_columns AND labels_filled AND matches_audit AS passed
-FROM (SELECT unnest(['processed', 'first_release']) AS candidate) LEFT JOIN labels USING (candidate) GROUP BY candidate"""
+FROM (SELECT unnest(['processed', 'first_release']) AS candidate) LEFT JOIN labels USING (candidate)
+GROUP BY candidate"""
 
 
 def _listings(table: str) -> str:
@@ -72,7 +73,8 @@ MERGE_LATE_HEADERS = f"""
 WITH stated AS (
     SELECT accession_number, {new_york("acceptance_datetime")} AS instant, true AS late FROM header_observations
     WHERE {IS_GOOD_HEADER}
-    UNION ALL SELECT accession_number, acceptance_datetime, false FROM prior_release WHERE timestamp_provenance = 'sgml'),
+    UNION ALL SELECT accession_number, acceptance_datetime, false FROM prior_release
+    WHERE timestamp_provenance = 'sgml'),
 updates AS (
     SELECT accession_number, min(instant) AS new_instant FROM stated GROUP BY accession_number
     HAVING bool_or(late) AND count(DISTINCT instant) = 1)
@@ -84,6 +86,10 @@ SELECT cik, accession_number, source_file, form, new_instant, 'sgml', accession_
     {zone_giving(SOURCE_CLOCK, "new_instant", "anomalous")}
 FROM prior_release JOIN updates USING (accession_number)"""
 
+_WITH_NEW_EVIDENCE = on_tables(
+    PROCESS_RELEASE, raw_filings="extracted", live_observations="all_live", header_observations="all_headers"
+)
+
 UPDATE_RELEASE_CYCLE = f"""
 WITH extracted AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ({EXTRACT_ARCHIVE})),
 first_candidate AS MATERIALIZED ({on_tables(PROCESS_RELEASE, raw_filings="extracted")}),
@@ -91,8 +97,7 @@ all_live AS MATERIALIZED (
     FROM live_observations UNION ALL BY NAME
     FROM ({on_tables(COLLECT_LIVE_EVIDENCE, raw_filings="extracted", prior_release="first_candidate")})),
 all_headers AS MATERIALIZED (FROM header_observations UNION ALL BY NAME FROM ({COLLECT_HEADER_EVIDENCE})),
-second_candidate AS (
-    {on_tables(PROCESS_RELEASE, raw_filings="extracted", live_observations="all_live", header_observations="all_headers")})
+second_candidate AS ({_WITH_NEW_EVIDENCE})
 SELECT a.timestamp_provenance AS provenance_before, b.timestamp_provenance AS provenance_after, count(*) AS row_count,
     count(*) FILTER (a.acceptance_datetime IS DISTINCT FROM b.acceptance_datetime) AS moved_rows
 FROM first_candidate a JOIN second_candidate b USING (row_id) GROUP BY ALL"""
@@ -104,5 +109,6 @@ release_1 AS MATERIALIZED ({on_tables(PROCESS_RELEASE, prior_release="release_0"
 release_2 AS ({on_tables(PROCESS_RELEASE, raw_filings="extracted", prior_release="release_1")})
 SELECT release_number, timestamp_provenance, timestamp_interpretation, count(*) AS row_count,
     count(DISTINCT accession_number) AS accessions
-FROM (SELECT 0 AS release_number, * FROM release_0 UNION ALL SELECT 1, * FROM release_1 UNION ALL SELECT 2, * FROM release_2)
+FROM (SELECT 0 AS release_number, * FROM release_0
+      UNION ALL SELECT 1, * FROM release_1 UNION ALL SELECT 2, * FROM release_2)
 GROUP BY ALL"""

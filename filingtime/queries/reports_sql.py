@@ -75,7 +75,8 @@ WITH shown AS (
     SELECT source_url, retrieved_at, accession_number, min({clock("acceptance_datetime_text")}) AS clock
     FROM live_observations WHERE accession_number NOTNULL AND retrieved_at NOTNULL GROUP BY ALL HAVING clock NOTNULL),
 versions AS (
-    SELECT source_url, retrieved_at, lag(retrieved_at) OVER (PARTITION BY source_url ORDER BY retrieved_at) AS previous_at
+    SELECT source_url, retrieved_at,
+        lag(retrieved_at) OVER (PARTITION BY source_url ORDER BY retrieved_at) AS previous_at
     FROM shown GROUP BY source_url, retrieved_at),
 moves AS (
     SELECT v.*, CASE WHEN o.clock = n.clock THEN 'unchanged' WHEN {new_york("o.clock")} = {utc("n.clock")} THEN 'to_utc'

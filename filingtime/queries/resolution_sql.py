@@ -19,7 +19,8 @@ known AS (
     UNION SELECT accession_number, acceptance_datetime FROM prior WHERE {IS_SUPPORTED} AND acceptance_datetime NOTNULL),
 comparisons AS (
     SELECT *, {zone_giving("clock", "instant", "contradiction")} AS interpretation
-    FROM live JOIN (SELECT *, 1 AS pass_number FROM anchors UNION ALL SELECT *, 2 FROM headers) USING (accession_number)),
+    FROM live
+    JOIN (SELECT *, 1 AS pass_number FROM anchors UNION ALL SELECT *, 2 FROM headers) USING (accession_number)),
 rules AS (
     SELECT version, source_url, retrieved_at, pass_number, any_value(interpretation) AS interpretation,
         count(DISTINCT accession_number) AS evidence_count

@@ -29,7 +29,8 @@ def new_york(value: str) -> str:
 
 def zone_giving(wall_clock: str, instant: str, neither: str) -> str:
     """The zone in which a clock gives an instant."""
-    return f"CASE {instant} WHEN {utc(wall_clock)} THEN 'utc' WHEN {new_york(wall_clock)} THEN 'eastern' ELSE '{neither}' END"
+    return f"""CASE {instant} WHEN {utc(wall_clock)} THEN 'utc' WHEN {new_york(wall_clock)} THEN 'eastern'
+        ELSE '{neither}' END"""
 
 
 def exact_pairs(*tables: str) -> str:

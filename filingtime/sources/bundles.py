@@ -41,7 +41,7 @@ def export_bundle(
         paths = {name: f"{bundle}/{filename}" for name, filename in filenames.items()}
         identities = run_together(spark, *(partial(write_fingerprinted, tables[name], paths[name]) for name in names))
         digests = checksums(spark, paths)
-        rows = [(name, filenames[name], *astuple(identity), *digests[name]) for name, identity in zip(names, identities)]
+        rows = [(name, filenames[name], *astuple(found), *digests[name]) for name, found in zip(names, identities)]
         write_table(small_table(spark, rows, _MANIFEST_SCHEMA).coalesce(1), f"{bundle}/{MANIFEST}")
         files.write_json(spark, f"{bundle}/{METADATA}", {"format_version": FORMAT_VERSION, "created_at": now()})
     return read_manifest(spark, output)

@@ -31,6 +31,12 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders, so that it means the same from anywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

@@ -29,7 +29,7 @@ def list_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     listings = [
         _data_files(spark, given).select(
             F.lit(role).alias("role"),
-            F.lit(given).alias("given_as"),
+            F.lit(files.qualified(spark, given)).alias("given_as"),
             "path",
             F.col("_metadata.file_size").alias("size_bytes"),
             F.col("_metadata.file_modification_time").alias("modified_at"),

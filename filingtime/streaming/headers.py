@@ -35,7 +35,9 @@ _HEALTH = {
 }
 
 
-def route_headers(spark: SparkSession, landing: str, output: str, *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def route_headers(
+    spark: SparkSession, landing: str, output: str, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Parse newly landed header responses into the tables evidence, unavailable and retry.
 
     Returns the three tables together, with the name of each row's table in ``destination``.

@@ -23,7 +23,9 @@ _QUARANTINE = "member_name string, kind string, status string, body string"
 _CONTENT = ("filing_arrays", "filing_rows")
 
 
-def ingest_members(spark: SparkSession, landing: str, output: str, *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def ingest_members(
+    spark: SparkSession, landing: str, output: str, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append the filings of newly landed archive members to a stored table, and return that table.
 
     A listed member's filings are written in the batch in which the later of it and its primary

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 
 from filingtime.functions.attempts import MISSING_TAG
 from filingtime.functions.labels import FALLBACK_LABELS, SUPPORTED_LABELS
-from tests.building import FETCHED, LIVE_URL, NEW_YORK, utc
+from tests.building import FETCHED, LIVE_URL, NEW_YORK, live_row, utc
 
 _INSTANTS = [
     utc(text)
@@ -30,7 +30,7 @@ _INSTANTS = [
         "1999-06-01T04:00",
     )
 ]
-_INVALID_CLOCKS = [None, "", " ", "n/a", "2025-02-30T12:00:00Z", "2025-07-01", "2025-07-01T24:00:00Z", "2025-07-01T12:00Z"]
+_INVALID_CLOCKS = ["", " ", "n/a", "2025-02-30T12:00:00Z", "2025-07-01", "2025-07-01T24:00:00Z", "2025-07-01T12:00Z"]
 _ERRORS = ["HTTPError: 503", "HTTPError: 404", MISSING_TAG, MISSING_TAG + " here", ""]
 _CIKS = range(1, 41)
 
@@ -50,7 +50,8 @@ class _World:
     def tables(self) -> dict[str, list[dict]]:
         prior = self.some(1200, self.released_row)
         sample = [
-            row | {"sample_row": number, "predicted": row["acceptance_datetime"]} for number, row in enumerate(prior[::3])
+            row | {"sample_row": number, "predicted": row["acceptance_datetime"]}
+            for number, row in enumerate(prior[::3])
         ]
         names = [self.block(cik, part) for cik in _CIKS for part in range(3)] + ["notes.txt", "old/CIK0000000001.json"]
         return {
@@ -62,7 +63,7 @@ class _World:
             "live_responses": [self.live_response(number, self.pick(*names)) for number in range(400)],
             "block_attempts": self.some(120, lambda: self.block_attempt(self.pick(*names))),
             "header_observations": [row for _ in range(250) for row in self.header_attempts()],
-            "header_queue": self.some(700, lambda: {"cik": self.pick(None, *_CIKS), "accession_number": self.accession()}),
+            "header_queue": self.some(700, self.queue_row),
             "header_responses": [self.header_response(number) for number in range(1500)],
             "frozen_sample": sample,
         }
@@ -100,7 +101,7 @@ class _World:
 
     def text(self, accession: str | None, zone: str | None = None) -> str | None:
         if self.chance(0.04):
-            return self.pick(*_INVALID_CLOCKS)
+            return self.pick(None, *_INVALID_CLOCKS)
         spelled = self.clock(accession, zone).isoformat(self.pick("T", " "), self.pick("auto", "microseconds"))
         return spelled + self.pick("Z", "", "-05:00")
 
@@ -124,8 +125,9 @@ class _World:
         instant = self.truth.get(row["accession_number"], _INSTANTS[0])
         label = self.pick(*SUPPORTED_LABELS, *FALLBACK_LABELS * 3, "raw_missing", "legacy_block_rule")
         zone = "unresolved" if label in FALLBACK_LABELS else self.pick("utc", "eastern")
+        misread = (instant + timedelta(hours=4), instant - timedelta(hours=5))
         return row | {
-            "acceptance_datetime": self.mostly(instant, None, instant + timedelta(hours=4), instant - timedelta(hours=5)),
+            "acceptance_datetime": self.mostly(instant, None, *misread),
             "timestamp_provenance": label,
             "timestamp_reference_id": self.mostly(row["accession_number"], None, "another", ""),
             "timestamp_interpretation": self.mostly(zone, "anomalous", "unresolved", "utc"),
@@ -138,7 +140,7 @@ class _World:
         cik = int(request["source_url"][len(LIVE_URL) + 3 :][:10])
         nearby = [accession for accession, home in self.home.items() if home == cik]
         accessions = [self.mostly(self.pick(*nearby), self.accession()) for _ in range(self.pick(1, 2, 3, 5))]
-        return [request | {"accession_number": one, "acceptance_datetime_text": self.text(one, zone)} for one in accessions]
+        return [live_row(one, self.text(one, zone), **request) for one in accessions]
 
     def header_attempts(self) -> list[dict]:
         accession = self.pick(*self.truth)
@@ -157,6 +159,9 @@ class _World:
             for _ in range(count)
         ]
 
+    def queue_row(self) -> dict:
+        return {"cik": self.pick(None, *_CIKS), "accession_number": self.accession()}
+
     def header_response(self, number: int) -> dict:
         accession = self.pick(*self.truth)
         tag, digits = "<ACCEPTANCE-DATETIME>", self.clock(accession, "eastern").strftime("%Y%m%d%H%M%S")
@@ -222,8 +227,8 @@ class _World:
             return {"name": self.pick("Alt", "alt", "Älter", None), "from": days[0], "to": days[1]}
 
         own = [self.block(cik, part) for part in (1, 1, 2, 2)]
-        names = own * 3 + [self.block(cik, 0), self.block(cik, 9), self.block(2, 1), self.block(3, 0), "notes.txt", "CIK/x.json"]
-        refs = [{"name": name, "filingCount": self.pick(20, "60", "many", None)} for name in names]
+        odd = [self.block(cik, 0), self.block(cik, 9), self.block(2, 1), self.block(3, 0), "notes.txt", "CIK/x.json"]
+        refs = [{"name": name, "filingCount": self.pick(20, "60", "many", None)} for name in own * 3 + odd]
         address = {"city": "Zürich", "zipCode": self.pick("00123", 123), "isForeignLocation": self.pick(1, "f", "x")}
         document = {
             "cik": self.mostly(cik, f"{cik:010d}", None, "x", 2),

@@ -21,7 +21,14 @@ from tests.comparing import dataset_folder, multiset, run_sql
 
 @pytest.mark.parametrize(
     ("errors", "trials", "bound"),
-    [(0, 9230, 0.000324512), (1, 2, 0.974679434), (3, 100, 0.075710794), (5, 1000, 0.010484077), (2, 2, 1), (0, 0, None)],
+    [
+        (0, 9230, 0.000324512),
+        (1, 2, 0.974679434),
+        (3, 100, 0.075710794),
+        (5, 1000, 0.010484077),
+        (2, 2, 1),
+        (0, 0, None),
+    ],
 )
 def test_known_bounds(errors, trials, bound):
     assert error_rate_upper_bound(errors, trials) == pytest.approx(bound, abs=1e-9)
@@ -43,7 +50,8 @@ def test_sample_is_a_fair_part_of_the_release(spark):
     columns = ["cik", "accession_number", "source_file", "form", "predicted", "timestamp_provenance"]
     sample = audit.draw_audit_sample(spark, folder)
     drawn = multiset(sample.select(columns))
-    release = multiset(Dataset(spark, folder).prior.withColumnRenamed("acceptance_datetime", "predicted").select(columns))
+    predictions = Dataset(spark, folder).prior.withColumnRenamed("acceptance_datetime", "predicted")
+    release = multiset(predictions.select(columns))
     size = math.ceil(release.total() / 10)
     assert drawn <= release
     assert rows_of(sample, "sample_row") == [(number,) for number in range(1, size + 1)]
@@ -58,7 +66,8 @@ def test_copies_of_a_row_each_have_the_same_chance_in_any_layout(spark):
     sample = rows_of(sampling.sample_rows(rows, 3000, 750_000))
     assert len(sample) == 3000
     assert sum(value is None for _, value in sample) == pytest.approx(1000, abs=100)
-    assert rows_of(sampling.sample_rows(rows.repartition(3).sortWithinPartitions(F.desc("value")), 3000, 750_000)) == sample
+    rearranged = rows.repartition(3).sortWithinPartitions(F.desc("value"))
+    assert rows_of(sampling.sample_rows(rearranged, 3000, 750_000)) == sample
     assert rows_of(sampling.sample_rows(rows, 3000, 750_000, seed=1)) != sample
 
 
@@ -84,8 +93,12 @@ def inputs(tmp_path) -> dict:
         header_row("no tag", None, error=MISSING_TAG),
         header_row("fetched", None, error="TimeoutError"),
     ]
-    responses = [header_response(0, "retried", error="TimeoutError")]
-    responses += [header_response(n, name, "20250701080000") for n, name in enumerate(("wrong", "fetched", "retried"), 1)]
+    responses = [
+        header_response(0, "retried", error="TimeoutError"),
+        header_response(1, "wrong", "20250701080000"),
+        header_response(2, "fetched", "20250701080000"),
+        header_response(3, "retried", "20250701080000"),
+    ]
     return {
         "responses": write(tmp_path / "responses.parquet", "header_responses", responses),
         "output": str(tmp_path / "audit"),
@@ -121,7 +134,8 @@ def test_audit_stopped_before_its_report_resumes_without_repeating_attempts(spar
 
     parts = (tmp_path / "audit" / "sample.csv").glob("*.csv")
     lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
-    assert [(line["form"], line["predicted"]) for line in lines] == [(' "odd", form', "2025-07-01T12:00:00.000000Z")] * 8
+    frozen = [(line["form"], line["predicted"]) for line in lines]
+    assert frozen == [(' "odd", form', "2025-07-01T12:00:00.000000Z")] * 8
 
 
 @pytest.mark.parametrize("size", [0, 9])

@@ -28,7 +28,8 @@ def test_only_real_iso_text_is_a_clock(spark):
     texts = small_table(spark, [(text,) for text in [*VALID, *INVALID]], "text string")
     parsed = rows_of(texts.select("text", clocks.parse_clock("text"), clocks.parse_utc_reading("text")))
     expected = {text: (clock, clock.replace(tzinfo=UTC)) for text, clock in VALID.items()}
-    assert {text: (clock, reading) for text, clock, reading in parsed} == expected | dict.fromkeys(INVALID, (None, None))
+    expected |= dict.fromkeys(INVALID, (None, None))
+    assert {text: (clock, reading) for text, clock, reading in parsed} == expected
 
 
 def test_conversions_agree_with_zoneinfo_at_every_half_hour_of_several_years(spark):
@@ -72,7 +73,7 @@ def test_summary_decides_like_the_whole_set_of_clocks(spark):
     ]
     reading, side = F.col("reading"), F.col("side")
     whole = clock_summary.summarize(reading)
-    pooled = clock_summary.pool(clock_summary.summarize(reading, side == 0), clock_summary.summarize(reading, side == 1))
+    pooled = clock_summary.pool(*(clock_summary.summarize(reading, side == number) for number in (0, 1)))
     decided = (
         small_table(spark, rows, "number int, instant timestamp, reading timestamp, side int")
         .groupBy("number", "instant")

@@ -61,7 +61,12 @@ PRIOR = [
 VERSIONS = {
     None: {"live pair": UTC, "inferred from an anchor": UTC, "vetoed by its header": EASTERN, None: STRAY},
     FETCHED: {"header as anchor": EASTERN, "inferred from a header": EASTERN},
-    FETCHED + HOUR: {"looks utc": UTC, "looks eastern": EASTERN, "in a mixed version": UTC, "least label wins": EASTERN},
+    FETCHED + HOUR: {
+        "looks utc": UTC,
+        "looks eastern": EASTERN,
+        "in a mixed version": UTC,
+        "least label wins": EASTERN,
+    },
 }
 LIVE = [live_row(name, text, retrieved_at=at) for at, shown in VERSIONS.items() for name, text in shown.items()]
 HEADERS = [
@@ -105,13 +110,17 @@ def test_diagnostics_explain_the_candidate(candidate):
     ]
     assert candidate.read("rejected_priors").count() == 3
     assert rows_of(candidate.read("vetoes")) == [("vetoed by its header", False, False, True)]
-    assert rows_of(candidate.read("version_rules"), "retrieved_at", "interpretation") == [(None, "utc"), (FETCHED, "eastern")]
-    assert rows_of(candidate.read("version_evidence").where("pass_number = 2"), "accession_number") == [("header as anchor",)]
+    rules, evidence = candidate.read("version_rules"), candidate.read("version_evidence")
+    assert rows_of(rules, "retrieved_at", "interpretation") == [(None, "utc"), (FETCHED, "eastern")]
+    assert rows_of(evidence.where("pass_number = 2"), "accession_number") == [("header as anchor",)]
     assert rows_of(candidate.read("disagreements"), "accession_number") == [
         ("header beats a pair",),
         ("headers tie above a pair",),
     ]
-    assert rows_of(candidate.read("coverage")) == [("bootstrap", 29, 10, 19, 17, False), ("final", 29, 16, 13, 11, False)]
+    assert rows_of(candidate.read("coverage")) == [
+        ("bootstrap", 29, 10, 19, 17, False),
+        ("final", 29, 16, 13, 11, False),
+    ]
     assert rows_of(candidate.read("inputs"), "role") == [("current",), ("live",), ("previous",), ("sgml",)]
     assert candidate.record()["policy"] == correct.CORRECTION_POLICY
 
@@ -153,7 +162,8 @@ def test_strict_mode_fails_on_unresolved_clock_text_only(spark, paths, tmp_path)
         correct.process_release(spark, paths["raw"], paths["prior"], str(tmp_path / "strict"), strict=True)
     assert os.listdir(tmp_path) == []
     raw = write(tmp_path / "raw.parquet", "raw_filings", [raw_row("inherited", UTC), raw_row("no clock", "")])
-    assert correct.process_release(spark, raw, paths["prior"], str(tmp_path / "strict"), strict=True).read().count() == 2
+    passed = correct.process_release(spark, raw, paths["prior"], str(tmp_path / "strict"), strict=True)
+    assert passed.read().count() == 2
 
 
 def test_snapshot_that_changes_during_the_run_gives_no_candidate(spark, paths, tmp_path, monkeypatch):
@@ -177,7 +187,8 @@ def test_seeded_release_with_source_column_names_serves_as_prior(spark, tmp_path
         pq.write_table(pa.table(columns | dict.fromkeys(("source_file", "form", "odd.`name"), ["x"] * len(rows))), path)
         return str(path)
 
-    old = snapshot(tmp_path / "old.parquet", [(1, "known", EASTERN), (1, "early", "1996-01-02T00:00:00Z"), (1, "bad", "n/a")])
+    trusted = [(1, "known", EASTERN), (1, "early", "1996-01-02T00:00:00Z"), (1, "bad", "n/a")]
+    old = snapshot(tmp_path / "old.parquet", trusted)
     new = snapshot(tmp_path / "new.parquet", [(1, "known", UTC), (2, "pair", EASTERN), (3, "pair", UTC)])
     seeded = correct.seed_first_release(spark, old, str(tmp_path / "seeded"))
     labels = ("historical_midnight_unverified", "raw_missing", "trusted_snapshot_eastern")

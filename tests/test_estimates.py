@@ -11,6 +11,7 @@ import pytest
 from filingtime.models import clock_zone, header_availability
 from filingtime.models.convention_shifts import convention_shifts
 from filingtime.queries import predictions, reports, reports_sql
+from filingtime.queries.resolution_sql import PROCESS_RELEASE
 from filingtime.queries.terms_sql import IS_FALLBACK, IS_GOOD_HEADER, IS_MISSING_TAG, SOURCE_CLOCK
 from tests.building import eastern_reading, frame, raw_row, released_row, rows_of
 from tests.comparing import assert_same_table, dataset_folder, run_sql
@@ -46,7 +47,8 @@ def test_latency_percentiles_are_within_half_a_percent_of_rank(spark, folder):
 
 ZONE_EXAMPLES = f"""
 SELECT cik, accession_number, source_file, form, {SOURCE_CLOCK} AS source_clock,
-    CASE WHEN {IS_FALLBACK} THEN 'unresolved' WHEN accession_number[-1] IN ('0', '1') THEN 'test' ELSE 'train' END AS split,
+    CASE WHEN {IS_FALLBACK} THEN 'unresolved'
+         WHEN accession_number[-1] IN ('0', '1') THEN 'test' ELSE 'train' END AS split,
     if({IS_FALLBACK}, NULL, timestamp_interpretation) AS actual
 FROM prior_release WHERE accession_number IS NOT NULL AND source_clock IS NOT NULL"""
 
@@ -55,7 +57,8 @@ def test_zone_scores_cover_held_out_and_unresolved_rows(spark, awkward_folder):
     scores = predictions.learn_clock_zone(spark, awkward_folder)
     expected = run_sql(awkward_folder, f"FROM ({ZONE_EXAMPLES}) WHERE split <> 'train'")
     assert_same_table(scores.drop("p_utc", "predicted"), expected)
-    assert all(0 < p < 1 and zone == ("utc" if p >= 0.5 else "eastern") for p, zone in rows_of(scores, "p_utc", "predicted"))
+    for chance, zone in rows_of(scores, "p_utc", "predicted"):
+        assert 0 < chance < 1 and zone == ("utc" if chance >= 0.5 else "eastern")
 
 
 def test_zone_model_beats_the_commonest_zone_of_the_hour(spark):
@@ -83,9 +86,9 @@ def test_zone_model_ignores_blocks_that_say_nothing_and_never_sees_held_out_labe
             release.append(released_row(name, instant, "sgml", zone, source_file=block))
         return clock_zone.score_clock_zones(frame(spark, "prior_release", release))
 
-    honest = scores(flip_held_out=False)
+    honest, flipped = scores(flip_held_out=False), scores(flip_held_out=True)
     assert rows_of(honest.selectExpr("hour(source_clock)", "predicted").distinct()) == [(9, "eastern"), (20, "utc")]
-    assert rows_of(honest, "accession_number", "p_utc") == rows_of(scores(flip_held_out=True), "accession_number", "p_utc")
+    assert rows_of(honest, "accession_number", "p_utc") == rows_of(flipped, "accession_number", "p_utc")
 
 
 TAG_EXAMPLES = f"""
@@ -93,8 +96,8 @@ WITH labelled AS (
     SELECT accession_number, NOT bool_or({IS_GOOD_HEADER}) AS actual_missing FROM header_observations
     WHERE {IS_GOOD_HEADER} OR {IS_MISSING_TAG} GROUP BY ALL)
 SELECT accession_number,
-    CASE WHEN actual_missing IS NULL THEN 'unlabelled' WHEN accession_number[-1] IN ('0', '1') THEN 'test' ELSE 'train' END
-        AS split,
+    CASE WHEN actual_missing IS NULL THEN 'unlabelled'
+         WHEN accession_number[-1] IN ('0', '1') THEN 'test' ELSE 'train' END AS split,
     actual_missing, year(min(filing_date)) AS year
 FROM raw_filings LEFT JOIN labelled USING (accession_number) WHERE accession_number IS NOT NULL GROUP BY ALL"""
 
@@ -139,3 +142,19 @@ def test_planted_shifts_are_found_and_steady_companies_left_alone(spark):
         found[cik].append(((day - start).days // 7, zone))
     there, back = (pytest.approx(50, abs=8), "utc"), (pytest.approx(100, abs=8), "eastern")
     assert found == {cik: [there] if cik <= 10 else [there, back] for cik in range(1, 21)}
+
+
+def test_most_shifts_are_confirmed_by_evidence_that_the_model_never_saw(spark):
+    folder, resolved = dataset_folder("sf0.1"), defaultdict(list)
+    statement = f"""SELECT cik, acceptance_datetime::DATE AS day, timestamp_interpretation AS zone
+        FROM ({PROCESS_RELEASE}) WHERE zone IN ('utc', 'eastern') ORDER BY ALL"""
+    for row in run_sql(folder, statement).to_pylist():
+        resolved[row["cik"]].append(row)
+
+    def is_confirmed(shift) -> bool:
+        before = [row["zone"] for row in resolved[shift.cik] if row["day"] < shift.shift_date][-20:]
+        after = [row["zone"] for row in resolved[shift.cik] if row["day"] >= shift.shift_date][:20]
+        return 2 * before.count(shift.zone_before) > len(before) and 2 * after.count(shift.zone_after) > len(after)
+
+    shifts = predictions.detect_convention_shifts(spark, folder).collect()
+    assert len(shifts) > 20 and mean(map(is_confirmed, shifts)) > 0.8

@@ -16,12 +16,13 @@ from tests.building import filing_arrays, frame, member, primary, rows_of, write
 
 CLOCK = "2025-07-01T12:34:56.123Z"
 HISTORY, UNLISTED, ABSENT = (f"CIK0000000001-submissions-00{number}.json" for number in (1, 2, 3))
+RAGGED = {"accessionNumber": ["a", "b", "c"], "acceptanceDateTime": [CLOCK], "filingDate": ["2025-07-01"], "act": []}
 MEMBERS = [
     member(
         "CIK0000000001.json",
         primary(
             7,
-            {"accessionNumber": ["a", "b", "c"], "acceptanceDateTime": [CLOCK], "filingDate": ["2025-07-01"], "act": []},
+            RAGGED,
             listed=(HISTORY, ABSENT, HISTORY),
             name="First",
             tickers=["A", "B"],
@@ -78,7 +79,8 @@ def test_listed_history_is_read_once_under_the_primarys_cik(snapshot):
 def test_every_further_key_becomes_a_column(snapshot):
     late = snapshot.read("filings").where("cik = 3")
     assert rows_of(late, "form", "Form_2", "`a.b`", "cik_2") == [(None, "x", '{"c":[1]}', "9")]
-    assert rows_of(snapshot.read("companies"), "cik", "auditExists", "flags") == [(3, True, '{"k":null}'), (7, None, None)]
+    companies = rows_of(snapshot.read("companies"), "cik", "auditExists", "flags")
+    assert companies == [(3, True, '{"k":null}'), (7, None, None)]
     assert rows_of(snapshot.read("addresses"), "address_type", "floor") == [("business", None), ("mailing", "3")]
     assert rows_of(snapshot.read("tickers"), "ticker", "exchange") == [("A", "North"), ("B", None)]
     assert snapshot.read("former_names").columns[-3:] == ["former_name", "valid_from", "valid_to"]
@@ -87,7 +89,8 @@ def test_every_further_key_becomes_a_column(snapshot):
 def test_keys_beyond_the_column_limit_are_kept_in_a_map(spark, archive, tmp_path, monkeypatch):
     monkeypatch.setattr(extract, "MAX_KEY_COLUMNS", 3)
     narrow = extract.extract_archive(spark, archive, str(tmp_path / "narrow"), tables=["filings", "companies"])
-    assert narrow.read("filings").where("cik = 3").first()["other_fields"] == {"Form": "x", "a.b": '{"c":[1]}', "cik": "9"}
+    filing = narrow.read("filings").where("cik = 3").first()
+    assert filing["other_fields"] == {"Form": "x", "a.b": '{"c":[1]}', "cik": "9"}
     company = narrow.read("companies").where("cik = 3").first()
     assert (company["auditExists"], company["other_fields"]) == (True, {"flags": '{"k":null}'})
 

@@ -58,7 +58,8 @@ def test_anchor_cover_drops_picks_that_later_ones_make_needless(spark):
     for hub, spokes in (("hub 1", range(100, 104)), ("hub 2", range(104, 108))):
         memberships |= {(99, hub), *((spoke, hub) for spoke in spokes)}
         memberships |= {(version, f"rim {spoke}") for spoke in spokes for version in (spoke, spoke + 100)}
-    candidates = small_table(spark, [(*pair, None) for pair in memberships], "version int, accession_number string, cik int")
+    rows = [(*pair, None) for pair in memberships]
+    candidates = small_table(spark, rows, "version int, accession_number string, cik int")
     cover = rows_of(anchoring.minimal_cover(candidates))
     assert_minimal_part_of_greedy_cover(cover, memberships)
     assert sum(accession.startswith("hub") for accession, _, _ in cover) == 1
@@ -98,12 +99,15 @@ def propagate_step_by_step(folder: str) -> dict[tuple, tuple]:
                 verdicts[version].update(matching or ["contradiction"])
         if not verdicts:
             return {version: decided.get(version, ("undecided", None)) for version, _, _ in rows}
-        decided |= {version: (min(zones) if len(zones) == 1 else "contradiction", step) for version, zones in verdicts.items()}
+        for version, zones in verdicts.items():
+            decided[version] = (min(zones) if len(zones) == 1 else "contradiction", step)
         for version, accession, readings in rows:
             zone = decided.get(version, [None])[0]
             if accession is not None and accession not in anchors and zone in ("utc", "eastern"):
                 proposals[accession].add(readings.get(zone))
-        anchors |= {one: min(instants) for one, instants in proposals.items() if len(instants) == 1 and None not in instants}
+        for accession, instants in proposals.items():
+            if len(instants) == 1 and None not in instants:
+                anchors[accession] = min(instants)
 
 
 def test_zone_propagation(spark, folder):

@@ -112,15 +112,16 @@ def test_generated_code_of_the_facts_is_small_enough_for_the_jit_compiler(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
-@pytest.mark.parametrize("table", [extraction.tickers, extraction.addresses, extraction.former_names, extraction.companies])
+@pytest.mark.parametrize("table", ["tickers", "addresses", "former_names", "companies"])
 def test_filing_arrays_are_parsed_once_and_never_in_a_filter(data, explain, table):
-    plan = explain(table(data.documents))
+    plan = explain(getattr(extraction, table)(data.documents))
     assert plan.count("StructField(tickers") == 1
     assert not re.search(r"Filter.*from_json|Exchange|Python|Arrow", plan)
 
 
 def test_cutoff_and_labels_reach_the_scan(spark, data, explain):
-    pushed = " ".join(re.findall(r"PushedFilters.*", explain(collection.unresolved_blocks(spark, data.folder), "formatted")))
+    plan = explain(collection.unresolved_blocks(spark, data.folder), "formatted")
+    pushed = " ".join(re.findall(r"PushedFilters.*", plan))
     assert "GreaterThanOrEqual(acceptance_datetime" in pushed and "In(timestamp_provenance" in pushed
 
 
@@ -134,4 +135,5 @@ def test_previous_value_is_found_within_and_across_days(spark):
     hours = [-50, 0, 1, 2, 23, 24, 100, 200, 201]
     events = [(key, FETCHED + timedelta(hours=hour), hour) for key in "ab" for hour in hours]
     found = with_previous(small_table(spark, events, "key string, at timestamp, value int"), "key", "at", "value")
-    assert rows_of(found, "key", "value", "previous") == [(key, *pair) for key in "ab" for pair in zip(hours, [None, *hours])]
+    expected = [(key, *pair) for key in "ab" for pair in zip(hours, [None, *hours])]
+    assert rows_of(found, "key", "value", "previous") == expected

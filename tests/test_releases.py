@@ -68,8 +68,11 @@ def test_an_install_that_fails_or_comes_second_changes_nothing(spark, tmp_path):
 
 
 def test_late_headers_make_one_new_version(spark, tmp_path):
-    labels = {"guessed": ("unresolved_raw_as_eastern", "unresolved"), "disputed": ("sgml",), "untouched": ("live_pair",)}
-    release = [released_row(name, NOON, *label, act="34") for name, label in labels.items()]
+    release = [
+        released_row("guessed", NOON, "unresolved_raw_as_eastern", "unresolved", act="34"),
+        released_row("disputed", NOON, "sgml"),
+        released_row("untouched", NOON, "live_pair"),
+    ]
     late = [header_row(name, "2025-07-01T08:00") for name in ("guessed", "disputed", "unknown")]
     store, headers = str(tmp_path / "store"), [write(tmp_path / "late.parquet", "header_observations", late)]
     before = publish.publish_release(spark, write(tmp_path / "release.parquet", "prior_release", release), store)
@@ -109,9 +112,12 @@ def test_staging_an_audited_candidate(spark, tmp_path):
     snapshot = extract.extract_archive(spark, data.path("archive_members"), f"{tmp_path}/snapshot")
     raw = write(tmp_path / "raw.parquet", "raw_filings", [raw_row(name, "2025-07-01T16:00:00Z") for name in "ab"])
     headers = write(tmp_path / "headers.parquet", "header_observations", [header_row("a", "2025-07-01T12:00")] * 2)
-    candidate = correct.process_release(spark, raw, data.path("prior_release"), f"{tmp_path}/candidate", headers=[headers])
+    prior = data.path("prior_release")
+    candidate = correct.process_release(spark, raw, prior, f"{tmp_path}/candidate", headers=[headers])
     responses = write(tmp_path / "responses.parquet", "header_responses", [header_response(1, "b", "20250701120000")])
-    audited = audit.audit_release(spark, responses, f"{tmp_path}/audit", release=candidate.path(), cache=[headers], size=2)
+    audited = audit.audit_release(
+        spark, responses, f"{tmp_path}/audit", release=candidate.path(), cache=[headers], size=2
+    )
 
     def staging(filings: str, name: str, **options):
         record = candidate.path("inputs")

@@ -112,7 +112,7 @@ def test_one_mismatch_restores_nothing(spark, bundle, tmp_path, change, status):
     assert files.children(spark, f"{tmp_path}/restored") == []
 
 
-@pytest.mark.parametrize("filename", ["../headers.parquet", "/data/headers.parquet", "*.parquet", "file:headers.parquet"])
+@pytest.mark.parametrize("filename", ["../log.parquet", "/data/log.parquet", "*.parquet", "file:log.parquet"])
 def test_manifest_may_not_point_outside_the_bundle(spark, bundle, tmp_path, filename):
     with pytest.raises(InputError, match="outside"):
         bundles.restore_bundle(spark, forge(bundle, tmp_path / "forged", filename=filename), f"{tmp_path}/restored")

@@ -74,8 +74,10 @@ def test_each_header_response_reaches_one_table_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, "header_responses", headers.route_headers)
     feed.land_and_crash_once(header_response(1, "a", "20250701120000"), header_response(2, "b"))
     routed = feed.land(header_response(3, "c", "20251301120000"), header_response(4, "d", error=MISSING_TAG))
-    assert rows_of(routed, "response_id", "destination") == list(enumerate(("evidence", "unavailable", "retry", "retry"), 1))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/output/evidence"), "acceptance_datetime") == [(datetime(2025, 7, 1, 12),)]
+    destinations = rows_of(routed, "response_id", "destination")
+    assert destinations == [(1, "evidence"), (2, "unavailable"), (3, "retry"), (4, "retry")]
+    evidence = spark.read.parquet(f"{tmp_path}/output/evidence")
+    assert rows_of(evidence, "acceptance_datetime") == [(datetime(2025, 7, 1, 12),)]
 
 
 def test_a_late_attempt_is_counted_once_but_replaces_nothing(spark, tmp_path):
@@ -89,9 +91,9 @@ def test_a_late_attempt_is_counted_once_but_replaces_nothing(spark, tmp_path):
 def test_late_responses_update_old_health_windows(spark, tmp_path):
     feed = Feed(spark, tmp_path, "header_responses", headers.watch_fetch_health)
     feed.land(header_response(1, "a", retrieved_at=LONG_AGO, elapsed_ms=10), header_response(2, "b"))
-    throttled = header_response(3, "c", retrieved_at=LONG_AGO + timedelta(minutes=5), http_status=429, error="slow down")
-    windows = rows_of(feed.land_and_crash_once(throttled), "window_start", "requests", "throttled", "mean_elapsed_ms")
     starts = [LONG_AGO + timedelta(minutes=minutes) for minutes in (-5, 0, 5)]
+    throttled = header_response(3, "c", retrieved_at=starts[2], http_status=429, error="slow down")
+    windows = rows_of(feed.land_and_crash_once(throttled), "window_start", "requests", "throttled", "mean_elapsed_ms")
     assert windows[:3] == [(starts[0], 1, 0, 10), (starts[1], 2, 1, 10), (starts[2], 1, 1, None)]
 
 
