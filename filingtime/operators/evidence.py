@@ -42,7 +42,7 @@ class Evidence:
     @cached_property
     def weighed(self) -> DataFrame:
         """The instant that the rules propose for each filing, and whether it is vetoed."""
-        return inference.weigh(inference.proposals(self.sightings, self.rules))
+        return materialize(inference.weigh(inference.proposals(self.sightings, self.rules)), "inferences")
 
     @cached_property
     def resolved(self) -> DataFrame:

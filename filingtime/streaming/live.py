@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from filingtime.functions import clock_summary
 from filingtime.functions.clocks import parse_utc_reading
-from filingtime.relational import keep
 from filingtime.sources import schemas
 from filingtime.sources.inputs import read_snapshot
 from filingtime.sources.lineage import inputs_identity
 from filingtime.sources.runs import BatchLog, Run
+from filingtime.sources.scratch import materialize
 from filingtime.streaming.base import FILES_PER_BATCH, UpsertTable, add_stateful, drain, read_landing
 
 _PAIR_STATE = {
@@ -59,9 +59,9 @@ def track_live_pairs(
     table = UpsertTable(spark, output, _PAIR_STATE, ["accession_number"])
 
     def store(changed: DataFrame, batch: int) -> None:
-        # An inner join with an empty snapshot would never compute the batch, and so not save its state.
+        # Once written, a batch has a known size, and a small one is joined without shuffling the snapshot.
         statuses = (
-            keep(changed.join(snapshot, "accession_number", "left"), "raw_clocks IS NOT NULL")
+            snapshot.join(materialize(changed, "changed-clocks"), "accession_number")
             .withColumn("pooled", clock_summary.pool(F.col("raw_clocks"), F.col("live_clocks")))
             .withColumn("corrected_instant", clock_summary.pair_instant(pooled))
             .withColumn("status", status.otherwise("spoiled"))
