@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingtime.errors import JobError
 from filingtime.plans import audit, collect, correct, evaluate, extract, publish, stage, update
-from filingtime.queries.catalog import find_query
+from filingtime.queries.catalog import all_queries, find_query
 from filingtime.session import build_session
 from filingtime.sources import bundles
 from filingtime.sources.tables import write_complete
@@ -27,6 +27,11 @@ def run_query(spark: SparkSession, name: str, folder: str, *, output: str | None
     return result if output is None else write_complete(result, output)
 
 
+def list_queries() -> str:
+    """The ready-made queries with what each returns."""
+    return "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in all_queries().items())
+
+
 JOBS = {
     "scan-zip": extract.scan_zip_snapshot,
     "validate": extract.validate_archive,
@@ -67,7 +72,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
-        _add_arguments(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        _add_arguments(command, job)
+    commands.choices["query"].epilog = f"queries:\n{list_queries()}"
     arguments = vars(parser.parse_args(argv))
     name = arguments.pop("job")
 

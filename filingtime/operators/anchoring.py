@@ -1,15 +1,24 @@
 """Choosing headers to fetch so that live versions without a known filing get an anchor."""
 
+import heapq
+from collections import defaultdict
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtime.operators.inference import VERSION, anchor_instant
+from filingtime.operators import components
+from filingtime.operators.inference import VERSION, anchor_instant, version_key
 from filingtime.relational import lookup, stack
+from filingtime.session import ship_with_tasks
 from filingtime.sources.scratch import materialize, materialize_counted
 
 # Correspondence forms, whose headers are not used as anchors.
 INELIGIBLE_FORMS = ("CORRESP", "UPLOAD", "DRSLTR")
 
+ship_with_tasks(__name__)
+
 
 def anchor_candidates(live: DataFrame, facts: DataFrame, raw: DataFrame) -> DataFrame:
     """Each version without an anchor with each of its eligible filings, once, and that filing's company.
@@ -31,7 +40,7 @@ def anchor_candidates(live: DataFrame, facts: DataFrame, raw: DataFrame) -> Data
     seen = materialize(seen, "sightings")
     anchored = seen.where("is_anchor").select(*VERSION).distinct()
     unanchored = lookup(seen.where("eligible AND NOT is_anchor"), anchored, VERSION, "left_anti", null_safe=True)
-    return unanchored.select(F.struct(*VERSION).alias("version"), "accession_number", "cik")
+    return unanchored.select(version_key(), "accession_number", "cik")
 
 
 def first_and_last(candidates: DataFrame) -> DataFrame:
@@ -57,10 +66,11 @@ def _greedy_cover(uncovered: DataFrame) -> DataFrame:
 
     A filing that is the best of every version it stands in will be taken whatever happens elsewhere,
     since its rivals can only lose versions. All such filings are taken at once, so a few passes
-    give exactly the result of the one-by-one method.
+    give exactly the result of the one-by-one method. Only chains of equally good filings take more,
+    and small components of those are finished one by one, each in a task of its own.
     """
     taken = []
-    while True:
+    for passes in count(1):
         gains = uncovered.groupBy("accession_number").agg(F.count("*").alias("gain"))
         winners = (
             lookup(uncovered, gains, "accession_number", "inner")
@@ -76,6 +86,28 @@ def _greedy_cover(uncovered: DataFrame) -> DataFrame:
         uncovered, remaining = materialize_counted(lookup(uncovered, covered, "version", "left_anti"), "uncovered")
         if not remaining:
             return stack(taken)
+        if passes % components.PASSES_PER_SPLIT == 0:
+            small, uncovered = components.split_small_components(uncovered)
+            picks = small.groupBy("component").applyInArrow(_cover_component, "accession_number string")
+            taken.append(materialize(picks, "winners"))
+
+
+def _cover_component(memberships: pa.Table) -> pa.Table:
+    """The greedy cover of one component. A filing's gain is brought up to date when its turn comes."""
+    versions = defaultdict(set)
+    for row in memberships.to_pylist():
+        versions[row["accession_number"]].add(row["version"])
+    queue = sorted((-len(held), accession) for accession, held in versions.items())
+    covered, picks = set(), []
+    while queue:
+        rank, accession = heapq.heappop(queue)
+        gain = len(versions[accession] - covered)
+        if gain == -rank:
+            covered |= versions[accession]
+            picks.append(accession)
+        elif gain:
+            heapq.heappush(queue, (-gain, accession))
+    return pa.table({"accession_number": picks})
 
 
 def _without_spares(cover: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingtime.operators.components import connected_components
 from filingtime.relational import lookup
-from filingtime.sources.scratch import materialize, materialize_counted
+from filingtime.sources.scratch import materialize
 
 
 def cofiler_groups(raw: DataFrame) -> DataFrame:
@@ -33,35 +34,3 @@ def cofiler_groups(raw: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.sum("filings").alias("group_accessions")
     )
     return lookup(members, sizes, "group_cik", "inner").select("cik", "group_cik", "group_size", "group_accessions")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Turn edges from a ``node`` to a ``lower`` one into one edge from each node to its component's least.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Chains halve at each pass, edges never multiply, and a node's
-    neighbours are only ever reduced to their minimum, so a hub costs no more than its edges.
-    """
-    while True:
-        edges, moved = materialize_counted(_small_star(_large_star(edges)), "edges", where="moved")
-        if not moved:
-            return edges.drop("moved")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge past its lower end, at the least neighbour of that end."""
-    least = edges.groupBy("node").agg(F.min("lower").alias("least")).withColumnRenamed("node", "lower")
-    return lookup(edges, least, "lower").selectExpr(
-        "node", "coalesce(least, lower) AS lower", "least IS NOT NULL AS moved"
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node one edge, to its least neighbour, and attach its other lower neighbours there."""
-    least = edges.groupBy("node").agg(F.min("lower").alias("least"))
-    return (
-        lookup(edges, least, "node", "inner")
-        .selectExpr("if(lower = least, node, lower) AS node", "least AS lower", "moved OR lower <> least AS moved")
-        .groupBy("node", "lower")
-        .agg(F.bool_or("moved").alias("moved"))
-    )

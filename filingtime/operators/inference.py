@@ -21,6 +21,11 @@ VERSION = ("source_url", "retrieved_at")
 _UTC, _EASTERN, _CONTRADICTION = 1, 2, 4
 
 
+def version_key() -> Column:
+    """A row's version as one text column, ``version``, which is never null."""
+    return F.expr("concat_ws(' ', coalesce(string(unix_micros(retrieved_at)), ''), source_url) AS version")
+
+
 def anchor_instant() -> Column:
     """The instant on which the bootstrap and the live pair of a row of facts agree."""
     return agreed("bootstrap_instant", "live_pair")

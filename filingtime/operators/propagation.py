@@ -4,25 +4,32 @@ Releases stop after one step, because an error would spread along such chains. T
 that caution costs.
 """
 
+from collections import defaultdict
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtime.functions.labels import is_supported
+from filingtime.operators import components
 from filingtime.operators.facts import header_instants
-from filingtime.operators.inference import VERSION, live_clocks, reading_in_zone, verdict, zone_name
+from filingtime.operators.inference import VERSION, live_clocks, reading_in_zone, verdict, version_key, zone_name
 from filingtime.relational import lookup, stack
+from filingtime.session import ship_with_tasks
 from filingtime.sources.scratch import materialize, materialize_counted
 
 _SOLE_INSTANT = "if(min(instant) = max(instant) AND count(instant) = count(*), min(instant), NULL) AS anchor"
 
+ship_with_tasks(__name__)
+
 
 def propagate_zones(live: DataFrame, prior: DataFrame, headers: DataFrame) -> DataFrame:
     """Each version's ``interpretation`` and the step that decided it, or ``undecided``.
 
     Every step decides the versions that hold an anchor, and their other filings become the next
-    anchors. Rows of decided versions are dropped, so each step reads only what is still open.
+    anchors. Rows of decided versions are dropped, so each step reads only what is still open. When
+    long chains keep it going, the small components are finished in tasks of their own.
     """
     stated = stack(
         [
@@ -31,22 +38,26 @@ def propagate_zones(live: DataFrame, prior: DataFrame, headers: DataFrame) -> Da
         ]
     )
     anchors = stated.dropna().groupBy("accession_number").agg(F.expr(_SOLE_INSTANT))
-    open_rows = materialize(lookup(live_clocks(live), anchors, "accession_number"), "open-rows")
+    clocks = live_clocks(live).select(version_key(), "accession_number", "utc_reading", "eastern_reading")
+    open_rows = materialize(lookup(clocks, anchors, "accession_number"), "open-rows")
 
     decisions = []
     for step in count(1):
-        decided = (
-            open_rows.where("anchor IS NOT NULL")
-            .groupBy(*VERSION)
-            .agg(zone_name(F.bit_or(verdict("anchor"))).alias("interpretation"))
-        )
-        decided = materialize(decided, "decided")
-        decisions.append(decided.withColumn("decided_round", F.lit(step)))
+        zone = zone_name(F.bit_or(verdict("anchor"))).alias("interpretation")
+        decided = materialize(open_rows.where("anchor IS NOT NULL").groupBy("version").agg(zone), "decided")
+        decisions.append(decided.withColumn("step", F.lit(step)))
         open_rows, anchored = materialize_counted(_advance(open_rows, decided), "open-rows", "anchor IS NOT NULL")
         if not anchored:
             break
-    versions = live.select(*VERSION).distinct()
-    return lookup(versions, stack(decisions), VERSION, null_safe=True).fillna("undecided", "interpretation")
+        if step % components.PASSES_PER_SPLIT == 0:
+            small, open_rows = components.split_small_components(open_rows)
+            decisions.append(_finish(small).withColumn("step", F.col("step") + step))
+    return (
+        live.select(*VERSION, version_key())
+        .distinct()
+        .join(stack(decisions), "version", "left")
+        .selectExpr(*VERSION, "coalesce(interpretation, 'undecided') AS interpretation", "int(step) AS decided_round")
+    )
 
 
 def _advance(open_rows: DataFrame, decided: DataFrame) -> DataFrame:
@@ -54,7 +65,7 @@ def _advance(open_rows: DataFrame, decided: DataFrame) -> DataFrame:
 
     A filing whose readings disagree can never become an anchor, so its rows are dropped too.
     """
-    marked = lookup(open_rows.where("anchor IS NULL").drop("anchor"), decided, VERSION, null_safe=True)
+    marked = lookup(open_rows.where("anchor IS NULL").drop("anchor"), decided, "version")
     reached = (
         marked.where("interpretation IN ('utc', 'eastern')")
         .withColumn("instant", reading_in_zone())
@@ -66,3 +77,42 @@ def _advance(open_rows: DataFrame, decided: DataFrame) -> DataFrame:
         .where("reached IS NULL OR anchor IS NOT NULL")
         .drop("interpretation", "reached")
     )
+
+
+def _finish(small: DataFrame) -> DataFrame:
+    """All remaining decisions of small components, with steps counted from 1."""
+    instants = {"utc": "utc_reading", "eastern": "eastern_reading", "anchor": "anchor"}
+    micros = [F.unix_micros(source).alias(name) for name, source in instants.items()]
+    return (
+        small.select("component", "version", "accession_number", *micros)
+        .groupBy("component")
+        .applyInArrow(_finish_component, "version string, interpretation string, step bigint")
+    )
+
+
+def _finish_component(table: pa.Table) -> pa.Table:
+    open_versions, versions_of, anchors = defaultdict(list), defaultdict(set), {}
+    for row in table.to_pylist():
+        filing = row["accession_number"]
+        open_versions[row["version"]].append((filing, row))
+        versions_of[filing].add(row["version"])
+        if row["anchor"] is not None:
+            anchors[filing] = row["anchor"]
+
+    decisions, reached, step = [], set(anchors), 0
+    while frontier := {version for filing in anchors for version in versions_of[filing] if version in open_versions}:
+        step += 1
+        proposals = defaultdict(set)
+        for version in frontier:
+            rows = open_versions.pop(version)
+            known = [(row, anchors[filing]) for filing, row in rows if filing in anchors]
+            fitting = (zone for zone in ("utc", "eastern") if all(row[zone] == anchor for row, anchor in known))
+            zone = next(fitting, "contradiction")
+            decisions.append({"version": version, "interpretation": zone, "step": step})
+            for filing, row in rows:
+                if zone != "contradiction" and filing not in reached:
+                    proposals[filing].add(row[zone])
+        reached.update(proposals)
+        anchors = {filing: min(found) for filing, found in proposals.items() if len(found) == 1 and None not in found}
+    schema = pa.schema({"version": pa.string(), "interpretation": pa.string(), "step": pa.int64()})
+    return pa.Table.from_pylist(decisions, schema)

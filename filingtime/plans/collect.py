@@ -15,7 +15,7 @@ from filingtime.operators import blocks, consolidation, headers
 from filingtime.operators.live_search import LiveSearch
 from filingtime.operators.sampling import DEFAULT_SEED, sample_distinct
 from filingtime.session import run_together
-from filingtime.sources import inputs, schemas
+from filingtime.sources import files, inputs, schemas
 from filingtime.sources.lineage import inputs_identity
 from filingtime.sources.runs import BatchLog, Run
 from filingtime.sources.scratch import materialize_counted
@@ -65,6 +65,8 @@ def collect_live_evidence(
     ``observations.parquet`` and each block's latest result in ``results.parquet``. Selecting nothing
     usually means a wrong cutoff, so it is an error unless ``allow_empty`` is set.
     """
+    if not resume:
+        files.require_absent(spark, output)
     release, snapshot, stored, identity = run_together(
         spark,
         partial(inputs.read_release, spark, filings),

@@ -78,7 +78,7 @@ def update_release_cycle(spark: SparkSession, folder: str) -> DataFrame:
 def replay_release_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the releases of the trusted snapshot, the current one and the newest archive in turn."""
     data = Dataset(spark, folder)
-    newest = extract.extract_archive(spark, data.path("archive_members"), data.output("snapshot"), tables=["filings"])
+    newest = extract.extract_archive(spark, data.path("archive_members"), data.output("snapshot"))
     snapshots = [data.path("raw_filings"), newest.path("filings")]
     return update.replay_release_chain(
         spark, data.path("trusted_snapshot"), data.output("chain"), snapshots=snapshots, **data.evidence_paths

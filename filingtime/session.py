@@ -1,10 +1,11 @@
-"""Spark session settings, and running independent actions side by side."""
+"""Spark session settings, and two helpers for submitting work."""
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Set on every session that reads or writes a table through this package.
@@ -52,6 +53,11 @@ def build_session(name: str = "filingtime", settings: dict[str, str] | None = No
     return configure(spark)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need not import it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in order.
 

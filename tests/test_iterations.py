@@ -6,8 +6,7 @@ from datetime import UTC, timedelta
 
 import pytest
 
-from filingtime.operators import anchoring
-from filingtime.operators.cofilers import connected_components
+from filingtime.operators import anchoring, components
 from filingtime.operators.propagation import propagate_zones
 from filingtime.queries import collection, collection_sql, resolution, terms_sql
 from filingtime.sources.tables import small_table
@@ -20,6 +19,14 @@ def folder(request, awkward_folder) -> str:
     return awkward_folder if request.param == "awkward" else dataset_folder("sf0.1")
 
 
+@pytest.fixture(params=["by passes", "split early"])
+def method(request, monkeypatch) -> None:
+    """Splitting after every pass sends some components to tasks and leaves others to further passes."""
+    if request.param == "split early":
+        monkeypatch.setattr(components, "PASSES_PER_SPLIT", 1)
+        monkeypatch.setattr(components, "SMALL_COMPONENT_ROWS", 40)
+
+
 def records(folder: str, statement: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(folder, statement).to_pylist()]
 
@@ -44,7 +51,7 @@ def assert_minimal_part_of_greedy_cover(cover: list[tuple], memberships: set[tup
     assert [(accession, count) for accession, _, count in cover] == sorted(Counter(pair[1] for pair in held).items())
 
 
-def test_anchor_cover(spark, folder):
+def test_anchor_cover(spark, folder, method):
     candidates = records(folder, collection_sql.ANCHOR_CANDIDATES)
     cover = rows_of(collection.plan_anchor_cover(spark, folder))
     assert_minimal_part_of_greedy_cover(cover, {((url, at), accession) for url, at, accession, _ in candidates})
@@ -65,13 +72,23 @@ def test_anchor_cover_drops_picks_that_later_ones_make_needless(spark):
     assert sum(accession.startswith("hub") for accession, _, _ in cover) == 1
 
 
+def test_anchor_cover_of_a_sliding_window_of_filings(spark):
+    """Each version shows three consecutive filings, so every pass can take only one."""
+    memberships = {(version, f"f{version + offset:04d}") for version in range(900) for offset in range(3)}
+    rows = [(*pair, 1) for pair in memberships]
+    cover = rows_of(anchoring.minimal_cover(small_table(spark, rows, "version int, accession_number string, cik int")))
+    assert_minimal_part_of_greedy_cover(cover, memberships)
+    assert len(cover) == 300
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     shuffled = random.Random(5).sample(range(1000, 1400), 400)
     links = [(node, node + 1) for node in range(300)] + list(zip(shuffled, shuffled[1:]))
     links += [(spoke, 2500) for spoke in range(2000, 3000) if spoke != 2500]
     edges = small_table(spark, [(max(link), min(link)) for link in links], "node bigint, lower bigint")
     nodes = sorted({node for link in links for node in link})
-    assert rows_of(connected_components(edges)) == [(node, node // 1000 * 1000) for node in nodes if node % 1000]
+    expected = [(node, node // 1000 * 1000) for node in nodes if node % 1000]
+    assert rows_of(components.connected_components(edges)) == expected
 
 
 def propagate_step_by_step(folder: str) -> dict[tuple, tuple]:
@@ -110,7 +127,7 @@ def propagate_step_by_step(folder: str) -> dict[tuple, tuple]:
                 anchors[accession] = min(instants)
 
 
-def test_zone_propagation(spark, folder):
+def test_zone_propagation(spark, folder, method):
     expected = Counter((*version, *outcome) for version, outcome in propagate_step_by_step(folder).items())
     assert Counter(rows_of(resolution.propagate_version_rules(spark, folder))) == expected
     assert max(row[-1] or 0 for row in expected) > 1
@@ -118,7 +135,7 @@ def test_zone_propagation(spark, folder):
 
 def test_zone_propagation_follows_a_long_chain_to_its_end(spark):
     zones = {"eastern": "2025-07-01T12:00:00Z", "utc": "2025-07-01T16:00:00Z"}
-    chain = list(zones) * 6
+    chain = list(zones) * 300
     live = [
         live_row(f"f{number + shared}", zones[zone], retrieved_at=FETCHED + timedelta(number))
         for number, zone in enumerate(chain)
