@@ -13,7 +13,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from filingtime.errors import JobError
-from filingtime.plans import audit, collect, correct, evaluate, extract, publish, stage, update
+from filingtime.plans import audit, collect, correct, evaluate, extract, publish, stage, track, update
 from filingtime.queries.catalog import all_queries, find_query
 from filingtime.session import build_session
 from filingtime.sources import bundles
@@ -48,6 +48,7 @@ JOBS = {
     "consolidate-live": collect.consolidate_live_evidence,
     "freeze-sample": audit.freeze_audit_sample,
     "audit": audit.audit_release,
+    "changed-inputs": track.changed_input_files,
     "stage": stage.stage_release,
     "verify-staged": stage.verify_staged_release,
     "publish": publish.publish_release,

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,15 @@ class StoredRelease:
         return read_table(self.spark, f"{self.folder}/{table}.parquet")
 
 
+class StoreSizes(NamedTuple):
+    """The rows in each place of a store; null while a place is vacant."""
+
+    current_rows: int | None
+    previous_rows: int | None
+    archived_releases: int
+    archived_rows: int
+
+
 class ReleaseStore:
     """The store at ``root``, as it was when opened plus the installs made through this object."""
 
@@ -55,6 +65,12 @@ class ReleaseStore:
         """All older releases, the oldest first."""
         return [self._release(entry) for entry in self._state["archived"]]
 
+    def sizes(self) -> StoreSizes:
+        """How much the store holds, by the row counts that were verified at each install."""
+        places = [None if release is None else release.identity.row_count for release in (self.current, self.previous)]
+        archived = [release.identity.row_count for release in self.archived]
+        return StoreSizes(*places, len(archived), sum(archived))
+
     def install(
         self, filings: DataFrame, attachments: Mapping[str, DataFrame] | None = None, unless_same: bool = False
     ) -> StoredRelease:

@@ -38,6 +38,7 @@ def test_releases_move_from_current_to_previous_to_the_archive(spark, tmp_path):
         publish.publish_release(spark, release_of(tmp_path / f"{rows}.parquet", rows), store)
         seen.append(stored_counts(spark, store))
     assert seen == [(1, None, []), (2, 1, []), (3, 2, [1]), (4, 3, [1, 2])]
+    assert ReleaseStore(spark, store).sizes() == (4, 3, 2, 3)
 
 
 def test_refused_candidates_leave_the_store_untouched(spark, tmp_path):

@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from filingtime.errors import BundleRejected, InputError, VerificationError
-from filingtime.sources import bundles, files, lineage, scratch
+from filingtime.plans import track
+from filingtime.sources import bundles, files, scratch
 from filingtime.sources.tables import Fingerprint, small_table, write_complete
 from tests.building import frame, header_row, live_row, rows_of, write
 from tests.comparing import assert_same_table
@@ -118,17 +119,25 @@ def test_manifest_may_not_point_outside_the_bundle(spark, bundle, tmp_path, file
         bundles.restore_bundle(spark, forge(bundle, tmp_path / "forged", filename=filename), f"{tmp_path}/restored")
 
 
-def test_changed_input_files_are_named(spark, tmp_path):
-    for name in ("kept", "touched", "removed"):
-        write(tmp_path / "log" / name, "live_observations", [live_row(name, "")])
-    inputs = {"live": [f"{tmp_path}/log"]}
-    record = write_complete(lineage.list_files(spark, inputs), f"{tmp_path}/record")
-    (tmp_path / "log" / "_SUCCESS").write_text("not data")
-    lineage.require_unchanged(record, lineage.recorded_inputs(record))
+def test_changed_inputs_are_found_and_their_files_named(spark, tmp_path):
+    for name in ("log/kept", "log/touched", "log/removed", "steady/file", "gone/file"):
+        write(tmp_path / name, "live_observations", [live_row(name, "")])
+    inputs = {role: [f"{tmp_path}/{role}"] for role in ("log", "steady", "gone", "new")}
+    track.record_inputs(spark, inputs, f"{tmp_path}/record")
+    (tmp_path / "steady" / "_SUCCESS").write_text("not data")
+    assert track.changed_input_files(spark, f"{tmp_path}/record/inputs.parquet").isEmpty()
 
     os.utime(tmp_path / "log" / "touched", (0, 0))
     (tmp_path / "log" / "removed").rename(tmp_path / "log" / "added")
-    changes = [(Path(path).name, change) for _, path, change in rows_of(lineage.changed_files(record, inputs))]
+    (tmp_path / "gone").rename(tmp_path / "new")
+    assert rows_of(track.compare_inputs(spark, f"{tmp_path}/record", f"{tmp_path}/differing")) == [
+        ("gone", True, 1, 0),
+        ("log", True, 3, 3),
+        ("new", True, 0, 1),
+        ("steady", False, 1, 1),
+    ]
+    differing = spark.read.parquet(f"{tmp_path}/differing").where("role = 'log'")
+    changes = [(Path(path).name, change) for _, path, change in rows_of(differing)]
     assert changes == [("added", "added"), ("removed", "removed"), ("touched", "modified")]
 
 
