@@ -50,6 +50,17 @@ def label_of_rank(rank: Column) -> Column:
     return F.get(_ranked_labels(), rank - 1)
 
 
+def label_bit() -> Column:
+    """A release row's supported label as one bit, so that a filing's labels combine with ``bit_or``."""
+    return F.call_function("shiftleft", F.lit(1), label_rank())
+
+
+def labels_of_bits(bits: Column) -> Column:
+    """The labels whose ``label_bit`` is set, in text order and joined by commas."""
+    ranks = {label: rank for rank, label in enumerate(SUPPORTED_LABELS, 1)}
+    return F.concat_ws(",", *(F.when(bits.bitwiseAND(1 << ranks[label]) > 0, label) for label in sorted(ranks)))
+
+
 @cache
 def source_reading() -> Column:
     """The UTC reading of the clock that a release row was made from, if it can be recovered."""

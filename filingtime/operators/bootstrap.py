@@ -99,7 +99,7 @@ def prior_clock_sets(prior: DataFrame, raw: DataFrame) -> DataFrame:
 
 def prior_consensus(prior: DataFrame, raw: DataFrame) -> DataFrame:
     """What the supported rows of the previous release say about each filing still in the snapshot."""
-    consensus = _consensus(prior).join(_accessions(raw), "accession_number", "left_semi")
+    consensus = _consensus(prior, prior).join(_accessions(raw), "accession_number", "left_semi")
     return consensus.withColumn("unanimous", F.expr("instant_count = 1 AND invalid_rows = 0"))
 
 
@@ -107,7 +107,7 @@ def rejected_priors(facts: DataFrame, prior: DataFrame) -> DataFrame:
     """The previous release's claims for each rejected filing, with the reasons."""
     rejected = keep(facts, "rejected").select("accession_number", _reasons().alias("reasons"))
     claims = salted_lookup(prior, rejected, "accession_number", "inner")
-    return _consensus(claims, F.min("reasons").alias("reasons"))
+    return _consensus(claims, prior, "reasons")
 
 
 def prior_clock_checks(raw: DataFrame, prior: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def prior_comparison(raw: DataFrame, prior: DataFrame, facts: DataFrame) -> Data
         .groupBy("accession_number")
         .agg(
             _unanimous_instant().alias("reference_instant"),
-            _sorted_list("timestamp_provenance", ", ").alias("reference_provenance"),
+            F.array_join(F.sort_array(F.collect_set("timestamp_provenance")), ", ").alias("reference_provenance"),
             F.lit(True).alias("reference_found"),
         )
     )
@@ -173,20 +173,41 @@ def _reasons() -> Column:
     return F.concat_ws(",", *(F.when(F.col(reason), reason) for reason in sorted(_REJECTIONS)))
 
 
-def _consensus(prior: DataFrame, *extra: Column) -> DataFrame:
-    return (
-        prior.where(labels.is_supported())
-        .groupBy("accession_number")
+def _consensus(claims: DataFrame, prior: DataFrame, *carried: str) -> DataFrame:
+    """Sum up the supported rows among ``claims``, which are rows of ``prior``.
+
+    Labels combine as bits, and a reference id is nearly always the accession itself, so the bulk of
+    the rows needs no sets. Only the other ids are gathered.
+    """
+    accession, reference_id = F.col("accession_number"), F.col("timestamp_reference_id")
+    summed = (
+        claims.where(labels.is_supported())
+        .groupBy(accession, *carried)
         .agg(
             F.min("acceptance_datetime").alias("corrected_instant"),
             F.count_distinct("acceptance_datetime").alias("instant_count"),
             F.count_if(F.isnull("acceptance_datetime")).alias("invalid_rows"),
-            labels.label_of_rank(F.min(labels.label_rank())).alias("provenance"),
-            _sorted_list("timestamp_provenance", ",").alias("inherited_provenances"),
-            _sorted_list("timestamp_reference_id", ",").alias("inherited_reference_ids"),
-            *extra,
+            F.min(labels.label_rank()).alias("rank"),
+            F.bit_or(labels.label_bit()).alias("label_bits"),
+            F.bool_or(reference_id == accession).alias("has_own_id"),
         )
     )
+    other_ids = (
+        prior.where(labels.is_supported() & (reference_id != accession))
+        .groupBy(accession)
+        .agg(F.collect_set(reference_id).alias("other_ids"))
+    )
+    ids = "if(has_own_id, array_append(coalesce(other_ids, array()), accession_number), other_ids)"
+    return summed.join(other_ids, "accession_number", "left").select(
+        "accession_number",
+        "corrected_instant",
+        "instant_count",
+        "invalid_rows",
+        labels.label_of_rank(F.col("rank")).alias("provenance"),
+        labels.labels_of_bits(F.col("label_bits")).alias("inherited_provenances"),
+        F.array_join(F.sort_array(F.expr(ids)), ",").alias("inherited_reference_ids"),
+        *carried,
+    )
 
 
 def _unanimous_instant() -> Column:
@@ -196,11 +217,5 @@ def _unanimous_instant() -> Column:
     )
 
 
-def _sorted_list(name: str, separator: str) -> Column:
-    """Join the distinct values of a column that has few per filing, such as labels; null if none."""
-    values = F.sort_array(F.collect_set(name))
-    return F.when(F.size(values) > 0, F.array_join(values, separator))
-
-
 def _accessions(raw: DataFrame) -> DataFrame:
     return raw.select("accession_number").distinct()

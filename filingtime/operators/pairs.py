@@ -8,18 +8,25 @@ from filingtime.relational import keep, stack
 
 
 def clock_sets(raw: DataFrame) -> DataFrame:
-    """Per accession: how many distinct clocks and companies it has, and how many rows lack a clock."""
+    """Per accession: how many distinct clocks and companies it has, and how many rows lack a clock.
+
+    Each row goes in twice, once for its clock and once for its company. Spark's own plan for two
+    distinct counts beside other aggregates would send it three times.
+    """
     return (
         raw.where("accession_number IS NOT NULL")
         .select("accession_number", "cik", parse_clock("acceptance_datetime").alias("clock"))
+        .selectExpr("accession_number", "stack(2, clock, NULL, 1, NULL, cik, 0) AS (clock, cik, rows)")
+        .groupBy("accession_number", "clock", "cik")
+        .agg(F.sum("rows").alias("rows"))
         .groupBy("accession_number")
         .agg(
-            F.count_distinct("clock").alias("clock_count"),
+            F.count("clock").alias("clock_count"),
             F.min("clock").alias("first_clock"),
             F.max("clock").alias("last_clock"),
-            F.count_if(F.isnull("clock")).alias("invalid_rows"),
-            F.count_distinct("cik").alias("cik_count"),
-            F.count("*").alias("row_count"),
+            F.expr("sum(if(clock IS NULL, rows, 0)) AS invalid_rows"),
+            F.count("cik").alias("cik_count"),
+            F.sum("rows").alias("row_count"),
         )
     )
 

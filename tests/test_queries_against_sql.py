@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from filingtime.queries.catalog import all_queries
+from tests.building import write_dataset
 from tests.comparing import assert_same_table, dataset_folder, run_sql
 
 
@@ -30,3 +31,9 @@ def test_on_awkward_tables(spark, awkward_folder, query):
     expected = run_sql(awkward_folder, statement_of(query))
     assert expected.num_rows > 0
     assert_same_table(query(spark, awkward_folder), expected)
+
+
+@pytest.mark.parametrize("name", ["update_release_cycle", "coverage_summary", "cast_loss_report", "audit_release"])
+def test_on_empty_tables(spark, tmp_path, name):
+    query, folder = all_queries()[name], write_dataset(tmp_path)
+    assert_same_table(query(spark, folder), run_sql(folder, statement_of(query)))

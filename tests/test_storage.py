@@ -13,6 +13,8 @@ import pytest
 
 from filingtime.errors import BundleRejected, InputError, VerificationError
 from filingtime.plans import track
+from filingtime.queries import releases
+from filingtime.queries.dataset import Dataset
 from filingtime.sources import bundles, files, scratch
 from filingtime.sources.tables import Fingerprint, small_table, write_complete
 from tests.building import frame, header_row, live_row, rows_of, write
@@ -36,6 +38,16 @@ def test_fingerprint_tells_apart_all_but_order_and_layout(spark):
     assert len({one.row_hash for one in [original, *altered]}) == 1 + len(altered)
 
 
+def test_exported_release_has_the_fingerprint_of_its_source(spark, awkward_folder):
+    identity = ("table_name", "row_count", "row_hash")
+    source = Fingerprint.of(Dataset(spark, awkward_folder).prior)
+    expected = ("prior_release", source.row_count, source.row_hash)
+    assert expected in rows_of(releases.table_fingerprints(spark, awkward_folder), *identity)
+    manifest = releases.export_evidence_bundle(spark, awkward_folder)
+    described = (*expected, "prior_release.parquet", ",".join(source.column_names))
+    assert described in rows_of(manifest, *identity, "filename", "column_names") and manifest.count() == 4
+
+
 def test_a_table_with_the_wrong_row_count_never_appears(spark, tmp_path):
     with pytest.raises(VerificationError):
         write_complete(spark.range(3), f"{tmp_path}/table", expected_rows=4)
