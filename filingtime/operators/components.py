@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingtime.relational import lookup
-from filingtime.sources.scratch import materialize, materialize_counted
+from filingtime.sources.scratch import Workspace, materialize
 
 # A method that needs one cluster-wide pass per link of a chain splits off its small components
 # after this many passes. A component is small up to this many rows.
@@ -19,10 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). Chains halve at each pass, edges never multiply, and a node's
     neighbours are only ever reduced to their minimum, so a hub costs no more than its edges.
     """
-    while True:
-        edges, moved = materialize_counted(_small_star(_large_star(edges)), "edges", where="moved")
-        if not moved:
-            return edges.drop("moved")
+    with Workspace(edges.sparkSession) as work:
+        while True:
+            stars, moved = work.store_counted(_small_star(_large_star(edges)), where="moved")
+            if not moved:
+                return materialize(stars.drop("moved"), "components")
+            work.free(edges)
+            edges = stars
 
 
 def split_small_components(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from filingtime.errors import InputError
 from filingtime.sources import files
 from filingtime.sources.tables import write_counted, write_table
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A free path on shared storage. What is written there lasts until the application ends."""
@@ -30,6 +35,51 @@ def materialize_counted(frame: DataFrame, purpose: str, where: str = "true") ->
     return write_counted(frame, scratch_path(frame.sparkSession, purpose), "snappy", where)
 
 
+class Workspace:
+    """Working tables of one ``with`` block, removed at its end or, by ``free``, before.
+
+    The shuffle files of the block's actions go as each action ends, so a long job needs the disk
+    of its largest step only. A result that is to outlive the block must be ``materialize``d in it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._block = ExitStack()
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> Self:
+        self._block.enter_context(_setting(self._spark, _SHUFFLE_CLEANUP, "true"))
+        return self
+
+    def __exit__(self, *error) -> None:
+        with self._block:
+            self.free(*self._folders)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """``materialize`` for the time of the block."""
+        with ExitStack() as folder:
+            table = write_table(frame, self._new_path(folder), "snappy")
+            self._folders[table] = folder.pop_all()
+        return table
+
+    def store_counted(self, frame: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+        """``materialize_counted`` for the time of the block."""
+        with ExitStack() as folder:
+            table, rows = write_counted(frame, self._new_path(folder), "snappy", where)
+            self._folders[table] = folder.pop_all()
+        return table, rows
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove those of ``tables`` that were stored here. Nothing may read them afterwards."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).close()
+
+    def _new_path(self, owner: ExitStack) -> str:
+        parent = _working_folder(self._spark, shared_folder(self._spark))
+        return f"{owner.enter_context(files.private_folder(self._spark, parent))}/table"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may do without."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -43,3 +93,13 @@ def shared_folder(spark: SparkSession) -> str:
 @cache
 def _working_folder(spark: SparkSession, parent: str) -> str:
     return files.folder_until_exit(spark, parent, "filingtime")
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
