@@ -3,14 +3,51 @@
 Large outputs, such as kept bytes and token ids, are reported as digests, which makes runs easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingtime.llm import packing, quality_rules, sharding, simhash, substring_dedup
+from filingtime.llm import (
+    decontamination,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    site_templates,
+    substring_dedup,
+    surrogates,
+)
 from filingtime.llm.columns import text_bytes
 from filingtime.sources.tables import read_table
 
 SHARDS = 8
+GOOD_SCORE = 0.3
+
+SURROGATE_KEY_SETTING = "spark.filingtime.surrogates.secret"
+# Anyone can repeat the surrogates of this key. It only serves trials where the setting is absent.
+_TRIAL_KEY = "trial key"
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, learnt from the labels of all but a ``held_out`` fifth."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality_classifier.fit_quality_model(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, keyed by ``SURROGATE_KEY_SETTING``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
+    return surrogates.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds half of a benchmark item or more, and which item it covers best."""
+    return decontamination.flag_contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +85,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with the counts and the digest of those that patterns find."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.format_string("%s:%d:%d", s.kind, s.start, s.end)), ",")
+
+    return secret_scan.find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
+        F.sha2(listed(of_kind(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's main text, its length, and how many subtrees of its site's template it lost."""
+    texts = site_templates.extract_main_text(_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template")
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main measurements, whether it fails the base rules, and whether the standard policy keeps it."""
     judged = quality_rules.apply_policy(quality_rules.build_ledger(_table(spark, folder, "documents")))
