@@ -35,7 +35,7 @@ ENCODINGS = {
 # relative to the square of that, and how often the character class changes in one case and in both.
 _TEXT_COINCIDENCE = 0.055
 _TEXT_TRIPLE_FACTOR = 1.3
-_TEXT_CHANGES_ONE_CASE = 0.2
+_TEXT_CHANGES_ONE_CASE = 0.1
 _TEXT_CHANGES_BOTH_CASES = 0.4
 
 _CLASS_RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
