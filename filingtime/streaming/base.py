@@ -12,11 +12,15 @@ from filingtime.sources.runs import BatchLog
 
 FILES_PER_BATCH = 10_000
 
+# By default Spark silently skips a file dated a week before the newest, as a moved or restored one may be.
+_ANY_AGE = "36500d"
+
 
 def read_landing(spark: SparkSession, folder: str, columns: schemas.Columns, files_per_batch: int) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, as a stream with a declared schema."""
     reader = configure(spark).readStream.schema(schemas.ddl(columns))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def drain(stream: DataFrame, store: Callable[[DataFrame, int], None], output: str, mode: str = "append") -> None:

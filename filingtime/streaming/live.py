@@ -1,6 +1,6 @@
 """Following live observations as they land: the merged evidence, and the clock pairs it gives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtime.functions import clock_summary
@@ -9,7 +9,7 @@ from filingtime.sources import schemas
 from filingtime.sources.inputs import read_snapshot
 from filingtime.sources.lineage import inputs_identity
 from filingtime.sources.runs import BatchLog, Run
-from filingtime.sources.scratch import materialize
+from filingtime.sources.scratch import Workspace
 from filingtime.streaming.base import FILES_PER_BATCH, UpsertTable, add_stateful, drain, read_landing
 
 _PAIR_STATE = {
@@ -18,6 +18,8 @@ _PAIR_STATE = {
     "corrected_instant": "timestamp",
     "observations": "bigint",
 }
+# The snapshot's summary is stored in order of so many shards, and a batch reads those of its filings.
+_SHARDS = 4_096
 
 
 def consolidate_live(
@@ -50,29 +52,39 @@ def track_live_pairs(
     summary. An output belongs to one snapshot, and refuses to continue with another.
     """
     run = Run.open(spark, output, {"raw": inputs_identity(spark, {"raw": [raw]})}, resume=True)
-    snapshot = run.table(
-        "snapshot_clocks.parquet",
-        lambda: _summaries(read_snapshot(spark, raw), "acceptance_datetime", "raw_clocks").drop("observations"),
-    )
+
+    def summarize_snapshot() -> DataFrame:
+        clocks = _summaries(read_snapshot(spark, raw), "acceptance_datetime", "raw_clocks").drop("observations")
+        return clocks.withColumn("shard", _shard()).repartition("shard").sortWithinPartitions("shard")
+
+    snapshot = run.table("sharded_clocks.parquet", summarize_snapshot)
     pooled = F.col("pooled")
     status = F.when(F.isnotnull("corrected_instant"), "paired").when(clock_summary.is_single(pooled), "waiting")
     table = UpsertTable(spark, output, _PAIR_STATE, ["accession_number"])
 
     def store(changed: DataFrame, batch: int) -> None:
-        # Once written, a batch has a known size, and a small one is joined without shuffling the snapshot.
-        statuses = (
-            snapshot.join(materialize(changed, "changed-clocks"), "accession_number")
-            .withColumn("pooled", clock_summary.pool(F.col("raw_clocks"), F.col("live_clocks")))
-            .withColumn("corrected_instant", clock_summary.pair_instant(pooled))
-            .withColumn("status", status.otherwise("spoiled"))
-        )
-        table.upsert(statuses, batch)
+        with Workspace(spark) as work:
+            # Once written, a batch has a known size, and a small one is joined without shuffling the snapshot.
+            changed = work.store(changed)
+            shards = changed.agg(F.concat_ws(",", F.collect_set(_shard().cast("string")))).first()[0]
+            statuses = (
+                snapshot.where(f"shard IN ({shards or 'NULL'})")
+                .join(changed, "accession_number")
+                .withColumn("pooled", clock_summary.pool(F.col("raw_clocks"), F.col("live_clocks")))
+                .withColumn("corrected_instant", clock_summary.pair_instant(pooled))
+                .withColumn("status", status.otherwise("spoiled"))
+            )
+            table.upsert(statuses, batch)
 
     live = read_landing(spark, landing, schemas.LIVE_EVIDENCE, files_per_batch)
     drain(_summaries(live, "acceptance_datetime_text", "live_clocks"), store, output, "update")
     return table.read()
 
 
+def _shard() -> Column:
+    return F.pmod(F.xxhash64("accession_number"), F.lit(_SHARDS)).cast("int")
+
+
 def _summaries(rows: DataFrame, text: str, name: str) -> DataFrame:
     return (
         rows.where("accession_number IS NOT NULL")

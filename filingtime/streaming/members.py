@@ -10,7 +10,7 @@ from filingtime.relational import stack
 from filingtime.session import run_together
 from filingtime.sources import schemas
 from filingtime.sources.runs import BatchLog
-from filingtime.sources.scratch import materialize
+from filingtime.sources.scratch import Workspace
 from filingtime.streaming.base import FILES_PER_BATCH, drain, read_landing
 
 _FILINGS = {
@@ -20,6 +20,7 @@ _FILINGS = {
     "other_fields": "map<string, string>",
 }
 _QUARANTINE = "member_name string, kind string, status string, body string"
+_LINKS = "primary_name string, cik string, position int, member_name string"
 _CONTENT = ("filing_arrays", "filing_rows")
 
 
@@ -29,42 +30,53 @@ def ingest_members(
     """Append the filings of newly landed archive members to a stored table, and return that table.
 
     A listed member's filings are written in the batch in which the later of it and its primary
-    arrives. Waiting documents are kept in ``documents/`` rather than in streaming state, which would
-    have to hold the whole archive. A stream cannot add columns, so unknown JSON keys go to the map
-    ``other_fields``. Faulty members go to ``quarantine/``.
+    arrives. Documents are kept in ``documents/`` rather than in streaming state, which would have to
+    hold the whole archive, and links that came before their member in ``waiting/``. A stream cannot add
+    columns, so unknown JSON keys go to the map ``other_fields``. Faulty members go to ``quarantine/``.
     """
     parsed = documents.parse_members(read_landing(spark, landing, schemas.ARCHIVE_MEMBERS, files_per_batch)).select(
         "member_name", "kind", "status", "faulty_body", "cik", "history_refs", *_CONTENT
     )
     stored = BatchLog(spark, f"{output}/documents", parsed.schema)
+    waiting = BatchLog(spark, f"{output}/waiting", _LINKS)
     filings = BatchLog(spark, f"{output}/filings", schemas.ddl(_FILINGS))
     quarantine = BatchLog(spark, f"{output}/quarantine", _QUARANTINE)
 
     def store(arrived: DataFrame, batch: int) -> None:
         new = stored.add(batch, arrived)
-        run_together(
-            spark,
-            lambda: filings.add(batch, extraction.filings(_completed(stored, batch), keep_others=True)),
-            partial(quarantine.add, batch, documents.faulty(new)),
-        )
+        # Normally only this batch is lacking, but the log can be rebuilt from the documents.
+        for number in sorted(set(stored.batches()) - set(waiting.batches())):
+            links = documents.history_links(stored.read([number]))
+            waiting.add(number, links.join(_up_to(stored, number), "member_name", "left_anti"))
+        with Workspace(spark) as work:
+            completed = partial(_completed, work, stored, waiting, batch)
+            run_together(
+                spark,
+                lambda: filings.add(batch, extraction.filings(completed(), keep_others=True)),
+                partial(quarantine.add, batch, documents.faulty(new)),
+            )
 
     drain(parsed, store, output)
     return filings.read()
 
 
-def _completed(stored: BatchLog, batch: int) -> DataFrame:
+def _completed(work: Workspace, stored: BatchLog, waiting: BatchLog, batch: int) -> DataFrame:
     """The contributions whose primary or member is in ``batch``, and whose other half is no later.
 
-    Links are matched on names alone. Filing arrays are then read only from the batches, and the
-    kinds of document, that some match leads to.
+    Of earlier batches, only the members' names and the waiting links are read to find matches. Filing
+    arrays are then read from the batches, and the kinds of document, that some match leads to.
     """
-    so_far = stored.read_numbered([number for number in stored.batches() if number <= batch])
-    new, earlier = so_far.where(F.col("batch") == batch), so_far.where(F.col("batch") < batch)
-    due = stack(
-        documents.history_links(listing).join(listed.select("member_name", "kind", "batch"), "member_name")
-        for listing, listed in ((new, so_far), (earlier, new))
+    so_far, new = _up_to(stored, batch), stored.read_numbered([batch])
+    earlier_links = waiting.read(number for number in waiting.batches() if number < batch)
+    matches = (
+        links.join(listed.select("member_name", "kind", "batch"), "member_name")
+        for links, listed in ((documents.history_links(new), so_far), (earlier_links, new))
     )
-    due = materialize(due, "due-links")
+    due = work.store(stack(matches))
     batches, kinds = due.agg(F.collect_set("batch"), F.collect_set("kind")).first()
     holders = so_far.where(F.col("batch").isin(batches) & F.col("kind").isin(kinds))
     return stack([documents.own_contributions(new, *_CONTENT), documents.linked_contributions(due, holders, *_CONTENT)])
+
+
+def _up_to(log: BatchLog, batch: int) -> DataFrame:
+    return log.read_numbered([number for number in log.batches() if number <= batch])

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from filingtime.sources import schemas
+from filingtime.sources.scratch import scratch_path
 
 NEW_YORK = ZoneInfo("America/New_York")
 LIVE_URL = "https://data.filings.example/docs/"
@@ -130,3 +131,13 @@ def primary(cik: int, recent: dict, listed: tuple[str, ...] = (), **others) -> d
 def member(name: str, document: dict | str) -> dict:
     """An archive member."""
     return {"member_name": name, "body": document if isinstance(document, str) else json.dumps(document)}
+
+
+def not_objects(record: dict) -> list:
+    """JSON values that may stand where ``record`` is due, and count as null. The strings hold its text."""
+    return [json.dumps(record, separators=(",", ":")), f" {json.dumps(record)}", 5, [record], None]
+
+
+def working_tables(spark: SparkSession) -> set[Path]:
+    """What the session has in its working folder just now."""
+    return set(Path(scratch_path(spark, "any")).parent.iterdir())

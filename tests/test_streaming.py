@@ -1,5 +1,7 @@
 """The streaming jobs across restarts, including a crash between writing a batch and committing it."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -17,10 +19,12 @@ from tests.building import (
     header_row,
     live_row,
     member,
+    not_objects,
     primary,
     raw_row,
     rows_of,
     utc,
+    working_tables,
     write,
 )
 
@@ -35,9 +39,10 @@ class Feed:
         self.landing, self.table, self.files = folder / "landing", table, 0
         self.run = partial(job, spark, landing=str(self.landing), output=str(folder / "output"))
 
-    def land(self, *rows: dict):
+    def land(self, *rows: dict, age: timedelta = timedelta()):
         self.files += 1
-        write(self.landing / f"{self.files}.parquet", self.table, list(rows))
+        path = write(self.landing / f"{self.files}.parquet", self.table, list(rows))
+        os.utime(path, (time.time() - age.total_seconds(),) * 2)
         return self.run()
 
     def land_and_crash_once(self, *rows: dict):
@@ -70,6 +75,39 @@ def test_history_members_may_land_before_or_after_their_primary(spark, tmp_path)
     assert rows_of(spark.read.parquet(f"{tmp_path}/output/quarantine"), "member_name") == [("CIK2.json",)]
 
 
+@pytest.mark.parametrize(
+    "job, table, row, tally",
+    [
+        (members.ingest_members, "archive_members", lambda n: member(f"CIK{n}.json", primary(n, {"form": ["4"]})), "1"),
+        (headers.route_headers, "header_responses", lambda n: header_response(n, "a"), "1"),
+        (headers.track_retries, "header_observations", lambda n: header_row("a", None), "attempts"),
+        (headers.watch_fetch_health, "header_responses", lambda n: header_response(n, "a"), "requests / 2"),
+        (live.consolidate_live, "live_observations", lambda n: live_row(str(n), UTC), "1"),
+        (live.track_live_pairs, "live_observations", lambda n: live_row("a", UTC), "observations"),
+    ],
+    ids=["members", "headers", "retries", "health", "live", "pairs"],
+)
+def test_a_file_dated_a_month_back_counts_once_and_leaves_no_working_table(spark, tmp_path, job, table, row, tally):
+    if job is live.track_live_pairs:
+        job = partial(job, raw=write(tmp_path / "raw.parquet", "raw_filings", [raw_row("a", EASTERN)]))
+    feed, before = Feed(spark, tmp_path, table, job), working_tables(spark)
+    feed.land(row(1))
+    feed.land(row(2), age=timedelta(days=30))
+    assert rows_of(feed.run().selectExpr(f"sum({tally})")) == [(2,)]
+    assert working_tables(spark) == before
+
+
+def test_only_links_without_their_member_wait_and_wrongly_typed_ones_lead_nowhere(spark, tmp_path):
+    present, late, unlisted = (f"CIK1-submissions-00{number}.json" for number in range(3))
+    document = primary(7, {}, (present, late))
+    document["filings"]["files"] += not_objects({"name": unlisted})
+    feed = Feed(spark, tmp_path, "archive_members", members.ingest_members)
+    feed.land(member("CIK1.json", document), member(present, filing_arrays(("present", ""))))
+    filings = feed.land(member(late, filing_arrays(("late", ""))), member(unlisted, filing_arrays(("unlisted", ""))))
+    assert rows_of(filings, "accession_number") == [("late",), ("present",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output/waiting"), "member_name") == [(late,)]
+
+
 def test_each_header_response_reaches_one_table_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, "header_responses", headers.route_headers)
     feed.land_and_crash_once(header_response(1, "a", "20250701120000"), header_response(2, "b"))
