@@ -43,19 +43,47 @@ def parse_object(text: Column, value_type: str = "string") -> Column:
     return unique_keys(parse_json(text, f"map<string,{value_type}>"))
 
 
+def parse_shape(text: Column, fields: str) -> Column:
+    """The ``fields`` of a document once more, for ``parse_objects``; null where no string holds a quote.
+
+    Read as text, an object looks the same as a string that holds an object's text. But such a string
+    needs escaped quotes, so once all escapes are blanked only real objects are still JSON.
+    """
+    has_escaped_quotes = text.contains('\\"') | text.contains("\\u0022")
+    return F.when(has_escaped_quotes, parse_json(F.regexp_replace(text, r"\\.", "_"), fields))
+
+
+def parse_objects(entries: Column, shapes: Column) -> Column:
+    """An array of values, read as text, as maps; null for each that is no object.
+
+    ``shapes`` is the same array from ``parse_shape``.
+    """
+
+    def parse(text: Column, shape: Column) -> Column:
+        return F.when(shape.isNull() | parse_json(shape, "map<string,string>").isNotNull(), parse_object(text))
+
+    return F.zip_with(entries, or_empty(shapes), parse)
+
+
 def unique_keys(mapping: Column) -> Column:
     """Keep the last value of a key that an object repeats; ``from_json`` keeps them all."""
 
     def without_repeats(entries: Column) -> Column:
-        keys, values = F.map_keys(entries), F.map_values(entries)
-        distinct = F.array_distinct(keys)
-        from_end = F.transform(distinct, lambda key: F.array_position(F.reverse(keys), key).cast("int"))
-        rebuilt = F.map_from_arrays(distinct, F.transform(from_end, lambda n: F.element_at(values, -n)))
-        return F.when(F.size(distinct) < F.size(keys), rebuilt).otherwise(entries)
+        keys = F.map_keys(entries)
+        has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+        return F.when(has_repeats, map_of(keys, F.map_values(entries))).otherwise(entries)
 
     return with_value(mapping, without_repeats)
 
 
+def map_of(keys: Column, values: Column) -> Column:
+    """``map_from_arrays`` in which the last value of a repeated key counts."""
+    distinct = F.array_distinct(keys)
+    from_end = F.transform(distinct, lambda key: F.array_position(F.reverse(keys), key).cast("int"))
+    last_values = with_value(values, lambda values: F.transform(from_end, lambda n: F.element_at(values, -n)))
+    return F.map_from_arrays(distinct, last_values)
+
+
 def or_empty(values: Column) -> Column:
     """An array, with null read as empty."""
     return F.ifnull(values, F.expr("array()"))

@@ -1,7 +1,7 @@
 """Parsing the source's JSON documents, as found in the bulk archive and in live responses.
 
 A document stores its filings as parallel *filing arrays*, one per field: under ``filings.recent``
-or, without that key, at the top level. Any other part of the wrong JSON type counts as null.
+or, unless that is an object, at the top level. Any other part of the wrong JSON type counts as null.
 """
 
 from functools import cache
@@ -9,9 +9,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingtime.functions.json_text import parse_document, parse_json, parse_object, unique_keys
+from filingtime.functions.json_text import map_of, parse_document, parse_object, parse_objects, parse_shape, unique_keys
 from filingtime.functions.names import member_kind
-from filingtime.relational import keep
+from filingtime.relational import join_to_explode, keep
 
 # The top-level keys of a primary that get tables of their own. All others describe the company.
 NESTED_KEYS = ("filings", "addresses", "tickers", "exchanges", "formerNames")
@@ -20,6 +20,7 @@ NESTED_KEYS = ("filings", "addresses", "tickers", "exchanges", "formerNames")
 # unexpected type, and would then lose its place in the rest of the document.
 _FIELDS = """cik string, filings struct<recent map<string, array<string>>, files array<string>>,
     tickers array<string>, exchanges array<string>, formerNames array<string>, addresses map<string, string>"""
+_RECORD_LISTS = "filings struct<files array<string>>, formerNames array<string>, addresses map<string, string>"
 
 _STATUS = """CASE
     WHEN document IS NULL THEN 'not_json_object'
@@ -44,15 +45,6 @@ def parse_members(members: DataFrame) -> DataFrame:
     return parsed.select("member_name", "kind", "status", *_document_columns())
 
 
-def has_recent_key(body: Column, filings: Column) -> Column:
-    """Whether a document has the key ``filings.recent``, even with a null or unusable value.
-
-    ``filings`` is its parsed ``filings`` object; the text is only read again where there is one.
-    """
-    entries = parse_json(body, "filings map<string, string>")["filings"]
-    return filings.isNotNull() & F.map_contains_key(entries, "recent")
-
-
 def sound(documents: DataFrame) -> DataFrame:
     """The documents without a fault."""
     return keep(documents, "status = 'sound'")
@@ -102,21 +94,21 @@ def own_contributions(documents: DataFrame, *columns: str) -> DataFrame:
 
 def linked_contributions(links: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
     """The part of ``contributions`` that ``history_links`` lead to among ``documents``."""
-    return links.join(sound(documents).select("member_name", *columns), "member_name")
+    members = sound(documents).select("member_name", *columns)
+    if "filing_arrays" in columns:
+        return join_to_explode(links, members, "member_name", F.col("filing_rows"))
+    return links.join(members, "member_name")
 
 
 @cache
 def _parsing_steps() -> dict[str, Column]:
     """Working columns, each of which builds on those before it."""
     body = F.col("body")
-    recent_is_object = parse_json(body, "filings struct<recent map<string, string>>")["filings"]["recent"].isNotNull()
-    otherwise = F.when(~has_recent_key(body, F.col("document.filings")), parse_object(body, "array<string>")).when(
-        ~recent_is_object, F.create_map()
-    )
     return {
         "kind": member_kind(F.col("member_name")),
         "document": parse_document(body, _FIELDS),
-        "filing_arrays": F.coalesce(unique_keys(F.col("document.filings.recent")), otherwise),
+        "shape": parse_shape(body, _RECORD_LISTS),
+        "filing_arrays": F.coalesce(unique_keys(F.col("document.filings.recent")), parse_object(body, "array<string>")),
         "lengths": F.transform(F.map_values("filing_arrays"), F.array_size),
         "status": F.expr(_STATUS),
     }
@@ -125,7 +117,7 @@ def _parsing_steps() -> dict[str, Column]:
 @cache
 def _document_columns() -> tuple[Column, ...]:
     company = F.map_filter(parse_object(F.col("body")), lambda key, _: ~key.isin(*NESTED_KEYS))
-    addresses = F.transform_values(unique_keys(F.col("document.addresses")), lambda _, text: parse_object(text))
+    addresses = parse_objects(F.map_values("document.addresses"), F.map_values("shape.addresses"))
     return (
         F.expr("if(status = 'sound', NULL, body) AS faulty_body"),
         F.col("filing_arrays"),
@@ -136,7 +128,7 @@ def _document_columns() -> tuple[Column, ...]:
         F.when(F.col("kind") == "primary", company).alias("company"),
         F.col("document.tickers"),
         F.col("document.exchanges"),
-        addresses.alias("addresses"),
-        F.transform("document.formerNames", lambda text: parse_object(text)).alias("former_names"),
-        F.transform("document.filings.files", lambda text: parse_object(text)).alias("history_refs"),
+        map_of(F.map_keys("document.addresses"), addresses).alias("addresses"),
+        parse_objects(F.col("document.formerNames"), F.col("shape.formerNames")).alias("former_names"),
+        parse_objects(F.col("document.filings.files"), F.col("shape.filings.files")).alias("history_refs"),
     )

@@ -65,7 +65,7 @@ def filings(contributed: DataFrame, keys: Sequence[str] = (), keep_others: bool
 
     ``contributed`` are ``contributions`` with ``filing_arrays`` and ``filing_rows``. The acceptance
     time stays text, because its zone is not known yet. Here and below, ``keys`` are the JSON keys to
-    make columns of, and ``keep_others`` adds a map ``other_fields`` with all remaining ones.
+    make columns of. For streams, ``keep_others`` adds a map ``other_fields`` with all remaining ones.
     """
     fields = FILING_FIELDS | _extra_fields(FILING_FIELDS, keys)
     values = [_typed_value(index, *field) for index, field in enumerate(fields.values())]
@@ -84,7 +84,7 @@ def filing_values(contributed: DataFrame, keys: Sequence[str], keep_others: bool
     return owned.select("cik", "source_file", F.inline(_zipped_arrays(tuple(keys), keep_others)))
 
 
-def companies(documents: DataFrame, keys: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
+def companies(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per sound primary. Keys that end in ``Exists`` are flags; nested values stay JSON text."""
     extra = {
         key: (name, "boolean" if key.endswith("Exists") else data_type)
@@ -92,18 +92,18 @@ def companies(documents: DataFrame, keys: Sequence[str] = (), keep_others: bool
     }
     return sound_primaries(documents).select(
         _source_file(),
-        *_record_columns("company", COMPANY_FIELDS | extra, keep_others),
+        *_record_columns("company", COMPANY_FIELDS | extra),
         F.size("company").alias("field_count"),
     )
 
 
-def addresses(documents: DataFrame, keys: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
+def addresses(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per company and kind of address, even if the address itself is null."""
     entries = sound_primaries(documents).select(
         _source_file(), _cik(), F.explode(F.coalesce("addresses", F.create_map())).alias("address_type", "record")
     )
     fields = ADDRESS_FIELDS | _extra_fields(ADDRESS_FIELDS, keys)
-    return entries.select("source_file", "address_type", "cik", *_record_columns("record", fields, keep_others))
+    return entries.select("source_file", "address_type", "cik", *_record_columns("record", fields))
 
 
 def tickers(documents: DataFrame) -> DataFrame:
@@ -112,16 +112,16 @@ def tickers(documents: DataFrame) -> DataFrame:
     return _list_entries(documents, pairs, F.col("record.ticker"), F.col("record.exchange"))
 
 
-def former_names(documents: DataFrame, keys: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
+def former_names(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each company's earlier names with the dates between which it bore them."""
     fields = FORMER_NAME_FIELDS | _extra_fields(FORMER_NAME_FIELDS, keys)
-    return _list_entries(documents, F.col("former_names"), *_record_columns("record", fields, keep_others))
+    return _list_entries(documents, F.col("former_names"), *_record_columns("record", fields))
 
 
-def history_refs(documents: DataFrame, keys: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
+def history_refs(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each company's list of history documents, and whether the archive holds each."""
     fields = HISTORY_REF_FIELDS | _extra_fields(HISTORY_REF_FIELDS, keys)
-    listed = _list_entries(documents, F.col("history_refs"), *_record_columns("record", fields, keep_others))
+    listed = _list_entries(documents, F.col("history_refs"), *_record_columns("record", fields))
     held = documents.selectExpr("member_name AS available")
     return listed.join(held, F.expr("history_name = available"), "left").withColumn(
         "available", F.isnotnull("available")
@@ -207,11 +207,8 @@ def _extra_fields(known: Fields, keys: Sequence[str]) -> Fields:
     return extra
 
 
-def _record_columns(record: str, fields: Fields, keep_others: bool) -> list[Column]:
-    columns = [typed(F.col(record)[key], data_type).alias(name) for key, (name, data_type) in fields.items()]
-    if keep_others:
-        columns.append(F.map_filter(record, lambda key, _: ~key.isin(*fields)).alias("other_fields"))
-    return columns
+def _record_columns(record: str, fields: Fields) -> list[Column]:
+    return [typed(F.col(record)[key], data_type).alias(name) for key, (name, data_type) in fields.items()]
 
 
 def _list_entries(documents: DataFrame, records: Column, *columns: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Filing headers: reading stored responses, and keeping track of what is still to be fetched."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filingtime.functions.attempts import (
@@ -14,6 +14,7 @@ from filingtime.functions.attempts import (
 from filingtime.functions.clocks import parse_clock
 from filingtime.functions.names import HEADER_BASE_URL, header_url
 from filingtime.sources.schemas import HEADER_OBSERVATIONS
+from filingtime.sources.scratch import materialize
 
 # A collection's log: an attempt's observation, its number, and the response that answered it.
 ATTEMPT_LOG = HEADER_OBSERVATIONS | {"attempt": "int", "response_id": "bigint"}
@@ -88,8 +89,8 @@ def next_attempts(
     """The attempts at the ``wanted`` targets that follow those ``logged``, in the columns of ``ATTEMPT_LOG``.
 
     An accession's stored responses answer its attempts in order of time. Attempts go on while the
-    error is retryable and ``max_attempts`` is not reached. Spark applies that limit in each task
-    before the shuffle, so an accession that was requested endlessly does not pile up in one place.
+    error is retryable and ``max_attempts`` is not reached. Only the bodies of ``first_responses``
+    are parsed; if those are few, no others are shuffled.
     """
     progress = logged.groupBy("accession_number").agg(
         F.max("attempt").alias("attempts"), F.max_by("error", "attempt").alias("error")
@@ -99,18 +100,18 @@ def next_attempts(
         .where(F.isnull("attempts") | _has_retries_left(max_attempts))
         .selectExpr("accession_number", "cik", "coalesce(attempts, 0) AS earlier_attempts")
     )
-    in_order = Window.partitionBy("accession_number").orderBy("retrieved_at", "response_id")
+    unused = responses.join(logged.select("response_id"), "response_id", "left_anti")
+    chosen = materialize(first_responses(unfinished, unused, max_attempts), "responses")
+    in_order = _in_order()
     all_failed_so_far = F.bool_and(is_retryable(F.col("error"))).over(
         in_order.rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        responses.drop("cik")
-        .join(logged.select("response_id"), "response_id", "left_anti")
+        responses.drop("cik", "accession_number", "retrieved_at")
+        .join(chosen, "response_id")
         .withColumn("turn", F.row_number().over(in_order))
-        .where(F.col("turn") <= max_attempts)
         .transform(parse_responses)
         .withColumn("needed", F.coalesce(all_failed_so_far, F.lit(True)))
-        .join(unfinished, "accession_number")
         .withColumn("attempt", F.col("earlier_attempts") + F.col("turn"))
         .where(F.col("needed") & (F.col("attempt") <= max_attempts))
         .withColumn("origin", origin)
@@ -118,5 +119,25 @@ def next_attempts(
     )
 
 
+def first_responses(wanted: DataFrame, responses: DataFrame, limit: int) -> DataFrame:
+    """The ``wanted`` targets with the id and time of each of their first ``limit`` responses.
+
+    Spark applies the limit in each task before the shuffle, so an accession that was requested
+    endlessly does not pile up in one place.
+    """
+    return (
+        responses.select("accession_number", "retrieved_at", "response_id")
+        .withColumn("turn", F.row_number().over(_in_order()))
+        .where(F.col("turn") <= limit)
+        .drop("turn")
+        .distinct()
+        .join(wanted, "accession_number")
+    )
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("accession_number").orderBy("retrieved_at", "response_id")
+
+
 def _has_retries_left(max_attempts: int) -> Column:
     return is_retryable(F.col("error")) & (F.col("attempts") < max_attempts)

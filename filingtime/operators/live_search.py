@@ -12,14 +12,13 @@ step each filing first shows. A block's search then follows from those two facts
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingtime.functions.json_text import or_empty, parse_document, parse_json
+from filingtime.functions.json_text import or_empty, parse_document, parse_objects, parse_shape
 from filingtime.functions.names import LIVE_BASE_URL, is_plain_name, primary_name
 from filingtime.operators.blocks import wanted_rows
-from filingtime.operators.documents import has_recent_key
-from filingtime.relational import count_copies, expand_copies, lookup
+from filingtime.relational import count_copies, expand_copies, join_to_explode, lookup, stack
 from filingtime.sources.schemas import LIVE_OBSERVATIONS
 from filingtime.sources.scratch import materialize
 
@@ -27,17 +26,27 @@ _ARRAYS = "accessionNumber array<string>, acceptanceDateTime array<string>"
 _FIELDS = f"filings struct<recent struct<{_ARRAYS}>, files array<string>>, {_ARRAYS}"
 
 
-def stored_documents(responses: DataFrame) -> DataFrame:
-    """The newest response for each URL, cut down to what a search needs before it is shuffled.
+def answering_responses(responses: DataFrame, turn: int | None = None) -> DataFrame:
+    """The ``response_id`` that answers for each URL: its newest, or the last of its first ``turn``."""
+    stored = responses.select("source_url", "retrieved_at", "response_id")
+    if turn is not None:
+        position = F.row_number().over(Window.partitionBy("source_url").orderBy("retrieved_at", "response_id"))
+        stored = stored.withColumn("turn", position).where(F.col("turn") <= turn)
+    newest = F.max(F.struct("retrieved_at", "response_id"))["response_id"]
+    return stored.groupBy("source_url").agg(newest.alias("response_id"))
+
+
+def read_documents(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The responses whose ids are ``chosen``, cut down to what a search needs. No others are parsed.
 
     ``accessions`` and ``clocks`` are its two filing arrays, ``listed`` its plain history names, and
     ``failure`` says why it cannot be used, if so.
     """
     body = F.col("body")
-    parsed = responses.withColumn("document", parse_document(body, _FIELDS))
-    top_level = F.struct("document.accessionNumber", "document.acceptanceDateTime")
-    arrays = F.coalesce("document.filings.recent", F.when(~has_recent_key(body, F.col("document.filings")), top_level))
-    names = F.transform("document.filings.files", lambda ref: parse_json(ref, "name string")["name"])
+    parsed = responses.join(chosen, "response_id", "left_semi").withColumn("document", parse_document(body, _FIELDS))
+    arrays = F.coalesce("document.filings.recent", F.struct("document.accessionNumber", "document.acceptanceDateTime"))
+    shapes = parse_shape(body, "filings struct<files array<string>>")["filings"]["files"]
+    names = F.transform(parse_objects(F.col("document.filings.files"), shapes), lambda ref: ref["name"])
     accessions, clocks = or_empty(F.col("arrays.accessionNumber")), or_empty(F.col("arrays.acceptanceDateTime"))
     failure = (
         F.when(F.isnotnull("error"), "request_failed")
@@ -53,21 +62,25 @@ def stored_documents(responses: DataFrame) -> DataFrame:
     )
     return (
         parsed.withColumn("arrays", arrays)
-        .select("source_url", F.struct("retrieved_at", "response_id").alias("order"), content.alias("content"))
+        .select("source_url", content.alias("content"))
         .groupBy("source_url")
-        .agg(F.max_by("content", "order").alias("content"))
+        .agg(F.any_value("content").alias("content"))
         .select("source_url", "content.*")
     )
 
 
 @dataclass(frozen=True)
 class LiveSearch:
-    """The search for the snapshot rows of ``blocks``, which is read often and should be stored."""
+    """The search for the snapshot rows of ``blocks``, which is read often and should be stored.
+
+    With a ``turn``, each document is seen as in its response of that number, and else as in its newest.
+    """
 
     blocks: DataFrame
     raw: DataFrame
     responses: DataFrame
     base_url: str = LIVE_BASE_URL
+    turn: int | None = None
 
     def observations(self) -> DataFrame:
         """One row per wanted row that was found, with the clock text that the service shows."""
@@ -94,9 +107,18 @@ class LiveSearch:
             )
         )
 
+    @cached_property
+    def _first_documents(self) -> DataFrame:
+        """The blocks' own documents and their companies' primaries."""
+        names = F.explode(F.array("source_file", primary_name(F.col("cik"))))
+        return self._read(self.blocks.select(names.alias("name")).select(self._url("name").alias("source_url")))
+
     @cached_property
     def _documents(self) -> DataFrame:
-        return materialize(stored_documents(self.responses), "documents")
+        """All that a search may consult: ``_first_documents`` and those that they list."""
+        first = self._first_documents
+        listed = first.select(F.explode(F.transform("listed", self._url)).alias("source_url")).distinct()
+        return stack([first, self._read(listed.join(first, "source_url", "left_anti"))])
 
     @cached_property
     def _routes(self) -> DataFrame:
@@ -135,12 +157,13 @@ class LiveSearch:
         """Each distinct wanted row with its entry and the ``step`` that found it: 0 in its own document."""
         running = self._searches.where("own_failure IS NULL")
         own_entries = (
-            self._entries(running.selectExpr("source_file", "source_url", "0 AS step"))
+            _entries(running.selectExpr("source_file", "source_url", "0 AS step").join(self._documents, "source_url"))
             .groupBy("source_file", "accession_number")
             .agg(F.max("entry").alias("own"))
         )
+        usable_steps = self._routes.where("failure IS NULL").select("cik", "source_url", "step")
         route_entries = (
-            self._entries(self._routes.where("failure IS NULL").select("cik", "source_url", "step"))
+            _entries(join_to_explode(usable_steps, self._documents, "source_url", F.size("accessions")))
             .groupBy("cik", "accession_number")
             .agg(F.min("entry").alias("elsewhere"))
         )
@@ -151,14 +174,11 @@ class LiveSearch:
         findings = rows.withColumn("entry", F.expr("coalesce(own, if(elsewhere.step <= end_step, elsewhere, NULL))"))
         return materialize(findings.select(*wanted.columns, "entry.*"), "findings")
 
-    def _entries(self, consulted: DataFrame) -> DataFrame:
-        """The entries of consulted documents, as structs that sort in the order they are read."""
-        entry = "struct(step, position, source_url, retrieved_at, pair.clocks AS acceptance_datetime_text) AS entry"
-        return (
-            consulted.join(self._documents, "source_url")
-            .selectExpr("*", "posexplode(arrays_zip(accessions, clocks)) AS (position, pair)")
-            .selectExpr(*consulted.columns, "pair.accessions AS accession_number", entry)
-        )
+    def _read(self, urls: DataFrame) -> DataFrame:
+        answers = answering_responses(self.responses, self.turn).join(urls, "source_url", "left_semi")
+        # Once written, the ids have a known size, and a few are joined without shuffling any body.
+        chosen = materialize(answers.select("response_id"), "responses")
+        return materialize(read_documents(self.responses, chosen), "documents")
 
     def _with_failure(self, requests: DataFrame) -> DataFrame:
         outcomes = self._documents.selectExpr("source_url", "failure", "true AS answered")
@@ -167,3 +187,10 @@ class LiveSearch:
 
     def _url(self, name: Column | str) -> Column:
         return F.concat(F.lit(self.base_url), name)
+
+
+def _entries(consulted: DataFrame) -> DataFrame:
+    """One row per entry of the consulted documents, as a struct that sorts in the order they are read."""
+    entry = "struct(step, position, source_url, retrieved_at, pair.clocks AS acceptance_datetime_text) AS entry"
+    pairs = consulted.selectExpr("*", "posexplode(arrays_zip(accessions, clocks)) AS (position, pair)")
+    return pairs.selectExpr("*", "pair.accessions AS accession_number", entry)

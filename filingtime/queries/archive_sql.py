@@ -33,7 +33,7 @@ _KEYS = (
 MEMBER_KIND = """CASE WHEN NOT (starts_with(member_name, 'CIK') AND ends_with(member_name, '.json')) THEN 'other'
     WHEN contains(member_name, '-submissions-') THEN 'history' ELSE 'primary' END"""
 JSON_OBJECT = "CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END"
-FILING_ARRAYS = "CASE WHEN json_exists(doc, '$.filings.recent') THEN json_extract(doc, '$.filings.recent') ELSE doc END"
+FILING_ARRAYS = "if(json_type(doc, '$.filings.recent') = 'OBJECT', json_extract(doc, '$.filings.recent'), doc)"
 
 _DOCUMENTS = f"""
 WITH parsed AS (SELECT member_name, {MEMBER_KIND} AS kind, {JSON_OBJECT} AS doc FROM archive_members),

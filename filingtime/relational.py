@@ -6,12 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingtime.sources.scratch import materialize
+
 # A key with this many rows is hot. The hottest keys are each spread over up to SALTS tasks.
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 SALTS = 1_024
 
 _PROBE_SHARE = 0.001
+_SALTS_PER_TASK = 4
 _ANY_PARTITION_COUNT = 2**31 - 1
 _COPIES_PER_SLICE = 50_000
 _DAY_SECONDS = 86_400
@@ -61,6 +64,24 @@ def salted_lookup(
     return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_to_explode(rows: DataFrame, table: DataFrame, key: str, length: Column) -> DataFrame:
+    """Join distinct ``rows`` to a stored ``table`` with one row per key, which will explode to ``length`` rows.
+
+    The rows of a hot key are too few bytes for adaptive execution to notice, and the work comes
+    only after the join. So keys are weighed by their rows times ``length``, and heavy ones salted.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = rows.groupBy(key).agg(F.count("*").alias("_uses")).where("_uses > 1")
+    heavy = table.join(shared, key).where(F.col("_uses") * length >= HOT_KEY_ROWS)
+    if heavy.isEmpty():
+        return rows.join(table, key)
+    heavy = materialize(heavy.select(key, F.least("_uses", F.lit(_SALTS_PER_TASK * tasks)).alias("_salts")), "heavy")
+    salted = rows.join(heavy, key).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt"))
+    repeated = table.join(heavy, key).selectExpr(*table.columns, "explode(sequence(0L, _salts - 1)) AS _salt")
+    spread = salted.repartition(tasks, key, "_salt").join(repeated.repartition(tasks, key, "_salt"), [key, "_salt"])
+    return rows.join(heavy, key, "left_anti").join(table, key).unionByName(spread.drop("_salt"))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with nulls where a frame lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -10,12 +10,16 @@ from filingtime.errors import VerificationError
 from filingtime.relational import stack
 from filingtime.sources import files
 from filingtime.sources.tables import Fingerprint, small_table
+from filingtime.sources.task_files import hash_files
 
 # The inputs of a job: for each role, the files, folders or patterns that were given.
 Inputs = Mapping[str, Sequence[str]]
 
 RECORD_SCHEMA = "role string, given_as string, path string, size_bytes bigint, modified_at timestamp"
 
+# Spark can only hash a file as one value in memory. Larger files are streamed, with the same result.
+WHOLE_FILE_BYTES = 256 * 2**20
+
 
 class Checksum(NamedTuple):
     """The size and SHA-256 checksum of a table's files."""
@@ -81,29 +85,32 @@ def require_unchanged(record: DataFrame, inputs: Inputs) -> None:
         raise VerificationError(f"Inputs have changed since they were recorded: {named}")
 
 
-def checksums(spark: SparkSession, tables: Mapping[str, str]) -> dict[str, Checksum]:
+def checksums(spark: SparkSession, tables: Mapping[str, str], skip_unreadable: bool = False) -> dict[str, Checksum]:
     """The checksum of each named folder that has data files. Files are hashed in parallel.
 
-    A table's checksum is what ``sha256sum * | LC_ALL=C sort | sha256sum`` prints in its folder.
+    A table's checksum is what ``sha256sum * | LC_ALL=C sort | sha256sum`` prints in its folder. With
+    ``skip_unreadable``, a file that its file system refuses as damaged counts for the size alone.
     """
-    lines = [
-        _data_files(spark, path).select(
-            F.lit(name).alias("name"),
-            "length",
-            F.expr("concat(sha2(content, 256), '  ', _metadata.file_name, '\\n') AS line"),
+    listings = [
+        _data_files(spark, path, ignoreCorruptFiles=skip_unreadable).select(
+            F.lit(name).alias("name"), "path", "_metadata.file_name", "length", "content"
         )
         for name, path in tables.items()
         if files.exists(spark, path)
     ]
-    if not lines:
+    if not listings:
         return {}
-    digests = (
-        stack(lines)
-        .groupBy("name")
-        .agg(F.sum("length"), F.expr("sha2(array_join(sort_array(collect_list(line)), ''), 256)"))
-    )
-    return {name: Checksum(size, digest) for name, size, digest in digests.collect()}
-
-
-def _data_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    listed, is_small = stack(listings), F.col("length") <= WHOLE_FILE_BYTES
+    sizes = listed.groupBy("name").agg(F.sum("length"), F.count_if(~is_small)).collect()
+    hashed = listed.where(is_small).select("name", "file_name", F.sha2("content", 256).alias("digest"))
+    if any(large_files for _, _, large_files in sizes):
+        large = listed.where(~is_small).select("name", "file_name", "path")
+        streamed = large.mapInArrow(hash_files, "name string, file_name string, path string, digest string")
+        hashed = hashed.unionByName(streamed.drop("path"))
+    lines = "array_join(sort_array(collect_list(concat(digest, '  ', file_name, '\\n'))), '')"
+    digests = dict(hashed.groupBy("name").agg(F.expr(f"sha2({lines}, 256)")).collect())
+    return {name: Checksum(size, digests.get(name, "")) for name, size, _ in sizes}
+
+
+def _data_files(spark: SparkSession, path: str, **options) -> DataFrame:
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True, **options)

@@ -12,7 +12,7 @@ from filingtime.operators.documents import parse_members
 from filingtime.plans import extract
 from filingtime.sources.runs import BatchLog
 from filingtime.sources.zip_archive import ZipSnapshot
-from tests.building import filing_arrays, frame, member, primary, rows_of, write
+from tests.building import filing_arrays, frame, member, not_objects, primary, rows_of, write
 
 CLOCK = "2025-07-01T12:34:56.123Z"
 HISTORY, UNLISTED, ABSENT = (f"CIK0000000001-submissions-00{number}.json" for number in (1, 2, 3))
@@ -86,13 +86,34 @@ def test_every_further_key_becomes_a_column(snapshot):
     assert snapshot.read("former_names").columns[-3:] == ["former_name", "valid_from", "valid_to"]
 
 
-def test_keys_beyond_the_column_limit_are_kept_in_a_map(spark, archive, tmp_path, monkeypatch):
-    monkeypatch.setattr(extract, "MAX_KEY_COLUMNS", 3)
-    narrow = extract.extract_archive(spark, archive, str(tmp_path / "narrow"), tables=["filings", "companies"])
-    filing = narrow.read("filings").where("cik = 3").first()
-    assert filing["other_fields"] == {"Form": "x", "a.b": '{"c":[1]}', "cik": "9"}
-    company = narrow.read("companies").where("cik = 3").first()
-    assert (company["auditExists"], company["other_fields"]) == (True, {"flags": '{"k":null}'})
+def test_any_number_of_keys_become_columns(spark, tmp_path):
+    keys = {f"key{number}": str(number) for number in range(1200)}
+    document = primary(1, {key: [value] for key, value in keys.items()}, **keys, lateExists="y", addresses={"a": keys})
+    archive = write(tmp_path / "wide.parquet", "archive_members", [member("CIK1.json", document)])
+    wide = extract.extract_archive(spark, archive, str(tmp_path / "wide"))
+    for table in ("filings", "companies", "addresses"):
+        assert keys.items() <= wide.read(table).first().asDict().items()
+    assert wide.read("companies").first()["lateExists"] is True
+
+
+def test_entries_that_are_no_objects_count_as_null(spark, tmp_path):
+    address, name = {"city": 'The "Old" Town\\'}, {"name": "Earlier"}
+    addresses = dict(zip("abcdef", [*not_objects(address), address]))
+    document = primary(1, {}, addresses=addresses, formerNames=[*not_objects(name), name])
+    document["filings"]["files"] = not_objects({"name": HISTORY})
+    archive = write(tmp_path / "a.parquet", "archive_members", [member("CIK1.json", document), MEMBERS[1]])
+    snapshot = extract.extract_archive(spark, archive, str(tmp_path / "snapshot"))
+    cities = rows_of(snapshot.read("addresses"), "address_type", "city")
+    assert cities == [*((kind, None) for kind in "abcde"), ("f", address["city"])]
+    assert rows_of(snapshot.read("former_names"), "former_name") == [(None,)] * 5 + [("Earlier",)]
+    assert rows_of(snapshot.read("files"), "history_name", "available") == [(None, False)] * 5
+    assert filings_of(snapshot) == []
+
+
+def test_a_number_in_a_text_column_keeps_its_value_but_not_its_spelling(spark):
+    body = '{"items": [2.10, 1e3, 12345678901234567890, "2.10"]}'
+    parsed = parse_members(frame(spark, "archive_members", [member(HISTORY, body)])).first()
+    assert parsed.filing_arrays == {"items": ["2.1", "1000.0", "12345678901234567890", "2.10"]}
 
 
 def test_faulty_members_are_quarantined_and_fail_a_strict_run(spark, archive, snapshot, tmp_path):
@@ -134,7 +155,10 @@ def test_status_of_doubtful_documents(spark):
     statuses = {
         f'{{"cik": null, {recent}}}': "sound",
         f' {{"cik": 1, "tickers": "A", "addresses": [1], {recent}}}\n': "sound",
-        '{"cik": 1, "filings": {"recent": null}}': "sound",
+        '{"cik": 1, "filings": {"recent": {}}}': "sound",
+        '{"cik": 1, "filings": {"recent": null}}': "non_array_field",
+        '{"cik": 1, "filings": {"recent": [1]}}': "non_array_field",
+        '{"cik": 1, "filings": {"recent": "{}"}}': "non_array_field",
         f'{{"cik": 1, {recent}}} x': "not_json_object",
         f'{{"cik": 1, {recent}}}]': "not_json_object",
         f'{{"cik": 1, {recent}}}, {{}}': "not_json_object",
@@ -179,6 +203,14 @@ def test_one_zip_file_is_read_and_hashed_by_several_tasks(spark, tmp_path):
     assert rows_of(snapshot.manifest(), "size_bytes", "members", "sha256") == [expected]
 
 
+def test_a_repeated_entry_is_scanned_twice_but_extracted_once(spark, tmp_path):
+    with pytest.warns(UserWarning, match="Duplicate name"):
+        pack(tmp_path / "twice.zip", [member("CIK1.json", "first"), member("CIK1.json", "last")])
+    snapshot = ZipSnapshot(spark, str(tmp_path / "twice.zip"))
+    assert rows_of(snapshot.contents(), "content") == [(b"first",), (b"last",)]
+    assert rows_of(snapshot.members()) == [("CIK1.json", "last")]
+
+
 def test_zip_without_company_documents_is_refused(spark, tmp_path):
     pack(tmp_path / "notes.zip", [member("notes.txt", "nothing here")])
     with pytest.raises(InputError, match="no CIK"):
