@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from filingtime.operators import components
 from filingtime.operators.inference import VERSION, anchor_instant, version_key
-from filingtime.relational import lookup, stack
+from filingtime.relational import lookup
 from filingtime.session import ship_with_tasks
-from filingtime.sources.scratch import materialize, materialize_counted
+from filingtime.sources.scratch import GrowingTable, Workspace, materialize
 
 # Correspondence forms, whose headers are not used as anchors.
 INELIGIBLE_FORMS = ("CORRESP", "UPLOAD", "DRSLTR")
@@ -56,40 +56,61 @@ def first_and_last(candidates: DataFrame) -> DataFrame:
 
 def minimal_cover(candidates: DataFrame) -> DataFrame:
     """A small set of filings that gives every version an anchor, of which none can be spared."""
-    candidates = materialize(candidates, "candidates")
-    chosen = lookup(candidates, _greedy_cover(candidates), "accession_number", "left_semi")
-    return _version_counts(_without_spares(materialize(chosen, "cover")))
+    with Workspace(candidates.sparkSession) as work:
+        candidates = work.store(candidates)
+        taken = _greedy_cover(work, candidates.select("version", "accession_number"))
+        cover = _without_spares(work, work.store(lookup(candidates, taken, "accession_number", "left_semi")))
+        return materialize(_version_counts(cover), "cover")
 
 
-def _greedy_cover(uncovered: DataFrame) -> DataFrame:
+def _greedy_cover(work: Workspace, memberships: DataFrame) -> DataFrame:
     """The filings that one gets by always taking the one in most uncovered versions, the least on ties.
 
     A filing that is the best of every version it stands in will be taken whatever happens elsewhere,
     since its rivals can only lose versions. All such filings are taken at once, so a few passes
     give exactly the result of the one-by-one method. Only chains of equally good filings take more,
     and small components of those are finished one by one, each in a task of its own.
+
+    A pass writes only the versions that it covers. The memberships are written anew when half
+    their versions are covered, which at most doubles their cost.
     """
-    taken = []
+    covered = GrowingTable(work, memberships.limit(0).withColumn("passes", F.lit(0)))
+    stored, stored_at = memberships, 0
+    remaining = stored_versions = memberships.select("version").distinct().count()
+
+    def uncovered() -> DataFrame:
+        return lookup(memberships, covered.read().where(F.col("passes") > stored_at), "version", "left_anti")
+
     for passes in count(1):
-        gains = uncovered.groupBy("accession_number").agg(F.count("*").alias("gain"))
-        winners = (
-            lookup(uncovered, gains, "accession_number", "inner")
-            .groupBy("version")
-            .agg(F.expr("min(struct(-gain AS rank, accession_number, gain)) AS best"))
-            .groupBy("best.accession_number", "best.gain")
-            .count()
-            .where("count = gain")
-            .select("accession_number")
-        )
-        taken.append(materialize(winners, "winners"))
-        covered = lookup(uncovered, taken[-1], "accession_number", "left_semi").select("version")
-        uncovered, remaining = materialize_counted(lookup(uncovered, covered, "version", "left_anti"), "uncovered")
+        remaining -= covered.append(_sure_picks(uncovered()).withColumn("passes", F.lit(passes)))[1]
         if not remaining:
-            return stack(taken)
-        if passes % components.PASSES_PER_SPLIT == 0:
-            small, uncovered = components.split_small_components(uncovered)
-            picks = small.groupBy("component").applyInArrow(_cover_component, "accession_number string")
-            taken.append(materialize(picks, "winners"))
+            return covered.read().select("accession_number").distinct()
+        if components.is_split_due(passes):
+            renewed = components.split_small_components(work, uncovered())
+            small = renewed.where("is_small").groupBy("component")
+            picks = small.applyInArrow(_cover_component, "accession_number string")
+            covered.append(covered.read().limit(0).unionByName(picks, allowMissingColumns=True))
+            memberships = renewed.where("NOT is_small").select(memberships.columns)
+            remaining = memberships.select("version").distinct().count()
+        elif 2 * remaining <= stored_versions:
+            renewed = memberships = work.store(uncovered())
+        else:
+            continue
+        work.free(stored)
+        stored, stored_at, stored_versions = renewed, passes, remaining
+
+
+def _sure_picks(uncovered: DataFrame) -> DataFrame:
+    """Each version with its best filing, where that is the best of all the versions it stands in."""
+    gains = uncovered.groupBy("accession_number").agg(F.count("*").alias("gain"))
+    best = (
+        lookup(uncovered, gains, "accession_number", "inner")
+        .groupBy("version")
+        .agg(F.expr("min(struct(-gain AS rank, accession_number, gain)) AS best"))
+        .select("version", "best.accession_number", "best.gain")
+    )
+    winners = best.groupBy("accession_number", "gain").count().where("count = gain")
+    return lookup(best.drop("gain"), winners, "accession_number", "left_semi")
 
 
 def _cover_component(memberships: pa.Table) -> pa.Table:
@@ -110,13 +131,14 @@ def _cover_component(memberships: pa.Table) -> pa.Table:
     return pa.table({"accession_number": picks})
 
 
-def _without_spares(cover: DataFrame) -> DataFrame:
+def _without_spares(work: Workspace, cover: DataFrame) -> DataFrame:
     """Drop filings whose versions all have another one, until none is left to drop.
 
     Spares cannot all go at once, as they may cover for each other. Each version keeps one filing,
     an essential one if it has any, and the spares that no version keeps go. The greatest spare is
     never kept, so every pass drops at least one.
     """
+    stored = cover
     while True:
         essential = (
             cover.groupBy("version")
@@ -126,7 +148,9 @@ def _without_spares(cover: DataFrame) -> DataFrame:
             .distinct()
         )
         marked = lookup(cover.drop("spare"), essential, "accession_number").fillna(True, "spare")
-        marked, spares = materialize_counted(marked, "cover", where="spare")
+        marked, spares = work.store_counted(marked, where="spare")
+        work.free(stored)
+        stored = marked
         if not spares:
             return marked
         kept = marked.groupBy("version").agg(F.min(F.struct("spare", "accession_number")).alias("keeper"))

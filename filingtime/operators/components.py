@@ -7,7 +7,8 @@ from filingtime.relational import lookup
 from filingtime.sources.scratch import Workspace, materialize
 
 # A method that needs one cluster-wide pass per link of a chain splits off its small components
-# after this many passes. A component is small up to this many rows.
+# after this many passes, and again whenever their number has doubled. A component is small up
+# to this many rows.
 PASSES_PER_SPLIT = 10
 SMALL_COMPONENT_ROWS = 200_000
 
@@ -20,27 +21,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are only ever reduced to their minimum, so a hub costs no more than its edges.
     """
     with Workspace(edges.sparkSession) as work:
-        while True:
-            stars, moved = work.store_counted(_small_star(_large_star(edges)), where="moved")
-            if not moved:
-                return materialize(stars.drop("moved"), "components")
-            work.free(edges)
-            edges = stars
+        return materialize(_stars(work, edges).drop("moved"), "components")
 
 
-def split_small_components(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split stored rows that link a ``version`` to an ``accession_number`` by the size of their component.
+def is_split_due(passes: int) -> bool:
+    """Whether to ``split_small_components`` after so many passes."""
+    return passes % PASSES_PER_SPLIT == 0 and (passes // PASSES_PER_SPLIT).bit_count() == 1
 
-    Returns the rows of components that one task can finish alone, named in ``component``, and the rest.
+
+def split_small_components(work: Workspace, rows: DataFrame) -> DataFrame:
+    """Store rows that link a ``version`` to an ``accession_number`` with their ``component``.
+
+    ``is_small`` says whether one task can finish that component alone.
     """
+    rows = work.store(rows)
     firsts = rows.groupBy("version").agg(F.min("accession_number").alias("lower"))
     edges = lookup(rows, firsts, "version", "inner").selectExpr("accession_number AS node", "lower")
-    roots = connected_components(materialize(edges.where("node > lower").distinct(), "edges"))
-    named = lookup(rows, roots.withColumnRenamed("node", "accession_number"), "accession_number")
-    named = materialize(named.selectExpr(*rows.columns, "coalesce(lower, accession_number) AS component"), "components")
-    large = named.groupBy("component").count().where(F.col("count") > SMALL_COMPONENT_ROWS)
-    small_rows, large_rows = (lookup(named, large, "component", how) for how in ("left_anti", "left_semi"))
-    return small_rows, materialize(large_rows.select(rows.columns), "large-components")
+    roots = _stars(work, work.store(edges.where("node > lower").distinct()))
+    named = lookup(rows, roots.selectExpr("node AS accession_number", "lower"), "accession_number")
+    named = named.selectExpr(*rows.columns, "coalesce(lower, accession_number) AS component")
+    sizes = named.groupBy("component").agg((F.count("*") <= SMALL_COMPONENT_ROWS).alias("is_small"))
+    split = work.store(lookup(named, sizes, "component"))
+    work.free(rows, roots)
+    return split
+
+
+def _stars(work: Workspace, edges: DataFrame) -> DataFrame:
+    while True:
+        stars, moved = work.store_counted(_small_star(_large_star(edges)), where="moved")
+        work.free(edges)
+        if not moved:
+            return stars
+        edges = stars
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ from filingtime.operators.facts import header_instants
 from filingtime.operators.inference import VERSION, live_clocks, reading_in_zone, verdict, version_key, zone_name
 from filingtime.relational import lookup, stack
 from filingtime.session import ship_with_tasks
-from filingtime.sources.scratch import materialize, materialize_counted
+from filingtime.sources.scratch import GrowingTable, Workspace, materialize
+from filingtime.sources.tables import small_table
 
+_DECISIONS = "version string, interpretation string, step bigint"
 _SOLE_INSTANT = "if(min(instant) = max(instant) AND count(instant) = count(*), min(instant), NULL) AS anchor"
 
 ship_with_tasks(__name__)
@@ -28,8 +30,9 @@ def propagate_zones(live: DataFrame, prior: DataFrame, headers: DataFrame) -> Da
     """Each version's ``interpretation`` and the step that decided it, or ``undecided``.
 
     Every step decides the versions that hold an anchor, and their other filings become the next
-    anchors. Rows of decided versions are dropped, so each step reads only what is still open. When
-    long chains keep it going, the small components are finished in tasks of their own.
+    anchors. The clocks are stored once; a step joins only the newest anchors and decisions to them,
+    and writes only what it finds. When long chains keep it going, the small components are finished
+    in tasks of their own.
     """
     stated = stack(
         [
@@ -39,44 +42,51 @@ def propagate_zones(live: DataFrame, prior: DataFrame, headers: DataFrame) -> Da
     )
     anchors = stated.dropna().groupBy("accession_number").agg(F.expr(_SOLE_INSTANT))
     clocks = live_clocks(live).select(version_key(), "accession_number", "utc_reading", "eastern_reading")
-    open_rows = materialize(lookup(clocks, anchors, "accession_number"), "open-rows")
-
-    decisions = []
-    for step in count(1):
-        zone = zone_name(F.bit_or(verdict("anchor"))).alias("interpretation")
-        decided = materialize(open_rows.where("anchor IS NOT NULL").groupBy("version").agg(zone), "decided")
-        decisions.append(decided.withColumn("step", F.lit(step)))
-        open_rows, anchored = materialize_counted(_advance(open_rows, decided), "open-rows", "anchor IS NOT NULL")
-        if not anchored:
-            break
-        if step % components.PASSES_PER_SPLIT == 0:
-            small, open_rows = components.split_small_components(open_rows)
-            decisions.append(_finish(small).withColumn("step", F.col("step") + step))
+    with Workspace(live.sparkSession) as work:
+        decisions = materialize(_decide(work, work.store(clocks), work.store(anchors.dropna())), "decisions")
     return (
         live.select(*VERSION, version_key())
         .distinct()
-        .join(stack(decisions), "version", "left")
+        .join(decisions, "version", "left")
         .selectExpr(*VERSION, "coalesce(interpretation, 'undecided') AS interpretation", "int(step) AS decided_round")
     )
 
 
-def _advance(open_rows: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows of versions that are still open, with the anchors that ``decided`` gives them.
+def _decide(work: Workspace, clocks: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The decisions of all steps, starting from the anchors in ``frontier``.
 
-    A filing whose readings disagree can never become an anchor, so its rows are dropped too.
+    A ruled version passes on to all its filings at once, and an anchor to all its versions, so only
+    the next step can come back to either. Contradictory versions and filings whose readings
+    disagree pass on nothing, and are the only ones to be remembered for longer.
     """
-    marked = lookup(open_rows.where("anchor IS NULL").drop("anchor"), decided, "version")
-    reached = (
-        marked.where("interpretation IN ('utc', 'eastern')")
-        .withColumn("instant", reading_in_zone())
-        .groupBy("accession_number")
-        .agg(F.expr(_SOLE_INSTANT), F.lit(True).alias("reached"))
-    )
-    return (
-        lookup(marked.where("interpretation IS NULL"), reached, "accession_number")
-        .where("reached IS NULL OR anchor IS NOT NULL")
-        .drop("interpretation", "reached")
-    )
+    decided = small_table(clocks.sparkSession, [], _DECISIONS)
+    decisions, reached = GrowingTable(work, decided), GrowingTable(work, frontier.limit(0))
+    stored = clocks
+    for step in count(1):
+        closed = decisions.read().where(f"step = {step - 1} OR interpretation = 'contradiction'")
+        decided, _ = decisions.append(
+            lookup(clocks, frontier.dropna(), "accession_number", "inner")
+            .groupBy("version")
+            .agg(zone_name(F.bit_or(verdict("anchor"))).alias("interpretation"), F.expr(f"{step}L AS step"))
+            .join(closed, "version", "left_anti")
+        )
+        frontier, anchored = reached.append(
+            lookup(clocks, decided.where("interpretation <> 'contradiction'"), "version", "inner")
+            .withColumn("instant", reading_in_zone())
+            .groupBy("accession_number")
+            .agg(F.expr(_SOLE_INSTANT))
+            .join(stack([frontier, reached.read().where("anchor IS NULL")]), "accession_number", "left_anti"),
+            where="anchor IS NOT NULL",
+        )
+        if not anchored:
+            return decisions.read()
+        if components.is_split_due(step):
+            open_rows = lookup(clocks, decisions.read(), "version", "left_anti")
+            open_rows = lookup(open_rows, reached.read().where("anchor IS NULL"), "accession_number", "left_anti")
+            split = components.split_small_components(work, lookup(open_rows, frontier, "accession_number"))
+            decisions.append(_finish(split.where("is_small")).withColumn("step", F.col("step") + step))
+            work.free(stored)
+            stored, clocks = split, split.where("NOT is_small").select(clocks.columns)
 
 
 def _finish(small: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def _finish(small: DataFrame) -> DataFrame:
     return (
         small.select("component", "version", "accession_number", *micros)
         .groupBy("component")
-        .applyInArrow(_finish_component, "version string, interpretation string, step bigint")
+        .applyInArrow(_finish_component, _DECISIONS)
     )
 
 

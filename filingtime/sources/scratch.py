@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from functools import cache
+from functools import cache, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from filingtime.sources import files
 from filingtime.sources.tables import write_counted, write_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTS_PER_MERGE = 4
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -80,6 +81,31 @@ class Workspace:
         return f"{owner.enter_context(files.private_folder(self._spark, parent))}/table"
 
 
+class GrowingTable:
+    """A working table that a loop appends to. Older parts are merged, so n appends leave log n of them."""
+
+    def __init__(self, work: Workspace, first: DataFrame):
+        self._work = work
+        self._parts, self._generations = [first], [0]
+
+    def read(self) -> DataFrame:
+        """All rows so far. The result must not be used beyond the next ``append``."""
+        return reduce(DataFrame.unionByName, self._parts)
+
+    def append(self, rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+        """Store rows, which may derive from the table, and return them as ``Workspace.store_counted`` does."""
+        stored, count = self._work.store_counted(rows, where)
+        while self._generations.count(generation := self._generations[-1]) == _PARTS_PER_MERGE:
+            merging = self._parts[-_PARTS_PER_MERGE:]
+            merged = reduce(DataFrame.unionByName, merging).hint("rebalance")
+            self._parts[-_PARTS_PER_MERGE:] = [self._work.store(merged)]
+            self._generations[-_PARTS_PER_MERGE:] = [generation + 1]
+            self._work.free(*merging)
+        self._parts.append(stored)
+        self._generations.append(0)
+        return stored, count
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may do without."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -9,8 +9,9 @@ import pytest
 from filingtime.operators import anchoring, components
 from filingtime.operators.propagation import propagate_zones
 from filingtime.queries import collection, collection_sql, resolution, terms_sql
+from filingtime.sources.scratch import GrowingTable
 from filingtime.sources.tables import small_table
-from tests.building import FETCHED, eastern_reading, frame, header_row, live_row, rows_of
+from tests.building import FETCHED, eastern_reading, frame, header_row, live_row, rows_of, working_tables
 from tests.comparing import dataset_folder, run_sql
 
 
@@ -27,6 +28,22 @@ def method(request, monkeypatch) -> None:
         monkeypatch.setattr(components, "SMALL_COMPONENT_ROWS", 40)
 
 
+@pytest.fixture(params=["finished in a task", "by passes alone"])
+def chain_scale(request, spark, monkeypatch):
+    """How long to make a chain. Passes alone get a shorter one, and must not pile up working tables."""
+    before, most, append = working_tables(spark), [], GrowingTable.append
+
+    def watched_append(*arguments, **options):
+        most.append(len(working_tables(spark) - before))
+        return append(*arguments, **options)
+
+    monkeypatch.setattr(GrowingTable, "append", watched_append)
+    if request.param == "by passes alone":
+        monkeypatch.setattr(components, "SMALL_COMPONENT_ROWS", 0)
+    yield 300 if request.param == "finished in a task" else 14
+    assert max(most) <= 16 and len(working_tables(spark) - before) == 1
+
+
 def records(folder: str, statement: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(folder, statement).to_pylist()]
 
@@ -72,13 +89,13 @@ def test_anchor_cover_drops_picks_that_later_ones_make_needless(spark):
     assert sum(accession.startswith("hub") for accession, _, _ in cover) == 1
 
 
-def test_anchor_cover_of_a_sliding_window_of_filings(spark):
+def test_anchor_cover_of_a_sliding_window_of_filings(spark, chain_scale):
     """Each version shows three consecutive filings, so every pass can take only one."""
-    memberships = {(version, f"f{version + offset:04d}") for version in range(900) for offset in range(3)}
+    memberships = {(version, f"f{version + offset:04d}") for version in range(3 * chain_scale) for offset in range(3)}
     rows = [(*pair, 1) for pair in memberships]
     cover = rows_of(anchoring.minimal_cover(small_table(spark, rows, "version int, accession_number string, cik int")))
     assert_minimal_part_of_greedy_cover(cover, memberships)
-    assert len(cover) == 300
+    assert len(cover) == chain_scale
 
 
 def test_components_of_long_chains_and_a_hub(spark):
@@ -133,9 +150,9 @@ def test_zone_propagation(spark, folder, method):
     assert max(row[-1] or 0 for row in expected) > 1
 
 
-def test_zone_propagation_follows_a_long_chain_to_its_end(spark):
+def test_zone_propagation_follows_a_long_chain_to_its_end(spark, chain_scale):
     zones = {"eastern": "2025-07-01T12:00:00Z", "utc": "2025-07-01T16:00:00Z"}
-    chain = list(zones) * 300
+    chain = list(zones) * chain_scale
     live = [
         live_row(f"f{number + shared}", zones[zone], retrieved_at=FETCHED + timedelta(number))
         for number, zone in enumerate(chain)
