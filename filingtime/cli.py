@@ -13,7 +13,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from filingtime.errors import JobError
-from filingtime.plans import audit, collect, correct, evaluate, extract, publish, stage, track, update
+from filingtime.plans import audit, collect, correct, evaluate, extract, index, learn, publish, stage, track, update
 from filingtime.queries.catalog import all_queries, find_query
 from filingtime.session import build_session
 from filingtime.sources import bundles
@@ -42,6 +42,8 @@ JOBS = {
     "evaluate": evaluate.evaluate_pair_baseline,
     "sample-blocks": collect.sample_blocks,
     "collect-live": collect.collect_live_evidence,
+    "retry-blocks": collect.retry_pending_blocks,
+    "queue-followups": collect.queue_followup_headers,
     "collect-headers": collect.collect_header_evidence,
     "merge-header-shards": collect.merge_header_shards,
     "consolidate-headers": collect.consolidate_header_evidence,
@@ -53,6 +55,9 @@ JOBS = {
     "verify-staged": stage.verify_staged_release,
     "publish": publish.publish_release,
     "merge-late-headers": publish.merge_late_headers,
+    "index": index.build_filing_index,
+    "learn-zones": learn.learn_clock_zone,
+    "learn-tags": learn.learn_header_availability,
     "update": update.update_release_cycle,
     "replay": update.replay_release_chain,
     "export-bundle": bundles.export_folder,

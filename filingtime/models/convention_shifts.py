@@ -10,17 +10,16 @@ so has the coincidence that a real time should look like midnight in the other z
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from filingtime.functions.clocks import eastern_clock, is_midnight, parse_utc_reading, utc_clock
 from filingtime.operators.profiles import CLOSES, OPENS
-from filingtime.relational import keep
+from filingtime.relational import keep, lookup
 from filingtime.sources.scratch import materialize
 
 _MIDNIGHT_SLOT, _COINCIDENCE_SLOT = 24, 25
 _SLOTS = range(26)
-_SLOT_COUNTS = f"transform(sequence(0, {_SLOTS[-1]}), slot -> size(slots) - size(array_remove(slots, slot)))"
 
 # A shift must make the clocks this much more likely, as a natural logarithm, to be reported.
 SHIFT_PENALTY = 7.0
@@ -39,18 +38,32 @@ def convention_shifts(raw: DataFrame, penalty: float = SHIFT_PENALTY) -> DataFra
     """
     cells = materialize(_filing_hours(raw), "filing-hours")
     common = F.lit(_common_habits(cells.groupBy("if_eastern", "if_utc").count().collect()))
-    # However busy a company is, its timeline has at most 26 cells for each day of the calendar.
-    timelines = cells.groupBy("cik").agg(
-        F.expr("sort_array(collect_list(struct(day, if_eastern, if_utc))) AS timeline")
+    guessed = cells.join(_decode_days(cells, common, penalty), ["cik", "day"])
+    slot_counts = ", ".join(f"count_if(if(is_utc, if_utc, if_eastern) = {slot})" for slot in _SLOTS)
+    companies = materialize(guessed.groupBy("cik").agg(F.expr(f"array({slot_counts}) AS slot_counts")), "habits")
+    habits = F.zip_with("slot_counts", common, lambda own, share: own + share * _COMMON_HABIT_WEIGHT)
+    days = _decode_days(lookup(cells, companies.select("cik", habits.alias("habits")), "cik"), F.col("habits"), penalty)
+
+    periods = days.groupBy("cik", "period", "is_utc").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("hours").alias("hours")
     )
-    decoded = (
-        timelines.withColumn("path", _decode(common, penalty))
-        .withColumn("slots", F.transform("timeline", _decoded_slot))
-        .withColumn("slot_counts", F.expr(_SLOT_COUNTS))
-        .withColumn("habits", F.zip_with("slot_counts", common, lambda own, share: own + share * _COMMON_HABIT_WEIGHT))
-        .withColumn("path", _decode(F.col("habits"), penalty))
+    company = Window.partitionBy("cik")
+    hours_before = F.sum("hours").over(company.orderBy("period")) - F.col("hours")
+    by_hour = F.slice("slot_counts", 1, _MIDNIGHT_SLOT)
+    return (
+        periods.join(companies, "cik")
+        .select(
+            "cik",
+            F.col("first_day").alias("shift_date"),
+            F.lag("last_day").over(company.orderBy("period")).alias("previous_date"),
+            F.expr("if(is_utc, 'eastern', 'utc') AS zone_before"),
+            F.expr("if(is_utc, 'utc', 'eastern') AS zone_after"),
+            hours_before.cast("int").alias("hours_before"),
+            (F.sum("hours").over(company) - hours_before).cast("int").alias("hours_after"),
+            (F.array_position(by_hour, F.array_max(by_hour)) - 1).cast("int").alias("usual_hour"),
+        )
+        .where("previous_date IS NOT NULL")
     )
-    return decoded.select("cik", F.inline(F.transform("path.shifts", _describe_shift)))
 
 
 def _filing_hours(raw: DataFrame) -> DataFrame:
@@ -96,27 +109,45 @@ def _common_habits(cells: Sequence[Row], iterations: int = 30) -> list[float]:
     return [weight / sum(weights) for weight in weights]
 
 
-def _decode(habits: Column, penalty: float) -> Column:
-    """The likeliest zones along ``timeline`` (Viterbi): the dates of all shifts, and the final zone.
+def _decode_days(cells: DataFrame, habits: Column, penalty: float) -> DataFrame:
+    """Each company's filing days with their ``hours``, likeliest zone, and ``period`` between shifts.
+
+    ``habits`` are weights by slot, of any scale. A day's cells are summed to one score first, so
+    however busy a company is, its timeline has one entry per day of the calendar at most.
+    """
+    as_utc, as_eastern = habits[F.col("if_utc")], habits[F.col("if_eastern")]
+    for_utc = F.log((as_utc + as_eastern * _STRAY_ODDS) / (as_eastern + as_utc * _STRAY_ODDS))
+    lengths = "zip_with(array_append(path.shifts, size(timeline)), array_prepend(path.shifts, 0), (a, b) -> a - b)"
+    return (
+        cells.groupBy("cik", "day")
+        .agg(F.sum(for_utc).alias("for_utc"), F.count("*").alias("hours"))
+        .groupBy("cik")
+        .agg(F.expr("sort_array(collect_list(struct(day, for_utc, hours))) AS timeline"))
+        .withColumn("path", _best_path(penalty))
+        .withColumn("period", F.expr(f"flatten(transform({lengths}, (days, number) -> array_repeat(number, days)))"))
+        .selectExpr("cik", "size(path.shifts) + int(path.ends_utc) AS parity", "inline(arrays_zip(timeline, period))")
+        .selectExpr("cik", "timeline.day", "timeline.hours", "period", "(parity + period) % 2 = 1 AS is_utc")
+    )
+
+
+def _best_path(penalty: float) -> Column:
+    """The likeliest zones along ``timeline`` (Viterbi): the positions of all shifts, and the final zone.
 
     The state holds the shifts of the best path that ends in each zone, and by how much the one
-    ending in UTC leads. ``habits`` are weights by slot, of any scale.
+    ending in UTC leads.
     """
 
-    def extend(state: Column, cell: Column) -> Column:
-        day, lead = cell["day"], state["lead"]
-        as_utc, as_eastern = habits[cell["if_utc"]], habits[cell["if_eastern"]]
-        for_utc = F.log((as_utc + as_eastern * _STRAY_ODDS) / (as_eastern + as_utc * _STRAY_ODDS))
+    def extend(state: Column, day: Column) -> Column:
+        position, lead, eastern, utc = (state[name] for name in ("position", "lead", "eastern", "utc"))
 
         def successor(lead_so_far: Column, to_eastern: Column, to_utc: Column) -> Column:
             paths = (to_eastern.alias("eastern"), to_utc.alias("utc"))
-            return F.struct(day.alias("day"), (lead_so_far + for_utc).alias("lead"), *paths)
+            return F.struct((position + 1).alias("position"), (lead_so_far + day["for_utc"]).alias("lead"), *paths)
 
-        eastern, utc = state["eastern"], state["utc"]
         return (
-            F.when((F.abs(lead) <= penalty) | (day == state["day"]), successor(lead, eastern, utc))
-            .when(lead > 0, successor(F.lit(penalty), F.array_append(utc, day), utc))
-            .otherwise(successor(F.lit(-penalty), eastern, F.array_append(eastern, day)))
+            F.when(F.abs(lead) <= penalty, successor(lead, eastern, utc))
+            .when(lead > 0, successor(F.lit(penalty), F.array_append(utc, position), utc))
+            .otherwise(successor(F.lit(-penalty), eastern, F.array_append(eastern, position)))
         )
 
     def finish(state: Column) -> Column:
@@ -124,30 +155,6 @@ def _decode(habits: Column, penalty: float) -> Column:
         shifts = F.when(ends_utc, state["utc"]).otherwise(state["eastern"])
         return F.struct(ends_utc.alias("ends_utc"), shifts.alias("shifts"))
 
-    no_shifts = "cast(array() AS array<date>)"
-    start = F.expr(f"struct(date(NULL) AS day, 0D AS lead, {no_shifts} AS eastern, {no_shifts} AS utc)")
+    no_shifts = "cast(array() AS array<int>)"
+    start = F.expr(f"struct(0 AS position, 0D AS lead, {no_shifts} AS eastern, {no_shifts} AS utc)")
     return F.aggregate("timeline", start, extend, finish)
-
-
-def _is_utc_on(day: Column) -> Column:
-    later_shifts = F.size(F.filter("path.shifts", lambda shift: shift > day))
-    return F.col("path.ends_utc") == (later_shifts % 2 == 0)
-
-
-def _decoded_slot(cell: Column) -> Column:
-    return F.when(_is_utc_on(cell["day"]), cell["if_utc"]).otherwise(cell["if_eastern"])
-
-
-def _describe_shift(day: Column) -> Column:
-    before = F.filter("timeline.day", lambda earlier: earlier < day)
-    to_utc = _is_utc_on(day)
-    hours = F.slice("slot_counts", 1, _MIDNIGHT_SLOT)
-    return F.struct(
-        day.alias("shift_date"),
-        F.array_max(before).alias("previous_date"),
-        F.when(to_utc, "eastern").otherwise("utc").alias("zone_before"),
-        F.when(to_utc, "utc").otherwise("eastern").alias("zone_after"),
-        F.size(before).alias("hours_before"),
-        (F.size("timeline") - F.size(before)).alias("hours_after"),
-        (F.array_position(hours, F.array_max(hours)) - 1).cast("int").alias("usual_hour"),
-    )

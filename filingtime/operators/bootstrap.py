@@ -99,7 +99,7 @@ def prior_clock_sets(prior: DataFrame, raw: DataFrame) -> DataFrame:
 
 def prior_consensus(prior: DataFrame, raw: DataFrame) -> DataFrame:
     """What the supported rows of the previous release say about each filing still in the snapshot."""
-    consensus = _consensus(prior, prior).join(_accessions(raw), "accession_number", "left_semi")
+    consensus = _consensus(prior).join(_accessions(raw), "accession_number", "left_semi")
     return consensus.withColumn("unanimous", F.expr("instant_count = 1 AND invalid_rows = 0"))
 
 
@@ -107,7 +107,7 @@ def rejected_priors(facts: DataFrame, prior: DataFrame) -> DataFrame:
     """The previous release's claims for each rejected filing, with the reasons."""
     rejected = keep(facts, "rejected").select("accession_number", _reasons().alias("reasons"))
     claims = salted_lookup(prior, rejected, "accession_number", "inner")
-    return _consensus(claims, prior, "reasons")
+    return _consensus(claims, "reasons")
 
 
 def prior_clock_checks(raw: DataFrame, prior: DataFrame) -> DataFrame:
@@ -173,8 +173,8 @@ def _reasons() -> Column:
     return F.concat_ws(",", *(F.when(F.col(reason), reason) for reason in sorted(_REJECTIONS)))
 
 
-def _consensus(claims: DataFrame, prior: DataFrame, *carried: str) -> DataFrame:
-    """Sum up the supported rows among ``claims``, which are rows of ``prior``.
+def _consensus(claims: DataFrame, *carried: str) -> DataFrame:
+    """Sum up the supported rows among ``claims``, which are rows of a release.
 
     Labels combine as bits, and a reference id is nearly always the accession itself, so the bulk of
     the rows needs no sets. Only the other ids are gathered.
@@ -193,7 +193,7 @@ def _consensus(claims: DataFrame, prior: DataFrame, *carried: str) -> DataFrame:
         )
     )
     other_ids = (
-        prior.where(labels.is_supported() & (reference_id != accession))
+        claims.where(labels.is_supported() & (reference_id != accession))
         .groupBy(accession)
         .agg(F.collect_set(reference_id).alias("other_ids"))
     )

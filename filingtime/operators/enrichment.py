@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingtime.functions.clocks import eastern_clock, time_of_day
@@ -36,16 +36,60 @@ def earnings_sessions(release: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
+def filing_index(release: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Each filing of a release once, with its least date and form, all its filers and their tickers.
+
+    ``time_status`` is ``supported`` if the rows with a supported label all hold one instant,
+    ``conflicting`` if they do not, and ``unverified`` without such rows. Only a supported filing has
+    ``accepted_at`` and its New York ``local_clock``, so a fallback never passes for an established time.
+    """
+    claimed = F.when(is_supported(), F.col("acceptance_datetime"))
+    by_filer = (
+        release.where("accession_number IS NOT NULL")
+        .groupBy("accession_number", "cik", "form")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("filing_date").alias("filing_date"),
+            F.bool_or(F.when(is_supported(), claimed.isNull())).alias("lacks_instant"),
+            F.min(claimed).alias("earliest"),
+            F.max(claimed).alias("latest"),
+        )
+    )
+    symbols = tickers.groupBy("cik").agg(F.collect_set("ticker").alias("symbols"))
+    return (
+        lookup(by_filer, symbols, "cik")
+        .groupBy("accession_number")
+        .agg(
+            F.year(F.min("filing_date")).alias("filing_year"),
+            F.min("filing_date").alias("filing_date"),
+            F.min("form").alias("form"),
+            F.sum("rows").alias("appearances"),
+            _listed(F.collect_set("cik")).alias("ciks"),
+            _listed(F.array_distinct(F.flatten(F.collect_set("symbols")))).alias("tickers"),
+            F.expr(
+                """CASE WHEN count(lacks_instant) = 0 THEN 'unverified'
+                   WHEN bool_or(lacks_instant) OR min(earliest) < max(latest) THEN 'conflicting'
+                   ELSE 'supported' END AS time_status"""
+            ),
+            F.min("earliest").alias("accepted_at"),
+        )
+        .withColumn("accepted_at", F.expr("if(time_status = 'supported', accepted_at, NULL)"))
+        .withColumn("local_clock", eastern_clock("accepted_at"))
+    )
+
+
 def names_at_filing(filings: DataFrame, companies: DataFrame, former_names: DataFrame) -> DataFrame:
     """Give each row the name that its company bore on the filing date.
 
     Of several former names covering the date, the most recently adopted wins, then the least. The
-    names are indexed by company and year, so that a row meets one short list and is never multiplied.
+    names are indexed by company and by the years in which it has filings, so that the rows are joined
+    once, each to one short list.
     """
     current = companies.groupBy("cik").agg(F.min("company_name").alias("current_name"))
-    rows = filings.selectExpr("cik", "accession_number", "filing_date", "year(filing_date) AS year")
-    rows = salted_lookup(rows, _names_by_year(former_names), ("cik", "year"))
-    rows = salted_lookup(rows, current, "cik", probe=filings)
+    rows = filings.selectExpr("cik", "accession_number", "filing_date", "coalesce(year(filing_date), 0) AS year")
+    years = rows.where("cik IS NOT NULL").select("cik", "year").distinct()
+    index = years.join(names_by_year(former_names, years), ["cik", "year"], "left").join(current, "cik", "left")
+    rows = salted_lookup(rows, index, ("cik", "year"))
     former = "array_min(filter(spans, span -> filing_date BETWEEN span.first_day AND span.last_day)).best.former_name"
     return rows.withColumn("former_name", F.expr(former)).selectExpr(
         "cik",
@@ -57,11 +101,12 @@ def names_at_filing(filings: DataFrame, companies: DataFrame, former_names: Data
     )
 
 
-def _names_by_year(former_names: DataFrame) -> DataFrame:
-    """Per company and year, the best name for each distinct span of days; a year has only so many spans."""
+def names_by_year(former_names: DataFrame, years: DataFrame) -> DataFrame:
+    """For each given ``cik`` and ``year``, the best name for each span of days; a year has only so many spans."""
     return (
         former_names.where("cik IS NOT NULL AND former_name IS NOT NULL AND valid_from <= valid_to")
-        .withColumn("year", F.expr("explode(sequence(year(valid_from), year(valid_to)))"))
+        .join(years, "cik")
+        .where("year BETWEEN year(valid_from) AND year(valid_to)")
         .groupBy(
             "cik",
             "year",
@@ -72,3 +117,7 @@ def _names_by_year(former_names: DataFrame) -> DataFrame:
         .groupBy("cik", "year")
         .agg(F.expr("collect_list(struct(best, first_day, last_day)) AS spans"))
     )
+
+
+def _listed(values: Column) -> Column:
+    return F.when(F.size(values) > 0, F.array_join(F.sort_array(values).cast("array<string>"), ","))

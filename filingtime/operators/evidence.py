@@ -60,10 +60,11 @@ class Evidence:
 
     def diagnostics(self) -> dict[str, DataFrame]:
         """The tables that explain a candidate release."""
+        rejected = self.facts.where("rejected")
         return {
             "coverage": self.coverage(),
-            "rejections": bootstrap.rejections(self.facts),
-            "rejected_priors": bootstrap.rejected_priors(self.facts, self.prior),
+            "rejections": bootstrap.rejections(rejected),
+            "rejected_priors": bootstrap.rejected_priors(rejected, self.prior),
             "disagreements": resolution.disagreements(self.facts, self.headers),
             "version_rules": self.rules,
             "version_evidence": inference.version_evidence(self.sightings, self.rules, self.headers),

@@ -109,7 +109,7 @@ def version_rules(seen: DataFrame) -> DataFrame:
     are anchors rather than headers. Headers that disagree give two verdicts, and so no rule.
     """
     per_filing = (
-        keep(seen, "anchor_instant IS NOT NULL OR header_first IS NOT NULL")
+        seen.where("anchor_instant IS NOT NULL OR header_first IS NOT NULL")
         .groupBy(*VERSION, "accession_number")
         .agg(
             F.bit_or(verdict("anchor_instant")).alias("by_anchor"),

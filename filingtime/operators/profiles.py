@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from filingtime.functions.clocks import eastern_clock, is_midnight, time_of_day
 from filingtime.functions.labels import is_fallback, is_supported
-from filingtime.relational import keep, with_previous
+from filingtime.relational import keep, stack, with_previous
 from filingtime.sources.schemas import ROW_IDENTITY
+from filingtime.sources.tables import small_table
 
 # The New York hours in which filings are accepted, and the one form that is issued outside them.
 OPENS, CLOSES = timedelta(hours=6), timedelta(hours=22)
@@ -31,17 +32,22 @@ def suspect_clocks(release: DataFrame, opens: timedelta = OPENS, closes: timedel
 
 
 def coverage_by_year(release: DataFrame) -> DataFrame:
-    """The share of rows that rest on evidence, by filing year and label, by year, and in total."""
+    """The share of rows that rest on evidence, by filing year and label, by year, and in total.
+
+    An empty release has only its total, with a null share.
+    """
     return (
-        release.withColumns({"filing_year": F.year("filing_date"), "supported": is_supported()})
+        release.withColumns({"filing_year": F.year("filing_date"), "supported": is_supported(), "row_count": F.lit(1)})
+        .transform(_with_blank_row)
         .rollup("filing_year", "timestamp_provenance")
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'detail' WHEN 1 THEN 'year' ELSE 'total' END AS grain"),
-            F.count("*").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.count_distinct("accession_number").alias("accessions"),
             F.count_if("supported").alias("supported_rows"),
         )
-        .selectExpr("grain", "* EXCEPT (grain)", "supported_rows / row_count AS supported_share")
+        .where("row_count > 0 OR grain = 'total'")
+        .selectExpr("grain", "* EXCEPT (grain)", "try_divide(supported_rows, row_count) AS supported_share")
     )
 
 
@@ -56,12 +62,14 @@ def approximate_counts(release: DataFrame) -> DataFrame:
         *(F.hll_sketch_agg(source, _SKETCH_BITS).alias(name) for name, source in counted.items()),
     )
     return (
-        sketches.rollup("timestamp_provenance", "filing_year")
+        _with_blank_row(sketches)
+        .rollup("timestamp_provenance", "filing_year")
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'detail' WHEN 1 THEN 'label' ELSE 'total' END AS grain"),
             F.sum("row_count").alias("row_count"),
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
+        .where("row_count > 0 OR grain = 'total'")
         .selectExpr("grain", "* EXCEPT (grain)")
     )
 
@@ -137,3 +145,8 @@ def fetch_latency(log: DataFrame) -> DataFrame:
             "max_ms",
         )
     )
+
+
+def _with_blank_row(counted: DataFrame) -> DataFrame:
+    """Add a row that counts for nothing, because a rollup of no rows has no total."""
+    return stack([counted, small_table(counted.sparkSession, [(0,)], "row_count bigint")])

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from filingtime.errors import InputError
 from filingtime.functions.attempts import MAX_ATTEMPTS
 from filingtime.functions.names import LIVE_BASE_URL
-from filingtime.operators import blocks, consolidation, headers
+from filingtime.operators import blocks, consolidation, followups, headers
+from filingtime.operators.evidence import Evidence
 from filingtime.operators.live_search import LiveSearch
 from filingtime.operators.sampling import DEFAULT_SEED, sample_distinct
 from filingtime.session import run_together
 from filingtime.sources import files, inputs, schemas
 from filingtime.sources.lineage import inputs_identity
 from filingtime.sources.runs import BatchLog, Run
-from filingtime.sources.scratch import materialize_counted
+from filingtime.sources.scratch import materialize, materialize_counted
 from filingtime.sources.tables import write_complete
 
 OBSERVATIONS, SELECTION, RESULTS = "observations.parquet", "selection.parquet", "results.parquet"
@@ -82,26 +83,75 @@ def collect_live_evidence(
     selection = run.table(SELECTION, lambda: chosen)
     batch_count = math.ceil(block_count / blocks_per_batch)
 
-    observation_log = BatchLog(spark, run.path("log/observations"), schemas.ddl(schemas.LIVE_OBSERVATIONS))
-    result_log = BatchLog(spark, run.path("log/results"), schemas.ddl(schemas.BLOCK_ATTEMPTS))
+    observation_log, result_log = _live_logs(run)
     for batch in range(batch_count):
         if observation_log.has(batch) and result_log.has(batch):
             continue
         # Batches go by company, so that each company's route is walked once.
         in_batch = selection.where(F.pmod(F.xxhash64("cik"), F.lit(batch_count)) == batch)
-        search = LiveSearch(in_batch, snapshot, stored, base_url)
-        results = search.report().withColumns({"error": F.col("failure"), "retrieved_at": F.current_timestamp()})
-        run_together(
-            spark,
-            partial(observation_log.add, batch, search.observations()),
-            partial(result_log.add, batch, results.select(*schemas.BLOCK_ATTEMPTS)),
-        )
-    observations, _ = run_together(
-        spark,
-        partial(run.table, OBSERVATIONS, observation_log.read),
-        partial(run.table, RESULTS, lambda: blocks.latest_block_attempts(result_log.read())),
-    )
-    return observations
+        _log_search(LiveSearch(in_batch, snapshot, stored, base_url), observation_log, result_log, batch)
+    return _merge_logs(run, observation_log, result_log)
+
+
+def retry_pending_blocks(
+    spark: SparkSession,
+    filings: str,
+    raw: str,
+    attempts: str,
+    responses: str,
+    output: str,
+    *,
+    since: date = blocks.DEFAULT_SINCE,
+    base_url: str = LIVE_BASE_URL,
+    resume: bool = False,
+) -> DataFrame:
+    """Continue a live collection from its attempt log; return the new attempts.
+
+    Only unresolved blocks that were never tried, or last failed and have an attempt left, are
+    searched. The first round sees each document's first stored response, and the second round its
+    second, if there is one. ``log/results`` gets the earlier ``attempts`` as batch 0 and then one batch
+    per round, which a resumed run skips. The other outputs are those of ``collect_live_evidence``.
+    """
+    release, snapshot = inputs.read_release(spark, filings), inputs.read_snapshot(spark, raw)
+    earlier, stored = inputs.read_block_attempts(spark, attempts), inputs.read_live_responses(spark, responses)
+    roles = {"filings": [filings], "raw": [raw], "attempts": [attempts], "responses": [responses]}
+    settings = {"inputs": inputs_identity(spark, roles), "since": since, "base_url": base_url}
+    run = Run.open(spark, output, settings, resume)
+    unresolved = blocks.unresolved_blocks(release, snapshot, since)
+    selection = run.table(SELECTION, partial(blocks.pending_blocks, unresolved, earlier))
+
+    observation_log, result_log = _live_logs(run)
+    result_log.add(0, earlier)
+    rounds = range(1, MAX_ATTEMPTS + 1)
+    for turn in rounds:
+        if not (observation_log.has(turn) and result_log.has(turn)):
+            so_far = result_log.read(range(turn))
+            due = materialize(blocks.pending_blocks(selection.select("source_file", "cik"), so_far), "blocks")
+            _log_search(LiveSearch(due, snapshot, stored, base_url, turn), observation_log, result_log, turn, so_far)
+    _merge_logs(run, observation_log, result_log)
+    made = result_log.read_numbered(rounds).join(selection, F.col("block_name") == F.col("source_file"))
+    counts = ("matched_rows", "missing_rows", "requests")
+    return made.selectExpr("block_name", "int(attempts + batch) AS attempt", *counts, "error AS failure")
+
+
+def queue_followup_headers(
+    spark: SparkSession,
+    raw: str,
+    prior: str,
+    attempts: str,
+    output: str,
+    *,
+    live: Sequence[str] = (),
+    headers: Sequence[str] = (),
+) -> DataFrame:
+    """Write a header queue of the filings left unresolved by contradictions or a missing live match.
+
+    ``attempts`` is the attempt log of the live collection. ``collect_header_evidence`` takes the result.
+    """
+    logs = inputs.read_live_log(spark, live), inputs.read_header_log(spark, headers)
+    evidence = Evidence(inputs.read_snapshot(spark, raw), inputs.read_prior(spark, prior), *logs)
+    files.require_absent(spark, output)
+    return write_complete(followups.followup_queue(evidence, inputs.read_block_attempts(spark, attempts)), output)
 
 
 def collect_header_evidence(
@@ -148,6 +198,37 @@ def consolidate_live_evidence(spark: SparkSession, output: str, *, logs: Sequenc
     return write_complete(consolidation.consolidate_live(inputs.read_live_log(spark, logs)), output)
 
 
+def _live_logs(run: Run) -> tuple[BatchLog, BatchLog]:
+    return (
+        BatchLog(run.spark, run.path("log/observations"), schemas.ddl(schemas.LIVE_OBSERVATIONS)),
+        BatchLog(run.spark, run.path("log/results"), schemas.ddl(schemas.BLOCK_ATTEMPTS)),
+    )
+
+
+def _log_search(
+    search: LiveSearch, observation_log: BatchLog, result_log: BatchLog, batch: int, after: DataFrame | None = None
+) -> None:
+    """Append a search to both logs. Its attempts are dated later than those in ``after``, whatever the clock says."""
+    results, now = search.report().withColumnRenamed("failure", "error"), F.current_timestamp()
+    if after is not None:
+        earliest = after.groupBy("block_name").agg(F.expr("max(retrieved_at) + INTERVAL 1 MICROSECOND AS earliest"))
+        results, now = results.join(earliest, "block_name", "left"), F.greatest(now, "earliest")
+    run_together(
+        results.sparkSession,
+        partial(observation_log.add, batch, search.observations()),
+        partial(result_log.add, batch, results.withColumn("retrieved_at", now).select(*schemas.BLOCK_ATTEMPTS)),
+    )
+
+
+def _merge_logs(run: Run, observation_log: BatchLog, result_log: BatchLog) -> DataFrame:
+    observations, _ = run_together(
+        run.spark,
+        partial(run.table, OBSERVATIONS, observation_log.read),
+        partial(run.table, RESULTS, lambda: blocks.latest_block_attempts(result_log.read())),
+    )
+    return observations
+
+
 def _select_blocks(release: DataFrame, raw: DataFrame, since: date, size: int | None, seed: int) -> DataFrame:
     if size is not None and size < 1:
         raise InputError(f"A sample needs at least 1 block, not {size}")

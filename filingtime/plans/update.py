@@ -40,6 +40,7 @@ def update_release_cycle(
     the rows by their label in both candidates, and how many of them moved in time.
     """
     roles = {"archive": [archive], "previous": [prior], "live": live, "sgml": headers, "queue": [header_queue]}
+    roles |= {"live_responses": [live_responses], "header_responses": [header_responses]}
     run = Run.open(spark, output, {"inputs": inputs_identity(spark, roles), "since": since}, resume)
     live_folder, header_folder = run.path("evidence/live"), run.path("evidence/headers")
 

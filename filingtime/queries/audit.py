@@ -57,3 +57,8 @@ def audit_unavailable(spark: SparkSession, folder: str) -> DataFrame:
 def audit_by_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """The audit's results by the kind of evidence behind each prediction."""
     return audit.by_provenance(audit_outcomes(spark, folder))
+
+
+def audit_by_filing_year(spark: SparkSession, folder: str) -> DataFrame:
+    """In which filing years the audit could not verify its sample, and why."""
+    return audit.by_filing_year(audit_outcomes(spark, folder), Dataset(spark, folder).prior)

@@ -2,6 +2,7 @@
 
 from filingtime.queries.collection_sql import COLLECT_HEADER_EVIDENCE
 from filingtime.queries.terms_sql import (
+    IS_FALLBACK,
     IS_GOOD_HEADER,
     IS_MISSING_TAG,
     IS_RETRYABLE,
@@ -19,6 +20,16 @@ AUDIT_UNAVAILABLE = f"""
 SELECT error, count(*) AS sampled_rows, count(DISTINCT accession_number) AS accessions
 FROM ({AUDIT_OUTCOMES}) WHERE NOT verifiable GROUP BY error"""
 
+AUDIT_BY_FILING_YEAR = f"""
+SELECT (SELECT year(min(filing_date))::INT FROM prior_release r WHERE r.accession_number = o.accession_number)
+        AS filing_year,
+    count(*) AS sampled_rows, count(is_error) AS verified_rows, count(*) FILTER ({IS_MISSING_TAG}) AS missing_tag_rows,
+    count(*) - count(retrieved_at) AS unattempted_rows,
+    sampled_rows - verified_rows - missing_tag_rows - unattempted_rows AS failed_rows,
+    count(*) FILTER (is_error) AS errors, count(*) FILTER ({IS_FALLBACK}) AS fallback_rows,
+    count(is_error) FILTER ({IS_FALLBACK}) AS verified_fallback_rows, verified_rows / sampled_rows AS verified_share
+FROM ({AUDIT_OUTCOMES}) o GROUP BY 1"""
+
 _COUNTS = "count(*) AS sampled_rows, count(is_error) AS verified_rows, count(nullif(is_error, false)) AS errors"
 
 AUDIT_BY_PROVENANCE = f"SELECT timestamp_provenance, {_COUNTS} FROM ({AUDIT_OUTCOMES}) GROUP BY timestamp_provenance"

@@ -52,6 +52,20 @@ def pending_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return blocks.pending_blocks(_blocks(data), data.block_attempts)
 
 
+def retry_pending_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The attempts made in continuing a stopped live collection, two per block at most."""
+    data = Dataset(spark, folder)
+    paths = map(data.path, ("prior_release", "raw_filings", "block_attempts", "live_responses"))
+    return collect.retry_pending_blocks(spark, *paths, data.output("retries"))
+
+
+def followup_header_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The unresolved filings with contradictory evidence or without a live match, written as a header queue."""
+    data = Dataset(spark, folder)
+    paths = map(data.path, ("raw_filings", "prior_release", "block_attempts"))
+    return collect.queue_followup_headers(spark, *paths, data.output("followups"), **data.evidence_paths)
+
+
 def header_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One request, with its address, per queued filing."""
     return headers.requests(Dataset(spark, folder).header_queue)

@@ -1,7 +1,7 @@
 """The results of ``collection`` in SQL."""
 
 from filingtime.queries.archive_sql import FILING_ARRAYS, JSON_OBJECT
-from filingtime.queries.resolution_sql import ANCHOR_FILINGS
+from filingtime.queries.resolution_sql import ANCHOR_FILINGS, RESOLUTION_STEPS
 from filingtime.queries.terms_sql import IS_FALLBACK, IS_GOOD_HEADER, IS_RETRYABLE, MISSING_TAG, clock, latest_attempts
 
 UNRESOLVED_BLOCKS = f"""
@@ -15,11 +15,11 @@ WANTED_BLOCK_ROWS = f"""
 SELECT source_file, cik, accession_number, acceptance_datetime AS zip_text
 FROM raw_filings SEMI JOIN ({UNRESOLVED_BLOCKS}) USING (source_file, cik) WHERE accession_number IS NOT NULL"""
 
-# Each block walks its own list of documents here, step by step.
+# Each of some blocks walks its own list of documents among some responses here, step by step.
 _LIVE_SEARCH = f"""
-WITH blocks AS ({UNRESOLVED_BLOCKS}), wanted AS ({WANTED_BLOCK_ROWS}),
+wanted AS (FROM ({WANTED_BLOCK_ROWS}) SEMI JOIN blocks USING (source_file)),
 stored AS (
-    SELECT DISTINCT ON (source_url) *, {JSON_OBJECT} AS doc FROM live_responses
+    SELECT DISTINCT ON (source_url) *, {JSON_OBJECT} AS doc FROM responses
     ORDER BY retrieved_at DESC, response_id DESC),
 documents AS (
     SELECT *, {FILING_ARRAYS} AS arrays, coalesce(arrays->>'$.accessionNumber[*]', []) AS accessions,
@@ -51,11 +51,13 @@ findings AS (
         ORDER BY step, if(step = 1, -position, position)) USING (source_file, accession_number))
 """
 
-COLLECT_LIVE_EVIDENCE = f"""{_LIVE_SEARCH}
+_EVERYTHING = f"WITH blocks AS ({UNRESOLVED_BLOCKS}), responses AS (FROM live_responses),"
+
+COLLECT_LIVE_EVIDENCE = f"""{_EVERYTHING}{_LIVE_SEARCH}
 SELECT source_url, accession_number, acceptance_datetime_text, retrieved_at, cik, zip_text, source_file
 FROM findings WHERE step IS NOT NULL"""
 
-LIVE_BLOCK_REPORT = f"""{_LIVE_SEARCH},
+_REPORT = f"""{_LIVE_SEARCH},
 tallies AS (
     SELECT source_file, count(step) AS matched_rows, count(accession_number) - count(step) AS missing_rows,
         coalesce(max(step), 1) AS deepest
@@ -63,6 +65,8 @@ tallies AS (
 SELECT source_file AS block_name, matched_rows, missing_rows, count(*) AS requests, max(failure) AS failure
 FROM tallies JOIN reachable USING (source_file) WHERE missing_rows > 0 OR step <= deepest GROUP BY ALL"""
 
+LIVE_BLOCK_REPORT = _EVERYTHING + _REPORT
+
 LATEST_BLOCK_ATTEMPTS = """
 SELECT DISTINCT ON (block_name) block_name, count(*) OVER (PARTITION BY block_name) AS attempts,
     retrieved_at, error, matched_rows, missing_rows, requests
@@ -73,6 +77,37 @@ SELECT source_file, cik, row_count, coalesce(attempts, 0) AS attempts, error AS
 FROM ({UNRESOLVED_BLOCKS}) LEFT JOIN ({LATEST_BLOCK_ATTEMPTS}) latest ON block_name = source_file
 WHERE block_name IS NULL OR latest.attempts < 2 AND error IS NOT NULL"""
 
+_FIRST_RESPONSES = """FROM live_responses
+    QUALIFY row_number() OVER (PARTITION BY source_url ORDER BY retrieved_at, response_id) <="""
+
+RETRY_PENDING_BLOCKS = f"""
+WITH pending AS ({PENDING_BLOCKS}),
+first_round AS (WITH blocks AS (SELECT source_file, cik FROM pending), responses AS ({_FIRST_RESPONSES} 1), {_REPORT}),
+second_round AS (
+    WITH blocks AS (
+        SELECT source_file, cik FROM pending JOIN first_round ON block_name = source_file
+        WHERE attempts = 0 AND failure IS NOT NULL),
+    responses AS ({_FIRST_RESPONSES} 2), {_REPORT})
+SELECT block_name, (attempts + turn)::INT AS attempt, matched_rows, missing_rows, requests, failure
+FROM (SELECT *, 1 AS turn FROM first_round UNION ALL SELECT *, 2 FROM second_round)
+JOIN pending ON block_name = source_file"""
+
+FOLLOWUP_HEADER_QUEUE = f"""{RESOLUTION_STEPS},
+asked AS (SELECT block_name FROM block_attempts UNION SELECT source_file FROM live_observations),
+disputed AS (
+    SELECT accession_number FROM rejections UNION SELECT accession_number FROM weighed WHERE vetoed
+    UNION SELECT accession_number FROM ledger GROUP BY ALL HAVING count(DISTINCT corrected_instant) > 1),
+flagged AS (
+    SELECT accession_number, min(cik) AS cik, count(*) AS row_count,
+        count(block_name) > 0 AND accession_number NOT IN (SELECT accession_number FROM live) AS missing_live_match,
+        accession_number IN (FROM disputed) AS conflicting_evidence,
+        accession_number IN (
+            SELECT accession_number FROM live SEMI JOIN version_evidence USING (version) ANTI JOIN rules USING (version)
+        ) AS contradicted_version
+    FROM raw_filings ANTI JOIN resolved USING (accession_number) LEFT JOIN asked ON block_name = source_file
+    WHERE accession_number IS NOT NULL GROUP BY accession_number)
+FROM flagged WHERE missing_live_match OR conflicting_evidence OR contradicted_version"""
+
 HEADER_REQUESTS = """
 SELECT accession_number, min(cik) AS cik,
     'https://www.filings.example/data/' || min(cik) || '/' || replace(accession_number, '-', '') || '/'

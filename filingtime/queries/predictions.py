@@ -1,29 +1,23 @@
-"""Estimates that say where to look for evidence next. Held-out quality is logged at level INFO."""
-
-import logging
+"""Estimates that say where to look for evidence next."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingtime.models import clock_zone, convention_shifts, header_availability
+from filingtime.models import convention_shifts
+from filingtime.plans import learn
 from filingtime.queries.dataset import Dataset
-from filingtime.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
 
 
 def learn_clock_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that each unresolved clock is UTC, with held-out resolved rows for comparison."""
-    scores = materialize(clock_zone.score_clock_zones(Dataset(spark, folder).prior), "zone-scores")
-    log.info("Clock zones, held out: %s", clock_zone.held_out_accuracy(scores).first().asDict())
-    return scores
+    """The chance that each unresolved or held-out clock is UTC, written beside the held-out accuracy."""
+    data = Dataset(spark, folder)
+    return learn.learn_clock_zone(spark, data.path("prior_release"), data.output("zone-model"))
 
 
 def learn_header_availability(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that each filing's header lacks the acceptance tag."""
+    """The chance that each filing's header lacks the acceptance tag, written beside the held-out error."""
     data = Dataset(spark, folder)
-    scores = materialize(header_availability.score_missing_tags(data.raw, data.headers), "tag-scores")
-    log.info("Missing tags, held out: %s", header_availability.held_out_error(scores).first().asDict())
-    return scores
+    raw, headers = data.path("raw_filings"), data.path("header_observations")
+    return learn.learn_header_availability(spark, raw, headers, data.output("tag-model"))
 
 
 def detect_convention_shifts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingtime.operators import changes, correction, gates
-from filingtime.plans import extract, publish, update
+from filingtime.operators import changes, correction, extraction, gates
+from filingtime.plans import extract, index, publish, update
 from filingtime.queries.dataset import Dataset
 from filingtime.relational import stack
 from filingtime.session import run_together
@@ -14,7 +14,7 @@ from filingtime.sources.bundles import export_bundle
 from filingtime.sources.inputs import read_filings
 from filingtime.sources.release_store import ReleaseStore
 from filingtime.sources.schemas import ROW_IDENTITY
-from filingtime.sources.tables import Fingerprint, read_table, write_fingerprinted
+from filingtime.sources.tables import Fingerprint, read_table, write_fingerprinted, write_table
 
 _FILING_TABLES = ("raw_filings", "trusted_snapshot", "prior_release")
 
@@ -85,6 +85,14 @@ def replay_release_chain(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def build_filing_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The release stored by filing year: each filing once, with its filers, tickers and established time."""
+    data = Dataset(spark, folder)
+    tickers = data.output("tickers")
+    write_table(extraction.tickers(data.documents), tickers)
+    return index.build_filing_index(spark, data.path("prior_release"), tickers, data.output("index"))
+
+
 def export_evidence_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Export the evidence logs and the previous release as a bundle, and return its manifest."""
     data = Dataset(spark, folder)

@@ -1,10 +1,18 @@
 """The results of ``releases`` in SQL."""
 
-from filingtime.queries.archive_sql import EXTRACT_ARCHIVE
+from filingtime.queries.archive_sql import EXTRACT_ARCHIVE, EXTRACT_TICKERS
 from filingtime.queries.bootstrap_sql import SEED_FIRST_RELEASE
 from filingtime.queries.collection_sql import COLLECT_HEADER_EVIDENCE, COLLECT_LIVE_EVIDENCE
 from filingtime.queries.resolution_sql import PROCESS_RELEASE
-from filingtime.queries.terms_sql import IS_GOOD_HEADER, SOURCE_CLOCK, clock, new_york, on_tables, zone_giving
+from filingtime.queries.terms_sql import (
+    IS_GOOD_HEADER,
+    IS_SUPPORTED,
+    SOURCE_CLOCK,
+    clock,
+    new_york,
+    on_tables,
+    zone_giving,
+)
 
 
 def _defects(table: str, time: str, is_raw: bool) -> str:
@@ -112,3 +120,19 @@ SELECT release_number, timestamp_provenance, timestamp_interpretation, count(*)
 FROM (SELECT 0 AS release_number, * FROM release_0
       UNION ALL SELECT 1, * FROM release_1 UNION ALL SELECT 2, * FROM release_2)
 GROUP BY ALL"""
+
+BUILD_FILING_INDEX = f"""
+WITH filings AS (
+    SELECT accession_number, min(filing_date) AS filing_date, min(form) AS form, count(*) AS appearances,
+        list_sort(list_distinct(list(cik))) AS filers,
+        list(DISTINCT acceptance_datetime) FILTER ({IS_SUPPORTED}) AS claims
+    FROM prior_release WHERE accession_number IS NOT NULL GROUP BY accession_number),
+symbols AS (
+    SELECT accession_number, string_agg(DISTINCT ticker, ',' ORDER BY ticker) AS tickers
+    FROM prior_release JOIN ({EXTRACT_TICKERS}) USING (cik) GROUP BY accession_number)
+SELECT accession_number, year(filing_date)::INT AS filing_year, filing_date, form, appearances,
+    nullif(array_to_string(filers, ','), '') AS ciks, tickers,
+    CASE WHEN claims IS NULL THEN 'unverified' WHEN len(claims) = 1 AND claims[1] IS NOT NULL THEN 'supported'
+         ELSE 'conflicting' END AS time_status,
+    if(time_status = 'supported', claims[1], NULL) AS accepted_at, {new_york("accepted_at")} AS local_clock
+FROM filings LEFT JOIN symbols USING (accession_number)"""

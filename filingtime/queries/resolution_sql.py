@@ -3,7 +3,7 @@
 from filingtime.queries.bootstrap_sql import BOOTSTRAP_STEPS
 from filingtime.queries.terms_sql import IS_GOOD_HEADER, IS_SUPPORTED, clock, exact_pairs, new_york, utc, zone_giving
 
-_STEPS = f"""{BOOTSTRAP_STEPS},
+RESOLUTION_STEPS = f"""{BOOTSTRAP_STEPS},
 live AS (
     SELECT DISTINCT source_url, retrieved_at, accession_number, {clock("acceptance_datetime_text")} AS clock,
         dense_rank() OVER (ORDER BY source_url, retrieved_at) AS version
@@ -51,7 +51,7 @@ tiers AS (
 resolved AS (SELECT accession_number, instants[1] AS corrected_instant, provenance FROM tiers WHERE len(instants) = 1)
 """
 
-PROCESS_RELEASE = f"""{_STEPS}
+PROCESS_RELEASE = f"""{RESOLUTION_STEPS}
 SELECT raw.* EXCLUDE (clock) REPLACE (coalesce(corrected_instant, {new_york("clock")}) AS acceptance_datetime),
     coalesce(provenance, if(length(raw.acceptance_datetime) > 0, 'unresolved_raw_as_eastern', 'raw_missing'))
         AS timestamp_provenance,
@@ -60,31 +60,33 @@ SELECT raw.* EXCLUDE (clock) REPLACE (coalesce(corrected_instant, {new_york("clo
         AS timestamp_interpretation
 FROM raw LEFT JOIN resolved USING (accession_number)"""
 
-LIVE_PAIRS = f"{_STEPS} FROM live_pairs"
-ANCHOR_FILINGS = f"{_STEPS} FROM anchors"
-KNOWN_INSTANTS = f"{_STEPS} FROM known"
-VERSION_PROPOSALS = f"{_STEPS} FROM proposals"
-EVIDENCE_LEDGER = f"{_STEPS} FROM ledger"
-RESOLVE_ACCESSIONS = f"{_STEPS} FROM resolved"
-VERSION_RULES = f"{_STEPS} SELECT source_url, retrieved_at, interpretation, evidence_count FROM rules"
-INFERRED_OVERRIDES = f"{_STEPS} SELECT accession_number, corrected_instant, source_url FROM weighed WHERE NOT vetoed"
+LIVE_PAIRS = f"{RESOLUTION_STEPS} FROM live_pairs"
+ANCHOR_FILINGS = f"{RESOLUTION_STEPS} FROM anchors"
+KNOWN_INSTANTS = f"{RESOLUTION_STEPS} FROM known"
+VERSION_PROPOSALS = f"{RESOLUTION_STEPS} FROM proposals"
+EVIDENCE_LEDGER = f"{RESOLUTION_STEPS} FROM ledger"
+RESOLVE_ACCESSIONS = f"{RESOLUTION_STEPS} FROM resolved"
+VERSION_RULES = f"{RESOLUTION_STEPS} SELECT source_url, retrieved_at, interpretation, evidence_count FROM rules"
 
-VERSION_EVIDENCE = f"""{_STEPS}
+INFERRED_OVERRIDES = f"""{RESOLUTION_STEPS}
+SELECT accession_number, corrected_instant, source_url FROM weighed WHERE NOT vetoed"""
+
+VERSION_EVIDENCE = f"""{RESOLUTION_STEPS}
 SELECT DISTINCT source_url, retrieved_at, accession_number, pass_number, interpretation FROM version_evidence"""
 
-HEADER_ANCHORS = f"""{_STEPS}
+HEADER_ANCHORS = f"""{RESOLUTION_STEPS}
 SELECT source_url, retrieved_at, accession_number, min(instant) AS header_first, max(instant) AS header_last
 FROM version_evidence WHERE pass_number = 2 GROUP BY ALL"""
 
-VETOED_INFERENCES = f"""{_STEPS}
+VETOED_INFERENCES = f"""{RESOLUTION_STEPS}
 SELECT accession_number, has_invalid_clock, proposals_differ, contradicts_known FROM weighed WHERE vetoed"""
 
-EVIDENCE_DISAGREEMENTS = f"""{_STEPS}
+EVIDENCE_DISAGREEMENTS = f"""{RESOLUTION_STEPS}
 SELECT accession_number, count(DISTINCT corrected_instant) AS instant_count,
     min(corrected_instant) AS least_instant, max(corrected_instant) AS greatest_instant
 FROM ledger GROUP BY accession_number HAVING least_instant < greatest_instant"""
 
-COVERAGE_SUMMARY = f"""{_STEPS},
+COVERAGE_SUMMARY = f"""{RESOLUTION_STEPS},
 marked AS (
     SELECT unnest(['bootstrap', 'final']) AS stage, acceptance_datetime,
         unnest([overrides.provenance IS NOT NULL, resolved.provenance IS NOT NULL]) AS covered
@@ -94,7 +96,7 @@ SELECT stage, count(covered) AS row_count, count(*) FILTER (covered) AS supporte
     count(*) FILTER (NOT covered AND acceptance_datetime <> '') AS blocking_rows, blocking_rows = 0 AS strict_passes
 FROM (SELECT unnest(['bootstrap', 'final']) AS stage) LEFT JOIN marked USING (stage) GROUP BY stage"""
 
-UNEXPLAINED_CLOCK_GAPS = f"""{_STEPS},
+UNEXPLAINED_CLOCK_GAPS = f"""{RESOLUTION_STEPS},
 pooled AS (
     SELECT accession_number, clock FROM raw WHERE accession_number IS NOT NULL
     UNION ALL SELECT accession_number, clock FROM live SEMI JOIN raw USING (accession_number))

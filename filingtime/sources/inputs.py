@@ -4,11 +4,19 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filingtime.errors import InputError
 from filingtime.sources import files, schemas
 from filingtime.sources.tables import read_table
 
+# For each type, a value that no log holds and that sorts after all that it does hold.
+_ABSENT = {
+    "string": "'\U0010ffff'",
+    "timestamp": "TIMESTAMP_LTZ '9999-12-31 23:59:59.999998Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999998'",
+}
+
 
 def read_filings(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of filings. Columns that are named like the source's JSON keys are renamed."""
@@ -63,6 +71,12 @@ def read_header_queue(spark: SparkSession, path: str) -> DataFrame:
     return queue.select(F.col("cik").try_cast("bigint"), F.col("accession_number").cast("string"))
 
 
+def read_block_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """Read the attempt log of a live collection."""
+    attempts = schemas.require(read_table(spark, path), schemas.BLOCK_ATTEMPTS, f"block attempts ({path})")
+    return attempts.select(*(F.col(name).cast(data_type) for name, data_type in schemas.BLOCK_ATTEMPTS.items()))
+
+
 def read_live_log(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """Read any number of files or folders of live observations as one log."""
     return _read_log(spark, patterns, schemas.LIVE_OBSERVATIONS, schemas.LIVE_EVIDENCE, "live observations")
@@ -88,5 +102,23 @@ def _read_log(
         if not files.matches_anything(spark, pattern):
             raise FileNotFoundError(f"No {role} match {pattern}")
         stored = spark.read.parquet(pattern, recursiveFileLookup=True)
-        schemas.require(stored, {name: columns[name] for name in needed}, f"{role} ({pattern})")
+        required = {name: columns[name] for name in needed}
+        schemas.require(stored, required, f"{role} ({pattern})")
+        if len(stored.inputFiles()) > 1 and (incomplete := _files_lacking(spark, pattern, required).first()):
+            raise InputError(f"Not usable as {role}: {incomplete.path} lacks {incomplete.lacking}")
     return spark.read.schema(schemas.ddl(columns)).parquet(*dict.fromkeys(patterns), recursiveFileLookup=True)
+
+
+def _files_lacking(spark: SparkSession, pattern: str, required: schemas.Columns) -> DataFrame:
+    """The ``path`` of each file that has rows but is ``lacking`` a required column.
+
+    Spark fills an absent column with its default value. Looking for that value reads little more
+    than the footers, whose statistics rule it out in every complete file.
+    """
+    schema = StructType.fromDDL(schemas.ddl(required))
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT[required[field.name]]}
+    absent = {name: f"{name} = {_ABSENT[data_type]}" for name, data_type in required.items()}
+    lacking = F.concat_ws(", ", *(F.when(F.expr(test), name) for name, test in absent.items()))
+    rows = spark.read.schema(schema).parquet(pattern, recursiveFileLookup=True).where(" OR ".join(absent.values()))
+    return rows.select(F.col("_metadata.file_path").alias("path"), lacking.alias("lacking"))

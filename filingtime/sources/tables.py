@@ -97,6 +97,13 @@ def write_checked(frame: DataFrame, path: str, expected_rows: int | None = None)
     return stored
 
 
+def write_partitioned(frame: DataFrame, path: str, column: str) -> DataFrame:
+    """Write a folder per value of ``column``, so that each can be read alone. The table appears only when whole."""
+    with files.staged(frame.sparkSession, path) as unfinished:
+        write_table(frame, unfinished, partition_by=[column])
+    return read_table(frame.sparkSession, path, schema=frame.schema).to(frame.schema.toNullable())
+
+
 def write_complete(frame: DataFrame, path: str, expected_rows: int | None = None) -> DataFrame:
     """``write_checked``, with the table appearing at ``path`` only once it has passed the check."""
     with files.staged(frame.sparkSession, path) as unfinished:
@@ -117,7 +124,12 @@ def write_fingerprinted(frame: DataFrame, path: str) -> Fingerprint:
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write CSV files with a header line to a free path and return the stored table."""
     frame.write.options(**_CSV_OPTIONS).csv(path, mode="errorifexists")
-    return frame.sparkSession.read.options(**_CSV_OPTIONS).csv(path, frame.schema, multiLine=True)
+    return read_csv(frame.sparkSession, path, frame.schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote; without a schema, as text."""
+    return spark.read.options(**_CSV_OPTIONS).csv(path, schema, multiLine=True)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.building import (
     filing_arrays,
     header_response,
     header_row,
+    not_objects,
     primary,
     raw_row,
     released_row,
@@ -95,6 +96,58 @@ def test_live_search_follows_history_until_something_fails(spark, live_inputs, t
     ]
 
 
+def test_wrongly_typed_references_are_not_followed(spark, live_inputs, tmp_path):
+    document = primary(3, filing_arrays())
+    document["filings"]["files"] = not_objects({"name": "CIK3-submissions-1.json"})
+    stored = {"CIK0000000003.json": document, "CIK3-submissions-1.json": filing_arrays(("gone", "x"))}
+    rows = [{"response_id": len(name), "source_url": LIVE_URL + name, "body": json.dumps(stored[name])} for name in stored]
+    responses = write(tmp_path / "mistyped.parquet", "live_responses", rows)
+    assert collect.collect_live_evidence(spark, *live_inputs[:2], responses, str(tmp_path / "live")).count() == 0
+
+
+def test_retries_search_only_pending_blocks_and_resume(spark, live_inputs, tmp_path, monkeypatch):
+    done, exhausted, failed_once, untried, unanswered = BLOCKS
+    future = FETCHED + timedelta(days=40_000)
+    earlier = [{"block_name": done}, *[{"block_name": exhausted, "error": "timeout"}] * 2]
+    earlier.append({"block_name": failed_once, "error": "timeout", "retrieved_at": future})
+    bodies = ["<html>", *(json.dumps(filing_arrays(("gone", text), ("unequal", text))) for text in ("second", "third"))]
+    stored = [(block, body) for block in (failed_once, untried) for body in bodies]
+    responses = [{"response_id": n, "source_url": LIVE_URL + name, "body": body} for n, (name, body) in enumerate(stored)]
+    arguments = (
+        *live_inputs[:2],
+        write(tmp_path / "attempts.parquet", "block_attempts", earlier),
+        write(tmp_path / "responses.parquet", "live_responses", responses),
+        str(tmp_path / "retries"),
+    )
+    stop_before(monkeypatch, collect.OBSERVATIONS)
+    with pytest.raises(KeyboardInterrupt):
+        collect.retry_pending_blocks(spark, *arguments)
+
+    monkeypatch.setattr(collect, "LiveSearch", None)
+    with pytest.raises(ResumeError, match="since"):
+        collect.retry_pending_blocks(spark, *arguments, since=date(2020, 1, 1), resume=True)
+    assert rows_of(collect.retry_pending_blocks(spark, *arguments, resume=True)) == [
+        (failed_once, 2, 0, 1, 1, "bad_json"),
+        (untried, 1, 0, 1, 1, "bad_json"),
+        (untried, 2, 1, 0, 1, None),
+        (unanswered, 1, 0, 1, 1, "no_response"),
+        (unanswered, 2, 0, 1, 1, "no_response"),
+    ]
+    found, latest = (spark.read.parquet(f"{tmp_path}/retries/{name}") for name in (collect.OBSERVATIONS, collect.RESULTS))
+    assert rows_of(found, "accession_number", "acceptance_datetime_text") == [("gone", "second")]
+    outcomes = [(2, "timeout"), (1, None), (2, "bad_json"), (2, None), (2, "no_response")]
+    assert [row[1:] for row in rows_of(latest, "block_name", "attempts", "error")] == outcomes
+
+
+@pytest.mark.parametrize("column", ["error", "acceptance_datetime"])
+def test_every_shard_of_a_log_needs_the_required_columns(spark, tmp_path, column):
+    complete = arrow_table("header_observations", [header_row("a", "2025-07-01T12:00")])
+    for name, shard in (("a", complete), ("b", complete.drop_columns(column)), ("c", complete)):
+        pq.write_table(shard, tmp_path / f"{name}.parquet")
+    with pytest.raises(InputError, match=f"b.parquet lacks {column}"):
+        read_header_log(spark, [str(tmp_path)])
+
+
 def test_live_collection_resumes_without_redoing_blocks(spark, live_inputs, tmp_path, monkeypatch):
     arguments = (spark, *live_inputs, str(tmp_path / "live"))
     stop_before(monkeypatch, collect.OBSERVATIONS)

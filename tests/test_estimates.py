@@ -1,5 +1,6 @@
 """Sketches against exact values, and models against simple rules on held-out rows."""
 
+import json
 import math
 import random
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ import pytest
 
 from filingtime.models import clock_zone, header_availability
 from filingtime.models.convention_shifts import convention_shifts
+from filingtime.plans import learn
 from filingtime.queries import predictions, reports, reports_sql
 from filingtime.queries.resolution_sql import PROCESS_RELEASE
 from filingtime.queries.terms_sql import IS_FALLBACK, IS_GOOD_HEADER, IS_MISSING_TAG, SOURCE_CLOCK
@@ -123,6 +125,17 @@ def test_missing_tag_model_is_as_good_as_the_share_of_the_year(spark):
     assert report["mean_squared_error"] < baseline + 0.002
 
 
+def test_learners_write_their_held_out_quality_beside_the_scores(spark, tmp_path):
+    prior, raw, headers = (
+        f"{dataset_folder('sf0.01')}/{name}.parquet" for name in ("prior_release", "raw_filings", "header_observations")
+    )
+    zones = learn.learn_clock_zone(spark, prior, f"{tmp_path}/zones")
+    tags = learn.learn_header_availability(spark, raw, headers, f"{tmp_path}/tags")
+    measured = {"zones": clock_zone.held_out_accuracy(zones), "tags": header_availability.held_out_error(tags)}
+    for name, report in measured.items():
+        assert json.loads((tmp_path / name / learn.REPORT).read_text()) == pytest.approx(report.first().asDict())
+
+
 def test_planted_shifts_are_found_and_steady_companies_left_alone(spark):
     """Companies 1 to 10 change to UTC, 11 to 20 there and back, and the rest keep a zone but for strays."""
     chance, start, rows = random.Random(2), date(2020, 1, 1), []

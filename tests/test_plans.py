@@ -1,20 +1,23 @@
 """Properties of the physical plans that small data would never show by itself."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
+from statistics import median
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingtime.operators import extraction, headers
+from filingtime.operators import documents, enrichment, extraction, headers, live_search
 from filingtime.operators.bootstrap import with_bootstrap
 from filingtime.operators.facts import filing_facts
 from filingtime.queries import collection
 from filingtime.queries.dataset import Dataset
 from filingtime.relational import count_copies, expand_copies, lookup, salted_lookup, with_previous
 from filingtime.sources import schemas
+from filingtime.sources.scratch import materialize
 from filingtime.sources.tables import Fingerprint, small_table
 from tests.building import FETCHED, rows_of
 from tests.comparing import dataset_folder
@@ -125,10 +128,43 @@ def test_cutoff_and_labels_reach_the_scan(spark, data, explain):
     assert "GreaterThanOrEqual(acceptance_datetime" in pushed and "In(timestamp_provenance" in pushed
 
 
-def test_attempt_limit_applies_before_the_shuffle(spark, data, explain):
+def test_attempt_limit_applies_before_the_shuffle_and_reads_no_body(data, explain):
+    plan = explain(headers.first_responses(headers.targets(data.header_queue), data.header_responses, 2))
+    assert re.search(r"WindowGroupLimit.*Partial", plan) and "body" not in plan
+
+
+def test_only_chosen_responses_are_ranked_and_parsed(spark, data, explain):
+    """A plan is printed from its last step down to its first."""
     nothing = small_table(spark, [], schemas.ddl(headers.ATTEMPT_LOG))
     attempts = headers.next_attempts(headers.targets(data.header_queue), data.header_responses, nothing, F.lit("x"))
-    assert re.search(r"WindowGroupLimit.*Partial", explain(attempts))
+    chosen = materialize(live_search.answering_responses(data.live_responses).select("response_id"), "ids")
+    for parsed in (attempts, live_search.read_documents(data.live_responses, chosen)):
+        above, below = explain(parsed).split("BroadcastHashJoin")
+        assert re.search("sha2|from_json", above) and not re.search("sha2|from_json|Window|hashpartitioning", below)
+
+
+def test_a_member_that_a_third_of_all_companies_list_is_exploded_by_many_tasks(spark):
+    listed = "if(id % 3 = 0, 0, id)"
+    primaries = spark.range(3000).selectExpr(
+        "concat('CIK', id, '.json') AS member_name",
+        f"""to_json(named_struct('cik', id, 'filings', named_struct('recent', map('form', array('4')),
+            'files', array(map('name', concat('CIK', {listed}, '-submissions-1.json')))))) AS body""",
+    )
+    histories = spark.range(3000).selectExpr(
+        "concat('CIK', id, '-submissions-1.json') AS member_name", "to_json(map('size', sequence(1, 100))) AS body"
+    )
+    stored = materialize(documents.parse_members(primaries.union(histories)), "documents")
+    with settings(spark, SMALL_LIMITS):
+        linked = documents.linked_contributions(documents.history_links(stored), stored, "filing_arrays", "filing_rows")
+        tasks = Counter(extraction.filings(linked).select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    assert tasks.total() == 300_000 and max(tasks.values()) < 3 * median(tasks.values())
+
+
+def test_an_open_ended_name_is_indexed_only_for_years_with_filings(spark):
+    schema = "cik long, former_name string, valid_from date, valid_to date"
+    names = small_table(spark, [(1, "Old", date(2000, 1, 1), date(9999, 12, 31))], schema)
+    years = small_table(spark, [(1, 1999), (1, 2005), (2, 2006)], "cik long, year int")
+    assert rows_of(enrichment.names_by_year(names, years), "cik", "year") == [(1, 2005)]
 
 
 def test_previous_value_is_found_within_and_across_days(spark):

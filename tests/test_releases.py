@@ -13,7 +13,7 @@ from filingtime.errors import CandidateRefused, InputError, ResumeError, Verific
 from filingtime.operators import gates
 from filingtime.plans import audit, correct, extract, publish, stage, update
 from filingtime.queries.dataset import Dataset
-from filingtime.sources import files
+from filingtime.sources import files, lineage
 from filingtime.sources.release_store import ReleaseStore
 from filingtime.sources.tables import Fingerprint
 from tests.building import frame, header_response, header_row, raw_row, released_row, rows_of, utc, write
@@ -108,6 +108,54 @@ def test_gate_names_each_failed_check(spark):
     }
 
 
+@pytest.fixture
+def staged(spark, tmp_path):
+    """A release of one table, and a function that verifies it with some changes to its manifest."""
+    spark.range(3).coalesce(1).write.parquet(f"{tmp_path}/filings.parquet")
+    checksum = lineage.checksums(spark, {"filings": f"{tmp_path}/filings.parquet"})["filings"]._asdict()
+    entries = [{"asset": name, "name": f"{name}.parquet", "optional": name != "filings"} for name in ("filings", "extra")]
+
+    def verify(changes: dict, **options) -> list[tuple]:
+        listed = [entries[0] | checksum | changes, entries[1] | checksum]
+        manifest = {"manifest_version": 1, "version": "2026-05-16", "files": listed} | changes
+        (tmp_path / stage.MANIFEST).write_text(json.dumps(manifest))
+        return rows_of(stage.verify_staged_release(spark, str(tmp_path), **options), "status", "row_count", "passed")
+
+    return verify
+
+
+def test_verification_notices_one_changed_byte_and_changes_nothing(staged, tmp_path):
+    assert staged({}, skip_optional=True) == [("ok", 3, True), ("skipped", None, True)]
+    part = next(tmp_path.glob("filings.parquet/part-*"))
+    part.write_bytes(b"X" + part.read_bytes()[1:])
+    before = set(tmp_path.rglob("*"))
+    assert staged({}) == [("checksum_mismatch", None, False), ("missing", None, False)]
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_invalid_manifests(staged):
+    faults = {
+        "manifest_version": [2, None],
+        "version": ["latest", "../v1", 7],
+        "name": ["../filings.parquet", "manifest.json", "extra.parquet", "*"],
+        "asset": ["other"],
+        "optional": [True],
+        "size_bytes": [0, "12"],
+        "sha256": ["abc", None],
+    }
+    for key, values in faults.items():
+        for value in values:
+            assert staged({key: value}) == [("invalid_manifest", None, False)] * 2
+
+
+def test_large_files_are_streamed_to_the_same_checksum(spark, tmp_path, monkeypatch):
+    (tmp_path / "small").write_bytes(b"a" * 10)
+    (tmp_path / "large one").write_bytes(b"b" * 1000)
+    whole = lineage.checksums(spark, {"table": str(tmp_path)})
+    monkeypatch.setattr(lineage, "WHOLE_FILE_BYTES", 100)
+    assert lineage.checksums(spark, {"table": str(tmp_path)}) == whole
+
+
 def test_staging_an_audited_candidate(spark, tmp_path):
     data = Dataset(spark, dataset_folder("sf0.001"))
     snapshot = extract.extract_archive(spark, data.path("archive_members"), f"{tmp_path}/snapshot")
@@ -134,7 +182,7 @@ def test_staging_an_audited_candidate(spark, tmp_path):
     shutil.copytree(tmp_path / "staged", tmp_path / "copy", ignore=shutil.ignore_patterns("tickers.parquet"))
     release_of(tmp_path / "copy" / "filings.parquet" / "extra.parquet", 1)
     findings = stage.verify_staged_release(spark, f"{tmp_path}/copy").where("status <> 'ok'")
-    assert rows_of(findings) == [("filings", False, "altered"), ("tickers", True, "missing")]
+    assert [row[:3] for row in rows_of(findings)] == [("filings", False, "size_mismatch"), ("tickers", True, "missing")]
 
     with pytest.raises(FileExistsError):
         staging(candidate.path(), "staged")
