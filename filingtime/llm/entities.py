@@ -26,7 +26,7 @@ _COUNTRY_CODE = r"^\+(?:[17]|\d{2,3}(?=\D)|\d\d)"
 
 
 def has_entities(text: Column) -> Column:
-    """Whether ``mention_pattern`` will match in a text; false for null."""
+    """Whether ``mention_pattern`` can match in a text; false for null."""
     return F.coalesce(text.rlike(f"{_OPENS}(?:{_STRUCTURED}|{_PERSON}){_CLOSES}"), F.lit(False))
 
 

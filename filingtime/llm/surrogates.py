@@ -51,9 +51,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         spelled = F.struct("position", entities.spell_like(mention, kind, F.col("surrogate")).alias("text"))
         by_row = lookup(mentions, vault, ["kind", "value"]).groupBy("row")
         replacements = materialize(by_row.agg(F.sort_array(F.collect_list(spelled)).text.alias("new")), "surrogates")
-    pieces = F.zip_with(F.split("doc.text", F.col("pattern")), "new", lambda gap, new: F.concat_ws("", gap, new))
-    rewritten = F.col("doc").withField("text", F.array_join(pieces, "")).withField("n_replaced", F.size("new"))
-    changed = holders.join(replacements, "row").select(rewritten.alias("doc")).select("doc.*")
+    new = F.coalesce("new", F.array())
+    pieces = F.zip_with(F.split("doc.text", F.col("pattern")), new, lambda gap, one: F.concat_ws("", gap, one))
+    rewritten = F.col("doc").withField("text", F.array_join(pieces, "")).withField("n_replaced", F.size(new))
+    changed = holders.join(replacements, "row", "left").select(rewritten.alias("doc")).select("doc.*")
     return docs.where(~affected).unionByName(changed)
 
 

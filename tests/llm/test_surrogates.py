@@ -62,6 +62,7 @@ def test_a_crowded_format_stays_one_to_one_and_avoids_real_values(spark):
 
 def test_other_texts_and_columns_stay_as_they_are(spark, capsys):
     harmless = [(1, "Version 1.2.3.4.5 of 2024-01-15 cost 1,234.56 in New York, pages 998-1024; a@b; 300.1.2.3")]
+    harmless.append((2, "Prof. Dr"))
     long_text = f"{ODD_ROWS[-1][1]} " + "mail a@example.org " * 2000
     docs = corpus(spark, [*harmless, *ODD_ROWS, (None, long_text), (None, long_text)])
     result = replace_personal_data(docs, KEY)
