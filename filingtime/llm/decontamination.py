@@ -31,7 +31,9 @@ _MAX_SIEVE_BYTES = 32 << 20
 _COMMON_SEED_ITEMS = 16
 _ITEMS_PER_ROW = 256
 _TILE = pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")])
-_TILED = pa.schema({"key": pa.string(), "item": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
+_TILED = pa.schema(
+    {"doc_id": pa.int64(), "key": pa.string(), "item": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)}
+)
 
 
 def find_leaks(
@@ -39,13 +41,13 @@ def find_leaks(
 ) -> DataFrame:
     """The pairs of document and ``benchmark`` item whose tiles cover at least ``threshold`` of the item's words.
 
-    Returns ``key`` (see ``document_key``), ``item_id``, ``coverage`` and ``tiles``, counted in words.
+    Returns ``doc_id``, its ``document_key``, ``item_id``, ``coverage`` and ``tiles``, counted in words.
     Null and empty texts, and those under ``min_match`` words, match nothing on either side. Texts
     count whole, repeated rows give one pair, and other columns are ignored.
     """
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be at least 1, and threshold above 0 and at most 1")
-    texts = docs.select(document_key().alias("key"), text_bytes().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), text_bytes().alias("text"))
     listed = benchmark.select("item_id", F.xxhash64(text_bytes()).alias("item"), text_bytes().alias("text"))
     with Workspace(docs.sparkSession) as work:
         items = work.store(listed.select("item", "text").distinct())
@@ -58,7 +60,7 @@ def find_leaks(
             partial(_tile_pairs, min_match=min_match), from_arrow_schema(_TILED)
         )
         leaks = lookup(tiled.where(F.col("coverage") >= threshold), listed.select("item", "item_id").distinct(), "item")
-        return materialize(leaks.select("key", "item_id", "coverage", "tiles"), "leaks")
+        return materialize(leaks.select("doc_id", "key", "item_id", "coverage", "tiles"), "leaks")
 
 
 def flag_contaminated(
@@ -156,11 +158,12 @@ def _tile_pairs(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[p
     splitter, hasher = WordSplitter(), KarpRabin()
     for batch in small_batches(batches, "text"):
         rows = []
-        for key, text, items in zip(batch["key"].to_pylist(), decoded(batch["text"]), batch["items"]):
+        names = batch.select(["doc_id", "key"]).to_pylist()
+        for name, text, items in zip(names, decoded(batch["text"]), batch["items"]):
             words = splitter.split([text, *decoded(items.values.field("text"))])
             document, *tests = np.split(words.hashes, offsets_of(np.bincount(words.owners))[1:-1])
             for item, test in zip(items.values.field("item").to_pylist(), tests, strict=True):
                 tiles = greedy_tiles(test, document, min_match, hasher)
                 coverage = sum(length for _, _, length in tiles) / len(test)
-                rows.append({"key": key, "item": item, "coverage": coverage, "tiles": tiles})
+                rows.append(name | {"item": item, "coverage": coverage, "tiles": tiles})
         yield pa.RecordBatch.from_pylist(rows, _TILED)

@@ -170,7 +170,7 @@ def _measure(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words inside three-word windows that occur twice. Sorting puts such windows side by side."""
+    """The number of words inside three-word windows that occur twice, found by sorting their 64-bit hashes."""
     windows = F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
         lambda at: F.struct(F.xxhash64(words[at], words[at + 1], words[at + 2]).alias("hash"), at.alias("at")),

@@ -1,6 +1,5 @@
 """Greedy string tiling against the cubic textbook version. The benchmark items are made up."""
 
-import re
 from itertools import product
 
 import numpy as np
@@ -86,8 +85,7 @@ def test_a_phrase_of_all_items_loses_no_pair(spark):
         covered = sum(tile[2] for tile in plain_tiles(item.split(), text.split(), 4))
         expected += [(doc_id, item_id, covered / 24)] * (covered >= 12)
     leaks = decontamination.find_leaks(corpus(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
-    found = [(int(re.match(r"\d+", key)[0]), *rest) for key, *rest in rows_of(leaks, "key", "item_id", "coverage")]
-    assert sorted(found) == expected and len(expected) == 12
+    assert rows_of(leaks, "doc_id", "item_id", "coverage") == expected and len(expected) == 12
 
 
 @pytest.mark.parametrize("docs, items", [([], [(1, prose(9, 1))]), ([(1, prose(9, 1))], [])])
