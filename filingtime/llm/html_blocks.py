@@ -88,7 +88,8 @@ class Page:
         """The page's blocks, joined by empty lines, without the ``template`` subtrees and the marked frame.
 
         Of what is left, a marked article is taken whole: the one with the headline, if there are
-        several. Otherwise it is the main element or else the page, less blocks that are mostly links.
+        several. Otherwise blocks that are mostly links go, as do all outside a main element, and the
+        article is the least part of the page that holds its headline and most of its text.
         """
         for element in self._elements:
             is_frame = element.role == _FRAME or element.role == _LIKELY_FRAME and not element.holds_headline
@@ -99,7 +100,26 @@ class Page:
             articles = {article for article in articles if article.holds_headline} or articles
             return "\n\n".join(text for element, text, _ in blocks if element.article in articles)
         blocks = [block for block in blocks if block[0].in_main] or blocks
-        return "\n\n".join(text for element, text, is_links in blocks if element.tag == "h1" or not is_links)
+        prose = [(element, text) for element, text, is_links in blocks if element.tag == "h1" or not is_links]
+        region = self._around_headline(prose)
+        return "\n\n".join(text for element, text in prose if not region or element in region)
+
+    def _around_headline(self, blocks: list[tuple[_Element, str]]) -> set[_Element]:
+        """The innermost subtree with a headline, several blocks and over half the text; empty if there is none."""
+        characters, counts = Counter(), Counter(element for element, _ in blocks)
+        for element, text in blocks:
+            characters[element] += len(text)
+        half, region = characters.total() / 2, set()
+        for element in reversed(self._elements):
+            if element.holds_headline and counts[element] > 1 and characters[element] > half:
+                region.add(element)
+                break
+            characters[element.parent] += characters[element]
+            counts[element.parent] += counts[element]
+        for element in self._elements:
+            if element.parent in region:
+                region.add(element)
+        return region
 
     def _add_text(self, text: str) -> None:
         if "&" in text:

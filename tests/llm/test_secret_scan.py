@@ -32,7 +32,8 @@ def plain_spans(text: str | None) -> list[str]:
 
 def test_pattern_spans_count_code_points(spark):
     chance = random.Random(1)
-    parts = ["token", "Api_Key", "PASSWD", "ſecret", "=", ": ", '"', "'", " ", "\n", "🙂", "é", "abc", HEX, HEX[:12], ACCESS]
+    parts = ["token", "Api_Key", "PASSWD", "ſecret", "=", ": ", '"', "'", " ", "\n", "🙂", "é", "abc", HEX[:12], HEX]
+    parts += [ACCESS, ACCESS[:10]]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(300)]
     texts += ["token: token: abcdefg", f"secret={HEX}", ACCESS[:19], HEX[:23], f"é token={HEX} " * 3000]
     rows = [*enumerate(texts), *ODD_ROWS]

@@ -22,11 +22,13 @@ def extracted(spark, rows: list[tuple]) -> list[tuple]:
         ("<p>a <b>b</b>c<br>d\n\t e</p><p>&lt;&amp;amp;&#233;&#x1F642;&nbsp;x", ["a bc d e", "<&amp;é🙂 x"]),
         ('<title>t</title><script>a="</p>"</script><STYLE>p{}</STYLE><!-- <p>no --><p title="a>b">1 < 2', ["1 < 2"]),
         ("<nav>m</nav><header>h</header><div class='x ad-slot'>a</div><p>text<form>f</form><footer>f", ["text"]),
-        ("<p>out<article><header><h1>T</h1></header><p><b>one<p>two<section id=comments>c</article>", ["T", "one", "two"]),
+        ("<p>out<article><header><h1>T</h1></header><p><b>1<p>2<section id=comments>c</article>", ["T", "1", "2"]),
         ("<article>teaser</article><article><h1>T</h1><a href=x>link</a></article>", ["T", "link"]),
         ("<form><div class=with-sidebar><h1>T</h1>body<div class=sidebar>s</div></div></form>", ["T", "body"]),
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><ul><li>one<li>two</ul>", ["one", "two"]),
         ("<p>a<span hidden>b<span>c</span>d</span>e<button>f</p><p>g</div></p>", ["ae", "g"]),
+        ("<div>Buy now</div><div><div><h1>T</h1></div><p>The whole story</div><p>Nice!", ["T", "The whole story"]),
+        ("<div><h1>A long headline</h1></div><p>Short", ["A long headline", "Short"]),
         ("x<main>in</main><table><tr><td>a<td>b</table>", ["in"]),
         ("<p>cut <a href='", ["cut"]),
         ("&#" + "9" * 5000, ["\N{REPLACEMENT CHARACTER}"]),
