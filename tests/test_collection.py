@@ -57,14 +57,18 @@ FOUND = [
 ]
 
 
+def live_responses(named_documents) -> list[dict]:
+    return [
+        {"response_id": number, "source_url": LIVE_URL + name, "body": json.dumps(document)}
+        for number, (name, document) in enumerate(named_documents)
+    ]
+
+
 @pytest.fixture
 def live_inputs(tmp_path) -> list[str]:
     raw = [raw_row(one, "", cik=cik, source_file=block) for block, (cik, filings) in BLOCKS.items() for one in filings]
     release = [released_row("x", FETCHED, "unresolved_raw_as_eastern", source_file=block) for block in BLOCKS]
-    responses = [
-        {"response_id": number, "source_url": LIVE_URL + name, "body": json.dumps(document)}
-        for number, (name, document) in enumerate(DOCUMENTS.items())
-    ]
+    responses = live_responses(DOCUMENTS.items())
     superseded = {"response_id": 99, "retrieved_at": FETCHED - timedelta(days=1), "error": "timeout"}
     tables = {"prior_release": release, "raw_filings": raw, "live_responses": [*responses, superseded]}
     return [write(tmp_path / f"{name}.parquet", name, rows) for name, rows in tables.items()]
@@ -100,8 +104,7 @@ def test_wrongly_typed_references_are_not_followed(spark, live_inputs, tmp_path)
     document = primary(3, filing_arrays())
     document["filings"]["files"] = not_objects({"name": "CIK3-submissions-1.json"})
     stored = {"CIK0000000003.json": document, "CIK3-submissions-1.json": filing_arrays(("gone", "x"))}
-    rows = [{"response_id": len(name), "source_url": LIVE_URL + name, "body": json.dumps(stored[name])} for name in stored]
-    responses = write(tmp_path / "mistyped.parquet", "live_responses", rows)
+    responses = write(tmp_path / "mistyped.parquet", "live_responses", live_responses(stored.items()))
     assert collect.collect_live_evidence(spark, *live_inputs[:2], responses, str(tmp_path / "live")).count() == 0
 
 
@@ -110,9 +113,8 @@ def test_retries_search_only_pending_blocks_and_resume(spark, live_inputs, tmp_p
     future = FETCHED + timedelta(days=40_000)
     earlier = [{"block_name": done}, *[{"block_name": exhausted, "error": "timeout"}] * 2]
     earlier.append({"block_name": failed_once, "error": "timeout", "retrieved_at": future})
-    bodies = ["<html>", *(json.dumps(filing_arrays(("gone", text), ("unequal", text))) for text in ("second", "third"))]
-    stored = [(block, body) for block in (failed_once, untried) for body in bodies]
-    responses = [{"response_id": n, "source_url": LIVE_URL + name, "body": body} for n, (name, body) in enumerate(stored)]
+    documents = ["no object", *(filing_arrays(("gone", text), ("unequal", text)) for text in ("second", "third"))]
+    responses = live_responses((block, document) for block in (failed_once, untried) for document in documents)
     arguments = (
         *live_inputs[:2],
         write(tmp_path / "attempts.parquet", "block_attempts", earlier),
@@ -133,7 +135,7 @@ def test_retries_search_only_pending_blocks_and_resume(spark, live_inputs, tmp_p
         (unanswered, 1, 0, 1, 1, "no_response"),
         (unanswered, 2, 0, 1, 1, "no_response"),
     ]
-    found, latest = (spark.read.parquet(f"{tmp_path}/retries/{name}") for name in (collect.OBSERVATIONS, collect.RESULTS))
+    found, latest = (spark.read.parquet(f"{arguments[-1]}/{name}") for name in (collect.OBSERVATIONS, collect.RESULTS))
     assert rows_of(found, "accession_number", "acceptance_datetime_text") == [("gone", "second")]
     outcomes = [(2, "timeout"), (1, None), (2, "bad_json"), (2, None), (2, "no_response")]
     assert [row[1:] for row in rows_of(latest, "block_name", "attempts", "error")] == outcomes

@@ -113,7 +113,7 @@ def staged(spark, tmp_path):
     """A release of one table, and a function that verifies it with some changes to its manifest."""
     spark.range(3).coalesce(1).write.parquet(f"{tmp_path}/filings.parquet")
     checksum = lineage.checksums(spark, {"filings": f"{tmp_path}/filings.parquet"})["filings"]._asdict()
-    entries = [{"asset": name, "name": f"{name}.parquet", "optional": name != "filings"} for name in ("filings", "extra")]
+    entries = [{"asset": name, "name": f"{name}.parquet", "optional": name == "extra"} for name in ("filings", "extra")]
 
     def verify(changes: dict, **options) -> list[tuple]:
         listed = [entries[0] | checksum | changes, entries[1] | checksum]

@@ -39,7 +39,8 @@ def given(spark, tmp_path):
 def test_archive_reports(given):
     held, miscounted, broken, absent, unlisted = (f"CIK1-submissions-{number}.json" for number in range(5))
     old_name = {"name": "Old", "from": "2001-02-03T23:00:00Z", "to": "2001-02-30"}
-    document = primary(1, {"size": ["12", "x", "1.5", None], "isXBRL": ["yes", ""]}, formerNames=[old_name] * 2 + [None])
+    arrays = {"size": ["12", "x", "1.5", None], "isXBRL": ["yes", ""]}
+    document = primary(1, arrays, formerNames=[old_name, old_name, None])
     counts = [(held, "1"), (held, 9), (miscounted, None), (broken, 1), (absent, 1), (None, 1)]
     document["filings"]["files"] = [{"name": name, "filingCount": count} for name, count in counts]
     histories = {held: {"late": [1], "size": ["x"]}, miscounted: {}, broken: "{", unlisted: {"unseen": [1, 2]}}
@@ -108,8 +109,11 @@ def test_bootstrap_reports(given):
         ("off", NOON, 1, 0, "live_pair", "live_pair", "off", True),
         ("torn", NOON, 1, 1, "sgml", "sgml", "torn", False),
     ]
-    checks = result("prior_clock_checks", "accession_number", "raw_clock", "utc_matches", "eastern_matches")
-    assert checks == [*[("kept", NOON_CLOCK, False, True)] * 3, ("off", None, False, False), ("off", later, True, False)]
+    assert result("prior_clock_checks", "accession_number", "raw_clock", "utc_matches", "eastern_matches") == [
+        *[("kept", NOON_CLOCK, False, True)] * 3,
+        ("off", None, False, False),
+        ("off", later, True, False),
+    ]
     compared = ("accession_number", "provenance", "prospective_instant", "reference_instant", "reference_provenance")
     assert result("prior_comparison", *compared) == [
         (None, None, NOON, None, None),
@@ -343,6 +347,7 @@ def test_reports_that_join_the_company_tables(given):
         return released_row(accession, instant, label, **fields)
 
     opening, june, july = utc("2025-07-01T13:30"), date(2010, 6, 30), date(2010, 7, 1)
+    saturday = utc("2025-07-05T15:00")
     result = given(
         archive_members=[member(FIRST, company), member(SECOND, primary(10, {}, tickers=["Y", "X"]))],
         prior_release=[
@@ -350,7 +355,7 @@ def test_reports_that_join_the_company_tables(given):
             *(report("a", NOON, july, FALLBACK, cik=cik) for cik in (10, 2, None)),
             report("b", opening - timedelta(seconds=1), july),
             report("b", None, None),
-            report("c", utc("2025-07-05T15:00"), date(1999, 1, 1)),
+            report("c", saturday, date(1999, 1, 1)),
             report("d", NOON, None, FALLBACK, cik=None),
         ],
     )
@@ -367,6 +372,6 @@ def test_reports_that_join_the_company_tables(given):
     assert result("build_filing_index") == [
         ("a", 2010, june, "8-K", 5, "1,2,10", "X,Y,Z", "supported", opening, datetime(2025, 7, 1, 9, 30)),
         ("b", 2010, july, "8-K", 2, "1", "Y,Z", "conflicting", None, None),
-        ("c", 1999, date(1999, 1, 1), "8-K", 1, "1", "Y,Z", "supported", utc("2025-07-05T15:00"), NOON_CLOCK + 95 * HOUR),
+        ("c", 1999, date(1999, 1, 1), "8-K", 1, "1", "Y,Z", "supported", saturday, datetime(2025, 7, 5, 11)),
         ("d", None, None, "8-K", 1, None, None, "unverified", None, None),
     ]
