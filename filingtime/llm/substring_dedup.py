@@ -4,10 +4,11 @@ The task is that of Lee et al., "Deduplicating Training Data Makes Language Mode
 but no array spans the corpus. Texts are cut into segments whose anchors send equal windows to the
 same shard (``segments.py``), and each shard gets its own suffix array (``suffix_array.py``).
 
-Three steps keep shards small without losing a match. A segment whose anchor occurs nowhere else
-enters none. Equal segments, told by a 128-bit hash, enter once with their number of copies. The
-segments of an anchor that would overfill a shard are cut again with longer anchors, at last as long
-as the window, where an anchor has a single text.
+Four steps keep shards small without losing a match. A segment whose anchor occurs nowhere else
+enters none. Equal segments, told by a 128-bit hash, enter once with their number of copies. Anchors
+that are neighbours in one text share a shard, in which their segments are spliced together again.
+And the segments of an anchor that would overfill a shard are cut anew with longer anchors, at last
+as long as the window, where an anchor has a single text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,12 +24,17 @@ from filingtime.llm.batches import offsets_of, small_batches, whole_groups
 from filingtime.llm.columns import document_key, merged_spans, replace_runs, text_bytes
 from filingtime.llm.segments import cut_segments
 from filingtime.llm.suffix_array import permuted_common_prefixes, suffix_array
-from filingtime.relational import lookup, stack
+from filingtime.relational import lookup
 from filingtime.sources.scratch import Workspace, materialize
 
 WINDOW_BYTES = 200
 SHARD_BYTES = 1 << 20
 
+# The anchors first seen in a stretch of so many windows' length, some fifty, share a shard,
+# unless their segments take more than this part of one.
+_STRETCH_WINDOWS = 20
+_SHARING_LIMIT = 1 / 64
+
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove each byte inside ``window`` bytes that also start elsewhere, in the same text or another.
@@ -68,24 +74,20 @@ def _repeated_spans(
     """``(key, start, end)`` of the repeated windows in texts given as ``(key, data, copies)``."""
     anchor_bytes, *longer = anchor_lengths
     places = _shared_segments(work, texts, window, anchor_bytes)
-    segments = work.store(_distinct_segments(places, texts))
-    found = []
-    if longer:
-        sizes = segments.groupBy("anchor").agg(F.sum("length").alias("bytes"))
-        crowded, count = work.store_counted(sizes.where(F.col("bytes") > shard_bytes))
-        if count:
-            again = lookup(segments, crowded, "anchor", "left_semi").selectExpr("digest AS key", "data", "copies")
-            deeper = _repeated_spans(work, work.store(again.repartition("key")), window, longer, shard_bytes)
-            found.append(deeper.withColumnRenamed("key", "digest"))
-            segments = lookup(segments, crowded, "anchor", "left_anti")
+    routed = _route(work, places, window, shard_bytes)
+    crowded = f"anchor_size > {shard_bytes}" if longer else "false"
+    segments, left_over = work.store_counted(_with_data(routed, texts), where=crowded)
     spans = (
-        segments.repartition("anchor")
-        .sortWithinPartitions("anchor")
+        segments.where(f"NOT {crowded}")
+        .select("shard", "origin", "at", "length", "digest", "copies", "data")
+        .repartition("shard")
+        .sortWithinPartitions("shard", "origin", "at")
         .mapInArrow(partial(_search_shards, window=window, size=shard_bytes), "digest binary, start int, end int")
     )
-    return lookup(places, stack([spans, *found]), "digest", "inner").selectExpr(
-        "key", "at + start AS start", "at + end AS end"
-    )
+    if left_over:
+        again = work.store(segments.where(crowded).selectExpr("digest AS key", "data", "copies"))
+        spans = spans.union(_repeated_spans(work, again, window, longer, shard_bytes))
+    return lookup(places, spans, "digest", "inner").selectExpr("key", "at + start AS start", "at + end AS end")
 
 
 def _shared_segments(work: Workspace, texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -99,18 +101,28 @@ def _shared_segments(work: Workspace, texts: DataFrame, window: int, anchor_byte
     return kept
 
 
-def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct segment with its ``copies`` and its ``data``, which is read from one of its places."""
-    distinct = places.groupBy("digest", "anchor", "length").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "at")).alias("place")
+def _route(work: Workspace, places: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Each distinct segment with its ``copies``, its least ``place``, and its anchor's ``shard`` and size."""
+    distinct = work.store(
+        places.groupBy("digest", "anchor", "length").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct("key", "at")).alias("place")
+        )
     )
-    wanted = distinct.groupBy("place.key").agg(
-        F.collect_list(F.struct("digest", "anchor", "length", "copies", "place.at")).alias("wanted")
+    stretch = f"xxhash64(min(place).key, min(place).at div {_STRETCH_WINDOWS * window})"
+    anchors = distinct.groupBy("anchor").agg(
+        F.sum("length").alias("anchor_size"),
+        F.expr(f"if(sum(length) > {_SHARING_LIMIT * shard_bytes}, anchor, {stretch})").alias("shard"),
     )
-    cut = """inline(transform(wanted, s -> struct(
-        s.digest AS digest, s.anchor AS anchor, s.length AS length, s.copies AS copies,
-        substring(data, s.at + 1, s.length) AS data)))"""
-    return texts.select("key", "data").dropDuplicates(["key"]).join(wanted, "key").selectExpr(cut)
+    return lookup(distinct, anchors, "anchor", "inner").drop("anchor")
+
+
+def _with_data(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``data`` at each segment's place. A text is fetched once, however many segments it gives."""
+    described = F.struct(*segments.drop("place").columns, "place.at")
+    wanted = segments.groupBy("place.key").agg(F.collect_list(described).alias("wanted"))
+    cut = F.transform("wanted", lambda one: one.withField("data", F.substring("data", one.at + 1, one.length)))
+    holders = texts.select("key", "data").dropDuplicates(["key"]).join(wanted, "key")
+    return holders.select(F.xxhash64("key").alias("origin"), F.inline(cut))
 
 
 def _cut_texts(batches: Iterable[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -135,12 +147,17 @@ def _cut_texts(batches: Iterable[pa.RecordBatch], window: int, anchor_bytes: int
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], window: int, size: int) -> Iterator[pa.RecordBatch]:
-    for shard in whole_groups(batches, "anchor", size, weight="length"):
-        offsets = offsets_of(shard["length"].to_numpy())
-        # A suffix counts for its segment's copies, but not at all if less than a window of the segment is left.
-        counts, lengths = np.zeros((len(shard), 2), np.int8), np.full((len(shard), 2), window - 1)
-        counts[:, 0], lengths[:, 0] = np.minimum(shard["copies"].to_numpy(), 2), np.diff(offsets) - (window - 1)
-        repeated = _repeated_windows(b"".join(shard["data"].to_pylist()), np.repeat(counts, lengths.ravel()), window)
+    for shard in whole_groups(batches, "shard", size, weight="length"):
+        origins, starts, copies = (shard[name].to_numpy() for name in ("origin", "at", "copies"))
+        windows = shard["length"].to_numpy() - (window - 1)
+        # The bytes after a segment's last window start are not needed twice if the next segment begins there.
+        continued = np.append((origins[1:] == origins[:-1]) & (starts[1:] == (starts + windows)[:-1]), False)
+        tails = np.where(continued, 0, window - 1)
+        offsets = offsets_of(windows + tails)
+        data = b"".join(text[:length] for text, length in zip(shard["data"].to_pylist(), np.diff(offsets).tolist()))
+        # A suffix counts for its segment's copies if a window starts there, and else not at all.
+        counts = np.column_stack([np.minimum(copies, 2), np.zeros_like(copies)]).astype(np.int8)
+        repeated = _repeated_windows(data, np.repeat(counts, np.column_stack([windows, tails]).ravel()), window)
 
         joined = np.zeros(len(repeated) + 1, bool)
         joined[1:-1] = repeated[1:] & repeated[:-1]
