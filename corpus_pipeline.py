@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
+    spark-submit corpus_pipeline.py FOLDER OUTPUT
+
 Each stage takes the documents that the one before kept and the folder of the other tables. Its result
 is written as Parquet and read again, so a lost executor never costs more than part of one stage.
 
@@ -7,12 +9,17 @@ All stages take null and empty texts, null ids, repeated rows and empty tables a
 describe. All but the last keep every column of their input, whatever its name.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingtime.llm import decontamination, packing, quality_rules, secret_scan, simhash
+from filingtime.session import build_session
+from filingtime.sources import files
 from filingtime.sources.scratch import Workspace, materialize
-from filingtime.sources.tables import read_table
+from filingtime.sources.tables import read_table, write_complete
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, work.store(stage(spark, docs, sf_dir))
             work.free(earlier)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, and write one row per padded training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a free path")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    files.require_absent(spark, arguments.output)
+    write_complete(packing.assemble_sequences(run(spark, arguments.folder)), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -48,7 +48,9 @@ def test_redaction_counts_the_characters_anew(spark, tmp_path):
 
 
 def test_no_documents(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).count() == 0
+    corpus_pipeline.main([write_folder(tmp_path, []), f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert (sequences.columns, sequences.count()) == (["sequence_id", "ids", "doc_ids", "lengths"], 0)
 
 
 def digest(text: str) -> str:
