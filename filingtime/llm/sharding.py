@@ -25,6 +25,8 @@ TOLERANCE = 0.002
 RANGE_ROWS = 2_000_000
 
 _LEAST_PARTS = 32
+_RANGES_PER_TASK = 3
+_LEAST_RANGE_ROWS = 50
 _SAMPLES_PER_PART = 4
 _GROUP_DIGITS = 16
 
@@ -46,8 +48,9 @@ def assign_shards(
     """Set ``size`` (UTF-8 bytes of ``text``, plus 1), ``shard`` and ``slot``, a gapless position in the shard.
 
     Each shard ends within ``tolerance`` of a shard's size, or half a record, of where it ideally would.
-    Equal texts share a shard unless that bound forbids it. No task numbers more than ``range_rows``
-    records, and what is collected is a few keys per range. The result does not depend on partitioning.
+    Equal texts are neighbours, and are only parted where they overfill a range by themselves. A range
+    has at most ``range_rows`` records, and fewer if tasks would otherwise be idle. A few keys per range
+    are collected. The result does not depend on how ``docs`` is partitioned.
 
     A null text has the size of an empty one, a text longer than a shard leaves other shards empty,
     and no rows give no rows. Rows equal in ``doc_id`` and text get neighbouring slots of one shard,
@@ -58,7 +61,9 @@ def assign_shards(
     key = F.concat(*(_hex(F.xxhash64(F.lit(seed), part)) for part in (text_or_empty(), F.col("doc_id"))))
     size = F.octet_length(text_or_empty()).cast("long") + 1
     with Workspace(docs.sparkSession) as work:
-        records = work.store(docs.select(key.alias("key"), size.alias("size")))
+        records, count = work.store_counted(docs.select(key.alias("key"), size.alias("size")))
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        range_rows = min(range_rows, count // (_RANGES_PER_TASK * tasks) + _LEAST_RANGE_ROWS)
         splitters: list[str] = []
         while True:
             placed = records.withColumn("number", _range_number(F.col("key"), splitters))
@@ -92,8 +97,6 @@ def _hex(value: Column) -> Column:
 
 
 def _range_number(key: Column, splitters: list[str]) -> Column:
-    if not splitters:
-        return F.lit(0)
     bounds = np.array(splitters, f"S{2 * _GROUP_DIGITS}")
 
     @F.arrow_udf("int")
