@@ -10,7 +10,7 @@ step each filing first shows. A block's search then follows from those two facts
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from filingtime.functions.json_text import or_empty, parse_document, parse_objec
 from filingtime.functions.names import LIVE_BASE_URL, is_plain_name, primary_name
 from filingtime.operators.blocks import wanted_rows
 from filingtime.relational import count_copies, expand_copies, join_to_explode, lookup, stack
+from filingtime.session import run_together
 from filingtime.sources.schemas import LIVE_OBSERVATIONS
 from filingtime.sources.scratch import materialize
 
@@ -155,19 +156,19 @@ class LiveSearch:
     @cached_property
     def _findings(self) -> DataFrame:
         """Each distinct wanted row with its entry and the ``step`` that found it: 0 in its own document."""
-        running = self._searches.where("own_failure IS NULL")
+        usable_steps = self._routes.where("failure IS NULL").select("cik", "source_url", "step")
+        running, on_routes, wanted = run_together(
+            self.raw.sparkSession,
+            lambda: self._searches.where("own_failure IS NULL"),
+            partial(join_to_explode, usable_steps, self._documents, "source_url", F.size("accessions")),
+            lambda: count_copies(wanted_rows(self.raw, self.blocks)),
+        )
         own_entries = (
             _entries(running.selectExpr("source_file", "source_url", "0 AS step").join(self._documents, "source_url"))
             .groupBy("source_file", "accession_number")
             .agg(F.max("entry").alias("own"))
         )
-        usable_steps = self._routes.where("failure IS NULL").select("cik", "source_url", "step")
-        route_entries = (
-            _entries(join_to_explode(usable_steps, self._documents, "source_url", F.size("accessions")))
-            .groupBy("cik", "accession_number")
-            .agg(F.min("entry").alias("elsewhere"))
-        )
-        wanted = count_copies(wanted_rows(self.raw, self.blocks))
+        route_entries = _entries(on_routes).groupBy("cik", "accession_number").agg(F.min("entry").alias("elsewhere"))
         rows = lookup(wanted, running.select("source_file", "end_step"), "source_file")
         rows = lookup(rows, own_entries, ("source_file", "accession_number"))
         rows = lookup(rows, route_entries, ("cik", "accession_number"))
