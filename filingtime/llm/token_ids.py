@@ -12,6 +12,9 @@ from tokenizers import Tokenizer
 # How a byte-level tokenizer splits a text before it merges bytes.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_RUN = 1_000
+# Given no special token, tiktoken looks for the empty one and finds it at every byte, which doubles its
+# time. This one is never allowed, so in a text it is encoded like any other characters.
+_IDLE_SPECIAL_TOKEN = "<|idle|>"
 
 
 def default_tokenizer_path() -> str:
@@ -23,7 +26,7 @@ def broadcast_encoder(spark: SparkSession, path: str) -> Callable[[str], np.ndar
     """A function for tasks that gives the ids which ``tokenizers`` gives with ``add_special_tokens=False``.
 
     The vocabulary is read here and broadcast, so executors need not have the file. A plain
-    byte-level one is also loaded into ``tiktoken``, which finds the same ids four times as fast. That
+    byte-level one is also loaded into ``tiktoken``, which finds the same ids many times as fast. That
     gets no texts with added tokens, nor very long runs with or without spaces, on which it is slow.
     """
     tokenizer = Tokenizer.from_file(path)
@@ -33,7 +36,8 @@ def broadcast_encoder(spark: SparkSession, path: str) -> Callable[[str], np.ndar
     added = [token["content"] for token in description["added_tokens"]]
     general, quick = spark.sparkContext.broadcast(tokenizer), None
     if ranks := _byte_ranks(description):
-        encoding = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        idle = {_IDLE_SPECIAL_TOKEN: max(ranks.values()) + 1}
+        encoding = tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=idle)
         quick = spark.sparkContext.broadcast(encoding)
 
     def encode(text: str) -> np.ndarray:
