@@ -15,6 +15,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_BREAK = re.compile(r"[-_]|(?<=[a-z])(?=[A-Z]|\d++$)")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -32,22 +33,28 @@ _FRAME_TAGS = set("aside audio button canvas dialog footer label menu nav object
 _FRAME_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 _HEADER_WORDS = {"header", "masthead", "topbar"}
 _FRAME_WORDS = set(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe""".split()
+    """ad ads adsbygoogle advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
+    cookies footer menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    share sidebar social sponsor sponsored subscribe""".split()
 )
+# A name like "with-sidebar" says what stands beside the content, and "entry-header" is the content's own.
+_LAYOUT_WORDS = {"has", "no", "with", "without"}
+_STORY_WORDS = {"article", "entry", "post", "story"}
+# A block of this length is running text, not a label or a byline.
+_PROSE_CHARACTERS = 200
 
 _PLAIN, _ARTICLE, _MAIN, _FRAME, _LIKELY_FRAME = range(5)
 
 
 class _Element:
-    __slots__ = ("tag", "role", "parent", "article", "in_main", "holds_headline", "parts", "hash", "dropped")
+    __slots__ = "tag role parent article in_main holds_headline holds_prose parts hash dropped".split()
 
     def __init__(self, tag: str, role: int, parent: "_Element | None"):
         self.tag, self.role, self.parent = tag, role, parent
         self.article = parent and parent.article or (self if role == _ARTICLE else None)
         self.in_main = role == _MAIN or bool(parent and parent.in_main)
         self.holds_headline = tag == "h1" or role == _MAIN
+        self.holds_prose = False
         self.parts: list[str] = []
         self.hash: int | None = None
         self.dropped = False
@@ -61,7 +68,7 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self._open = _Element("", _PLAIN, None)
+        self._root = self._open = _Element("", _PLAIN, None)
         self._open_tags: Counter[str] = Counter()
         self._elements: list[_Element] = []
         self._blocks: list[tuple[_Element, str, bool]] = []
@@ -87,23 +94,29 @@ class Page:
     def main_text(self, template: Collection[int] = ()) -> str:
         """The page's blocks, joined by empty lines, without the ``template`` subtrees and the marked frame.
 
-        Of what is left, a marked article is taken whole: the one with the headline, if there are
-        several. Otherwise blocks that are mostly links go, as do all outside a main element, and the
-        article is the least part of the page that holds its headline and most of its text.
+        Of what is left, a marked article is taken whole: the one with the headline, or else all but
+        the teasers. Otherwise blocks that are mostly links go, as do all outside a main element, and
+        the article is the least part of the page that holds its headline and most of its text.
         """
         for element in self._elements:
-            is_frame = element.role == _FRAME or element.role == _LIKELY_FRAME and not element.holds_headline
+            is_frame = element.role == _FRAME or element.role == _LIKELY_FRAME and not self._wraps_content(element)
             element.dropped = element.parent.dropped or element.hash in template or is_frame
         blocks = [block for block in self._blocks if not block[0].dropped]
         articles = {element for element in self._elements if element.article is element and not element.dropped}
-        if articles:
-            articles = {article for article in articles if article.holds_headline} or articles
-            return "\n\n".join(text for element, text, _ in blocks if element.article in articles)
+        if stories := {one for one in articles if one.holds_headline} or articles - _teasers(blocks):
+            return "\n\n".join(text for element, text, _ in blocks if element.article in stories)
+        blocks = [block for block in blocks if not block[0].article]
         blocks = [block for block in blocks if block[0].in_main] or blocks
         prose = [(element, text) for element, text, is_links in blocks if element.tag == "h1" or not is_links]
         region = self._around_headline(prose)
         return "\n\n".join(text for element, text in prose if not region or element in region)
 
+    def _wraps_content(self, element: _Element) -> bool:
+        """The headline shows where the content is. Without one, running text tells a form around a whole page."""
+        if self._root.holds_headline:
+            return element.holds_headline
+        return element.tag == "form" and element.holds_prose and not element.article
+
     def _around_headline(self, blocks: list[tuple[_Element, str]]) -> set[_Element]:
         """The innermost subtree with a headline, several blocks and over half the text; empty if there is none."""
         characters, counts = Counter(), Counter(element for element, _ in blocks)
@@ -133,6 +146,7 @@ class Page:
             if text := " ".join("".join(self._text).split()):
                 self._blocks.append((self._open, text, 2 * self._link_characters > len(text)))
                 self._open.parts.append(text)
+                self._open.holds_prose |= len(text) >= _PROSE_CHARACTERS
             self._text, self._link_characters = [], 0
 
     def _pass_tag(self, tag: str, closing: str, attributes: str) -> None:
@@ -153,16 +167,22 @@ class Page:
         if self._muting_depth:
             if tag == self._muting_tag:
                 self._muting_depth += -1 if closing else 1
-        elif not closing and _role(tag, attributes, True) >= _FRAME:
-            self._muting_tag, self._muting_depth, self._muted_in = tag, 1, self._open
+        elif not closing and (role := _role(tag, attributes, True)) >= _FRAME:
+            # In a listing, a class like "comment" only colours the code.
+            if role == _FRAME or not self._open_tags["pre"]:
+                self._muting_tag, self._muting_depth, self._muted_in = tag, 1, self._open
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self._end_text()
         while (last := self._open.tag) == "p" or last in _HEADINGS or last in _ENDS.get(tag, ()):
             self._close()
         if tag not in _VOID:
-            in_content = bool(self._open.article) or self._open.in_main
-            self._open = _Element(tag, _role(tag, attributes, in_content), self._open)
+            article = self._open.article
+            role = _role(tag, attributes, bool(article) or self._open.in_main)
+            # An article inside another, after that one's text, is a reader's comment or a further story.
+            if tag == "article" and role == _ARTICLE and article and article.holds_prose:
+                role = _LIKELY_FRAME
+            self._open = _Element(tag, role, self._open)
             self._open_tags[tag] += 1
             self._elements.append(self._open)
 
@@ -176,6 +196,7 @@ class Page:
         element, self._open = self._open, self._open.parent
         self._open_tags[element.tag] -= 1
         self._open.holds_headline |= element.holds_headline and element.role != _FRAME
+        self._open.holds_prose |= element.holds_prose and element.role < _FRAME
         if element is self._muted_in:
             self._muting_depth = 0
         if element.parts:
@@ -185,18 +206,30 @@ class Page:
         return element.tag
 
 
+def _teasers(blocks: list[tuple[_Element, str, bool]]) -> set[_Element]:
+    """The articles that begin with a link and hold less than half of the text."""
+    characters, begins_with_link = Counter(), {}
+    for element, text, is_links in blocks:
+        characters[element.article] += len(text)
+        begins_with_link.setdefault(element.article, is_links)
+    half = characters.total() / 2
+    return {article for article, size in characters.items() if article and begins_with_link[article] and size < half}
+
+
 def _role(tag: str, attributes: str, in_content: bool) -> int:
     """What an element's own markup says it is. Inside the content, a header is the content's heading."""
-    values = {name: a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    words = {tag, *(word for name in names if not name.startswith(("has-", "no-")) for word in re.split("[-_]", name))}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if hidden or tag in _FRAME_TAGS or values.get("role") in _FRAME_ROLES:
+    values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    words, role = {tag}, values.get("role", "").lower()
+    for name in f"{values.get('class', '')} {values.get('id', '')}".split():
+        if _LAYOUT_WORDS.isdisjoint(parts := _NAME_BREAK.sub(" ", name).lower().split()):
+            words.update(parts)
+    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+    if hidden or tag in _FRAME_TAGS or role in _FRAME_ROLES:
         return _FRAME
-    if tag == "main" or values.get("role") == "main":
+    if tag == "main" or role == "main":
         return _MAIN
-    if tag == "article" and "comment" not in words or values.get("itemprop") == "articlebody":
+    if tag == "article" and "comment" not in words or values.get("itemprop", "").lower() == "articlebody":
         return _ARTICLE
-    if not in_content and words & _HEADER_WORDS:
+    if not in_content and words & _HEADER_WORDS and not words & _STORY_WORDS:
         return _FRAME
     return _LIKELY_FRAME if tag == "form" or words & _FRAME_WORDS else _PLAIN

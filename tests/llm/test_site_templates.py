@@ -40,6 +40,30 @@ def test_markup_alone(html, blocks):
     assert Page(html).main_text() == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>T</h1>{}<section><article><p>Nice post</article></section></article>",
+        "<article><h1>T</h1><article>{}</article></article>",
+        "<div class=mainNav>Home</div><div><h1>T</h1>{}<div class=shareButtons>Share</div><div ID=commentList>Nice",
+        "<div><h1>T</h1>{}</div><article><h3><a href=/x>Another story</a></h3><p>Its first words</article>",
+        "<h1>A blog</h1><article><h2><a href=/t>T</a></h2>{}</article>",
+        "<form id=page><h2>T</h2>{}</form><form><h2>Log in</h2></form>",
+        "<div class=layout-with-sidebar><article><h2>T</h2>{}</article><div class=sidebar>Links</div></div>",
+        "<div class=site-header>A site</div><div><div class=entry-header><h1>T</h1></div>{}</div>",
+        "<article><h1>T</h1><div class=ad1>Buy</div>{}<ins class=adsbygoogle>Buy</ins></article>",
+    ],
+)
+def test_common_layouts_give_the_whole_story_and_nothing_else(layout):
+    story = prose(60, 1).replace("\n", " ")
+    assert Page(layout.format(f"<p>{story}</p><p>The end.</p>")).main_text() == f"T\n\n{story}\n\nThe end."
+
+
+def test_comments_in_a_listing_are_not_those_of_readers():
+    listing = "<pre>x = 1 <span class=code-comment># one</span><button>Copy</button></pre>"
+    assert Page(f"{listing}<p>So <span class=comment-count>3</span>").main_text() == "x = 1 # one\n\nSo"
+
+
 def test_unmarked_templates_go_by_recurring_on_their_own_host(spark):
     frame = "<div><div class='c{0}'><p>Welcome</p><p>to us</p></div><div><p>Story {0}</p></div><div>Imprint</div></div>"
     article = "<article><p>Story {0}</p>{1}<p>Write to us!</p></article>"
