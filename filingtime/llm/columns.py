@@ -83,6 +83,12 @@ def merged_spans(spans: Column) -> Column:
     )
 
 
+def replace_matches(text: Column, pattern: Column | str, replacements: Column) -> Column:
+    """``text`` with the n-th of ``replacements`` for the n-th match of ``pattern``. Any further ones are appended."""
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")
+
+
 def replace_runs(data: Column, runs: Column, replacement: str = "") -> Column:
     """Binary ``data`` with ``replacement`` in place of each of the byte ranges that ``merged_spans`` gave."""
 

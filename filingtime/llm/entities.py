@@ -3,23 +3,56 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from filingtime.llm.columns import replace_matches
 from filingtime.llm.person_names import GIVEN_NAMES, TITLES
 
+# The length of an international bank account number in European countries.
+_IBAN_LENGTHS = {
+    "NO": 15,
+    "BE": 16,
+    "DK|FI|NL": 18,
+    "SI": 19,
+    "AT|EE|LT|LU": 20,
+    "CH|HR|LI|LV": 21,
+    "BG|DE|GB|IE": 22,
+    "CZ|ES|RO|SE|SK": 24,
+    "PT": 25,
+    "IS|TR": 26,
+    "FR|GR|IT|MC": 27,
+    "CY|HU|PL": 28,
+}
+_STREET_TYPES = "Avenue|Boulevard|Drive|Lane|Road|Street|Terrace|Ave|Blvd|Rd"
+
+_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_FORMATS = {
-    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,126}",
+_BYTE, _GROUP = r"\p{XDigit}{2}", r"(?::\p{XDigit}{1,4})"
+# Global, private and link-local addresses start so; names in source code, like "feed::add", do not.
+_IPV6_START = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+
+_EMAIL = r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,126}"
+_CODES = {
+    "iban": "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for codes, length in _IBAN_LENGTHS.items()),
+    "ipv6_address": rf"{_IPV6_START}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})",
+    "mac_address": rf"(?<!\b{_BYTE}[:-]){_BYTE}(?:(?::{_BYTE}){{5}}|(?:-{_BYTE}){{5}})(?![:-]{_BYTE}\b)",
+}
+_NUMBERS = {
     "ip_address": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "social_security": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){8,14}",
+    "street_address": rf"\d{{1,5}} (?:{_NAME} ){{1,3}}(?:{_STREET_TYPES})",
 }
-# The kinds whose value is a string of digits, however it is punctuated.
-DIGIT_KINDS = ("card", "social_security", "phone")
+_FORMATS = {"email": _EMAIL} | _CODES | _NUMBERS
+
+# The kinds whose value is a string of digits, or of digits and letters, however it is punctuated.
+_DIGIT_KINDS = ("card", "social_security", "phone")
+_ALPHANUMERIC_KINDS = ("iban", "mac_address")
+# What is left of a group of an IPv6 address without the zeros that a spelling may omit.
+SIGNIFICANT_HEX = r"[1-9A-Fa-f]\p{XDigit}*"
 
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_NUMBERS = "|".join(pattern for kind, pattern in _FORMATS.items() if kind != "email")
-_STRUCTURED = rf"{_FORMATS['email']}|(?=[\d(+])(?:{_NUMBERS})"
-_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
+# The look-aheads spare an ordinary word all the formats behind them.
+_STRUCTURED = rf"{_EMAIL}|(?=..[\d:-]|....:)(?:{'|'.join(_CODES.values())})|(?=[\d(+])(?:{'|'.join(_NUMBERS.values())})"
 _TITLED = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}{_NAME}(?: {_NAME})?"
 _PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLED}|(?:(?:{'|'.join(GIVEN_NAMES)}) ){{1,3}}{_NAME})"
 _COUNTRY_CODE = r"^\+(?:[17]|\d{2,3}(?=\D)|\d\d)"
@@ -34,34 +67,50 @@ def mention_pattern(text: Column) -> Column:
     """The pattern that matches each mention of an entity in this text.
 
     A person is recognised by a title or a known given name. Each word of such a name is then a
-    mention wherever it stands in the text, so "Anna Berg" also finds a later "Berg".
+    mention wherever it stands in the text, so "Anna Berg" also finds a later "Berg" or "BERG".
     """
     persons = F.array_join(F.regexp_extract_all(text, F.lit(f"{_OPENS}{_PERSON}{_CLOSES}"), 0), " ")
     words = F.array_except(F.split(persons, "[ .-]+"), F.lit(["", *TITLES]))
-    return F.concat(F.concat_ws("|", F.lit(f"{_OPENS}(?:{_STRUCTURED}"), words), F.lit(f"){_CLOSES}"))
+    spellings = F.transform(words, lambda word: F.concat_ws("|", word, F.upper(word)))
+    return F.concat(F.concat_ws("|", F.lit(f"{_OPENS}(?:{_STRUCTURED}"), spellings), F.lit(f"){_CLOSES}"))
 
 
 def kind_of(mention: Column) -> Column:
     """The kind of entity: one of the formats above, ``given_name`` or ``surname``."""
     formats = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in _FORMATS.items())
-    return F.coalesce(*formats, F.when(mention.isin(GIVEN_NAMES), "given_name"), F.lit("surname"))
+    is_given_name = F.lower(mention).isin([name.lower() for name in GIVEN_NAMES])
+    return F.coalesce(*formats, F.when(is_given_name, "given_name"), F.lit("surname"))
 
 
 def value_of(mention: Column, kind: Column) -> Column:
-    """What makes two mentions the same entity: digits without a country code, or the lower-case text."""
-    digits = F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\D", "")
-    return F.when(kind.isin(*DIGIT_KINDS), digits).otherwise(F.lower(mention))
+    """What makes two mentions the same entity: their lower-case text, without optional marks or country code."""
+    text = F.lower(mention)
+    return (
+        F.when(kind.isin(*_DIGIT_KINDS), F.regexp_replace(text, rf"{_COUNTRY_CODE}|\D", ""))
+        .when(kind.isin(*_ALPHANUMERIC_KINDS), F.regexp_replace(text, r"\W", ""))
+        .when(kind == "ipv6_address", _eight_groups(text))
+        .otherwise(text)
+    )
 
 
 def spell_like(mention: Column, kind: Column, value: Column) -> Column:
     """Another ``value`` of the same kind, in the punctuation, case and country code of ``mention``."""
-    country = F.regexp_replace(F.regexp_extract(mention, _COUNTRY_CODE, 0), r"\D", "")
-    punctuated = F.zip_with(
-        F.split(mention, r"\d"), F.split(F.concat(country, value), ""), lambda gap, digit: F.concat_ws("", gap, digit)
-    )
-    return (
-        F.when(kind.isin(*DIGIT_KINDS), F.array_join(punctuated, ""))
-        .when(kind.isin("given_name", "surname"), F.initcap(value))
-        .when(mention == F.upper(mention), F.upper(value))
+
+    def punctuated(value: Column, part: str) -> Column:
+        return replace_matches(mention, part, F.regexp_extract_all(value, F.lit(part), 0))
+
+    country = F.regexp_extract(mention, _COUNTRY_CODE, 0)
+    spelled = (
+        F.when(kind.isin(*_DIGIT_KINDS), punctuated(F.concat(country, value), r"\d"))
+        .when(kind.isin(*_ALPHANUMERIC_KINDS), punctuated(value, r"\w"))
+        .when(kind == "ipv6_address", punctuated(value, SIGNIFICANT_HEX))
+        .when(kind.isin("given_name", "surname", "street_address"), F.initcap(value))
         .otherwise(value)
     )
+    return F.when(mention == F.upper(mention), F.upper(spelled)).otherwise(spelled)
+
+
+def _eight_groups(address: Column) -> Column:
+    """An IPv6 address with its omitted groups written out, and no leading zeros."""
+    omitted = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(r"\w+")))
+    return F.regexp_replace(F.replace(address, F.lit("::"), F.concat(F.lit(":"), omitted)), r"\b0+(?=\w)", "")

@@ -42,7 +42,7 @@ SCRIPTS = (
         "Greek",
         "βγδζθκλμνπρτ",
         "αειο",
-        endings="ος ης ας ου η α",
+        endings="ος ός ης ής ας άς ου ού η ή α ά",
         female="Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
         male="Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος",
     ),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingtime.llm import entities
-from filingtime.llm.columns import let, once
+from filingtime.llm.columns import let, once, replace_matches
 from filingtime.llm.person_names import GIVEN_NAME_POOLS, SCRIPTS
 from filingtime.relational import lookup, stack
 from filingtime.sources.scratch import Workspace, materialize
@@ -29,10 +29,10 @@ _DRAWS_PER_DIGIT = 32
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, and their number in ``n_replaced``.
 
-    Covers names, e-mail and IPv4 addresses, and card, social security and phone numbers, in whole
-    texts. A text without any, be it null or empty, stays as it is. Every row is kept, repeated ones
-    too, with all its other columns; an earlier ``n_replaced`` is replaced. No rows give no rows.
-    Only texts with personal data are shuffled.
+    Covers names; e-mail, street, IPv4, IPv6 and MAC addresses; and card, bank account, social security
+    and phone numbers, in whole texts. A text without any, be it null or empty, stays as it is. Every
+    row is kept, repeated ones too, with all its other columns; an earlier ``n_replaced`` is replaced.
+    No rows give no rows. Only texts with personal data are shuffled.
     """
     docs = docs.withColumn("n_replaced", F.lit(0).cast("long"))
     affected = entities.has_entities(F.col("text"))
@@ -52,8 +52,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         by_row = lookup(mentions, vault, ["kind", "value"]).groupBy("row")
         replacements = materialize(by_row.agg(F.sort_array(F.collect_list(spelled)).text.alias("new")), "surrogates")
     new = F.coalesce("new", F.array())
-    pieces = F.zip_with(F.split("doc.text", F.col("pattern")), new, lambda gap, one: F.concat_ws("", gap, one))
-    rewritten = F.col("doc").withField("text", F.array_join(pieces, "")).withField("n_replaced", F.size(new))
+    text = replace_matches(F.col("doc.text"), F.col("pattern"), new)
+    rewritten = F.col("doc").withField("text", text).withField("n_replaced", F.size(new))
     changed = holders.join(replacements, "row", "left").select(rewritten.alias("doc")).select("doc.*")
     return docs.where(~affected).unionByName(changed)
 
@@ -111,7 +111,11 @@ def _propose(key: bytes, draw: int) -> Column:
         return (
             F.when(kind == "email", _email(value, seed, key, more_letters))
             .when(kind == "surname", _surname(value, seed, more_letters))
+            .when(kind == "street_address", _street_address(value, seed, more_letters))
             .when(kind == "ip_address", _ip_address(seed, more_digits))
+            .when(kind == "ipv6_address", _ipv6_address(value, seed, more_digits))
+            .when(kind == "mac_address", F.left(seed, F.length(value) + more_digits))
+            .when(kind == "iban", let(F.substr(digits, F.lit(5)), lambda account: _iban(value.substr(1, 2), account)))
             .when(kind == "card", let(F.concat(F.left(value, F.lit(1)), F.substr(digits, F.lit(3))), _add_check_digit))
             .when(kind == "social_security", F.overlay(digits, _pick("12345", seed, -1), 1))
             .otherwise(F.overlay(F.overlay(digits, _pick("23456789", seed, -1), 1), _pick("23456789", seed, -2), 4))
@@ -173,11 +177,36 @@ def _surname(name: Column, seed: Column, longer: int) -> Column:
     return F.concat(F.array_join(F.transform(places, lambda place: _letter(name, seed, place)), ""), ending)
 
 
+def _street_address(address: Column, seed: Column, longer: int) -> Column:
+    """Another house number and street name before the same type of street."""
+    place, street_type = (F.regexp_extract(address, "^(.*)( .*)$", group) for group in (1, 2))
+    new_place = _scramble(F.concat(place, F.lit("a" * longer)), seed)
+    return F.concat(F.overlay(new_place, _pick("123456789", seed, -1), 1), street_type)
+
+
 def _ip_address(seed: Column, longer: int) -> Column:
     octets = [_number(223, seed, 0) + 1, _number(256, seed, 1), _number(256, seed, 2)]
     return F.concat_ws(".", *(octet.cast("string") for octet in [*octets, _number(256 * 10**longer, seed, 3)]))
 
 
+def _ipv6_address(address: Column, seed: Column, longer: int) -> Column:
+    """The first digit, the empty groups and the widths of the others stay, so that every spelling still fits."""
+
+    def redraw(group: Column, place: Column) -> Column:
+        return F.lower(F.left(F.hex(0x1000 + _number(0xF000, seed, place)), F.length(group)))
+
+    groups = F.transform(F.regexp_extract_all(address, F.lit(entities.SIGNIFICANT_HEX), 0), redraw)
+    drawn = replace_matches(address, entities.SIGNIFICANT_HEX, groups)
+    return F.concat(F.left(address, F.lit(1)), F.left(seed, F.lit(longer)), F.substr(drawn, F.lit(2)))
+
+
+def _iban(country: Column, account: Column) -> Column:
+    """An international bank account number with the check digits of ISO 13616."""
+    symbols = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    rest = F.aggregate(symbols, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
+    return F.format_string("%s%02d%s", country, 98 - rest, account)
+
+
 def _add_check_digit(digits: Column) -> Column:
     """Complete a card number so that it passes Luhn's test."""
     terms = F.transform(F.split(F.reverse(digits), ""), lambda digit, place: digit.cast("int") * (2 - place % 2))

@@ -1,6 +1,7 @@
 """Surrogates keep kind, format, identity and distinctness. All personal data and keys are made up."""
 
 import re
+from ipaddress import IPv6Address
 
 from filingtime.llm.person_names import SCRIPTS
 from filingtime.llm.surrogates import replace_personal_data
@@ -43,6 +44,35 @@ def test_formats_stay_and_spellings_of_one_entity_agree(spark):
     assert rewritten(spark, texts[:1]) == [f"é: {found[0]}."] != rewritten(spark, texts[:1], b"another key")
 
 
+def test_accounts_and_addresses_stay_valid_in_every_spelling(spark):
+    formats = {
+        "GB82 WEST 1234 5698 7654 32": r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d",
+        "GB82WEST12345698765432": r"GB\d\d[A-Z]{4}\d{14}",
+        "2001:db8::a:1": r"2[0-9a-f]{3}:[0-9a-f]{3}::[0-9a-f]:[0-9a-f]",
+        "2001:0DB8:0000:0:0:0:000A:0001": r"2[0-9A-F]{3}:0[0-9A-F]{3}:0000:0:0:0(:000[0-9A-F]){2}",
+        "2001:db8:a::1": r"\w{4}:\w{3}:\w::\w",
+        "ac:00:5e:00:53:af": r"[0-9a-f]{2}(:[0-9a-f]{2}){5}",
+        "AC-00-5E-00-53-AF": r"[0-9A-F]{2}(-[0-9A-F]{2}){5}",
+        "1204 Old Mill Road": r"[1-9]\d{3} [A-Z][a-z]{2} [A-Z][a-z]{3} Road",
+    }
+    harmless = "feed::add at 12:30:45 on 24-01-15:10:20:30, DE12 IS TOO SHORT, key 01:02:03:04:05:06:07:08, the Road"
+    *found, untouched = rewritten(spark, [*(f"({entity})" for entity in formats), harmless])
+    found = [text.strip("()") for text in found]
+    for (entity, shape), surrogate in zip(formats.items(), found, strict=True):
+        assert surrogate != entity and re.fullmatch(shape, surrogate)
+    assert found[0].replace(" ", "") == found[1]
+    assert int("".join(str(int(symbol, 36)) for symbol in found[1][4:] + found[1][:4])) % 97 == 1
+    assert IPv6Address(found[2]) == IPv6Address(found[3]) != IPv6Address(found[4])
+    assert found[5].upper().replace(":", "-") == found[6] and untouched == harmless
+
+
+def test_a_name_in_capitals_is_the_same_person_and_a_stressed_ending_keeps_its_gender(spark):
+    letter, greek = rewritten(spark, ["Anna Berg / ANNA BERG", "Νίκος Παππάς / Ελένη Παππά"])
+    written, signed = letter.split(" / ")
+    assert signed == written.upper() and not {"ANNA", "BERG"} & set(signed.split())
+    assert re.fullmatch(r"\w+ \w+άς / \w+ \w+ά", greek) and "Παππ" not in greek
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Anna Berg met Dr. John Berg. Later Anna thanked Berg.", "Ольга Иванова", "Νίκος Παππάς", "Mr. Berg"]
     story, russian, greek, alone = rewritten(spark, texts)
