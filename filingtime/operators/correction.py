@@ -7,7 +7,7 @@ from filingtime.functions import labels
 from filingtime.functions.clocks import is_midnight, parse_utc_reading, reread_as_eastern, utc_clock, zone_giving
 from filingtime.functions.hashing import column
 from filingtime.operators.facts import header_instants
-from filingtime.relational import salted_lookup, stack
+from filingtime.relational import counted_lookup, salted_lookup, stack
 
 STATUS_COLUMNS = ("timestamp_provenance", "timestamp_reference_id", "timestamp_interpretation")
 
@@ -33,14 +33,14 @@ def seed_release(raw: DataFrame) -> DataFrame:
     )
 
 
-def correct_filings(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+def correct_filings(raw: DataFrame, resolved: DataFrame, facts: DataFrame) -> DataFrame:
     """Replace each row's clock text by its filing's instant, and say how that is known.
 
     Rows of unresolved filings fall back to their clock read as New York time, and are labelled so.
-    Every row is kept, and all other columns pass through.
+    Every row is kept, and all other columns pass through. The stored ``facts`` tell which filings are hot.
     """
     decided = resolved.selectExpr("accession_number", "corrected_instant AS _instant", "provenance AS _label")
-    rows = salted_lookup(raw, decided, "accession_number")
+    rows = counted_lookup(raw, decided, "accession_number", facts.selectExpr("accession_number", "raw_rows AS count"))
     reading, instant = F.col("_utc_reading"), F.col("_instant")
     return _replace(
         rows.withColumn("_utc_reading", parse_utc_reading("acceptance_datetime")),

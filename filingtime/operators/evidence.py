@@ -51,7 +51,7 @@ class Evidence:
 
     def corrected(self) -> DataFrame:
         """The snapshot's rows with instants and status columns."""
-        return correction.correct_filings(self.raw, self.resolved)
+        return correction.correct_filings(self.raw, self.resolved, self.facts)
 
     def coverage(self) -> DataFrame:
         """Rows with an established instant before and after the live and header evidence."""

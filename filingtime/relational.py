@@ -58,10 +58,18 @@ def salted_lookup(
     hot = _frequent_values(rows if probe is None else probe, key_hash)
     if not hot:
         return lookup(rows, table, keys, how)
-    salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    return _lookup_with_salt(rows, table, keys, how, key_hash.isin(hot))
+
+
+def counted_lookup(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame) -> DataFrame:
+    """A left ``salted_lookup`` for rows that a stored table of ``key`` and ``count`` has counted already.
+
+    ``rows`` need no extra scan, and Parquet's statistics skip nearly all of ``counts``. The null key
+    need not be among them, as it is always spread.
+    """
+    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    is_hot = F.isnull(key) | F.col(key).isin([row[key] for row in hottest])
+    return _lookup_with_salt(rows, table, [key], "left", is_hot)
 
 
 def join_to_explode(rows: DataFrame, table: DataFrame, key: str, length: Column) -> DataFrame:
@@ -137,6 +145,13 @@ def with_previous(events: DataFrame, key: str, instant: str, value: str) -> Data
     return ordered.where("NOT opens_day").unionByName(openers).drop("opens_day", "closes_day")
 
 
+def _lookup_with_salt(rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column) -> DataFrame:
+    salts = F.when(is_hot, SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def _frequent_values(rows: DataFrame, value: Column) -> list:
     counts = rows.sample(_PROBE_SHARE, seed=0).groupBy(value.alias("value")).count()
     frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * _PROBE_SHARE).orderBy(F.desc("count"))

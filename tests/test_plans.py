@@ -15,7 +15,7 @@ from filingtime.operators.bootstrap import with_bootstrap
 from filingtime.operators.facts import filing_facts
 from filingtime.queries import collection
 from filingtime.queries.dataset import Dataset
-from filingtime.relational import count_copies, expand_copies, lookup, salted_lookup, with_previous
+from filingtime.relational import count_copies, counted_lookup, expand_copies, lookup, salted_lookup, with_previous
 from filingtime.sources import schemas
 from filingtime.sources.scratch import materialize
 from filingtime.sources.tables import Fingerprint, small_table
@@ -94,6 +94,16 @@ def test_salting_changes_no_result_even_if_key_types_differ(spark, how):
     assert Fingerprint.of(salted_lookup(rows, table, "key", how)) == Fingerprint.of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_stored_counts_spread_a_hot_key_and_change_no_result(spark, hot_key):
+    rows = skewed_rows(spark, hot_key, load="hash(key)")
+    counts = materialize(rows.dropna().groupBy("key").count(), "counts")
+    with settings(spark, SMALL_LIMITS):
+        joined = counted_lookup(rows, counts, "key", counts)
+        assert largest_task(joined) < 20_000
+    assert Fingerprint.of(joined) == Fingerprint.of(rows.join(counts, "key", "left"))
+
+
 def test_copies_are_restored_in_slices(spark):
     rows = spark.range(1_000_003).selectExpr("if(id < 3, id, NULL) AS value")
     expanded = expand_copies(count_copies(rows))
