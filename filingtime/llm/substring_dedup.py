@@ -16,12 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from filingtime.llm.batches import offsets_of, small_batches, whole_groups
-from filingtime.llm.columns import document_key, merged_spans, replace_runs, text_bytes
+from filingtime.llm.columns import document_key, let, merged_spans, replace_runs, text_bytes
 from filingtime.llm.segments import cut_segments
 from filingtime.llm.suffix_array import permuted_common_prefixes, suffix_array
 from filingtime.relational import lookup
@@ -118,11 +118,15 @@ def _route(work: Workspace, places: DataFrame, window: int, shard_bytes: int) ->
 
 def _with_data(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``data`` at each segment's place. A text is fetched once, however many segments it gives."""
+
+    def cut(text: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("data", F.substring(text, one.at + 1, one.length)))
+
     described = F.struct(*segments.drop("place").columns, "place.at")
     wanted = segments.groupBy("place.key").agg(F.collect_list(described).alias("wanted"))
-    cut = F.transform("wanted", lambda one: one.withField("data", F.substring("data", one.at + 1, one.length)))
     holders = texts.select("key", "data").dropDuplicates(["key"]).join(wanted, "key")
-    return holders.select(F.xxhash64("key").alias("origin"), F.inline(cut))
+    # Spark copies a binary value whenever it is read from its row, so each text is read only once.
+    return holders.select(F.xxhash64("key").alias("origin"), F.inline(let(F.col("data"), cut)))
 
 
 def _cut_texts(batches: Iterable[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -85,6 +85,14 @@ def test_repeats_at_and_around_the_window_length(spark):
     assert removal(spark, rows) == plain_removal(rows, 200)
 
 
+def test_a_whole_book_that_is_copied(spark):
+    book = prose(300_000, 1)
+    removed = remove_repeats(corpus(spark, [(1, book), (2, f"<{book}>")]))
+    size = len(book.encode())
+    found = rows_of(removed.selectExpr("doc_id", "inline(spans)", "kept"))
+    assert found == [(1, 0, size, b""), (2, 1, size + 1, b"<>")]
+
+
 def test_anchors_that_overfill_a_shard_are_cut_again(spark):
     common = prose(5, 0)
     rows = [(number, f"{prose(4, number)} {common[: 12 + number % 25]} {prose(4, -number)}") for number in range(300)]
