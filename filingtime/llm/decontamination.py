@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from filingtime.llm.batches import decoded, offsets_of, small_batches
 from filingtime.llm.columns import document_key, text_bytes, unused_name
-from filingtime.llm.tiling import greedy_tiles
+from filingtime.llm.tiling import IndexedText
 from filingtime.llm.words import KarpRabin, WordSplitter, grams
 from filingtime.relational import lookup
 from filingtime.sources.scratch import Workspace, materialize
@@ -29,7 +29,7 @@ THRESHOLD = 0.5
 _SIEVE_BYTES_PER_SEED = 256
 _MAX_SIEVE_BYTES = 32 << 20
 _COMMON_SEED_ITEMS = 16
-_ITEMS_PER_ROW = 256
+_ITEM_BYTES_PER_ROW = 1 << 20
 _TILE = pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")])
 _TILED = pa.schema(
     {"doc_id": pa.int64(), "key": pa.string(), "item": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)}
@@ -52,8 +52,8 @@ def find_leaks(
     with Workspace(docs.sparkSession) as work:
         items = work.store(listed.select("item", "text").distinct())
         pairs = lookup(_candidates(work, texts, items, min_match, threshold), items, "item", "inner")
-        portion = F.floor(F.row_number().over(Window.partitionBy("key").orderBy("item")) / _ITEMS_PER_ROW)
-        wanted = pairs.withColumn("portion", portion).groupBy("key", "portion")
+        bytes_so_far = F.sum(F.length("text")).over(Window.partitionBy("key").orderBy("item"))
+        wanted = pairs.withColumn("portion", F.floor(bytes_so_far / _ITEM_BYTES_PER_ROW)).groupBy("key", "portion")
         wanted = work.store(wanted.agg(F.collect_list(F.struct("item", "text")).alias("items")))
         suspects = texts.join(work.store(wanted.select("key")), "key", "left_semi").dropDuplicates(["key"])
         tiled = lookup(wanted, suspects, "key", "inner").mapInArrow(
@@ -162,8 +162,9 @@ def _tile_pairs(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[p
         for name, text, items in zip(names, decoded(batch["text"]), batch["items"]):
             words = splitter.split([text, *decoded(items.values.field("text"))])
             document, *tests = np.split(words.hashes, offsets_of(np.bincount(words.owners))[1:-1])
+            indexed = IndexedText(document, min_match, hasher)
             for item, test in zip(items.values.field("item").to_pylist(), tests, strict=True):
-                tiles = greedy_tiles(test, document, min_match, hasher)
+                tiles = indexed.tiles(test)
                 coverage = sum(length for _, _, length in tiles) / len(test)
                 rows.append(name | {"item": item, "coverage": coverage, "tiles": tiles})
         yield pa.RecordBatch.from_pylist(rows, _TILED)

@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 
-from filingtime.llm.batches import offsets_of
+from filingtime.llm.batches import counting_within, offsets_of
 from filingtime.llm.words import KarpRabin
 
 
@@ -36,6 +36,34 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int, hasher: Kar
     return tiles
 
 
+class IndexedText:
+    """A text with its seeds sorted by hash, so that an item costs only as much as it shares with the text."""
+
+    def __init__(self, words: np.ndarray, min_match: int, hasher: KarpRabin):
+        self._words, self._min_match, self._hasher = words, min_match, hasher
+        seeds = self._seeds_of(words)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[tuple[int, int, int]]:
+        """The ``greedy_tiles`` of an item. Every tile is made of shared seeds, so the rest of the text is left out."""
+        wanted = np.unique(self._seeds_of(item))
+        firsts = self._seeds.searchsorted(wanted)
+        counts = self._seeds.searchsorted(wanted, "right") - firsts
+        starts = self._starts[np.repeat(firsts, counts) + counting_within(counts)]
+        places = np.unique(np.add.outer(starts, np.arange(self._min_match)))
+        # A word that the item lacks stands for each stretch left out, so that no tile reaches across.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        stranger = np.setdiff1d(np.arange(len(item) + 1, dtype=np.uint64), item)[0]
+        excerpt, places = np.insert(self._words[places], gaps, stranger), np.insert(places, gaps, -1)
+        tiles = greedy_tiles(item, excerpt, self._min_match, self._hasher)
+        return [(start, int(places[place]), length) for start, place, length in tiles]
+
+    def _seeds_of(self, words: np.ndarray) -> np.ndarray:
+        starts = np.arange(len(words) - self._min_match + 1)
+        return self._hasher.over(words)(starts, starts + self._min_match)
+
+
 class _Unmarked:
     """The words of a sequence that a new tile may still cover."""
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filingtime.llm import decontamination
-from filingtime.llm.tiling import greedy_tiles
+from filingtime.llm.tiling import IndexedText, greedy_tiles
 from filingtime.llm.words import KarpRabin, WordSplitter
 from filingtime.sources.tables import small_table
 from tests.building import rows_of
@@ -44,6 +44,13 @@ def test_tiles(item, text, min_match):
     assert tiles == plain_tiles(item, text, min_match)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(0, 2), max_size=15), st.lists(st.integers(0, 3), max_size=60), st.integers(1, 4))
+def test_leaving_out_unshared_words_changes_no_tile(item, text, min_match):
+    indexed = IndexedText(np.array(text, np.uint64), min_match, KarpRabin())
+    assert indexed.tiles(np.array(item, np.uint64)) == plain_tiles(item, text, min_match)
+
+
 def test_words_ignore_case_and_punctuation_and_never_join_texts():
     words = WordSplitter().split(["“Été”—ПРИВЕТ, 漢字 x1", "", "été привет 漢 字 X1"])
     assert words.owners.tolist() == [0] * 5 + [2] * 5
@@ -88,6 +95,13 @@ def test_a_phrase_of_all_items_loses_no_pair(spark):
     assert rows_of(leaks, "doc_id", "item_id", "coverage") == expected and len(expected) == 12
 
 
+def test_one_document_that_holds_the_whole_benchmark(spark):
+    items = [prose(40, number) for number in range(4000)]
+    leaks = decontamination.find_leaks(corpus(spark, [(1, " ".join(items))]), benchmark(spark, enumerate(items)))
+    tiles = rows_of(leaks.selectExpr("item_id", "inline(tiles)"))
+    assert tiles == [(number, 0, 40 * number, 40) for number in range(len(items))]
+
+
 @pytest.mark.parametrize("docs, items", [([], [(1, prose(9, 1))]), ([(1, prose(9, 1))], [])])
 def test_an_empty_side(spark, docs, items):
     flagged = decontamination.flag_contaminated(corpus(spark, docs), benchmark(spark, items))
