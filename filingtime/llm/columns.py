@@ -42,6 +42,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def sorted_index(values: Column, value: Column) -> Column:
+    """Where ``value`` first stands in a sorted array, from 0, or null. Spark's own searches read the whole array."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(values, further - 1) < value, further).otherwise(at)
+
+    bits = F.sequence(F.log2(F.size(values) + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.aggregate(bits, F.lit(0), advance, lambda at: F.when(F.get(values, at) == value, at))
+
+
 def scan(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """``start``, followed by the running result of ``step`` after each of ``values``.
 

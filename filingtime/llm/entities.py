@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingtime.llm.columns import replace_matches
+from filingtime.llm.columns import replace_matches, sorted_index
 from filingtime.llm.person_names import GIVEN_NAMES, TITLES
 
 # The length of an international bank account number in European countries.
@@ -55,24 +55,35 @@ _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _STRUCTURED = rf"{_EMAIL}|(?=..[\d:-]|....:)(?:{'|'.join(_CODES.values())})|(?=[\d(+])(?:{'|'.join(_NUMBERS.values())})"
 _TITLED = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}{_NAME}(?: {_NAME})?"
 _PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLED}|(?:(?:{'|'.join(GIVEN_NAMES)}) ){{1,3}}{_NAME})"
+_CAPITALISED = r"\p{Lu}\p{L}++"
 _COUNTRY_CODE = r"^\+(?:[17]|\d{2,3}(?=\D)|\d\d)"
 
 
 def has_entities(text: Column) -> Column:
-    """Whether ``mention_pattern`` can match in a text; false for null."""
+    """Whether a text may mention an entity; false for null."""
     return F.coalesce(text.rlike(f"{_OPENS}(?:{_STRUCTURED}|{_PERSON}){_CLOSES}"), F.lit(False))
 
 
-def mention_pattern(text: Column) -> Column:
-    """The pattern that matches each mention of an entity in this text.
+def name_words(text: Column) -> Column:
+    """The words by which a text names persons, sorted.
 
     A person is recognised by a title or a known given name. Each word of such a name is then a
     mention wherever it stands in the text, so "Anna Berg" also finds a later "Berg" or "BERG".
     """
     persons = F.array_join(F.regexp_extract_all(text, F.lit(f"{_OPENS}{_PERSON}{_CLOSES}"), 0), " ")
-    words = F.array_except(F.split(persons, "[ .-]+"), F.lit(["", *TITLES]))
-    spellings = F.transform(words, lambda word: F.concat_ws("|", word, F.upper(word)))
-    return F.concat(F.concat_ws("|", F.lit(f"{_OPENS}(?:{_STRUCTURED}"), spellings), F.lit(f"){_CLOSES}"))
+    words = F.array_except(F.split(persons, "[ .'-]+"), F.lit(["", *TITLES]))
+    return F.sort_array(F.flatten(F.transform(words, lambda word: F.array(word, F.upper(word)))))
+
+
+def candidate_pattern(names: Column) -> Column:
+    """A pattern for every mention in a text with these ``name_words``. With any, it takes all capitalised words."""
+    with_words, without = (f"{_OPENS}(?:{_STRUCTURED}{words}){_CLOSES}" for words in (f"|{_CAPITALISED}", ""))
+    return F.when(F.size(names) > 0, with_words).otherwise(without)
+
+
+def is_mention(candidate: Column, names: Column) -> Column:
+    """Whether a match of ``candidate_pattern`` stands for an entity."""
+    return ~candidate.rlike(f"^{_CAPITALISED}$") | sorted_index(names, candidate).isNotNull()
 
 
 def kind_of(mention: Column) -> Column:

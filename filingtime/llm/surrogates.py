@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingtime.llm import entities
-from filingtime.llm.columns import let, once, replace_matches
+from filingtime.llm.columns import let, once, replace_matches, sorted_index
 from filingtime.llm.person_names import GIVEN_NAME_POOLS, SCRIPTS
 from filingtime.relational import lookup, stack
 from filingtime.sources.scratch import Workspace, materialize
@@ -38,21 +38,26 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     affected = entities.has_entities(F.col("text"))
     holders = docs.where(affected).select(
         F.struct("*").alias("doc"),
-        entities.mention_pattern(F.col("text")).alias("pattern"),
+        entities.name_words(F.col("text")).alias("names"),
         F.monotonically_increasing_id().alias("row"),
     )
     holders = materialize(holders, "personal-texts")
-    mention, kind = F.col("mention"), F.col("kind")
+    mention, kind, names = F.col("mention"), F.col("kind"), F.col("names")
+    pattern = entities.candidate_pattern(names)
+    candidates = F.regexp_extract_all("doc.text", pattern, 0)
     with Workspace(docs.sparkSession) as work:
-        found = F.posexplode(F.regexp_extract_all("doc.text", "pattern", 0)).alias("position", "mention")
-        mentions = holders.select("row", found).withColumn("kind", entities.kind_of(mention))
+        found = F.transform(candidates, lambda candidate: F.when(entities.is_mention(candidate, names), candidate))
+        mentions = holders.select("row", F.posexplode(found).alias("position", "mention")).where(mention.isNotNull())
+        mentions = mentions.withColumn("kind", entities.kind_of(mention))
         mentions = work.store(mentions.withColumn("value", entities.value_of(mention, kind)))
         vault = assign_surrogates(mentions, key)
         spelled = F.struct("position", entities.spell_like(mention, kind, F.col("surrogate")).alias("text"))
         by_row = lookup(mentions, vault, ["kind", "value"]).groupBy("row")
-        replacements = materialize(by_row.agg(F.sort_array(F.collect_list(spelled)).text.alias("new")), "surrogates")
-    new = F.coalesce("new", F.array())
-    text = replace_matches(F.col("doc.text"), F.col("pattern"), new)
+        listed = F.sort_array(F.collect_list(spelled))
+        replacements = materialize(by_row.agg(listed.position.alias("at"), listed.text.alias("new")), "surrogates")
+    at, new = (F.coalesce(name, F.array()) for name in ("at", "new"))
+    respelled = F.transform(candidates, lambda old, position: F.coalesce(F.get(new, sorted_index(at, position)), old))
+    text = replace_matches(F.col("doc.text"), pattern, respelled)
     rewritten = F.col("doc").withField("text", text).withField("n_replaced", F.size(new))
     changed = holders.join(replacements, "row", "left").select(rewritten.alias("doc")).select("doc.*")
     return docs.where(~affected).unionByName(changed)

@@ -6,7 +6,7 @@ from ipaddress import IPv6Address
 from filingtime.llm.person_names import SCRIPTS
 from filingtime.llm.surrogates import replace_personal_data
 from tests.building import rows_of
-from tests.llm.building import ODD_ROWS, corpus, ordered
+from tests.llm.building import ODD_ROWS, corpus, ordered, prose
 
 KEY = b"a key for tests"
 LATIN, CYRILLIC, GREEK = SCRIPTS
@@ -83,6 +83,19 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert greek.split()[0] in GREEK.male.split() and re.fullmatch(r"\w+ [Α-ω]{4,}(άς)?", greek)
 
 
+def test_an_apostrophe_hides_no_name(spark):
+    (text,) = rewritten(spark, ["D'Anna Berg à Mr. O'Brien. Merci, O'BRIEN!"])
+    given, family, other, signed = re.fullmatch(r"D'(\w+) (\w+) à Mr\. O'(\w+)\. Merci, O'(\w+)!", text).groups()
+    assert signed == other.upper() and {given, family, other}.isdisjoint({"Anna", "Berg", "Brien"})
+
+
+def test_a_directory_of_thousands_of_persons(spark):
+    families = sorted({word.capitalize() for word in prose(12_000, 1).split() if len(word) > 6})
+    (text,) = rewritten(spark, ["".join(f"Dr. {family} lives in Oslo. Ask {family}.\n" for family in families)])
+    found = [re.fullmatch(r"Dr\. (\w+) lives in Oslo\. Ask \1\.", line)[1] for line in text.splitlines()]
+    assert len(set(found)) == len(families) > 3000 and set(found).isdisjoint(families)
+
+
 def test_a_crowded_format_stays_one_to_one_and_avoids_real_values(spark):
     real = [f"{letter}@1.org" for letter in "abcdefghijklmnopqrstuvwxyz"] + [f"b@{digit}.org" for digit in "234567890"]
     found = rewritten(spark, real * 2)
