@@ -9,6 +9,7 @@ evidence, so this second chance is the one that a discovery must be judged by.
 import math
 import re
 from collections import Counter
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -39,6 +40,8 @@ _TEXT_CHANGES_ONE_CASE = 0.1
 _TEXT_CHANGES_BOTH_CASES = 0.4
 
 _CLASS_RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
+# A token, which may be a whole embedded file, is taken apart in stretches that overlap by one character.
+_STRETCH = "(?=(.{2,1025})).{1,1024}"
 
 
 def run_battery(token: Column) -> Column:
@@ -50,22 +53,31 @@ def run_battery(token: Column) -> Column:
     repeats characters as seldom and changes class as often. All are normal approximations.
     """
 
-    def measure(kind: Column, characters: Column) -> Column:
-        length = F.length(token).cast("double")
-        counts = F.transform(F.array_distinct(characters), lambda c: length - F.length(F.replace(token, c)))
+    def describe(kind: Column, stretch: Column, characters: Column) -> Column:
         centred = F.transform(characters, lambda c: F.position(c, kind.alphabet) - (kind.size + 1) / 2)
         lagged = let(centred, lambda x: F.transform(F.slice(x, 2, F.size(x)), lambda later, i: later * x[i]))
+        return F.struct(
+            F.array_join(F.array_distinct(characters), "").alias("symbols"),
+            (F.regexp_count(stretch, F.lit(_CLASS_RUN)) - 1).alias("changes"),
+            _total(lagged).alias("products"),
+        )
+
+    def add_up(stretches: Column) -> Column:
+        length = F.octet_length(token).cast("double")
+        symbols = F.array_distinct(F.split(F.array_join(stretches["symbols"], ""), ""))
+        counts = F.transform(symbols, lambda symbol: length - F.octet_length(F.replace(token, symbol)))
         return F.struct(
             length.alias("n"),
             _total(F.transform(counts, lambda count: count * (count - 1) / 2)).alias("coincidences"),
-            (F.regexp_count(token, F.lit(_CLASS_RUN)) - 1).alias("changes"),
-            _total(lagged).alias("products"),
+            _total(stretches["changes"]).alias("changes"),
+            _total(stretches["products"]).alias("products"),
         )
 
-    return let(
-        _infer_encoding(token),
-        lambda kind: let(let(F.split(token, ""), lambda c: measure(kind, c)), lambda seen: _chances(kind, seen)),
-    )
+    def measure(kind: Column) -> Column:
+        stretches = F.regexp_extract_all(token, F.lit(_STRETCH), 1)
+        return let(F.transform(stretches, lambda one: let(F.split(one, ""), partial(describe, kind, one))), add_up)
+
+    return let(_infer_encoding(token), lambda kind: let(measure(kind), partial(_chances, kind)))
 
 
 def discovery_threshold(chances: Column, rate: float) -> Column:

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,18 @@ def test_each_test_of_the_battery_rejects_its_own_defect(spark):
     assert (sound["encoding"], sound["bits"]) == ("hex", 128) and sound["p_random"] > 0.05 > sound["p_text"]
 
 
+def test_a_long_token_is_tested_whole(spark):
+    chance = random.Random(4)
+    tokens = [chance.randbytes(length).hex()[:length] for length in (1024, 1025, 1026, 2049, 200_000)]
+    docs = corpus(spark, enumerate([*tokens, *(token[::-1] for token in tokens)]))
+    results = [result for _, result in rows_of(docs.select("doc_id", randomness.run_battery(F.col("text"))))]
+    for token, forwards, backwards in zip(tokens, results, results[len(tokens) :]):
+        products = sum((int(a, 16) - 7.5) * (int(b, 16) - 7.5) for a, b in pairwise(token))
+        serial = products / (255 / 12) / math.sqrt(len(token) - 1)
+        assert forwards["p_serial"] == pytest.approx(math.erfc(abs(serial) / math.sqrt(2)), abs=1e-6)
+        assert forwards == backwards and forwards["bits"] == 4 * len(token)
+
+
 def test_normal_tail_and_discovery_threshold(spark):
     scores = [-3.0, -0.5, 0.0, 1.0, 4.0]
     row = spark.range(1).select(
