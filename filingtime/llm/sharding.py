@@ -3,7 +3,8 @@
 Records are ordered by a hash of their text, then their id, which mixes sources and keeps equal texts
 side by side. Splitters are quantiles of a sample in which a record's chance is proportional to its
 size. The ranges between them are then measured exactly, and the overfull ones are sampled and split
-again, so the sample decides how many passes it takes but never how even the shards are.
+again, so the sample decides how many passes it takes but never how even the shards are. Where the
+repeats of a single record overfill a range, they are numbered and then split like any others.
 """
 
 from collections import defaultdict
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from filingtime.llm.columns import text_or_empty, unused_name
 from filingtime.sources import files
-from filingtime.sources.scratch import Workspace
+from filingtime.sources.scratch import Workspace, materialize
 from filingtime.sources.tables import read_table, small_table, write_table
 
 TOLERANCE = 0.002
@@ -29,6 +30,8 @@ _RANGES_PER_TASK = 3
 _LEAST_RANGE_ROWS = 50
 _SAMPLES_PER_PART = 4
 _GROUP_DIGITS = 16
+# A key has the digits of its text, its id and perhaps its repeat. A splitter may end in "~", after all digits.
+_SPLITTER_TYPE = f"S{3 * _GROUP_DIGITS + 1}"
 
 
 @dataclass(frozen=True)
@@ -53,15 +56,17 @@ def assign_shards(
     are collected. The result does not depend on how ``docs`` is partitioned.
 
     A null text has the size of an empty one, a text longer than a shard leaves other shards empty,
-    and no rows give no rows. Rows equal in ``doc_id`` and text get neighbouring slots of one shard,
+    and no rows give no rows. Rows equal in ``doc_id`` and text are neighbours in any order,
     and null ids count as equal. Other columns are kept, but those named like the new ones are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     key = F.concat(*(_hex(F.xxhash64(F.lit(seed), part)) for part in (text_or_empty(), F.col("doc_id"))))
     size = F.octet_length(text_or_empty()).cast("long") + 1
+    order, number, first = (unused_name(docs, name) for name in ("key", "number", "first_slot"))
+    keyed = docs.drop("shard", "slot").withColumns({order: key, "size": size})
     with Workspace(docs.sparkSession) as work:
-        records, count = work.store_counted(docs.select(key.alias("key"), size.alias("size")))
+        records, count = work.store_counted(keyed.select(F.col(order).alias("key"), "size"))
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         range_rows = min(range_rows, count // (_RANGES_PER_TASK * tasks) + _LEAST_RANGE_ROWS)
         splitters: list[str] = []
@@ -70,14 +75,16 @@ def assign_shards(
             ranges = _measure(placed)
             if not (overfull := dict(_overfull(ranges, shards, tolerance, range_rows))):
                 break
-            splitters = sorted({*splitters, *_draw_splitters(placed, overfull, draw=len(splitters))})
+            if divisible := {part: parts for part, parts in overfull.items() if part.least != part.greatest}:
+                splitters = sorted({*splitters, *_draw_splitters(placed, divisible, draw=len(splitters))})
+            else:
+                keyed = _number_repeats(keyed, order, [part.least for part in overfull])
+                work.free(records)
+                records = work.store(keyed.select(F.col(order).alias("key"), "size"))
 
-    order, number, first = (unused_name(docs, name) for name in ("key", "number", "first_slot"))
     layout = small_table(docs.sparkSession, _lay_out(ranges, shards), f"{number} int, shard int, {first} long")
     return (
-        docs.drop("shard", "slot")
-        .withColumns({order: key, "size": size})
-        .withColumn(number, _range_number(F.col(order), splitters))
+        keyed.withColumn(number, _range_number(F.col(order), splitters))
         .join(layout, number, "left")
         .withColumn("slot", F.col(first) + F.row_number().over(Window.partitionBy(number).orderBy(order)) - 1)
         .drop(order, number, first)
@@ -96,8 +103,20 @@ def _hex(value: Column) -> Column:
     return F.lpad(F.hex(value), _GROUP_DIGITS, "0")
 
 
+def _number_repeats(keyed: DataFrame, key: str, repeated: list[str]) -> DataFrame:
+    """Append a running number to the ``repeated`` keys. Each task's rows are numbered apart from the others'."""
+    is_repeated, stripe = F.col(key).isin(repeated), ["key", "task"]
+    rows = keyed.where(is_repeated).select(F.struct("*"), key, F.spark_partition_id()).toDF("row", *stripe)
+    rows = materialize(rows, "repeated-rows")
+    earlier = F.sum("count").over(Window.partitionBy("key").orderBy("task")) - F.col("count")
+    starts = rows.groupBy(stripe).count().select(*stripe, earlier.alias("earlier"))
+    repeat = F.col("earlier") + F.row_number().over(Window.partitionBy(stripe).orderBy("task"))
+    numbered = rows.join(starts, stripe).select(F.col("row").withField(key, F.concat("key", _hex(repeat))).alias("row"))
+    return keyed.where(~is_repeated).union(numbered.select("row.*"))
+
+
 def _range_number(key: Column, splitters: list[str]) -> Column:
-    bounds = np.array(splitters, f"S{2 * _GROUP_DIGITS}")
+    bounds = np.array(splitters, _SPLITTER_TYPE)
 
     @F.arrow_udf("int")
     def search(keys: pa.Array) -> pa.Array:
@@ -117,7 +136,7 @@ def _overfull(ranges: list[_Range], shards: int, tolerance: float, range_rows: i
     share = sum(part.size for part in ranges) / shards
     for part, end in zip(ranges, accumulate(part.size for part in ranges)):
         shard_ends_inside = max(0, int(end / share - tolerance) - int((end - part.size) / share + tolerance))
-        if part.least != part.greatest and (shard_ends_inside or part.rows > range_rows):
+        if part.rows > 1 and (shard_ends_inside or part.rows > range_rows):
             yield part, _LEAST_PARTS * shard_ends_inside + 2 * (part.rows // range_rows + 1)
 
 
@@ -136,10 +155,8 @@ def _draw_splitters(placed: DataFrame, overfull: dict[_Range, int], draw: int) -
         reached = np.cumsum(weights)
         for index in np.unique(reached.searchsorted(np.linspace(0, reached[-1], parts + 1)[1:])):
             group = keys[index][:_GROUP_DIGITS]
-            if part.least.startswith(group) and part.greatest.startswith(group):
-                yield keys[index]
-            else:
-                yield from (group, f"{group}~")
+            start = keys[index] if part.least.startswith(group) and part.greatest.startswith(group) else group
+            yield from (start, f"{start}~")
 
 
 def _lay_out(ranges: list[_Range], shards: int) -> Iterator[tuple[int, int, int]]:

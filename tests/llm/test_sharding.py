@@ -32,6 +32,17 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
     assert 1 <= sum(len(shards) - 1 for shards in homes.values()) <= 7
 
 
+def test_shards_are_even_although_one_whole_row_is_a_third_of_the_rows(spark):
+    rows = [(number, f"text {number % 1500:04}") for number in range(4000)] + [(None, "text 0000")] * 2000
+    docs = corpus(spark, rows)
+    places = ("shard", "slot", "size", "doc_id", "text", "row")
+    placed = rows_of(assign_shards(docs, 8), *places)
+    sizes = shard_sizes(placed)
+    assert ordered(row[3:] for row in placed) == ordered((*row, "row") for row in rows)
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) < 0.01 * sizes.total() / 8
+    assert rows_of(assign_shards(docs.coalesce(1), 8), *places) == placed
+
+
 def test_odd_rows_are_written_once_each_whatever_the_partitioning(spark, tmp_path):
     docs = corpus(spark, ODD_ROWS)
     stored = write_shards(docs, str(tmp_path / "shards"), 3)
