@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import tiktoken
@@ -11,6 +12,9 @@ from tokenizers import Tokenizer
 
 # How a byte-level tokenizer splits a text before it merges bytes.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# No byte-level token reaches from a visible character into the white space after it.
+_TOKEN_BORDER = re.compile(r"\S(?=[ \r\n])")
+_PART_CHARACTERS = 1 << 16
 _LONG_RUN = 1_000
 # Given no special token, tiktoken looks for the empty one and finds it at every byte, which doubles its
 # time. This one is never allowed, so in a text it is encoded like any other characters.
@@ -28,6 +32,7 @@ def broadcast_encoder(spark: SparkSession, path: str) -> Callable[[str], np.ndar
     The vocabulary is read here and broadcast, so executors need not have the file. A plain
     byte-level one is also loaded into ``tiktoken``, which finds the same ids many times as fast. That
     gets no texts with added tokens, nor very long runs with or without spaces, on which it is slow.
+    With such a vocabulary, a long text is encoded in parts, which bounds the memory of either library.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
@@ -40,16 +45,27 @@ def broadcast_encoder(spark: SparkSession, path: str) -> Callable[[str], np.ndar
         encoding = tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=idle)
         quick = spark.sparkContext.broadcast(encoding)
 
-    def encode(text: str) -> np.ndarray:
+    def encode_part(text: str) -> np.ndarray:
         stretches = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
-        unusual = any(" " not in stretch or stretch.isspace() for stretch in stretches)
+        unusual = not all(map(_TOKEN_BORDER.search, stretches))
         if quick is None or unusual or any(token in text for token in added):
             return np.array(general.value.encode(text, add_special_tokens=False).ids, np.uint32)
         return quick.value.encode_to_numpy(text, disallowed_special=())
 
+    def encode(text: str) -> np.ndarray:
+        return encode_part(text) if quick is None else np.concatenate([encode_part(part) for part in _parts(text)])
+
     return encode
 
 
+def _parts(text: str) -> Iterator[str]:
+    start = 0
+    while border := _TOKEN_BORDER.search(text, start + _PART_CHARACTERS):
+        yield text[start : border.end()]
+        start = border.end()
+    yield text[start:]
+
+
 def _byte_ranks(description: dict) -> dict[bytes, int] | None:
     """Each token's bytes and id, if the tokenizer only merges bytes, in the order of the ids."""
     model, splitter = description["model"], description["pre_tokenizer"] or {}
@@ -58,6 +74,8 @@ def _byte_ranks(description: dict) -> dict[bytes, int] | None:
     extras = (model["dropout"], model["continuing_subword_prefix"], model["end_of_word_suffix"])
     if description["normalizer"] or splitter["add_prefix_space"] or any(extras):
         return None
+    if any(token["rstrip"] or _TOKEN_BORDER.search(token["content"]) for token in description["added_tokens"]):
+        return None
     # Vocabularies spell a visible byte as that character, and the others as U+0100 and onwards.
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}

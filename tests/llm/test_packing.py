@@ -53,7 +53,9 @@ def test_ids_equal_those_of_the_tokenizer(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encode, tokenizer, chance = broadcast_encoder(spark, path), Tokenizer.from_file(path), random.Random(1)
     parts = [*" \n\t\r\x0b\x1c\x85\xa0 　'.!0é漢🙂İ²́", "  ", "'s", "'LL", " the", "ing", "<|endoftext|>"]
-    for text in ["".join(chance.choices(parts, k=12)) for _ in range(2000)] + [" " * 5000 + "a", "a <|idle|> é"]:
+    texts = ["".join(chance.choices(parts, k=12)) for _ in range(2000)] + [" " * 5000 + "a", "a <|idle|> é"]
+    long_texts = ["".join(chance.choices(parts, k=200_000)), "漢字。\r\n" * 30_000, f"{prose(20_000, 1)} {'x' * 3000} a"]
+    for text in texts + long_texts:
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
