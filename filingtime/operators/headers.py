@@ -13,6 +13,7 @@ from filingtime.functions.attempts import (
 )
 from filingtime.functions.clocks import parse_clock
 from filingtime.functions.names import HEADER_BASE_URL, header_url
+from filingtime.relational import lookup
 from filingtime.sources.schemas import HEADER_OBSERVATIONS
 from filingtime.sources.scratch import materialize
 
@@ -100,7 +101,7 @@ def next_attempts(
         .where(F.isnull("attempts") | _has_retries_left(max_attempts))
         .selectExpr("accession_number", "cik", "coalesce(attempts, 0) AS earlier_attempts")
     )
-    unused = responses.join(logged.select("response_id"), "response_id", "left_anti")
+    unused = unused_responses(wanted, responses, logged)
     chosen = materialize(first_responses(unfinished, unused, max_attempts), "responses")
     in_order = _in_order()
     all_failed_so_far = F.bool_and(is_retryable(F.col("error"))).over(
@@ -119,6 +120,12 @@ def next_attempts(
     )
 
 
+def unused_responses(wanted: DataFrame, responses: DataFrame, logged: DataFrame) -> DataFrame:
+    """The responses to the ``wanted`` targets that are not ``logged``. With few targets, no others are shuffled."""
+    asked = lookup(responses, wanted, "accession_number", "left_semi")
+    return asked.join(logged.select("response_id"), "response_id", "left_anti")
+
+
 def first_responses(wanted: DataFrame, responses: DataFrame, limit: int) -> DataFrame:
     """The ``wanted`` targets with the id and time of each of their first ``limit`` responses.
 

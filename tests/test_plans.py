@@ -143,6 +143,13 @@ def test_attempt_limit_applies_before_the_shuffle_and_reads_no_body(data, explai
     assert re.search(r"WindowGroupLimit.*Partial", plan) and "body" not in plan
 
 
+def test_responses_to_other_filings_go_before_any_are_ranked(spark, data, explain):
+    wanted, nothing = headers.targets(data.header_queue), small_table(spark, [], schemas.ddl(headers.ATTEMPT_LOG))
+    unused = headers.unused_responses(wanted, data.header_responses, nothing)
+    above, below = explain(headers.first_responses(wanted, unused, 2)).split("LeftSemi, BuildRight")
+    assert "WindowGroupLimit" in above and "Window" not in below
+
+
 def test_only_chosen_responses_are_ranked_and_parsed(spark, data, explain):
     """A plan is printed from its last step down to its first."""
     nothing = small_table(spark, [], schemas.ddl(headers.ATTEMPT_LOG))
