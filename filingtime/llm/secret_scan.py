@@ -42,27 +42,30 @@ def redact_secrets(
     """``docs`` with one ``placeholder`` for each run of secrets in ``text``. Nulls and all else stay as they are."""
     spans = F.transform(
         secret_spans(text_or_empty(), false_discovery_rate),
-        lambda span: F.struct(span.byte_start.alias("start"), (span.byte_start + span.end - span.start).alias("end")),
+        lambda span: F.struct(span.byte_start.alias("start"), span.byte_end.alias("end")),
     )
     redacted = replace_runs(text_bytes(), merged_spans(spans), placeholder).cast("string")
     return docs.withColumn("text", once(F.when(F.col("text").isNotNull(), redacted)))
 
 
 def secret_spans(text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Column:
-    """An array of ``(start, rank, kind, end, byte_start)`` in that order, with ``start`` and ``end`` in code points.
+    """An array of ``(start, rank, kind, end, byte_start, byte_end)`` in that order.
 
-    ``assign`` is the value, of six or more characters, given to a name like ``password``. ``access``
+    ``start`` and ``end`` bound the whole match in code points. ``byte_start`` and ``byte_end`` bound the
+    bytes to hide, which in an assignment are those of the value alone.
+
+    ``assign`` is a name like ``password`` together with a value of six or more characters. ``access``
     is a cloud access key and ``hex`` a run of 24 or more hexadecimal digits. ``random`` is a token
     that passes the tests of randomness and is too even to be writing. Spans of one kind never
     overlap; those of different kinds may.
     """
 
     def value_of(found: Column) -> Column:
-        return found.withField("text", F.regexp_extract(found.text, _ASSIGNMENT, 1))
+        return found.withField("secret", F.regexp_extract(found.text, _ASSIGNMENT, 1))
 
     assigned = F.transform(_matches(text, _ASSIGNMENT), value_of)
     by_kind = (
-        F.filter(assigned, lambda found: F.length(found.text) >= _SHORTEST_ASSIGNED),
+        F.filter(assigned, lambda found: F.length(found.secret) >= _SHORTEST_ASSIGNED),
         _matches(text, _ACCESS_KEY),
         _matches(text, _HEX_RUN),
         _discoveries(_matches(text, _TOKEN), false_discovery_rate),
@@ -96,7 +99,13 @@ def _discoveries(tokens: Column, rate: float) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """The leftmost matches that do not overlap: their ``text``, and their ``end`` in code points and in bytes."""
+    """The leftmost matches that do not overlap: their ``text``, and their ``end`` in code points and in bytes.
+
+    ``secret`` is the tail of the text that must be hidden, at first all of it.
+    """
+
+    def describe(match: Column, at: Column) -> Column:
+        return F.struct(match.alias("text"), match.alias("secret"), at[0].alias("end"), at[1].alias("byte_end"))
 
     def advance(at: Column, passed: Column) -> Column:
         return F.array(at[0] + F.length(passed), at[1] + F.octet_length(passed))
@@ -104,9 +113,7 @@ def _matches(text: Column, pattern: str) -> Column:
     def locate(found: Column) -> Column:
         passed = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(found)), found, lambda a, b: F.concat(a, b))
         ends = F.slice(scan(passed, F.array(F.lit(0), F.lit(0)), advance), 2, F.size(found))
-        return F.zip_with(
-            found, ends, lambda match, at: F.struct(match.alias("text"), at[0].alias("end"), at[1].alias("byte_end"))
-        )
+        return F.zip_with(found, ends, describe)
 
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     return let(found, lambda found: F.when(F.size(found) > 0, locate(found)).otherwise(F.array()))
@@ -121,6 +128,7 @@ def _as_spans(matches: Column, kind: str) -> Column:
             F.lit(KINDS.index(kind)).alias("rank"),
             F.lit(kind).alias("kind"),
             found.end.alias("end"),
-            (found.byte_end - F.length(found.text)).alias("byte_start"),
+            (found.byte_end - F.length(found.secret)).alias("byte_start"),
+            found.byte_end.alias("byte_end"),
         ),
     )

@@ -64,7 +64,7 @@ def digest(text: str) -> str:
         (queries.balanced_shards, "é", (3, zlib.crc32("é".encode()), "bytes", 4, 0, None)),
         (queries.packed_pieces, None, (0, 1, zlib.crc32(b"\1\0\0\0"), 1, 0, 0)),
         (queries.repeated_passages, f"é{'a' * 201}!", (204, 201, 1, digest("é!"))),
-        (queries.secret_findings, "é token=made-up", (1, 0, 0, digest("assign:8:15"), "assign:8:15")),
+        (queries.secret_findings, "é token=made-up", (1, 0, 0, digest("assign:2:15"), "assign:2:15")),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )

@@ -23,7 +23,7 @@ PATTERNS = {
 
 def plain_spans(text: str | None) -> list[str]:
     spans = [
-        (found.start(1), rank, f"{kind}:{found.start(1)}:{found.end(1)}")
+        (found.start(), rank, f"{kind}:{found.start()}:{found.end()}")
         for rank, (kind, (pattern, shortest)) in enumerate(PATTERNS.items())
         for found in re.finditer(pattern, text or "")
         if len(found[1]) >= shortest
@@ -43,6 +43,13 @@ def test_pattern_spans_count_code_points(spark):
     assert found == ordered((doc_id, plain_spans(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_is_reported_with_its_name_and_only_its_value_is_hidden(spark):
+    docs = corpus(spark, [(1, 'é "Password" : "made-up", secret=short')])
+    spans = secret_scan.find_secrets(docs).selectExpr("inline(spans)")
+    assert rows_of(spans, "kind", "start", "end") == [("assign", 3, 23)]
+    assert rows_of(secret_scan.redact_secrets(docs), "text") == [('é "Password" : "[SECRET]", secret=short',)]
+
+
 def test_random_tokens_are_found_and_written_ones_are_not(spark):
     chance = random.Random(2)
     alphabets = list(randomness.ENCODINGS.values())
