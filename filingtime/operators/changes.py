@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingtime.functions.clocks import parse_utc_reading, reread_as_eastern
-from filingtime.operators.correction import unresolved_label
-from filingtime.operators.facts import with_readings
 from filingtime.operators.inference import VERSION
 from filingtime.relational import keep, lookup, salted_lookup, stack, with_previous
 from filingtime.sources.scratch import materialize
@@ -72,32 +70,44 @@ def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def candidate_changes(raw: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def candidate_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """How the rows of one snapshot fare in two of its candidates, by their label in each.
 
     Rows have no identity to join on. But a candidate gives all rows of a resolved filing the same
-    instant and label, and the rest follows from a row's own clock.
+    instant and label, and the rest follows from a row's own clock. So rows with an outcome that both
+    candidates have are unchanged, and any other filing has a single outcome in at least one of them.
     """
-    decisions = (
-        _both_sides(before, after, "timestamp_reference_id", "acceptance_datetime", "timestamp_provenance")
-        .where("timestamp_reference_id IS NOT NULL")
-        .groupBy(F.col("timestamp_reference_id").alias("accession_number"))
-        .agg(
-            *(
-                F.min(F.when(F.col("side") == side, F.col(source))).alias(f"{name}_{moment}")
-                for side, moment in ((_OLD, "before"), (_NEW, "after"))
-                for name, source in (("instant", "acceptance_datetime"), ("label", "timestamp_provenance"))
-            )
+    outcome = ("accession_number", "acceptance_datetime", "timestamp_provenance")
+    is_change = F.expr("rows_before <> rows_after")
+    tallies = (
+        _both_sides(before, after, *outcome)
+        .groupBy(*outcome)
+        .agg(F.expr(f"count_if(side = {_OLD}) AS rows_before"), F.expr(f"count_if(side = {_NEW}) AS rows_after"))
+        .groupBy(
+            F.when(is_change, F.col("accession_number")).alias("accession_number"),
+            F.when(is_change, F.col("acceptance_datetime")).alias("instant"),
+            F.col("timestamp_provenance").alias("provenance"),
         )
+        .agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
+    )
+    tallies = materialize(tallies, "outcomes")
+    unchanged = tallies.where(~is_change).selectExpr(
+        "provenance AS provenance_before", "provenance AS provenance_after", "rows_before", "rows_after"
+    )
+    lost, gained = (
+        tallies.where(is_change & (F.col(f"rows_{moment}") > 0)).selectExpr(
+            "accession_number", f"instant AS instant_{moment}", f"provenance AS provenance_{moment}", f"rows_{moment}"
+        )
+        for moment in ("before", "after")
     )
-    moved = F.expr("NOT coalesce(instant_before, eastern_reading) <=> coalesce(instant_after, eastern_reading)")
     return (
-        with_readings(salted_lookup(raw, decisions, "accession_number"), "acceptance_datetime")
-        .groupBy(
-            F.coalesce("label_before", unresolved_label()).alias("provenance_before"),
-            F.coalesce("label_after", unresolved_label()).alias("provenance_after"),
+        stack([unchanged, lost.join(gained, "accession_number")])
+        .withColumn("shared", F.least("rows_before", "rows_after"))
+        .groupBy("provenance_before", "provenance_after")
+        .agg(
+            F.sum("shared").alias("row_count"),
+            F.expr("sum(if(instant_before <=> instant_after, 0, shared)) AS moved_rows"),
         )
-        .agg(F.count("*").alias("row_count"), F.count_if(moved).alias("moved_rows"))
     )
 
 

@@ -10,12 +10,12 @@ step each filing first shows. A block's search then follows from those two facts
 """
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingtime.functions.json_text import or_empty, parse_document, parse_objects, parse_shape
+from filingtime.functions.json_text import or_empty, parse_document, parse_objects, parse_shape, with_value
 from filingtime.functions.names import LIVE_BASE_URL, is_plain_name, primary_name
 from filingtime.operators.blocks import wanted_rows
 from filingtime.relational import count_copies, expand_copies, join_to_explode, lookup, stack
@@ -156,24 +156,30 @@ class LiveSearch:
     @cached_property
     def _findings(self) -> DataFrame:
         """Each distinct wanted row with its entry and the ``step`` that found it: 0 in its own document."""
-        usable_steps = self._routes.where("failure IS NULL").select("cik", "source_url", "step")
-        running, on_routes, wanted = run_together(
+        running, wanted = run_together(
             self.raw.sparkSession,
             lambda: self._searches.where("own_failure IS NULL"),
-            partial(join_to_explode, usable_steps, self._documents, "source_url", F.size("accessions")),
             lambda: count_copies(wanted_rows(self.raw, self.blocks)),
         )
-        own_entries = (
-            _entries(running.selectExpr("source_file", "source_url", "0 AS step").join(self._documents, "source_url"))
-            .groupBy("source_file", "accession_number")
-            .agg(F.max("entry").alias("own"))
-        )
-        route_entries = _entries(on_routes).groupBy("cik", "accession_number").agg(F.min("entry").alias("elsewhere"))
-        rows = lookup(wanted, running.select("source_file", "end_step"), "source_file")
-        rows = lookup(rows, own_entries, ("source_file", "accession_number"))
-        rows = lookup(rows, route_entries, ("cik", "accession_number"))
-        findings = rows.withColumn("entry", F.expr("coalesce(own, if(elsewhere.step <= end_step, elsewhere, NULL))"))
-        return materialize(findings.select(*wanted.columns, "entry.*"), "findings")
+        own_documents = running.selectExpr("source_file", "source_url", "0 AS step").join(self._documents, "source_url")
+        own_entries = _entries(own_documents, "source_file", _last_listings())
+        rows = lookup(wanted, own_entries, ("source_file", "accession_number"))
+        rows = materialize(rows.select(*wanted.columns, "entry.*"), "findings")
+        missing = rows.where("step IS NULL").select(*wanted.columns)
+        missing = materialize(lookup(missing, running.select("source_file", "end_step"), "source_file"), "missing")
+        return stack([rows.where("step IS NOT NULL"), self._follow_routes(missing)])
+
+    def _follow_routes(self, missing: DataFrame) -> DataFrame:
+        """The findings for rows that their own document lacks, each sought up to its ``end_step``."""
+        filing = ("cik", "accession_number")
+        sought = missing.where("end_step IS NOT NULL").select(*filing)
+        steps = self._routes.where("failure IS NULL").select("cik", "source_url", "step")
+        steps = lookup(steps, sought.select("cik").distinct(), "cik", "left_semi")
+        consulted = join_to_explode(steps, self._documents, "source_url", F.size("accessions"))
+        entries = lookup(_entries(consulted, "cik", _listings()), sought.distinct(), filing, "left_semi")
+        first = entries.groupBy(*filing).agg(F.min("entry").alias("entry"))
+        rows = lookup(missing, first, filing).withColumn("entry", F.expr("if(entry.step <= end_step, entry, NULL)"))
+        return materialize(rows.select(*missing.columns, "entry.*").drop("end_step"), "findings")
 
     def _read(self, urls: DataFrame) -> DataFrame:
         answers = answering_responses(self.responses, self.turn).join(urls, "source_url", "left_semi")
@@ -190,8 +196,30 @@ class LiveSearch:
         return F.concat(F.lit(self.base_url), name)
 
 
-def _entries(consulted: DataFrame) -> DataFrame:
-    """One row per entry of the consulted documents, as a struct that sorts in the order they are read."""
-    entry = "struct(step, position, source_url, retrieved_at, pair.clocks AS acceptance_datetime_text) AS entry"
-    pairs = consulted.selectExpr("*", "posexplode(arrays_zip(accessions, clocks)) AS (position, pair)")
-    return pairs.selectExpr("*", "pair.accessions AS accession_number", entry)
+def _entries(consulted: DataFrame, owner: str, listings: Column) -> DataFrame:
+    """One row for each of the documents' ``listings``, with an ``entry`` that sorts in the order they are read."""
+    entry = "struct(step, position, source_url, retrieved_at, acceptance_datetime_text) AS entry"
+    return consulted.select("*", F.inline(listings)).selectExpr(owner, "accession_number", entry)
+
+
+def _listings() -> Column:
+    """A usable document's accessions, each with its position and clock text."""
+    length = F.size("accessions")
+    listings = F.arrays_zip(
+        F.col("accessions").alias("accession_number"),
+        F.sequence(F.lit(0), length - 1).alias("position"),
+        F.col("clocks").alias("acceptance_datetime_text"),
+    )
+    return F.when(length > 0, listings)
+
+
+def _last_listings() -> Column:
+    """The last of a document's ``_listings`` of each accession. Only a document with repeats is sorted."""
+
+    def last_of_runs(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda this, at: ~this.accession_number.eqNullSafe(F.get(ordered, at + 1).accession_number)
+        )
+
+    has_repeats = F.size(F.array_distinct("accessions")) < F.size("accessions")
+    return F.when(has_repeats, with_value(F.sort_array(_listings()), last_of_runs)).otherwise(_listings())

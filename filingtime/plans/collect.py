@@ -15,7 +15,7 @@ from filingtime.operators import blocks, consolidation, followups, headers
 from filingtime.operators.evidence import Evidence
 from filingtime.operators.live_search import LiveSearch
 from filingtime.operators.sampling import DEFAULT_SEED, sample_distinct
-from filingtime.session import run_together
+from filingtime.session import hash_joins, run_together
 from filingtime.sources import files, inputs, schemas
 from filingtime.sources.lineage import inputs_identity
 from filingtime.sources.runs import BatchLog, Run
@@ -209,7 +209,8 @@ def _log_search(
     search: LiveSearch, observation_log: BatchLog, result_log: BatchLog, batch: int, after: DataFrame | None = None
 ) -> None:
     """Append a search to both logs. Its attempts are dated later than those in ``after``, whatever the clock says."""
-    results, now = search.report().withColumnRenamed("failure", "error"), F.current_timestamp()
+    with hash_joins(result_log.spark):
+        results, now = search.report().withColumnRenamed("failure", "error"), F.current_timestamp()
     if after is not None:
         earliest = after.groupBy("block_name").agg(F.expr("max(retrieved_at) + INTERVAL 1 MICROSECOND AS earliest"))
         results, now = results.join(earliest, "block_name", "left"), F.greatest(now, "earliest")

@@ -67,7 +67,7 @@ def update_release_cycle(
         live=[*live, f"{live_folder}/{OBSERVATIONS}"],
         headers=[*headers, f"{header_folder}/{OBSERVATIONS}"],
     )
-    return candidate_changes(snapshot.read("filings"), first.read(), second.read())
+    return candidate_changes(first.read(), second.read())
 
 
 def replay_release_chain(
