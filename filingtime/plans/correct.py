@@ -11,7 +11,7 @@ from filingtime.errors import InputError
 from filingtime.operators import bootstrap, correction, resolution
 from filingtime.operators.evidence import Evidence
 from filingtime.operators.facts import filing_facts
-from filingtime.session import run_together
+from filingtime.session import hash_joins, run_together
 from filingtime.sources import files, lineage
 from filingtime.sources.inputs import read_header_log, read_live_log, read_prior, read_snapshot
 from filingtime.sources.runs import RUN_RECORD, now
@@ -94,7 +94,7 @@ def process_release(
     if it has all the snapshot's rows and the snapshot has not changed meanwhile. With ``strict``,
     a row with clock text that stays unresolved fails the job.
     """
-    with files.staged(spark, output) as folder:
+    with hash_joins(spark), files.staged(spark, output) as folder:
         started_at = now()
         roles = {"current": [raw], "previous": [prior], "live": live, "sgml": headers}
         inputs = lineage.list_files(spark, roles)

@@ -62,8 +62,7 @@ def version_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def version_proposals(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct live clock read in the zone of its response, before any veto."""
-    evidence = Dataset(spark, folder).evidence
-    proposed = inference.proposals(evidence.sightings, evidence.rules)
+    proposed = Dataset(spark, folder).evidence.proposals()
     return proposed.select(*inference.VERSION, "accession_number", "interpretation", "instant")
 
 
@@ -74,7 +73,7 @@ def vetoed_inferences(spark: SparkSession, folder: str) -> DataFrame:
 
 def inferred_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """The instants that follow from a response's zone and that no evidence objects to."""
-    return inference.inferred(Dataset(spark, folder).evidence.weighed)
+    return inference.inferred(inference.weigh(Dataset(spark, folder).evidence.proposals()))
 
 
 def evidence_ledger(spark: SparkSession, folder: str) -> DataFrame:
